@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,11 @@ from carewalk.functions.json_values import as_text, as_text_list
 from carewalk.functions.text import placeholders, render
 from carewalk.inference.calls import Prompting, answer_all
 from carewalk.inference.model import Model
+from carewalk.inference.results import RunResults
 from carewalk.inference.triage import triage
+from carewalk.operators.parallelism import spread
 from carewalk.sources.dictionaries import valid_dictionaries
 from carewalk.sources.scratch import materialize
-from carewalk.sources.table import Table
 
 PROFILE_TEMPLATE = "- Company Type: {company_type}\n- Core Business: {core_business}\n- Key Objectives: {objective}"
 
@@ -75,7 +74,8 @@ def build_prompts(
     sizes = F.transform("files.body", lambda body: F.length(body))
     values = {"profile": F.col("profile_text"), "catalogs": F.array_join(F.transform("files", attachment), "\n\n")}
     return (
-        profiles.join(own_files.groupBy("org_id").agg(_sorted_files().alias("own")), "org_id", "left")
+        spread(profiles, ["org_id"])
+        .join(own_files.groupBy("org_id").agg(_sorted_files().alias("own")), "org_id", "left")
         .withColumn("files", F.concat(shared("public"), F.coalesce("own", shared("standard"))))
         .withColumn("profile_text", render(PROFILE_TEMPLATE))
         .select(
@@ -89,28 +89,18 @@ def build_prompts(
     )
 
 
-def generate_ideas(
-    prompts: DataFrame, model: Model, output: str, max_attempts: int = 2, prompts_per_wave: int = 10_000
-) -> DataFrame:
+def generate_ideas(prompts: DataFrame, model: Model, output: str, max_attempts: int = 2) -> DataFrame:
     """Send each organisation's prompt, and store one row per recommended project as `output/projects`.
 
     An organisation without a project keeps one row, with an `error`. A later run into the same `output`
     asks again only for those, and for new organisations.
     """
-    shelf = F.when(F.col("error").isNull(), F.col("run").cast("string")).otherwise("unfinished")
-    projects = Table(prompts.sparkSession, f"{output}/projects", partition_by=shelf)
-    run = (projects.mark or 0) + 1
-    due = prompts.select("org_id", "prompt")
-    if projects.exists:
+    projects = RunResults(prompts.sparkSession, f"{output}/projects", "org_id")
+    due, run = prompts.select("org_id", "prompt"), projects.last_run + 1
+    if projects.last_run:
         due = due.join(projects.read().where(F.col("error").isNull()), "org_id", "left_anti")
-
-    wave = F.pmod(F.xxhash64("org_id"), F.lit(max(1, math.ceil(due.count() / prompts_per_wave))))
-    prompting = Prompting("org_id", SYSTEM_PROMPT, F.col("prompt"), wave)
-    answered = answer_all(due, prompting, model, f"{output}/runs/{run}", max_attempts)
-    fresh = _as_projects(answered).withColumn("run", F.lit(run))
-    if projects.exists:
-        fresh = fresh.unionByName(projects.read(["unfinished"]).join(answered, "org_id", "left_anti"))
-    projects.replace_partitions(fresh, ["unfinished"], mark=run)
+    prompting = Prompting("org_id", SYSTEM_PROMPT, F.col("prompt"))
+    projects.upsert(_as_projects(answer_all(due, prompting, model, f"{output}/runs/{run}", max_attempts)), run)
     return projects.read()
 
 

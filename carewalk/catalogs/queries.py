@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carewalk.catalogs import fields, ideas, matching
-from carewalk.sources.inputs import load
+from carewalk.sources.inputs import load, load_all
 from carewalk.sources.scratch import scratch_folder
 from carewalk.sources.table import publish
 
@@ -37,5 +37,5 @@ def catalog_relevance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_idea_prompts(spark: SparkSession, data_dir: str, template: str = ideas.PROMPT_TEMPLATE) -> DataFrame:
     """For each organisation, a prompt that asks for data projects, with its profile and catalogs."""
-    tables = [load(spark, data_dir, name) for name in ("org_profiles", "org_catalogs", "shared_catalogs")]
+    tables = load_all(spark, data_dir, "org_profiles", "org_catalogs", "shared_catalogs")
     return publish(ideas.build_prompts(*tables, template), scratch_folder(spark, "prompts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +13,19 @@ from carewalk.functions.text import words
 from carewalk.operators import learning
 from carewalk.sources.scratch import materialize
 
-_TERM_SLOTS = 2**16
+_VOCABULARY_SIZE = 20_000
+# Rarer words are mostly names, which would only teach the model the cases it has seen.
+_MIN_SHARE_OF_PAGES = 0.005
 
 
 def status_terms() -> Column:
-    """A page's distinct words. Those of the title and the lead also count as terms of their own.
+    """A page's distinct words. Those of the title, which states the news, are terms of their own.
 
-    A notice states its news at the top; further down it mentions other defendants and other cases.
+    One term is common to all pages, so that even pages without text give a vocabulary.
     """
-    title, content = (F.coalesce(name, F.lit("")) for name in ("title", "content"))
-
-    def marked(text: Column, mark: str) -> Column:
-        return F.transform(words(text), lambda word: F.concat(F.lit(mark), word))
-
-    lead = F.substring_index(content, "\n\n", 1)
-    return F.array_distinct(F.concat(marked(title, "title:"), marked(lead, "lead:"), words(content)))
+    title, content = (words(F.coalesce(name, F.lit(""))) for name in ("title", "content"))
+    marked_title = F.transform(title, lambda word: F.concat(F.lit("title:"), word))
+    return F.array_distinct(F.concat(F.lit(["page:"]), marked_title, content))
 
 
 def predict_status(model: PipelineModel, pages: DataFrame) -> DataFrame:
@@ -57,12 +55,12 @@ def classify_statuses(pages: DataFrame, output: str) -> DataFrame:
 
 
 def _fit(train: DataFrame) -> PipelineModel:
-    """Naive Bayes on hashed terms, which takes a single pass and no vocabulary."""
+    """Naive Bayes, which needs only counts and so no iterations."""
     statuses = sorted(status for (status,) in train.select("label").distinct().collect())
     if not statuses:
         return learning.fixed_model("CAST(NULL AS string)", "predicted")
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_SHARE_OF_PAGES),
         NaiveBayes(labelCol="status_number", smoothing=0.5),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=statuses),
     ]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,25 +9,16 @@ from carewalk.enforcement.fields import FIELDS, SYSTEM_PROMPT, cleaned
 from carewalk.enforcement.records import article_ids, extraction_prompt, latest_fetches
 from carewalk.inference.calls import OUTCOME_COLUMNS, Prompting, answer_all
 from carewalk.inference.model import Model
+from carewalk.inference.results import RunResults
 from carewalk.inference.triage import triage
-from carewalk.operators.ordering import latest_per_key
 from carewalk.sources.inputs import SCHEMAS, SchemaError, require_columns
-from carewalk.sources.table import Table
 
 BOOKKEEPING = ["last_run", "runs_sent", "reply_id"]
 
-_UNFINISHED = "unfinished"
-_RESERVED = {"article_id", "record", "json_text", "part", *BOOKKEEPING, *OUTCOME_COLUMNS}
+_RESERVED = {"article_id", "record", "json_text", "part", "wave", *BOOKKEEPING, *OUTCOME_COLUMNS}
 
 
-def extract(
-    articles: DataFrame,
-    model: Model,
-    output: str,
-    run: int | None = None,
-    max_attempts: int = 1,
-    pages_per_wave: int = 100_000,
-) -> DataFrame:
+def extract(articles: DataFrame, model: Model, output: str, run: int | None = None, max_attempts: int = 1) -> DataFrame:
     """Extract a record from every page that lacks an error-free one, and return all stored records.
 
     A record is the page's latest fetch with its `article_id`, the typed fields, the raw `reply`, an `error`
@@ -43,49 +32,38 @@ def extract(
     if clashes := _RESERVED.intersection(articles.columns):
         raise SchemaError(f"articles use names that the job needs: {', '.join(sorted(clashes))}")
 
-    # Finished records stay with the run that wrote them, so a run rewrites only the unfinished ones.
-    shelf = F.when(F.col("error").isNull(), F.col("last_run").cast("string")).otherwise(_UNFINISHED)
-    records = Table(articles.sparkSession, f"{output}/records", partition_by=shelf)
-    finished_runs = records.mark or 0
-    run = finished_runs + 1 if run is None else run
-    if run > finished_runs:
-        pending = _pending_pages(articles, records)
-        answered = answer_pages(pending, model, f"{output}/runs/{run}", max_attempts, pages_per_wave)
-        latest_run_wins = partial(latest_per_key, keys=["page_url"], order_by=["last_run"])
-        records.upsert(_as_records(answered, articles.columns, run), latest_run_wins, ["page_url"], mark=run)
+    records = RunResults(articles.sparkSession, f"{output}/records", "page_url")
+    run = records.last_run + 1 if run is None else run
+    if run > records.last_run:
+        answered = answer_pages(_pending_pages(articles, records), model, f"{output}/runs/{run}", max_attempts)
+        records.upsert(_as_records(answered, articles.columns), run)
     return records.read()
 
 
-def extract_first(articles: DataFrame, model: Model, output: str, cap: int) -> DataFrame:
-    """Try `extract` on the first `cap` pages by URL. A full run into the same `output` builds on it."""
+def first_pages(articles: DataFrame, cap: int) -> DataFrame:
+    """The fetches of the first `cap` pages by URL, for a trial. A full run into the same output builds on it."""
     chosen = articles.select("page_url").distinct().orderBy("page_url").limit(cap)
-    return extract(articles.join(chosen, "page_url", "left_semi"), model, output)
+    return articles.join(chosen, "page_url", "left_semi")
 
 
-def answer_pages(
-    pages: DataFrame, model: Model, folder: str, max_attempts: int = 1, pages_per_wave: int = 100_000
-) -> DataFrame:
+def answer_pages(pages: DataFrame, model: Model, folder: str, max_attempts: int = 1) -> DataFrame:
     """Numbered pages with the outcome of asking the model for their record. See `answer_all`."""
-    wave = F.floor(F.col("article_id") / pages_per_wave)
-    return answer_all(pages, Prompting("page_url", SYSTEM_PROMPT, extraction_prompt(), wave), model, folder, max_attempts)
+    return answer_all(pages, Prompting("page_url", SYSTEM_PROMPT, extraction_prompt()), model, folder, max_attempts)
 
 
-def _pending_pages(articles: DataFrame, records: Table) -> DataFrame:
+def _pending_pages(articles: DataFrame, records: RunResults) -> DataFrame:
     """The pages to send. Failed ones keep their `article_id`; new ones are numbered after the stored ones."""
-    if not records.exists:
+    if not records.last_run:
         due = article_ids(articles).withColumn("runs_sent", F.lit(1))
     else:
         stored = records.read()
         new = article_ids(articles.select("page_url").distinct().join(stored, "page_url", "left_anti"), stored.count())
-        failed = records.read([_UNFINISHED]).select("page_url", "article_id", F.col("runs_sent") + 1)
+        failed = records.unfinished().select("page_url", "article_id", F.col("runs_sent") + 1)
         due = new.withColumn("runs_sent", F.lit(1)).union(failed)
     return latest_fetches(articles).join(due, "page_url")
 
 
-def _as_records(answered: DataFrame, source_columns: list[str], run: int) -> DataFrame:
+def _as_records(answered: DataFrame, source_columns: list[str]) -> DataFrame:
     passed_through = [name for name in source_columns if name not in FIELDS]
-    return (
-        triage(answered)
-        .withColumn("last_run", F.lit(run))
-        .select(*passed_through, "article_id", *cleaned(FIELDS, source_columns), "reply", "error", *BOOKKEEPING)
-    )
+    fields = cleaned(FIELDS, source_columns)
+    return triage(answered).select(*passed_through, "article_id", *fields, "reply", "error", "reply_id", "runs_sent")

@@ -18,7 +18,7 @@ from carewalk.enforcement.topics import discover_topics
 from carewalk.inference.model import Limits
 from carewalk.inference.triage import usable
 from carewalk.sources.inputs import load
-from carewalk.sources.scratch import scratch_folder
+from carewalk.sources.scratch import materialize, scratch_folder
 from carewalk.sources.table import publish
 
 _MONEY = ["settlement_amount", "restitution_amount"]
@@ -34,7 +34,9 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_trial_run(spark: SparkSession, data_dir: str, cap: int = 1) -> DataFrame:
     """The main fields of the first few pages, to look at before paying for all of them."""
     articles, replies = _articles_and_replies(spark, data_dir)
-    stored = extraction.extract_first(articles, best_reply_model(replies), scratch_folder(spark, "trial"), cap)
+    chosen = materialize(extraction.first_pages(articles, cap))
+    model = best_reply_model(replies.join(chosen.select("page_url").distinct(), "page_url", "left_semi"))
+    stored = extraction.extract(chosen, model, scratch_folder(spark, "trial"))
     fields = ["case_status", "subject_name", "settlement_amount", "violation_types", "resolution_date"]
     return stored.select("page_url", "article_id", *fields, "reply", "error")
 

@@ -22,7 +22,7 @@ def best_reply_model(replies: DataFrame) -> Model:
         "page_url", *REPLY_ORDER, F.col("error").isNull().alias("usable"), F.struct(*Completion._fields).alias("context")
     )
     best = latest_per_key(logged, ["page_url"], ["usable", *REPLY_ORDER])
-    return Model(lambda: _repeat_logged_reply, context=best.select("page_url", "context"))
+    return Model(lambda: _repeat_logged_reply, wave_size=None, context=best.select("page_url", "context"))
 
 
 def call_sequence_model(replies: DataFrame, max_attempts: int, limits: Limits) -> Model:
@@ -31,7 +31,7 @@ def call_sequence_model(replies: DataFrame, max_attempts: int, limits: Limits) -
     context = first_calls.select(
         "page_url", F.col("position").alias("attempt"), F.struct(*Completion._fields).alias("context")
     )
-    return Model(lambda: _repeat_logged_reply, limits, materialize(context))
+    return Model(lambda: _repeat_logged_reply, limits, wave_size=None, context=materialize(context))
 
 
 def _repeat_logged_reply(request: Request) -> Completion:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import threading
 import time
 from collections.abc import Callable, Iterator
@@ -34,15 +35,11 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Prompting:
-    """How rows become requests: their unique `key`, the fixed `system` prompt and each row's `prompt`.
-
-    `wave` groups the rows whose replies are stored together. A stop costs at most one wave's calls.
-    """
+    """How rows become requests: their unique `key`, the fixed `system` prompt and each row's `prompt`."""
 
     key: str
     system: str
     prompt: Column
-    wave: Column
 
 
 def answer_all(rows: DataFrame, prompting: Prompting, model: Model, folder: str, max_attempts: int = 1) -> DataFrame:
@@ -55,11 +52,8 @@ def answer_all(rows: DataFrame, prompting: Prompting, model: Model, folder: str,
     if max_attempts < 1:
         raise ValueError(f"max_attempts must be at least 1, not {max_attempts}")
     key = prompting.key
-    requests = Table(rows.sparkSession, f"{folder}/requests", partition_by=prompting.wave)
+    requests = _store_requests(rows, key, model.wave_size, f"{folder}/requests")
     calls = Table(rows.sparkSession, f"{folder}/replies")
-    if not requests.exists:
-        requests.replace(rows)
-
     for wave in requests.partitions or ["empty"]:
         due = prompts = requests.read([wave]).select(key, prompting.prompt.alias("prompt"))
         for attempt in range(1, max_attempts + 1):
@@ -79,7 +73,7 @@ def answer_all(rows: DataFrame, prompting: Prompting, model: Model, folder: str,
         *[F.max_by(name, "attempt").alias(name) for name in ("reply_id", "reply", "error")],
         *[sum_or_zero(name).alias(name) for name in TOKEN_COUNTS],
     )
-    return requests.read().join(outcomes, key)
+    return requests.read().drop("wave").join(outcomes, key)
 
 
 def call_model(requests: DataFrame, system: str, model: Model) -> DataFrame:
@@ -93,10 +87,10 @@ def call_model(requests: DataFrame, system: str, model: Model) -> DataFrame:
     else:
         requests = requests.join(model.context, [name for name in model.context.columns if name != "context"], "left")
 
-    tasks = 1
-    if model.limits != Limits():
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, model.limits.concurrent_calls or cores)
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, model.limits.concurrent_calls or cores)
+    if model.wave_size or model.limits != Limits():
+        # Each task gets an equal part of the limits, so their number must be fixed.
         requests = requests.repartition(tasks, *kept.names)
     call = partial(_call_partition, system=system, connect=model.connect, limits=model.limits, tasks=tasks)
     return requests.mapInArrow(call, StructType(kept.fields + from_arrow_schema(_CALL_SCHEMA).fields))
@@ -122,6 +116,18 @@ class Pacer:
             time.sleep(turn - now)
 
 
+def _store_requests(rows: DataFrame, key: str, wave_size: int | None, path: str) -> Table:
+    """Fix the rows and their waves, unless a stopped run has done so already."""
+    requests = Table(rows.sparkSession, path, partition_by=F.col("wave"))
+    if not requests.exists:
+        waves = math.ceil(rows.count() / wave_size) if wave_size else 1
+        if waves > 1:
+            requests.replace(rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves))).hint("rebalance", "wave"))
+        else:
+            requests.replace(rows.withColumn("wave", F.lit(0)))
+    return requests
+
+
 def _call_partition(
     batches: Iterator[pa.RecordBatch], system: str, connect: Callable[[], Client], limits: Limits, tasks: int
 ) -> Iterator[pa.RecordBatch]:
@@ -132,9 +138,11 @@ def _call_partition(
         pacer.wait(request)
         try:
             completion = client(request)
+            # Half a surrogate pair, as at the end of a cut-off reply, could not be stored.
+            reply = completion.reply and completion.reply.encode(errors="replace").decode()
         except Exception as error:
             return {"failure": f"{type(error).__name__}: {error}"}
-        return completion._asdict()
+        return completion._replace(reply=reply)._asdict()
 
     with ThreadPoolExecutor((limits.concurrent_calls or tasks) // tasks) as pool:
         for batch in batches:

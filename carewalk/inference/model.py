@@ -53,10 +53,14 @@ class Model:
     `connect` runs once in every task, so connections and credentials never leave the executors. The
     client that it returns may be called from several threads, and may raise to fail a call.
 
+    Replies are stored after about every `wave_size` calls, so a stop wastes no more than that. A model
+    whose calls cost nothing needs no waves.
+
     `context` is an optional table with a column `context`, unique in its other columns. It is joined to
     the requests on these (the job's key, and `attempt` if present) and arrives as `Request.context`.
     """
 
     connect: Callable[[], Client]
     limits: Limits = Limits()
+    wave_size: int | None = 100_000
     context: DataFrame | None = None

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.operators.parallelism import spread
+
 
 def collapse_copies(rows: DataFrame, count: str = "copies") -> DataFrame:
     """One row for each set of equal rows, with their number in the column `count`."""
@@ -13,10 +15,6 @@ def collapse_copies(rows: DataFrame, count: str = "copies") -> DataFrame:
 
 def expand_copies(rows: DataFrame, count: str = "copies", chunk: int = 65_536) -> DataFrame:
     """Repeat each row `count` times. A large count is cut into chunks, which are spread over the tasks."""
-    return (
-        rows.where(F.col(count) > 0)
-        .withColumn(count, F.explode(F.sequence(F.col(count), F.lit(1), F.lit(-chunk))))
-        .hint("rebalance")
-        .withColumn(count, F.explode(F.sequence(F.lit(1), F.least(F.col(count), F.lit(chunk)))))
-        .drop(count)
-    )
+    remaining = F.sequence(F.col(count), F.lit(1), F.lit(-chunk))
+    chunks = spread(rows.where(F.col(count) > 0).withColumn(count, F.explode(remaining)))
+    return chunks.withColumn(count, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(chunk))))).drop(count)

@@ -47,38 +47,36 @@ def scan_groups(
     group, and `previous`, a struct of the preceding row's `order_by` and `carry` columns.
 
     The rows are cut into ranges of about equal size, so a hot group spans many slices. Each slice is
-    scanned alone; only one summary row per slice and group is then needed to connect them.
+    scanned alone, starting from a summary of what its group holds in the slices before it.
     """
     sliced = materialize(rows.repartitionByRange(*group_by, *order_by).withColumn("_slice", F.spark_partition_id()))
     amount = F.lit(1) if weight is None else F.coalesce(weight, F.lit(0))
     carried = F.struct(*order_by, *carry)
     piece = ["_slice", *group_by]
 
-    across = Window.partitionBy(*group_by).orderBy("_slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = (
+    group = Window.partitionBy(*group_by)
+    across = group.orderBy("_slice")
+    # Only a slice's first and last group can reach into other slices, so at most two rows per slice remain.
+    spanning = (
         sliced.groupBy(*piece)
         .agg(F.sum(amount).alias("_total"), F.max(carried).alias("_last"))
         .select(
             *piece,
-            F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_total_before"),
-            F.lag("_last").over(across).alias("_row_before"),
-            F.sum("_total").over(whole).alias("group_total"),
+            F.sum("_total").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_total_before"),
+            F.lag("_last").over(across).alias("previous"),
+            F.when(F.count("*").over(group) > 1, F.sum("_total").over(group)).alias("group_total"),
         )
+        .where(F.col("group_total").isNotNull())
     )
 
-    within = Window.partitionBy(*piece).orderBy(*order_by)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        lookup(sliced, summaries, piece, "inner", match_nulls=True)
-        .withColumns(
-            {
-                "running_total": F.col("_total_before") + F.sum(amount).over(so_far),
-                "previous": F.coalesce(F.lag(carried).over(within), "_row_before"),
-            }
-        )
-        .drop("_slice", "_total_before", "_row_before")
+    here = Window.partitionBy(*piece)
+    in_order = here.orderBy(*order_by)
+    so_far = F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return lookup(sliced, F.broadcast(spanning), piece, match_nulls=True).select(
+        *rows.columns,
+        (F.coalesce("_total_before", F.lit(0)) + so_far).alias("running_total"),
+        F.coalesce("group_total", F.sum(amount).over(here)).alias("group_total"),
+        F.coalesce(F.lag(carried).over(in_order), "previous").alias("previous"),
     )
 
 

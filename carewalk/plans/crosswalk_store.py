@@ -94,7 +94,9 @@ class CrosswalkStore:
 
     def merge_reissue(self, lines: DataFrame, year: int) -> DataFrame:
         """Apply the accepted lines of a reissue to one year in a single commit, and return the report."""
-        changes = self.changes.replace(compare_reissue(self.entries.read([str(year)]), file_entries(lines, year)))
+        reissued = file_entries(lines, year)
+        stored = self.entries.read([str(year)]) if self.entries.exists else reissued.limit(0)
+        changes = self.changes.replace(compare_reissue(stored, reissued))
         merged = changes.where(F.col("action") != "deleted").withColumnRenamed("new_status", "cw_status")
         self.entries.replace_partitions(file_entries(merged, year), [str(year)])
         return changes

@@ -58,17 +58,13 @@ class SnapshotStore:
         """
         if name in self.quarantine.partitions:
             return
-        self.merge(delivery)
+        require_types(delivery, SCHEMAS["plan_enrollment"], f"delivery {name}")
+        self.cells.upsert(_as_cells(delivery), _settle)
         null_keys = F.concat_ws(", ", *[F.when(F.col(key).isNull(), key) for key in CELL])
         rejected = delivery.where(" OR ".join(f"{key} IS NULL" for key in CELL))
         reason = F.concat(F.lit("null in "), null_keys).alias("reason")
         self.quarantine.put(name, rejected.select(*SCHEMAS["plan_enrollment"], F.lit(name).alias("delivery"), reason))
 
-    def merge(self, delivery: DataFrame) -> list[str]:
-        """Upsert a delivery's rows with a whole key, and return the snapshot dates that it touched."""
-        require_types(delivery, SCHEMAS["plan_enrollment"], "enrollment delivery")
-        return self.cells.upsert(_as_cells(delivery), _settle)
-
 
 def _as_cells(enrollment: DataFrame) -> DataFrame:
     return without_nulls(enrollment, CELL).select(

@@ -33,10 +33,14 @@ class StudyInputs:
     state_codes: str
 
     @classmethod
-    def within(cls, data_dir: str) -> StudyInputs:
-        """The inputs under their usual names in one data folder."""
-        tables = ("plan_enrollment", "crosswalk_files", "plan_landscape", "state_codes")
-        return cls(*[location(data_dir, table) for table in tables])
+    def within(cls, data_dir: str, crosswalk_files: str | None = None) -> StudyInputs:
+        """The inputs under their usual names in one data folder, unless the raw files lie elsewhere."""
+        return cls(
+            enrollment=location(data_dir, "plan_enrollment"),
+            crosswalk_files=crosswalk_files or location(data_dir, "crosswalk_files"),
+            landscape=location(data_dir, "plan_landscape"),
+            state_codes=location(data_dir, "state_codes"),
+        )
 
 
 def run_transition_study(spark: SparkSession, year: int, next_year: int, inputs: StudyInputs, output: str) -> DataFrame:

@@ -25,7 +25,7 @@ from carewalk.plans import (
 from carewalk.plans.crosswalk_store import CrosswalkStore, load_crosswalk_files
 from carewalk.plans.enrollment import latest_members, with_plan_keys
 from carewalk.plans.study import Study
-from carewalk.sources.inputs import load, location
+from carewalk.sources.inputs import load, load_all, location
 from carewalk.sources.scratch import scratch_folder
 from carewalk.sources.table import publish
 
@@ -102,7 +102,7 @@ def deductible_change_uncertainty(spark: SparkSession, data_dir: str) -> DataFra
 
 def deductible_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average change per plan type as each enrollment month would have shown it."""
-    tables = [load(spark, data_dir, name) for name in ("plan_enrollment", "plan_crosswalk", "plan_landscape", "state_codes")]
+    tables = load_all(spark, data_dir, "plan_enrollment", "plan_crosswalk", "plan_landscape", "state_codes")
     return jobs.backfill_changes(*tables, scratch_folder(spark, "backfill"))
 
 
@@ -172,7 +172,7 @@ def approx_deductible_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def county_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landscape's likely spelling of each enrollment county that it does not know."""
-    tables = [load(spark, data_dir, name) for name in ("plan_enrollment", "plan_landscape", "state_codes")]
+    tables = load_all(spark, data_dir, "plan_enrollment", "plan_landscape", "state_codes")
     return landscape.reconcile_counties(*tables)
 
 
@@ -204,7 +204,7 @@ def projected_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's crosswalk projection against the enrollment that followed."""
-    tables = [load(spark, data_dir, name) for name in ("plan_enrollment", "plan_crosswalk")]
+    tables = load_all(spark, data_dir, "plan_enrollment", "plan_crosswalk")
     return projection.backtest(*tables, STUDY.year - 1)
 
 
@@ -231,14 +231,14 @@ def approx_market_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_termination_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk that each plan of October 2024 ends, learned from the plans of December 2023."""
-    tables = [load(spark, data_dir, name) for name in ("plan_enrollment", "plan_crosswalk", "plan_landscape")]
+    tables = load_all(spark, data_dir, "plan_enrollment", "plan_crosswalk", "plan_landscape")
     output = scratch_folder(spark, "termination-risk")
     return forecasts.termination_risk(*tables, train_on=date(2023, 12, 1), score_on=date(2024, 10, 1), output=output)
 
 
 def next_deductible_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A point estimate of each plan's deductible next year."""
-    tables = [load(spark, data_dir, name) for name in ("plan_landscape", "plan_enrollment")]
+    tables = load_all(spark, data_dir, "plan_landscape", "plan_enrollment")
     return forecasts.next_deductibles(*tables, STUDY, scratch_folder(spark, "next-deductible"))
 
 

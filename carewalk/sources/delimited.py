@@ -79,14 +79,12 @@ def _headers(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
     """For each file: where its header is, how wide it is and at which places the required columns are."""
     required = F.lit(list(file_format.columns))
     missing = F.array_except(required, "names")
-    first_line = F.min_by("line", "position")
+    names = F.transform(_split_fields(F.col("header"), file_format.separator), _unquote)
     return (
         lines.where(F.col("line") != "")
         .groupBy("file_name")
-        .agg(
-            F.min("position").alias("header_position"),
-            F.transform(_split_fields(first_line, file_format.separator), _unquote).alias("names"),
-        )
+        .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
+        .withColumn("names", evaluate_once(names))
         .select(
             "file_name",
             "header_position",

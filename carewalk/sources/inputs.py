@@ -85,9 +85,15 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_input(spark, location(data_dir, table), table)
 
 
+def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read several input tables of a data folder."""
+    return [load(spark, data_dir, table) for table in tables]
+
+
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """Read a Parquet path or, if `source` has no slash, a catalog table, and check its columns."""
-    rows = spark.read.parquet(source) if "/" in source else spark.read.table(source)
+    """Read a Parquet path, or a catalog table given as `table:NAME`, and check its columns."""
+    name = source.removeprefix("table:")
+    rows = spark.read.parquet(source) if name == source else spark.read.table(name)
     return require_columns(rows, SCHEMAS[table], table)
 
 

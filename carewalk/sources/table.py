@@ -58,7 +58,7 @@ class Table:
             raise FileNotFoundError(f"No table has been stored at {self._folder.path}")
         folders = self._state["folders"]
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        paths = [f"{self._folder.path}/{folders[name]}" for name in sorted(wanted)]
+        paths = [f"{self._folder.path}/{folder}" for name in sorted(wanted) for folder in folders[name]]
         return self._spark.read.schema(StructType.fromJson(self._state["schema"])).parquet(*paths)
 
     def replace(self, rows: DataFrame, mark: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ class Table:
 
     def put(self, partition: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as one named partition, so that storing a batch twice does not double it."""
-        self._commit(rows, {**self._state["folders"], partition: self._write_folder(rows)})
+        self._commit(rows, {**self._state["folders"], partition: [self._write_folder(rows)]})
         return self.read([partition])
 
     def replace_partitions(
@@ -81,12 +81,22 @@ class Table:
         self._commit(rows, {**kept, **written}, mark)
         return sorted(replaced)
 
+    def append(self, rows: DataFrame, mark: int | None = None) -> list[str]:
+        """Add `rows` without touching the stored ones, and return the partitions that they fall in."""
+        stored, written = self._state["folders"], self._write(rows)
+        self._commit(rows, {**stored, **{name: stored.get(name, []) + new for name, new in written.items()}}, mark)
+        return sorted(written)
+
+    def append_distinct(self, rows: DataFrame) -> list[str]:
+        """Add each row unless an equal one is stored, and return the partitions of all `rows`."""
+        if not self.exists:
+            return self.append(rows.distinct())
+        touched = self.partitions_of(rows)
+        self.append(rows.distinct().subtract(self.read(touched).select(rows.columns)))
+        return touched
+
     def upsert(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        moving_key: Sequence[str] = (),
-        mark: int | None = None,
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], moving_key: Sequence[str] = ()
     ) -> list[str]:
         """Merge `rows` in, and return the names of the partitions that had to be rewritten.
 
@@ -94,32 +104,36 @@ class Table:
         partition, name the key in `moving_key`, so that the partition it leaves is rewritten too.
         """
         if not self.exists:
-            return self.replace_partitions(resolve(rows), mark=mark)
+            return self.replace_partitions(resolve(rows))
         affected = rows
         if moving_key:
-            affected = rows.unionByName(self.read().join(rows, list(moving_key), "left_semi"))
-        touched = [name for (name,) in affected.select(self._partition_name()).distinct().collect()]
-        return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched, mark)
+            keys = rows.select(*moving_key).distinct()
+            affected = rows.unionByName(self.read().join(keys, list(moving_key), "left_semi"))
+        touched = self.partitions_of(affected)
+        return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that `rows` belong in."""
+        if self._partition_by is None:
+            return [_WHOLE_TABLE]
+        names = rows.select(self._partition_by.alias("part")).distinct().select(_partition_name(F.col("part")))
+        return sorted(name for (name,) in names.collect())
 
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while nothing runs."""
-        stored = set()
+        found = set()
         for write in self._folder.names("data"):
-            parts = [name for name in self._folder.names(f"data/{write}") if name.startswith("part=")]
-            stored.update([f"data/{write}/{part}" for part in parts] or [f"data/{write}"])
-        return sorted(f"{self._folder.path}/{name}" for name in stored - set(self._state["folders"].values()))
+            found.update([f"data/{write}/{part}" for part in self._parts(f"data/{write}")] or [f"data/{write}"])
+        return sorted(f"{self._folder.path}/{name}" for name in found.difference(*self._state["folders"].values()))
 
-    def _partition_name(self) -> Column:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         if self._partition_by is None:
-            return F.lit(_WHOLE_TABLE)
-        return F.coalesce(self._partition_by.cast("string"), F.lit("null"))
+            return {_WHOLE_TABLE: [self._write_folder(rows)]}
+        folder = self._write_folder(rows.withColumn("part", _partition_name(self._partition_by)), ["part"])
+        return {unquote(part.removeprefix("part=")): [f"{folder}/{part}"] for part in self._parts(folder)}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        if self._partition_by is None:
-            return {_WHOLE_TABLE: self._write_folder(rows)}
-        folder = self._write_folder(rows.withColumn("part", self._partition_name()), ["part"])
-        parts = [name for name in self._folder.names(folder) if name.startswith("part=")]
-        return {unquote(part.removeprefix("part=")): f"{folder}/{part}" for part in parts}
+    def _parts(self, folder: str) -> list[str]:
+        return [name for name in self._folder.names(folder) if name.startswith("part=")]
 
     def _write_folder(self, rows: DataFrame, partition_columns: list[str] | None = None) -> str:
         folder = f"data/{uuid.uuid4().hex}"
@@ -145,3 +159,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job has stored."""
     return Table(spark, path).read()
+
+
+def _partition_name(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit("null"))

@@ -5,34 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewalk.functions.numbers import sum_or_zero
-from carewalk.operators.joins import lookup
+from carewalk.operators.joins import lookup, without_nulls
 from carewalk.plans.crosswalk import as_entries, deduplicate
-from carewalk.plans.enrollment import SnapshotStore, with_plan_keys
+from carewalk.plans.enrollment import CELL, with_plan_keys
 from carewalk.plans.study import PLAN
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import Table
+from carewalk.streaming.runner import is_new_batch
 
 
 class EnrollmentTotals:
-    """Keeps `output/totals`: members and cells per snapshot and contract, a restated cell counting once."""
+    """Keeps `output/totals`: members and cells per snapshot and contract, a restated cell counting once.
+
+    Every count is appended to `output/counts`. A batch looks up its own cells there and adds to the totals
+    only what it changes, so a few late rows never cause a month to be rewritten. Both tables commit the
+    batch's number with their rows, which keeps a repeated batch from counting twice.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._snapshots = SnapshotStore(spark, output)
+        self._counts = Table(spark, f"{output}/counts", partition_by=F.col("snapshot_date"))
         self.result = Table(spark, f"{output}/totals", partition_by=F.col("snapshot_date"))
 
     def __call__(self, enrollment: DataFrame, batch_id: int) -> None:
-        months = self._snapshots.merge(enrollment)
-        totals = (
-            self._snapshots.cells.read(months)
-            .groupBy("snapshot_date", "contract_id")
-            .agg(
-                sum_or_zero("enrollment").alias("members"),
-                F.count("*").alias("n_cells"),
-                F.count_if(F.col("enrollment").isNull()).alias("hidden_cells"),
-            )
-        )
-        self.result.replace_partitions(totals, months)
+        arrived = without_nulls(enrollment, CELL).select(*CELL, "loaded_at", "enrollment")
+        if is_new_batch(batch_id, self.result):
+            months = self._counts.partitions_of(arrived)
+            earlier = self._counts.read(months) if self._counts.exists else arrived.limit(0)
+            sums = _cell_changes(lookup(earlier, arrived.select(*CELL).distinct(), CELL, "left_semi"), arrived)
+            if self.result.exists:
+                sums = sums.unionByName(self.result.read(months))
+            self.result.replace_partitions(_summed(sums, ["snapshot_date", "contract_id"]), mark=batch_id)
+        if is_new_batch(batch_id, self._counts):
+            self._counts.append(arrived, mark=batch_id)
 
 
 class StatusTotals:
@@ -42,20 +46,43 @@ class StatusTotals:
     """
 
     def __init__(self, crosswalk: DataFrame, output: str):
-        self._statuses = materialize(deduplicate(as_entries(crosswalk)).groupBy("from_year", *PLAN, "cw_status").count())
+        entries = deduplicate(as_entries(crosswalk))
+        self._statuses = materialize(entries.groupBy("from_year", *PLAN, "cw_status").count())
         self.result = Table(crosswalk.sparkSession, f"{output}/totals")
 
     def __call__(self, enrollment: DataFrame, batch_id: int) -> None:
-        if self.result.exists and batch_id <= self.result.mark:
+        if not is_new_batch(batch_id, self.result):
             return
         per_plan = (
             with_plan_keys(enrollment)
-            .groupBy(F.year("snapshot_date").alias("from_year"), *PLAN, "snapshot_date", "plan_type")
-            .agg(F.sum("enrollment").alias("members"))
+            .groupBy(*PLAN, "snapshot_date", "plan_type")
+            .agg(F.sum("enrollment").alias("members"), F.year("snapshot_date").alias("from_year"))
         )
         key = ["snapshot_date", "plan_type", "cw_status"]
         members = F.col("members") * F.coalesce("count", F.lit(1))
         sums = lookup(per_plan, self._statuses, ["from_year", *PLAN]).select(*key, members.alias("members"))
         if self.result.exists:
             sums = sums.unionByName(self.result.read())
-        self.result.replace(sums.groupBy(*key).agg(F.sum("members").alias("members")), mark=batch_id)
+        self.result.replace(_summed(sums, key), mark=batch_id)
+
+
+def _cell_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """For each cell, by how much the arrived counts change its members, its existence and its hiding."""
+    count = F.struct("loaded_at", "enrollment")
+    return (
+        arrived.withColumn("known", F.lit(False))
+        .unionByName(earlier.withColumn("known", F.lit(True)))
+        .groupBy(F.xxhash64(*CELL), *CELL)
+        .agg(F.max(F.when(F.col("known"), count)).alias("old"), F.max(count).alias("new"))
+        .selectExpr(
+            "snapshot_date",
+            "contract_id",
+            "coalesce(new.enrollment, 0) - coalesce(old.enrollment, 0) AS members",
+            "bigint(old IS NULL) AS n_cells",
+            "bigint(new.enrollment IS NULL) - bigint(old IS NOT NULL AND old.enrollment IS NULL) AS hidden_cells",
+        )
+    )
+
+
+def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in key])

@@ -46,7 +46,7 @@ class AnswerMatches:
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         # Near midnight an answer belongs to a fetch of the day before.
-        fetch_days = _widened(self._events.upsert(events, lambda rows: rows.distinct()), -1)
+        fetch_days = _widened(self._events.append_distinct(events), -1)
         fetches = self._events.read(fetch_days).where(F.col("reply_id").isNull())
         answers = self._events.read(_widened(fetch_days, 1)).where(F.col("reply_id").isNotNull())
         self.result.replace_partitions(match_answers(fetches, answers), fetch_days)

@@ -62,7 +62,7 @@ class HourlyUsage:
         # `date_trunc` would go through the session's time zone, in which some hours do not exist.
         hour = F.to_date("received_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("received_at"))
         calls = triage(replies).select("reply_id", hour.alias("hour_start"), "error", *TOKEN_COUNTS)
-        days = self._calls.upsert(materialize(calls), lambda rows: rows.distinct())
+        days = self._calls.append_distinct(calls)
         hours = (
             self._calls.read(days)
             .groupBy("hour_start")

@@ -1,8 +1,8 @@
 """Reading arriving files, and applying each batch of them to stored tables.
 
 No job here may drop a late row, so none can use a watermark, and Spark's state store would grow without
-end. What must be remembered is kept in tables partitioned by time instead, of which a batch reads and
-rewrites only the partitions that it touches.
+end. What must be remembered is kept in tables partitioned by time instead, of which a batch reads only the
+partitions that it touches.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from carewalk.sources.inputs import schema_ddl
+from carewalk.sources.table import Table
 
 BatchSink = Callable[[DataFrame, int], None]
 
 
 def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of an input table."""
-    reader = spark.readStream.schema(schema_ddl(table))
+    """The Parquet files that arrive in or below a folder, as a stream with the declared schema of an input table."""
+    reader = spark.readStream.schema(schema_ddl(table)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -34,3 +35,8 @@ def start(stream: DataFrame, sink: BatchSink, output: str, every: str | None = N
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.foreachBatch(sink).trigger(**trigger).start()
+
+
+def is_new_batch(batch_id: int, table: Table) -> bool:
+    """Whether a table that marks its commits with batch numbers has yet to take this batch."""
+    return table.mark is None or batch_id > table.mark

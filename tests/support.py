@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from carewalk.sources.folders import Folder
 from carewalk.sources.inputs import SCHEMAS, location, schema_ddl
 
 _SPARK_TYPES = {
@@ -48,14 +53,46 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) ->
     assert len(left) == len(right)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """The result has the columns, types and rows that DuckDB computes from the tables in `folder`."""
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    """What DuckDB computes from the input tables in `folder`."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{location(folder, table)}')")
-        described = database.sql(f"DESCRIBE {statement}").fetchall()
-        assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
-        assert_rows(result, database.sql(statement).fetchall())
+        return database.sql(statement).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """The result has the columns, types and rows that DuckDB computes from `folder`. Returns their number."""
+    described = sql_rows(f"DESCRIBE {statement}", folder)
+    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    expected = sql_rows(statement, folder)
+    assert_rows(result, expected)
+    return len(expected)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as `explain` prints it; after an action, the final one."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_commit(table: str, after: int = 0) -> Iterator[None]:
+    """Raise `Stop` when the table of that name has written its data and is about to commit, `after` commits."""
+    create_text, commits = Folder.create_text, count()
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(f"/{table}") and next(commits) >= after:
+            raise Stop
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_stop):
+        yield
 
 
 def _same(found: object, wanted: object) -> bool:
