@@ -20,7 +20,8 @@ def load_fields(files: DataFrame, output: str) -> DataFrame:
 
     The columns of `files` besides `body` pass through to both. Returns the stored fields.
     """
-    parsed = materialize(parse_dictionaries(files).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
+    broken_body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    parsed = materialize(parse_dictionaries(files).withColumn("body", broken_body))
     publish(parsed.where("reason IS NOT NULL").select(*files.columns, "reason"), f"{output}/quarantine")
     return publish(flatten_fields(parsed.where("reason IS NULL").drop("body", "reason")), f"{output}/fields")
 
@@ -52,5 +53,7 @@ def version_changes(org_catalogs: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .when(~old.eqNullSafe(new), "redescribed")
     )
-    changes = compared.select(*pair, "field", change.alias("change"), old.alias("old_description"), new.alias("new_description"))
+    changes = compared.select(
+        *pair, "field", change.alias("change"), old.alias("old_description"), new.alias("new_description")
+    )
     return without_nulls(changes, ["change"])

@@ -23,7 +23,7 @@ We are looking for the data projects that would give our organisation the highes
 
 {profile}
 
-The catalogs below describe, first, the public data on offer and then the data that we hold ourselves.
+The XML catalogs below describe, first, the public data on offer and then the data that we hold ourselves.
 
 {catalogs}
 
@@ -68,11 +68,8 @@ def build_prompts(
     def shared(kind: str) -> Column:
         return shared_catalogs.where(F.col("catalog_kind") == kind).agg(_sorted_files()).scalar()
 
-    def attachment(file: Column) -> Column:
-        return render("Catalog {name}:\n{body}", {"name": file["file_name"], "body": file["body"]})
-
     sizes = F.transform("files.body", lambda body: F.length(body))
-    values = {"profile": F.col("profile_text"), "catalogs": F.array_join(F.transform("files", attachment), "\n\n")}
+    values = {"profile": F.col("profile_text"), "catalogs": F.array_join("files.body", "")}
     return (
         spread(profiles, ["org_id"])
         .join(own_files.groupBy("org_id").agg(_sorted_files().alias("own")), "org_id", "left")

@@ -27,7 +27,7 @@ def join_candidates(org_catalogs: DataFrame, shared_catalogs: DataFrame) -> Data
     public = (
         _public_dictionaries(shared_catalogs)
         .select("file_name", names)
-        .select(F.col("file_name").alias("public_file"), F.size("names").alias("n_public"), F.explode("names").alias("name"))
+        .selectExpr("file_name AS public_file", "size(names) AS n_public", "explode(names) AS name")
     )
     shared = F.count("*")
     return (

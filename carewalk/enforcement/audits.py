@@ -9,10 +9,12 @@ from carewalk.enforcement.fields import AMOUNT, DATE, REQUESTED_KEYS, TEXT, clea
 from carewalk.enforcement.records import latest_usable, page_text
 from carewalk.enforcement.replay import REPLY_ORDER
 from carewalk.functions.json_values import json_type
-from carewalk.functions.numbers import dollar_figures
+from carewalk.functions.numbers import dollar_figures, sum_or_zero
 from carewalk.functions.text import folded
+from carewalk.inference.calls import TOKEN_COUNTS
 from carewalk.inference.triage import triage, usable
 from carewalk.operators.joins import lookup
+from carewalk.operators.statistics import aggregate_to_rows
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import publish
 
@@ -55,6 +57,28 @@ def pending_pages(articles: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def spending(articles: DataFrame, replies: DataFrame) -> DataFrame:
+    """Calls and tokens by what came of them: a record in use, a superseded one, an unknown page or an error."""
+    calls = materialize(triage(replies).select("page_url", *REPLY_ORDER, "error", *TOKEN_COUNTS).distinct())
+    in_use = (
+        calls.where(F.col("error").isNull())
+        .groupBy("page_url")
+        .agg(F.max_by("reply_id", F.struct(*REPLY_ORDER)).alias("reply_in_use"))
+        .join(articles.select("page_url").distinct(), "page_url")
+    )
+    outcome = F.coalesce(
+        "error",
+        F.when(F.col("reply_in_use").isNull(), "unknown_page")
+        .when(F.col("reply_in_use") == F.col("reply_id"), "in_use")
+        .otherwise("superseded"),
+    )
+    return (
+        lookup(calls, in_use, ["page_url"])
+        .groupBy(outcome.alias("outcome"))
+        .agg(F.count("*").alias("n_calls"), *[sum_or_zero(name).alias(name) for name in TOKEN_COUNTS])
+    )
+
+
 def changed_pages(articles: DataFrame, replies: DataFrame) -> DataFrame:
     """The pages whose latest fetch differs from the one that their latest usable reply was based on."""
     # Digests stand in for the texts, which then need no shuffle.
@@ -122,8 +146,7 @@ def repeat_agreement(replies: DataFrame) -> DataFrame:
         .agg((F.min("reply_id") != F.max("reply_id")).alias("repeated"), *map(verdict, fields))
         .where("repeated")
     )
-    tallies = pages.agg(F.array(*map(tally, fields)).alias("tallies")).select(F.inline("tallies"))
-    return tallies.withColumn("agreement", F.try_divide("n_agree", "n_pages"))
+    return aggregate_to_rows(pages, map(tally, fields)).withColumn("agreement", F.try_divide("n_agree", "n_pages"))
 
 
 def grounding(records: DataFrame, tolerance: float = 0.05) -> DataFrame:

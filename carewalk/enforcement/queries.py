@@ -47,11 +47,14 @@ def extraction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(requests, scratch_folder(spark, "requests"))
 
 
-def model_calls_with_retry(spark: SparkSession, data_dir: str, max_attempts: int = 3, concurrent_calls: int = 64) -> DataFrame:
+def model_calls_with_retry(
+    spark: SparkSession, data_dir: str, max_attempts: int = 3, concurrent_calls: int = 64
+) -> DataFrame:
     """The outcome and cost of calling the model for each page until its reply is usable."""
     articles, replies = _articles_and_replies(spark, data_dir)
     model = call_sequence_model(replies, max_attempts, Limits(concurrent_calls))
-    answered = extraction.answer_pages(records.numbered_pages(articles), model, scratch_folder(spark, "calls"), max_attempts)
+    pages = records.numbered_pages(articles)
+    answered = extraction.answer_pages(pages, model, scratch_folder(spark, "calls"), max_attempts)
     return answered.select("page_url", "attempts", "reply_id", "reply", "error", "output_tokens")
 
 
@@ -90,6 +93,11 @@ def pending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.pending_pages(*_articles_and_replies(spark, data_dir))
 
 
+def model_spend_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calls and tokens led to a record in use, and where the rest went."""
+    return audits.spending(*_articles_and_replies(spark, data_dir))
+
+
 def changed_article_requeue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages whose text changed after the model read them."""
     return audits.changed_pages(*_articles_and_replies(spark, data_dir))

@@ -5,7 +5,7 @@ The log is joined to the requests by Spark, so it can be as large as the article
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.inference.model import Completion, Limits, Model, Request
@@ -19,7 +19,7 @@ REPLY_ORDER = ["received_at", "reply_id"]
 def best_reply_model(replies: DataFrame) -> Model:
     """Answers with a page's latest usable reply, else its latest reply. Unlogged pages fail."""
     logged = triage(replies).select(
-        "page_url", *REPLY_ORDER, F.col("error").isNull().alias("usable"), F.struct(*Completion._fields).alias("context")
+        "page_url", *REPLY_ORDER, F.col("error").isNull().alias("usable"), _logged_completion()
     )
     best = latest_per_key(logged, ["page_url"], ["usable", *REPLY_ORDER])
     return Model(lambda: _repeat_logged_reply, wave_size=None, context=best.select("page_url", "context"))
@@ -28,12 +28,14 @@ def best_reply_model(replies: DataFrame) -> Model:
 def call_sequence_model(replies: DataFrame, max_attempts: int, limits: Limits) -> Model:
     """Answers a page's k-th call with its k-th logged reply, failures included."""
     first_calls = top_per_group(replies.distinct(), ["page_url"], REPLY_ORDER, max_attempts)
-    context = first_calls.select(
-        "page_url", F.col("position").alias("attempt"), F.struct(*Completion._fields).alias("context")
-    )
+    context = first_calls.select("page_url", F.col("position").alias("attempt"), _logged_completion())
     return Model(lambda: _repeat_logged_reply, limits, wave_size=None, context=materialize(context))
 
 
+def _logged_completion() -> Column:
+    return F.struct(*Completion._fields).alias("context")
+
+
 def _repeat_logged_reply(request: Request) -> Completion:
     if request.context is None:
         raise LookupError("the log holds no reply to this call")

@@ -64,7 +64,7 @@ def violations_by_program(records: DataFrame) -> DataFrame:
         margin = counts.where(F.col(other).isNull()).select(side, F.col("n_articles").alias(f"with_{side}"))
         pairs = lookup(pairs, margin, [side], "inner")
     all_pages = counts.agg(F.max("n_articles")).scalar()
-    lift = F.col("n_articles").cast("double") * all_pages / (F.col("with_violation").cast("double") * F.col("with_program"))
+    lift = F.col("n_articles") / F.col("with_violation") * all_pages / F.col("with_program")
     return pairs.select(*counts.columns, lift.alias("lift"))
 
 

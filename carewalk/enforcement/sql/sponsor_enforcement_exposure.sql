@@ -1,7 +1,8 @@
 -- uses: good_records, latest_enrollment
 WITH parents AS (
     SELECT parent_organization, coalesce(sum(enrollment), 0)::BIGINT AS members,
-           list(DISTINCT lower(trim(organization_marketing_name, ' '))) || [lower(trim(parent_organization, ' '))] AS names
+           list(DISTINCT lower(trim(organization_marketing_name, ' '))) || [lower(trim(parent_organization, ' '))]
+               AS names
     FROM latest_enrollment
     WHERE parent_organization IS NOT NULL
     GROUP BY parent_organization

@@ -18,14 +18,15 @@ from carewalk.sources.table import publish
 _COMMON_WORD = r"(?<!\p{L})\p{Ll}{4,}+(?!\p{L})"
 _VOCABULARY_SIZE = 10_000
 _BOILERPLATE_SHARE = 0.25
-_PAGES_PER_STEP = 2_000
+_MIN_PAGES_PER_STEP = 2_000
+_MIN_PASSES = 3
 _TYPICAL_WORDS = 8
 
 
 def discover_topics(articles: DataFrame, output: str, n_topics: int = 12, steps: int = 20, seed: int = 0) -> DataFrame:
     """Each page's `topic_mix`, and its main `topic` with that topic's share and typical words.
 
-    Fits latent Dirichlet allocation by online steps on random batches, then scores every page. A page
+    Fits latent Dirichlet allocation in online steps that add up to several passes over the pages. A page
     without any vocabulary word has nulls. Stores the topics as `output/topics`, beside the model.
     """
     spark = articles.sparkSession
@@ -40,7 +41,7 @@ def discover_topics(articles: DataFrame, output: str, n_topics: int = 12, steps:
     if vocabulary:
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         pages = counter.transform(pages)
-        batch_share = min(1.0, _PAGES_PER_STEP / n_pages)
+        batch_share = min(1.0, max(_MIN_PASSES / steps, _MIN_PAGES_PER_STEP / n_pages))
         topics = LDA(k=n_topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(pages)
         described = topics.describeTopics(_TYPICAL_WORDS).orderBy("topic").collect()
         topic_words = [[vocabulary[index] for index in topic.termIndices] for topic in described]

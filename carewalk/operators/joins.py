@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,7 +32,12 @@ def lookup(
 
 def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter reaches the Parquet scan."""
-    return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+    return rows.where(all_present(columns))
+
+
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null."""
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def _hash(columns: Iterable[str]) -> str:

@@ -29,13 +29,22 @@ def ends_in_0_or_5(identifier: str) -> Column:
     return F.right(F.col(identifier), F.lit(1)).isin("0", "5")
 
 
+def is_finite(value: Column | str) -> Column:
+    """Whether a value is an ordinary number; null for null."""
+    return F.abs(value) < float("inf")
+
+
+def finite_or_zero(value: Column) -> Column:
+    """The value as a double, with 0 in place of null, NaN and infinity."""
+    return F.when(is_finite(value), value.cast("double")).otherwise(0.0)
+
+
 def filled_features(values: Mapping[str, Column]) -> dict[str, Column]:
-    """For each value: itself, with 0 where it is null or not finite, and a flag for those places."""
+    """For each value: its `finite_or_zero`, and a flag for the places that were filled."""
     features = {}
     for name, value in values.items():
-        known = F.abs(value) < float("inf")
-        features[name] = F.when(known, value.cast("double")).otherwise(0.0)
-        features[f"{name}_missing"] = F.when(known, 0.0).otherwise(1.0)
+        features[name] = finite_or_zero(value)
+        features[f"{name}_missing"] = ~is_finite(value).eqNullSafe(True)
     return features
 
 
@@ -51,6 +60,7 @@ def fit_ridge(
 
     Categories are hashed, so unseen ones can be scored and no list of values is collected.
     """
+    train = train.where(is_finite(label))
     if train.isEmpty():
         return fixed_model(f"CAST({fallback} AS double)")
     stages = [

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewalk.operators.joins import lookup, without_nulls
+from carewalk.functions.numbers import sum_or_zero
+from carewalk.operators.joins import all_present, lookup, without_nulls
 from carewalk.operators.ordering import latest_snapshot
 from carewalk.plans.study import PLACE, PLAN, UNKNOWN_STATE
 from carewalk.sources.inputs import SCHEMAS, rename_columns, require_types
@@ -40,6 +41,28 @@ def settled_cells(enrollment: DataFrame) -> DataFrame:
     return _settle(_as_cells(enrollment))
 
 
+def delivery_audit(enrollment: DataFrame) -> DataFrame:
+    """Per snapshot: its rows that lack a key, came after the month or repeat a cell, and what they add.
+
+    The study counts every row, so `raw_members` less `settled_members` is how far it may overcount.
+    """
+    has_key = all_present(CELL)
+    cells = enrollment.groupBy(F.xxhash64(*CELL), *CELL).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.to_date("loaded_at") > F.last_day("snapshot_date")).alias("late_rows"),
+        F.sum("enrollment").alias("raw"),
+        F.max(F.struct("loaded_at", "enrollment"))["enrollment"].alias("settled"),
+    )
+    return cells.groupBy("snapshot_date").agg(
+        F.sum("n_rows").alias("n_rows"),
+        sum_or_zero(F.when(~has_key, F.col("n_rows"))).alias("keyless_rows"),
+        F.sum("late_rows").alias("late_rows"),
+        sum_or_zero(F.when(has_key, F.col("n_rows") - 1)).alias("repeated_rows"),
+        sum_or_zero("raw").alias("raw_members"),
+        sum_or_zero(F.when(has_key, F.col("settled"))).alias("settled_members"),
+    )
+
+
 class SnapshotStore:
     """The stored table of settled cells under `output`, into which deliveries are merged.
 
@@ -61,9 +84,9 @@ class SnapshotStore:
         require_types(delivery, SCHEMAS["plan_enrollment"], f"delivery {name}")
         self.cells.upsert(_as_cells(delivery), _settle)
         null_keys = F.concat_ws(", ", *[F.when(F.col(key).isNull(), key) for key in CELL])
-        rejected = delivery.where(" OR ".join(f"{key} IS NULL" for key in CELL))
-        reason = F.concat(F.lit("null in "), null_keys).alias("reason")
-        self.quarantine.put(name, rejected.select(*SCHEMAS["plan_enrollment"], F.lit(name).alias("delivery"), reason))
+        notes = {"delivery": F.lit(name), "reason": F.concat(F.lit("null in "), null_keys)}
+        rejected = delivery.where(~all_present(CELL)).select(*SCHEMAS["plan_enrollment"])
+        self.quarantine.put(name, rejected.withColumns(notes))
 
 
 def _as_cells(enrollment: DataFrame) -> DataFrame:

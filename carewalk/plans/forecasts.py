@@ -25,8 +25,8 @@ from carewalk.sources.scratch import materialize
 _IDS = ["contract_id", "plan_id"]
 _RISK_FEATURES = ["log_members", "inverse_size", "is_drug_plan", "is_listed", "mean_deductible"]
 _DEDUCTIBLE_FEATURES = [
-    "dd_curr",
-    "dd_squared",
+    "level",
+    "level_squared",
     "zero_share",
     "statewide_share",
     "statewide_zero_share",
@@ -35,7 +35,7 @@ _DEDUCTIBLE_FEATURES = [
     "log_members",
 ]
 
-# The size around which a plan starts to be worth running; risk falls off quickly above it.
+# Added to every size, so that plans with a handful of members do not dominate the fit.
 _SMALL_PLAN = 100
 
 
@@ -61,7 +61,7 @@ def risk_features(enrollment: DataFrame, landscape: DataFrame, day: date) -> Dat
             "log_members": F.log(size),
             "inverse_size": _SMALL_PLAN / size,
             "is_listed": F.col("deductible").isNotNull(),
-            "mean_deductible": F.coalesce(F.nanvl("deductible", F.lit(0.0)), F.lit(0.0)),
+            "mean_deductible": learning.finite_or_zero(F.col("deductible")),
         }
     )
 
@@ -69,7 +69,9 @@ def risk_features(enrollment: DataFrame, landscape: DataFrame, day: date) -> Dat
 def score_risk(model: PipelineModel, plans: DataFrame) -> DataFrame:
     """The rows of `risk_features` with their `risk` of ending, from 0 to 1."""
     scored = model.transform(plans)
-    return scored if "risk" in scored.columns else scored.withColumn("risk", vector_to_array("probability")[1])
+    if "risk" in scored.columns:
+        return scored
+    return scored.withColumn("risk", F.round(vector_to_array("probability")[1], 6))
 
 
 def termination_risk(
@@ -118,8 +120,9 @@ def deductible_features(landscape: DataFrame, enrollment: DataFrame, study: Stud
     )
     return plans.join(sizes, _IDS, "left").withColumns(
         {
-            "dd_squared": F.pow("dd_curr", 2),
-            "last_change": F.coalesce(F.col("dd_curr") - F.col("dd_before"), F.lit(0.0)),
+            "level": learning.finite_or_zero(F.col("dd_curr")),
+            "level_squared": learning.finite_or_zero(F.pow("dd_curr", 2)),
+            "last_change": learning.finite_or_zero(F.col("dd_curr") - F.col("dd_before")),
             "is_new": F.col("dd_before").isNull(),
             "log_members": F.log1p(F.greatest("members", F.lit(0))),
         }
@@ -139,7 +142,7 @@ def next_deductibles(landscape: DataFrame, enrollment: DataFrame, study: Study,
     split = learning.holdout_split("dd_next", learning.ends_in_0_or_5("contract_id"))
     plans = materialize(deductible_features(landscape, enrollment, study).withColumn("split", split))
     train = plans.where(F.col("split") == "train")
-    model = learning.fit_ridge(train, "dd_next", _DEDUCTIBLE_FEATURES, ["plan_type"], fallback="dd_curr")
+    model = learning.fit_ridge(train, "dd_next", _DEDUCTIBLE_FEATURES, ["plan_type"], fallback="level")
     scored = score_deductibles(model, plans)
     learning.store_model(plans.sparkSession, model, output, "test_rmse", learning.holdout_rmse(scored, "dd_next"))
     return scored.select(*_IDS, "split", "dd_curr", "dd_next", "predicted")

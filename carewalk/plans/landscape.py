@@ -120,5 +120,6 @@ def reconcile_counties(enrollment: DataFrame, landscape: DataFrame, state_codes:
     )
     name = F.trim(without_accents(F.lower("county")))
     comparable = F.regexp_replace(name, r" county\z|[^a-z]", "")
-    matches = nearest_spelling(places.where("only_enrolled"), places.where("only_listed"), ["state"], "county", comparable)
+    unknown, unclaimed = places.where("only_enrolled"), places.where("only_listed")
+    matches = nearest_spelling(unknown, unclaimed, ["state"], "county", comparable)
     return matches.withColumnRenamed("match", "landscape_county")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import sum_or_zero
-from carewalk.operators.joins import lookup
+from carewalk.operators.joins import lookup, without_nulls
 from carewalk.plans.crosswalk import as_entries, changes_ids, counted_links
 from carewalk.plans.enrollment import settled_cells, with_plan_keys
 from carewalk.plans.study import PLAN, SUCCESSOR
@@ -28,6 +28,29 @@ def project_members(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def sponsor_flows(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
+    """The members whom the crosswalk moves to another contract, by the parents they leave and join.
+
+    A contract belongs to the parent with most of its members in the snapshot; a new contract has none.
+    """
+    per_plan = (
+        with_plan_keys(snapshot).groupBy(*PLAN, "parent_organization").agg(sum_or_zero("enrollment").alias("members"))
+    )
+    owners = (
+        without_nulls(snapshot, ["parent_organization"])
+        .groupBy(F.col("contract_id").alias("cid_next"), F.col("parent_organization").alias("parent"))
+        .agg(sum_or_zero("enrollment").alias("members"))
+        .groupBy("cid_next")
+        .agg(F.min_by("parent", F.struct(-F.col("members"), "parent")).alias("to_parent"))
+    )
+    moves = lookup(per_plan, counted_links(entries).where("cid_next != cid_curr"), PLAN, "inner")
+    return (
+        lookup(moves, owners, ["cid_next"])
+        .groupBy(F.col("parent_organization").alias("from_parent"), "to_parent")
+        .agg(F.count("*").alias("n_links"), F.sum(F.col("members") / F.col("n_successors")).alias("members"))
+    )
+
+
 def backtest(enrollment: DataFrame, crosswalk: DataFrame, year: int) -> DataFrame:
     """Project the members of December of `year` into January and compare with those who were there."""
 

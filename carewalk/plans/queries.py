@@ -23,7 +23,7 @@ from carewalk.plans import (
     summaries,
 )
 from carewalk.plans.crosswalk_store import CrosswalkStore, load_crosswalk_files
-from carewalk.plans.enrollment import latest_members, with_plan_keys
+from carewalk.plans.enrollment import delivery_audit, latest_members, with_plan_keys
 from carewalk.plans.study import Study
 from carewalk.sources.inputs import load, load_all, location
 from carewalk.sources.scratch import scratch_folder
@@ -77,7 +77,8 @@ def deductible_change_matched(spark: SparkSession, data_dir: str) -> DataFrame:
 def deductible_change_same_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average change per state if displaced members stay within their kind of plan."""
     members, entries, listed = _study_inputs(spark, data_dir)
-    return summaries.same_segment_averages(deductibles.deductible_changes(members, entries, listed, STUDY), listed, STUDY)
+    changes = deductibles.deductible_changes(members, entries, listed, STUDY)
+    return summaries.same_segment_averages(changes, listed, STUDY)
 
 
 def deductible_change_even_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,16 @@ def deductible_change_even_split(spark: SparkSession, data_dir: str) -> DataFram
     return summaries.even_split_averages(*_study_inputs(spark, data_dir), STUDY)
 
 
+def deductible_change_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the average change comes from renewals, consolidations, terminations and so on."""
+    return summaries.contributions(_changes(spark, data_dir))
+
+
+def deductible_change_hidden_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the small counts that the source hides could move the average change."""
+    return summaries.hidden_count_sensitivity(_changes(spark, data_dir))
+
+
 def deductible_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average change by state, parent organisation and plan type, with all subtotals."""
     return summaries.breakdown(_changes(spark, data_dir))
@@ -121,6 +132,11 @@ def latest_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(_members(spark, data_dir), scratch_folder(spark, "latest-enrollment"))
 
 
+def enrollment_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's keyless, late and repeated enrollment rows, and how much they inflate its members."""
+    return delivery_audit(load(spark, data_dir, "plan_enrollment"))
+
+
 def crosswalk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One crosswalk entry per year, old plan and successor, with how often and how variously it occurs."""
     return crosswalk.deduplicate_with_counts(_entries(spark, data_dir, year=None))
@@ -202,6 +218,12 @@ def projected_enrollment(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.project_members(snapshot, _entries(spark, data_dir))
 
 
+def sponsor_member_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whom the crosswalk moves to another contract, from parent to parent."""
+    snapshot = latest_snapshot(load(spark, data_dir, "plan_enrollment"))
+    return projection.sponsor_flows(snapshot, _entries(spark, data_dir))
+
+
 def zero_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's crosswalk projection against the enrollment that followed."""
     tables = load_all(spark, data_dir, "plan_enrollment", "plan_crosswalk")

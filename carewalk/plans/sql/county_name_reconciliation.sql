@@ -2,7 +2,8 @@ WITH enrolled AS (
     SELECT state_name AS state, county FROM plan_enrollment JOIN state_codes ON state_code = state
     WHERE county IS NOT NULL
 ), listed AS (
-    SELECT state, county FROM plan_landscape WHERE state IS NOT NULL AND county NOT IN ('(All Counties)', 'All Counties')
+    SELECT state, county FROM plan_landscape
+    WHERE state IS NOT NULL AND county NOT IN ('(All Counties)', 'All Counties')
 ), unmatched AS (
     SELECT *, regexp_replace(regexp_replace(trim(strip_accents(lower(county)), ' '), ' county$', ''),
                              '[^a-z]', '', 'g') AS letters

@@ -10,4 +10,5 @@ SELECT m.* EXCLUDE (number), m.members - p.members AS month_change, m.members -
 FROM months m
 LEFT JOIN months p ON p.contract_id = m.contract_id AND p.plan_id = m.plan_id AND p.number = m.number - 1
 LEFT JOIN months y ON y.contract_id = m.contract_id AND y.plan_id = m.plan_id
-                  AND y.snapshot_date = m.snapshot_date - INTERVAL 1 YEAR AND day(y.snapshot_date) = day(m.snapshot_date)
+                  AND y.snapshot_date = m.snapshot_date - INTERVAL 1 YEAR
+                  AND day(y.snapshot_date) = day(m.snapshot_date)

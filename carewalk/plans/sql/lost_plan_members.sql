@@ -1,7 +1,7 @@
 -- uses: latest_enrollment, counted_links, listings
 WITH flagged AS (
     SELECT *,
-           NOT EXISTS (FROM counted_links x WHERE from_year = 2024 AND x.cid_curr = m.cid_curr AND x.pid_curr = m.pid_curr)
+           NOT EXISTS (FROM counted_links WHERE from_year = 2024 AND cid_curr = m.cid_curr AND pid_curr = m.pid_curr)
            AND NOT EXISTS (FROM listings WHERE plan_year = 2025 AND contract_id = m.cid_curr AND plan_id = m.pid_curr)
                AS lost
     FROM latest_enrollment m

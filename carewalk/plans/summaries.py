@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import sum_or_zero
 from carewalk.operators.joins import lookup
-from carewalk.operators.statistics import bootstrap_ratios, weighted_percentiles
+from carewalk.operators.statistics import aggregate_to_rows, bootstrap_ratios, weighted_percentiles
 from carewalk.plans.deductibles import BOUNDS, deductible_changes, with_bounds
 from carewalk.plans.landscape import deductible_range, listings, statewide
 from carewalk.plans.study import DRUG_PLAN, PLACE, PLAN, SUCCESSOR, Study
+from carewalk.sources.scratch import materialize
 
 # The overlapping groups of members that the headline figures describe.
 COHORTS = {"overall": "true", "non_pdp": f"plan_type != '{DRUG_PLAN}'", "from_zero": "dd_curr = 0"}
@@ -99,6 +100,29 @@ def zero_deductible_outcomes(changes: DataFrame) -> DataFrame:
     )
 
 
+def contributions(changes: DataFrame) -> DataFrame:
+    """Per crosswalk status, its part of the overall average change. The parts add up to that average."""
+    # Every status needs the grand total, which is cheaper to take from these few rows than from the joins.
+    statuses = materialize(average_change(changes, ["cw_status"]))
+    share = F.try_divide("members", statuses.agg(F.sum("members")).scalar())
+    return statuses.select(
+        "cw_status",
+        "members",
+        share.alias("member_share"),
+        *[(F.col(f"avg_change_{bound}") * share).alias(f"contribution_{bound}") for bound in BOUNDS],
+    )
+
+
+def hidden_count_sensitivity(changes: DataFrame, assumptions: Sequence[int] = (0, 1, 5, 10)) -> DataFrame:
+    """The overall average if each hidden count, which stands for ten members or fewer, had a given size."""
+
+    def scenario(hidden_as: int) -> Column:
+        members = F.coalesce("enrollment", F.lit(hidden_as)) * F.col("copies")
+        return F.struct(F.lit(hidden_as).alias("hidden_as"), *_averages(members), F.sum(members).alias("members"))
+
+    return aggregate_to_rows(changes, map(scenario, assumptions))
+
+
 def breakdown(changes: DataFrame) -> DataFrame:
     """Averages for every combination of state, parent organisation and plan type, with all subtotals."""
     # The cube repeats its input eight times, so it gets the finest totals and not the rows.
@@ -154,4 +178,4 @@ def _averages(members: Column) -> list[Column]:
 
 def _per_cohort(changes: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
     rows = [F.struct(F.lit(name).alias("cohort"), *measures(F.expr(rule))) for name, rule in COHORTS.items()]
-    return changes.agg(F.array(*rows).alias("cohorts")).select(F.inline("cohorts"))
+    return aggregate_to_rows(changes, rows)

@@ -49,7 +49,8 @@ def _find_centres(points: DataFrame, n_groups: int, seed: int) -> list[Point]:
     if points.isEmpty():
         return []
     vectors = points.select(array_to_vector("point").alias("features"))
-    centres = [centre.tolist() for centre in KMeans(k=n_groups, seed=seed, maxIter=100, tol=0.01).fit(vectors).clusterCenters()]
+    fitted = KMeans(k=n_groups, seed=seed, maxIter=100, tol=0.01).fit(vectors)
+    centres = [centre.tolist() for centre in fitted.clusterCenters()]
     while True:
         used = sorted(index for (index,) in points.select(_nearest(centres)).distinct().collect())
         centres = [centres[index] for index in used]
@@ -62,7 +63,7 @@ def _find_centres(points: DataFrame, n_groups: int, seed: int) -> list[Point]:
 
 
 def _squared_distances(centres: list[Point]) -> Column:
-    sums = [" + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre)) for centre in centres]
+    sums = [" + ".join(f"pow(point[{axis}] - {at!r}D, 2)" for axis, at in enumerate(centre)) for centre in centres]
     return F.array(*map(F.expr, sums)).cast("array<double>")
 
 

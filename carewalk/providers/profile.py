@@ -18,7 +18,9 @@ def profile_against_dictionary(table: DataFrame, dictionary: DataFrame) -> DataF
         .groupBy(F.lower("field").alias("field"))
         .agg(F.min(F.struct("category_pos", "category")).alias("first"))
     )
-    presence = F.when(F.col("first").isNull(), "undocumented").when(F.col("n_null").isNull(), "absent").otherwise("both")
+    presence = (
+        F.when(F.col("first").isNull(), "undocumented").when(F.col("n_null").isNull(), "absent").otherwise("both")
+    )
     profiles = profile_columns(table)
     return profiles.join(documented, "field", "full").select(
         "field", presence.alias("presence"), "first.category", *profiles.columns[1:]

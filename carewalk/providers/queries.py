@@ -16,7 +16,9 @@ from carewalk.sources.inputs import load
 from carewalk.sources.scratch import scratch_folder
 
 
-def provider_dictionary_profile(spark: SparkSession, data_dir: str, file_name: str = "public/providers.xml") -> DataFrame:
+def provider_dictionary_profile(
+    spark: SparkSession, data_dir: str, file_name: str = "public/providers.xml"
+) -> DataFrame:
     """Every provider column and documented field, whether it is both, and its profile."""
     dictionary = load(spark, data_dir, "shared_catalogs").where(F.col("file_name") == file_name)
     return profile_against_dictionary(load(spark, data_dir, "providers"), dictionary)

@@ -46,7 +46,7 @@ def lines_of_folder(spark: SparkSession, folder: str, encoding: str) -> DataFram
 
 def lines_of_bodies(files: DataFrame, encoding: str) -> DataFrame:
     """The `file_name`, `position` and `line` of files held in a table as `file_name` and `body`."""
-    lines = F.split(F.decode("body", encoding), r"\r?\n")
+    lines = F.split(F.decode("body", encoding), r"\r?\n|\r\z")
     return files.select("file_name", F.posexplode(lines).alias("position", "line"))
 
 

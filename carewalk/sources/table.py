@@ -112,6 +112,13 @@ class Table:
         touched = self.partitions_of(affected)
         return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched)
 
+    def compact(self) -> list[str]:
+        """Rewrite the partitions that several appends have built up as few files, and return their names."""
+        scattered = [name for name, folders in self._state["folders"].items() if len(folders) > 1]
+        for name in scattered:
+            self.put(name, self.read([name]).hint("rebalance"))
+        return sorted(scattered)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that `rows` belong in."""
         if self._partition_by is None:

@@ -31,7 +31,7 @@ class EnrollmentTotals:
         if is_new_batch(batch_id, self.result):
             months = self._counts.partitions_of(arrived)
             earlier = self._counts.read(months) if self._counts.exists else arrived.limit(0)
-            sums = _cell_changes(lookup(earlier, arrived.select(*CELL).distinct(), CELL, "left_semi"), arrived)
+            sums = _cell_changes(earlier, arrived)
             if self.result.exists:
                 sums = sums.unionByName(self.result.read(months))
             self.result.replace_partitions(_summed(sums, ["snapshot_date", "contract_id"]), mark=batch_id)
@@ -68,11 +68,14 @@ class StatusTotals:
 
 def _cell_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each cell, by how much the arrived counts change its members, its existence and its hiding."""
+    arrived, earlier = (rows.withColumn("cell_hash", F.xxhash64(*CELL)) for rows in (arrived, earlier))
+    # Hashes are enough to pick the earlier counts: a cell that is picked by mistake changes by nothing.
+    restated = lookup(earlier, arrived.select("cell_hash").distinct(), ["cell_hash"], "left_semi")
     count = F.struct("loaded_at", "enrollment")
     return (
         arrived.withColumn("known", F.lit(False))
-        .unionByName(earlier.withColumn("known", F.lit(True)))
-        .groupBy(F.xxhash64(*CELL), *CELL)
+        .unionByName(restated.withColumn("known", F.lit(True)))
+        .groupBy("cell_hash", *CELL)
         .agg(F.max(F.when(F.col("known"), count)).alias("old"), F.max(count).alias("new"))
         .selectExpr(
             "snapshot_date",

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from carewalk.sources.table import Table
 
-_WAIT = "INTERVAL 1 HOUR"
-
 
 def page_events(articles: DataFrame, replies: DataFrame) -> DataFrame:
     """Both streams as one: `page_url`, the time `at`, and a `reply_id` for answers but not for fetches."""
@@ -29,9 +27,14 @@ def match_answers(fetches: DataFrame, answers: DataFrame) -> DataFrame:
     hour = F.unix_date(F.to_date("at")) * 24 + F.hour("at")
     fetches = fetches.select("page_url", F.col("at").alias("fetched_at"), hour.alias("hour"))
     answers = answers.select(
-        F.col("page_url").alias("answered_url"), "at", "reply_id", F.explode(F.array(hour, hour - 1)).alias("answered_hour")
+        F.col("page_url").alias("answered_url"),
+        F.explode(F.array(hour, hour - 1)).alias("answered_hour"),
+        "at",
+        "reply_id",
+    )
+    in_time = F.expr(
+        "page_url = answered_url AND hour = answered_hour AND at BETWEEN fetched_at AND fetched_at + INTERVAL 1 HOUR"
     )
-    in_time = F.expr(f"page_url = answered_url AND hour = answered_hour AND at BETWEEN fetched_at AND fetched_at + {_WAIT}")
     return fetches.join(answers, in_time, "left").select(
         "page_url", "fetched_at", "reply_id", (F.col("at") - F.col("fetched_at")).cast("long").alias("wait_seconds")
     )

@@ -42,7 +42,7 @@ TERMS = [
     *["life", "", ["90 days", "Eleven months"], ["one year", "5 months, 5 months"], "2  years"],
 ]
 REPLY_VALUES = {
-    **dict.fromkeys(names_of(TEXT), ["x", " X ", "", 7, False, [], ["a", None, 0, "0", False, {}, [], "a"], {"k": [1]}]),
+    **dict.fromkeys(names_of(TEXT), [" X ", "", 7, False, [], ["a", None, 0, "0", False, {}, [], "a"], {"k": [1]}]),
     **dict.fromkeys(names_of(LIST), ["fraud", ["Fraud ", "fraud", None], ["kickbacks", "", "fraud"], [], [1, True]]),
     **dict.fromkeys(names_of(AMOUNT), AMOUNTS),
     **dict.fromkeys(names_of(DATE), DATES),
@@ -74,7 +74,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             "shared_catalogs": [
                 ("public/providers.xml", "public", _dictionary(random, ["NPI", "npi", "gndr", "tot_benes", "gone"])),
                 ("public/broken.xml", "public", "<dataset>"),
-                *[(f"{kind}/{name}.xml", kind, _dictionary(random)) for kind in ("public", "standard") for name in "bAé"],
+                *[(f"{kind}/{n}.xml", kind, _dictionary(random)) for kind in ("public", "standard") for n in "bAé"],
             ],
             "org_catalogs": [_upload(random, number) for number in random.sample(range(100), 50)],
             "org_profiles": [_profile(random, number) for number in range(1, 12)],
@@ -123,7 +123,7 @@ def _enrollment(random: Random) -> tuple:
         ["Zoë", "Brand", "", None],
         [None, 0, 11, 20, 20, 350],
         [date(2023, 10, 1), date(2023, 12, 1), date(2024, 1, 1), date(2024, 10, 1), date(2024, 10, 1)],
-        [datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30), datetime(2024, 8, 1), datetime(2024, 11, 3, 1, 30)],
+        [datetime(2024, *time, 30) for time in [(3, 10, 2), (3, 10, 3), (8, 1, 0), (11, 3, 1)]],
     )
 
 
@@ -163,7 +163,8 @@ def _crosswalk_file(random: Random) -> bytes:
 
 def _moment(random: Random) -> datetime:
     """Times around midnight, and in an hour that daylight saving skips."""
-    return datetime(2025, 3, 8, 22, 30) + timedelta(minutes=30 * random.randint(0, 10), microseconds=random.randint(0, 1))
+    later = timedelta(minutes=30 * random.randint(0, 10), microseconds=random.randint(0, 1))
+    return datetime(2025, 3, 8, 22, 30) + later
 
 
 def _articles(random: Random) -> list[tuple]:
@@ -196,7 +197,8 @@ def _dictionary(random: Random, names: list[str] | None = None) -> str:
         content = "<!-- <field name='retired'/> -->".join(fields[: random.choice([0, 2, 4])])
         return f"<category{attribute('name', ['keys', 'facts'])}>{content}</category>"
 
-    return f"<dataset{attribute('name', ['d'])}>{''.join(category() for _ in range(random.choice([0, 2, 2, 3])))}</dataset>"
+    categories = "".join(category() for _ in range(random.choice([0, 2, 2, 3])))
+    return f"<dataset{attribute('name', ['d'])}>{categories}</dataset>"
 
 
 def _upload(random: Random, file_id: int) -> tuple:

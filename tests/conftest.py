@@ -1,10 +1,12 @@
 """The shared Spark session and the folders of generated tables."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from carewalk.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import data_dir
+from tests.support import MANY_TASKS, changed_settings, data_dir
 
 
 @pytest.fixture(scope="session")
@@ -24,25 +26,14 @@ def spark():
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the end of the test."""
-    before = {}
-
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def many_tasks(settings):
     """Keeps small inputs spread over many tasks, as large ones would be."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings(MANY_TASKS)
 
 
 @pytest.fixture

@@ -26,15 +26,18 @@ def flatten(body):
     def children(element, tag):
         return list(enumerate(child for child in element.childNodes if child.nodeName == tag)) or [(None, None)]
 
-    def attribute(element, name):
-        return element.getAttribute(name) if element and element.hasAttribute(name) else None
+    def attribute(element, key):
+        return element.getAttribute(key) if element and element.hasAttribute(key) else None
+
+    def name(element):
+        return attribute(element, "name")
 
     try:
         root = minidom.parseString(body or "").documentElement
     except ExpatError:
         return []
     return [
-        (attribute(root, "name"), i, attribute(category, "name"), j, attribute(field, "name"), attribute(field, "description"))
+        (name(root), i, name(category), j, name(field), attribute(field, "description"))
         for i, category in (children(root, "category") if root.tagName == "dataset" else [])
         for j, field in (children(category, "field") if category else [(None, None)])
     ]
@@ -100,9 +103,10 @@ def test_relevance_ranking(spark, folder):
         if (rows := flatten(file["body"]))
     }
     spread = Counter(word for found in public.values() for word in found)
+    common = {word for word, files in spread.items() if files > len(public) / 2}
     expected = []
     for profile in records_of(folder, "org_profiles"):
-        telling = {word for word in words(profile["core_business"], profile["objective"]) if spread[word] <= len(public) / 2}
+        telling = words(profile["core_business"], profile["objective"]) - common
         ranked = sorted((-len(telling & found), name, sorted(telling & found)) for name, found in public.items())
         for position, (score, name, matched) in enumerate(ranked[:3], start=1):
             if matched:
@@ -120,8 +124,7 @@ def test_prompts(spark, folder):
         text = f"- Company Type: {kind}\n- Core Business: {business}\n- Key Objectives: {objective}"
         own = [file for file in current if file["org_id"] == org_id]
         names, bodies = zip(*[(file["file_name"], file["body"]) for file in public + (own or standard)])
-        catalogs = "\n\n".join(f"Catalog {name}:\n{body}" for name, body in zip(names, bodies))
-        prompt = ideas.PROMPT_TEMPLATE.format(profile=text, catalogs=catalogs)
+        prompt = ideas.PROMPT_TEMPLATE.format(profile=text, catalogs="".join(bodies))
         expected.append((org_id, text, bool(own), list(names), sum(map(len, bodies)), prompt))
     assert_rows(queries.project_idea_prompts(spark, folder), expected)
 

@@ -49,7 +49,8 @@ def test_the_bootstrap_agrees_with_the_analytic_error(spark, folder):
     assert sorted(row.bound for row in result) == ["max", "min"]
     for row in result:
         sums = f"coalesce(sum(wt_dd_diff_{row.bound}), 0), coalesce(sum(enrollment), 0)"
-        clusters = sql_rows(f"SELECT {sums} FROM ({definition('deductible_change_detail')}) GROUP BY state, county", folder)
+        detail = definition("deductible_change_detail")
+        clusters = sql_rows(f"SELECT {sums} FROM ({detail}) GROUP BY state, county", folder)
         dollars, members = map(sum, zip(*clusters))
         analytic = math.hypot(*[y - dollars / members * w for y, w in clusters]) / members
         assert (row.n_clusters, row.estimate) == (len(clusters), pytest.approx(dollars / members))

@@ -69,7 +69,8 @@ def pages(spark):
 
 
 def test_failures_become_rows_and_the_page_outranks_the_model(spark, pages, witness, output):
-    articles = pages("dcbaa").withColumns({"resolution_date": F.expr("if(title = 'b', 'May 2020', NULL)"), "site": F.lit(1)})
+    printed_date = F.expr("if(title = 'b', 'May 2020', NULL)")
+    articles = pages("dcbaa").withColumns({"resolution_date": printed_date, "site": F.lit(1)})
     model = witness.model({"b": TimeoutError("too slow"), "c": "cut off \ud83d", "d": '{"subject_name": "d",}'})
 
     records = extract(articles, model, output)
@@ -83,7 +84,8 @@ def test_failures_become_rows_and_the_page_outranks_the_model(spark, pages, witn
         ],
     )
     assert witness.titles() == "abcd"
-    assert {(call["system"], call["temperature"], call["max_tokens"]) for call in witness.calls()} == {(SYSTEM_PROMPT, 0, 4096)}
+    for call in witness.calls():
+        assert (call["system"], call["temperature"], call["max_tokens"]) == (SYSTEM_PROMPT, 0, 4096)
     log = read_table(spark, f"{output}/runs/1/replies")
     assert_rows(log.where("failure IS NOT NULL").select("page_url", "failure"), [("b", "TimeoutError: too slow")])
 
@@ -128,7 +130,8 @@ def test_a_stopped_run_repeats_only_its_unstored_wave(spark, pages, witness, out
 
 
 def test_only_unusable_replies_are_retried(pages, witness, output):
-    answered = answer_pages(numbered_pages(pages("abc")), witness.model({"b": "no", "c": OSError()}), output, max_attempts=3)
+    model = witness.model({"b": "no", "c": OSError()})
+    answered = answer_pages(numbered_pages(pages("abc")), model, output, max_attempts=3)
     expected = [("a", 1, None, 5), ("b", 3, "no_json", 15), ("c", 3, "call_failed", 0)]
     for _ in range(2):
         assert_rows(answered.select("page_url", "attempts", "error", "output_tokens"), expected)
@@ -188,7 +191,8 @@ def test_the_hosted_client_marks_the_system_prompt_as_cacheable():
 
 def test_a_refusal_is_a_failed_call():
     sent = {}
-    assert HostedClient(sdk_that_answers("refusal", sent), "name", send_temperature=False)(Request("", "")).reply is None
+    client = HostedClient(sdk_that_answers("refusal", sent), "name", send_temperature=False)
+    assert client(Request("", "")).reply is None
     assert sent["extra_body"] is None
 
 

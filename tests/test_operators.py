@@ -47,7 +47,8 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark, settin
 
 def test_latest_per_key_keeps_whole_rows(spark):
     rows = [("a", 1, 5, "old"), ("a", 2, None, None), (None, 1, None, "low"), (None, 1, 0, "high")]
-    latest = latest_per_key(spark.createDataFrame(rows, "key string, time int, tie int, value string"), ["key"], ["time", "tie"])
+    table = spark.createDataFrame(rows, "key string, time int, tie int, value string")
+    latest = latest_per_key(table, ["key"], ["time", "tie"])
     assert_rows(latest, [rows[1], rows[3]])
 
 
@@ -67,7 +68,8 @@ def test_scan_groups_connects_the_slices_of_a_hot_group(spark):
         for row, total, before in zip(group, totals, [None, *group]):
             expected.append((*row, total, totals[-1], *(before[1:] if before else (None, None))))
 
-    scanned = scan_groups(spark.createDataFrame(rows, "key string, n int, weight int"), ["key"], ["n"], "weight", ["weight"])
+    table = spark.createDataFrame(rows, "key string, n int, weight int")
+    scanned = scan_groups(table, ["key"], ["n"], weight="weight", carry=["weight"])
     assert_rows(scanned.select("key", "n", "weight", "running_total", "group_total", "previous.*"), expected)
     tasks = scanned.select("key", "running_total", F.spark_partition_id().alias("task")).collect()
     assert len({row.task for row in tasks if row.key == "hot"}) > 1
@@ -85,7 +87,7 @@ def test_copies_survive_a_round_trip(spark):
 
 
 def test_weighted_percentiles_take_the_first_value_that_reaches_the_share(spark):
-    rows = spark.createDataFrame([("a", -1.0, 1), ("a", 2.0, 3), ("a", 2.0, 1), ("a", 9.0, 5)], "key string, v double, w long")
+    rows = spark.createDataFrame([("a", -1.0, 1), ("a", 2.0, 3), ("a", 2.0, 1), ("a", 9.0, 5)], ["key", "v", "w"])
     assert_rows(weighted_percentiles(rows, ["key"], "v", "w", [10, 11, 50, 51]), [("a", 10, -1.0, 2.0, 2.0, 9.0)])
 
 
@@ -117,7 +119,8 @@ def test_connected_components_joins_chains_and_hubs_across_chunks(spark, setting
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     shuffled = Random(3).sample(range(100, 220), 120)
     edges = [(n, n + 1) for n in range(60)] + list(zip(shuffled, shuffled[1:])) + [(300, n) for n in range(301, 380)]
-    labels = connected_components(spark.createDataFrame([*edges, (500, 500), (1, 0)], "src long, dst long"), chunk_edges=8)
+    graph = spark.createDataFrame([*edges, (500, 500), (1, 0)], "src long, dst long")
+    labels = connected_components(graph, chunk_edges=8)
 
     found = defaultdict(list)
     for node, component in labels.collect():

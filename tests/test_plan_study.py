@@ -67,7 +67,8 @@ def changes_of(tables, study):
 
 
 def test_detail_by_hand(tables):
-    rows = detail(changes_of(tables, Study())).select("pid_curr", "state", "dd_curr", "dd_next_min", "dd_next_max", "cw_status")
+    columns = ["pid_curr", "state", "dd_curr", "dd_next_min", "dd_next_max", "cw_status"]
+    rows = detail(changes_of(tables, Study())).select(columns)
     assert_rows(
         rows,
         [
@@ -149,7 +150,8 @@ def test_deliveries_merge_alike_in_any_order(spark, output, order):
         [{"county": "Birch", "enrollment": 0, "loaded_at": late}],
     ]
     for number in [*order, order[0]]:
-        SnapshotStore(spark, output).apply(f"d{number}", make_input(spark, "plan_enrollment", deliveries[number], **CELL))
+        delivery = make_input(spark, "plan_enrollment", deliveries[number], **CELL)
+        SnapshotStore(spark, output).apply(f"d{number}", delivery)
 
     store = SnapshotStore(spark, output)
     cells = store.cells.read().select("county", "enrollment", "loaded_at", "first_loaded_at")
@@ -173,7 +175,11 @@ def test_a_reissue_changes_one_year_at_once_and_only_once(spark, tables, output)
     CrosswalkStore(spark, output).load(as_entries(tables[1]))
     before = CrosswalkStore(spark, output).entries.read().collect()
     reissue = spark.createDataFrame(
-        [("C", "splits", "C", "low", "Renewal"), ("C", "renews", "C", "low", "Renewal"), (None, None, "C", "new", "New")],
+        [
+            ("C", "splits", "C", "low", "Renewal"),
+            ("C", "renews", "C", "low", "Renewal"),
+            (None, None, "C", "new", "New"),
+        ],
         "cid_curr string, pid_curr string, cid_next string, pid_next string, cw_status string",
     )
     with stop_before_commit("entries"), pytest.raises(Stop):

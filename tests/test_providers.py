@@ -16,7 +16,7 @@ from tests.test_catalogs import flatten
 
 def test_dictionary_profile(spark, folder):
     providers = records_of(folder, "providers")
-    (body,) = (file["body"] for file in records_of(folder, "shared_catalogs") if file["file_name"] == "public/providers.xml")
+    body = {file["file_name"]: file["body"] for file in records_of(folder, "shared_catalogs")}["public/providers.xml"]
     categories = {name.lower(): category for _, _, category, _, name, _ in reversed(flatten(body)) if name is not None}
 
     expected = [(name, "absent", categories[name], *[None] * 5) for name in categories.keys() - providers[0].keys()]
@@ -25,14 +25,15 @@ def test_dictionary_profile(spark, folder):
         numbers = [float(value) for value in values if not isinstance(value, str)]
         summary = (min(numbers), max(numbers), fmean(numbers)) if numbers else (None,) * 3
         presence = "both" if name in categories else "undocumented"
-        expected.append((name, presence, categories.get(name), len(providers) - len(values), len(set(values)), *summary))
+        n_null = len(providers) - len(values)
+        expected.append((name, presence, categories.get(name), n_null, len(set(values)), *summary))
     assert_rows(queries.provider_dictionary_profile(spark, folder), expected)
 
 
 def test_profiles_count_distinct_values_exactly(spark):
-    rows = spark.createDataFrame([(2**60, 0.0, None), (2**60 + 1, -0.0, None)], "`Big.Id` long, zero double, nothing int")
+    rows = spark.createDataFrame([(2**60, 0.0, None), (2**60 + 1, -0.0, None)], "`Big.Id` long, zero double, blank int")
     counts = profile_columns(rows).select("field", "n_null", "n_distinct", "mean_value")
-    assert_rows(counts, [("big.id", 0, 2, 2.0**60), ("zero", 0, 1, 0.0), ("nothing", 2, 0, None)])
+    assert_rows(counts, [("big.id", 0, 2, 2.0**60), ("zero", 0, 1, 0.0), ("blank", 2, 0, None)])
 
 
 def test_peer_groups_are_tighter_than_groups_by_total(spark, folder, output):
@@ -50,7 +51,8 @@ def test_peer_groups_are_tighter_than_groups_by_total(spark, folder, output):
     assert [result[npi].distance for npi in complete] == pytest.approx(own_distances)
     assert np.mean(distances.argmin(axis=1) == groups) >= 0.98
     assert sum(own_distances**2) <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 5))
-    assert np.array(read_table(spark, output).orderBy("peer_group").select(CONDITIONS).collect()) == pytest.approx(means)
+    stored_means = read_table(spark, output).orderBy("peer_group").select(CONDITIONS)
+    assert np.array(stored_means.collect()) == pytest.approx(means)
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 5])

@@ -15,7 +15,9 @@ def plan_of(spark, settings):
 
 
 def scans(plan, table):
-    return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    found = [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+    assert found
+    return found
 
 
 @pytest.mark.parametrize(
@@ -40,10 +42,12 @@ def test_the_study_pushes_its_years_into_the_scans_and_reads_few_columns(plan_of
     plan = plan_of("deductible_change_overall")
     assert all("EqualTo(from_year,2024)" in scan for scan in scans(plan, "plan_crosswalk"))
     assert all("GreaterThanOrEqual(snapshot_date,202" in scan for scan in scans(plan, "plan_landscape"))
-    assert scans(plan, "plan_landscape") and not any("parent_organization" in scan for scan in scans(plan, "plan_enrollment"))
+    assert not any("parent_organization" in scan for scan in scans(plan, "plan_enrollment"))
 
 
-@pytest.mark.parametrize("name", ["reply_text_fields", "repeat_reply_agreement", "pending_articles", "sentence_lengths"])
+@pytest.mark.parametrize(
+    "name", ["reply_text_fields", "repeat_reply_agreement", "pending_articles", "sentence_lengths"]
+)
 def test_a_reply_is_parsed_once(plan_of, name):
     assert plan_of(name).count("parseJson") == 1
 

@@ -19,7 +19,9 @@ TOO_LONG = "more fields than the header"
 
 # Made up for the test, with deliberately broken lines.
 FILES = {
-    "a b+%.txt": 'ID\tNAME\n001\t"tab\there ""q"""\n\n002\n003\tx\t\nNA\t Côte\x85\nID\tNAME\n004\tin "side\n005\t"open\tend',
+    "a b+%.txt": (
+        'ID\tNAME\n001\t"tab\there ""q"""\n\n002\n003\tx\t\nNA\t Côte\x85\nID\tNAME\n004\tin "side\n005\t"open\tend'
+    ),
     "swapped.txt": '\r\n"NAME"\tEXTRA\tID\r\n"NA"\t\t007\r\ncarriage\rreturn\t\t""\r\n',
     "lacking.txt": "ID\tname\n1\tx\n",
 }
@@ -39,7 +41,8 @@ LINES = [
 
 
 def test_files_in_a_table_are_read_by_their_own_headers(spark):
-    files = spark.createDataFrame([(name, text.encode("latin-1")) for name, text in FILES.items()], "file_name string, body binary")
+    bodies = [(name, text.encode("latin-1")) for name, text in FILES.items()]
+    files = spark.createDataFrame(bodies, "file_name string, body binary")
     assert_rows(parse_lines(lines_of_bodies(files, FORMAT.encoding), FORMAT).drop("line"), LINES)
 
 
@@ -64,7 +67,8 @@ def test_missing_and_mistyped_columns_are_named(spark):
 
 def test_scratch_space_on_a_cluster_must_be_configured():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "job").startswith("hdfs:///shared/job-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -113,9 +117,11 @@ def test_upsert_rewrites_only_the_partitions_that_keys_enter_or_leave(spark, row
     assert [Path(folder).name for folder in table.obsolete_folders()] == ["part=1"]
 
 
-def test_append_distinct_can_be_repeated(spark, rows, output):
+def test_append_distinct_can_be_repeated_and_compacted(spark, rows, output):
     table = Table(spark, output, partition_by=F.col("day"))
     table.append_distinct(rows(("a", 1), ("a", 1), (None, 1)))
     for _ in range(2):
         assert table.append_distinct(rows((None, 1), ("b", 1), ("b", 1), ("a", 2))) == ["1", "2"]
+    assert table.compact() == ["1"]
     assert_rows(table.read(), [("a", 1), (None, 1), ("b", 1), ("a", 2)])
+    assert len(table.read().inputFiles()) == 2

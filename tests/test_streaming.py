@@ -64,7 +64,9 @@ def test_status_totals(spark, awkward_dir, stream_of, output):
             statuses[year, contract, plan].append(status)
     for row in records_of(awkward_dir, "plan_enrollment"):
         for status in statuses.get((row["snapshot_date"].year, row["contract_id"], row["plan_id"]), [None]):
-            counts[row["snapshot_date"], row["plan_type"], status] += [row["enrollment"]] * (row["enrollment"] is not None)
+            known = counts[row["snapshot_date"], row["plan_type"], status]
+            if row["enrollment"] is not None:
+                known.append(row["enrollment"])
 
     crosswalk = load(spark, awkward_dir, "plan_crosswalk")
     sink = run_with_stops(stream_of("plan_enrollment"), lambda: StatusTotals(crosswalk, output), output, "totals")
@@ -78,11 +80,13 @@ def errors_of(folder):
 def test_latest_records(spark, awkward_dir, stream_of, output):
     sink = run_with_stops(stream_of("model_replies"), lambda: LatestRecords(spark, output), output, "records")
     records = sink.result.read()
-    assert_rows(records, latest_usable(load(spark, awkward_dir, "model_replies"), RECORD_FIELDS).select(records.columns))
+    at_once = latest_usable(load(spark, awkward_dir, "model_replies"), RECORD_FIELDS)
+    assert_rows(records, at_once.select(records.columns))
 
     errors = errors_of(awkward_dir)
     arrived = [row["reply_id"] for row in records_of(awkward_dir, "model_replies")]
-    assert_rows(sink.quarantine.read().select("reply_id", "error"), [(call, errors[call]) for call in arrived if errors[call]])
+    unusable = [(call, errors[call]) for call in arrived if errors[call]]
+    assert_rows(sink.quarantine.read().select("reply_id", "error"), unusable)
 
 
 def test_hourly_usage(spark, awkward_dir, stream_of, output):
