@@ -67,6 +67,11 @@ def _show(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_table(spark, options.table)
 
 
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Copy a stored table to a new folder of plain files, for other tools to read."""
+    read_table(spark, options.table).write.format(options.format).option("header", True).save(options.output)
+
+
 def _study(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the plan study from raw crosswalk files to a stored detail and summary."""
     inputs = StudyInputs.within(options.data, options.crosswalk_files)
@@ -160,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=REPORTS, metavar="name", help="see the list command")
     report.add_argument("--output", metavar="PATH", help="store the result as a table")
     command("show", _show).add_argument("table")
+    export = command("export", _export, "output")
+    export.add_argument("table")
+    export.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
     study = command("study", _study, "data", "output")
     study.add_argument("--year", type=int, required=True, help="the first of the two plan years")

@@ -109,18 +109,26 @@ def sponsor_exposure(records: DataFrame, enrollment: DataFrame) -> DataFrame:
     mentions = records.select(
         F.explode(subjects()).alias("subject"), "page_url", "resolution_date", _money().alias("amount")
     )
+    # Pages with the same sponsor names are totalled first, so a common brand does not pair pages with parents.
     cases = (
-        lookup(mentions, names, ["subject"], "inner")
-        .drop("subject")
-        .distinct()
+        lookup(mentions, names.select("subject").distinct(), ["subject"], "inner")
+        .groupBy("page_url", "resolution_date", "amount")
+        .agg(F.sort_array(F.collect_list("subject")).alias("named"))
+        .groupBy("named")
+        .agg(F.count("*").alias("pages"), F.sum("amount").alias("amount"), F.max("resolution_date").alias("last"))
+        .withColumn("subject", F.explode("named"))
+    )
+    exposure = (
+        lookup(cases, names, ["subject"], "inner")
+        .dropDuplicates([parent, "named"])
         .groupBy(parent)
         .agg(
-            F.count("*").alias("n_articles"),
+            F.sum("pages").alias("n_articles"),
             F.sum("amount").alias("total_amount"),
-            F.max("resolution_date").alias("last_resolution_date"),
+            F.max("last").alias("last_resolution_date"),
         )
     )
-    return snapshot.groupBy(parent).agg(sum_or_zero("enrollment").alias("members")).join(cases, parent)
+    return snapshot.groupBy(parent).agg(sum_or_zero("enrollment").alias("members")).join(exposure, parent)
 
 
 def case_groups(records: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ _MIN_PASSES = 3
 _TYPICAL_WORDS = 8
 
 
-def discover_topics(articles: DataFrame, output: str, n_topics: int = 12, steps: int = 20, seed: int = 0) -> DataFrame:
+def discover_topics(articles: DataFrame, output: str, n_topics: int = 20, steps: int = 20, seed: int = 0) -> DataFrame:
     """Each page's `topic_mix`, and its main `topic` with that topic's share and typical words.
 
     Fits latent Dirichlet allocation in online steps that add up to several passes over the pages. A page

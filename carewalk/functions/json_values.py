@@ -32,11 +32,11 @@ def parse_single_value(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
-    return F.call_function(
-        "decode",
-        F.substring_index(F.schema_of_variant(value), "<", 1),
-        *map(F.lit, ["STRING", "string", "BOOLEAN", "boolean", "ARRAY", "array", "OBJECT", "object", "VOID", "null"]),
-        F.lit("number"),
+    variant_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    return (
+        F.when(variant_type.isin("string", "boolean", "array", "object"), variant_type)
+        .when(variant_type == "void", "null")
+        .otherwise("number")
     )
 
 

@@ -34,7 +34,7 @@ class DelimitedFormat:
 
 
 def lines_of_folder(spark: SparkSession, folder: str, encoding: str) -> DataFrame:
-    """The `file_name`, `position` and `line` of all files in a folder. Tasks share a large file."""
+    """The `file_name`, `position` and `line` of all non-empty files in a folder. Tasks share a large file."""
     lines = spark.read.text(folder, lineSep="\n").select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
@@ -46,7 +46,7 @@ def lines_of_folder(spark: SparkSession, folder: str, encoding: str) -> DataFram
 
 def lines_of_bodies(files: DataFrame, encoding: str) -> DataFrame:
     """The `file_name`, `position` and `line` of files held in a table as `file_name` and `body`."""
-    lines = F.split(F.decode("body", encoding), r"\r?\n|\r\z")
+    lines = F.split(F.regexp_replace(F.decode("body", encoding), r"(?:\r?\n|\r)\z", ""), r"\r?\n")
     return files.select("file_name", F.posexplode(lines).alias("position", "line"))
 
 
@@ -56,11 +56,12 @@ def parse_lines(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
     A file that lacks a required column is rejected whole, header included. A line with more fields than
     its header is rejected, a shorter one is padded with nulls, and an empty one is skipped.
     """
-    is_data = F.col("position") > F.col("header_position")
+    has_text, header_position = F.col("line") != "", F.col("header_position")
+    is_reported = (F.col("position") > header_position) | F.col("file_problem").isNotNull()
     fields = _split_fields(F.col("line"), file_format.separator)
     matched = (
-        lookup(lines.where(F.col("line") != ""), _headers(lines, file_format), ["file_name"], "inner")
-        .where(is_data | F.col("file_problem").isNotNull())
+        lookup(lines, _headers(lines, file_format), ["file_name"], "inner")
+        .where((has_text & is_reported) | header_position.isNull())
         .withColumn("fields", evaluate_once(fields))
     )
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
@@ -79,11 +80,11 @@ def _headers(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
     """For each file: where its header is, how wide it is and at which places the required columns are."""
     required = F.lit(list(file_format.columns))
     missing = F.array_except(required, "names")
-    names = F.transform(_split_fields(F.col("header"), file_format.separator), _unquote)
+    names = F.transform(_split_fields(F.coalesce("header", F.lit("")), file_format.separator), _unquote)
+    position = F.when(F.col("line") != "", F.col("position"))
     return (
-        lines.where(F.col("line") != "")
-        .groupBy("file_name")
-        .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
+        lines.groupBy("file_name")
+        .agg(F.min(position).alias("header_position"), F.min_by("line", position).alias("header"))
         .withColumn("names", evaluate_once(names))
         .select(
             "file_name",

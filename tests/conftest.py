@@ -11,13 +11,8 @@ from tests.support import MANY_TASKS, changed_settings, data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.driver.memory": "4g",
-        # The inputs are too small for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        # A zone with daylight saving shows that no result depends on the session's time zone.
-        "spark.sql.session.timeZone": "America/New_York",
-    }
+    # A zone with daylight saving shows that no result depends on the session's time zone.
+    settings = {"spark.driver.memory": "4g", "spark.sql.session.timeZone": "America/New_York"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

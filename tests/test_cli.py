@@ -9,7 +9,7 @@ from carewalk.definitions import definition
 from carewalk.reports import REPORTS
 from carewalk.sources.inputs import location
 from carewalk.sources.table import read_table
-from tests.support import assert_matches_sql, data_dir, records_of
+from tests.support import assert_matches_sql, assert_rows, data_dir, records_of
 
 
 @pytest.fixture
@@ -23,10 +23,12 @@ def test_list_describes_every_report(run, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(REPORTS)
 
 
-def test_a_stored_report_can_be_shown(run, awkward_dir, output, capsys):
+def test_a_stored_report_can_be_shown_and_exported(spark, run, awkward_dir, tmp_path, output, capsys):
     run("--show", 0, "report", "regional_deductible_bounds", "--data", awkward_dir, "--output", output)
     run("show", output)
     assert capsys.readouterr().out.count("priced_rows") == 1
+    run("export", output, "--output", tmp_path / "plain")
+    assert_rows(spark.read.parquet(str(tmp_path / "plain")), read_table(spark, output))
 
 
 def test_the_study_reads_a_folder_of_raw_files(spark, run, tmp_path, output):

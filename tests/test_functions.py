@@ -1,6 +1,8 @@
 """The column functions, value by value. All replies are made up for the tests."""
 
+import json
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +112,34 @@ def test_triage(spark):
     replies = triage(spark.createDataFrame([(reply,) for reply in expected], "reply string"))
     assert dict(replies.select("reply", "error").collect()) == expected
     assert replies.where(F.col("reply") == usable[-1]).select(F.to_json("record")).first()[0] == '{"a":{"b":2}}'
+
+
+def strict_reading(reply):
+    """The object between the outer braces according to Python's parser, or None."""
+
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(reply[reply.index("{") : reply.rindex("}") + 1], parse_constant=refuse)
+    except ValueError:
+        return None
+
+
+def test_triage_agrees_with_another_parser_on_damaged_replies(spark):
+    whole = '{"a": [1, -2.5e1, {"b": null, "b": true}], "c": "x\\n\\u00e9", "a": {}, "": [0.5, false, "}"]}'
+    random, replies = Random(6), set()
+    while len(replies) < 5_000:
+        text = whole
+        for _ in range(random.randint(1, 3)):
+            at = random.randrange(len(text) + 1)
+            damage = random.choice(["", *'{}[]",:\\ \n\t\f\xa0\0-+.019e/aé'])
+            text = text[:at] + damage + text[at + random.randint(0, 2) :]
+        replies.add(text)
+
+    triaged = triage(spark.createDataFrame([(reply,) for reply in replies], "reply string"))
+    keys = F.sort_array(F.map_keys(F.col("record").cast("map<string, variant>")))
+    readings = {reply: strict_reading(reply) for reply in replies}
+    assert dict(triaged.select("reply", keys).collect()) == {
+        reply: None if reading is None else sorted(reading) for reply, reading in readings.items()
+    }

@@ -131,7 +131,7 @@ def test_topics_recover_planted_schemes(spark, output):
         for number in range(200)
     ]
     articles = make_input(spark, "enforcement_articles", rows * 2, fetched_at=datetime(2025, 1, 1))
-    pages = {row.page_url: row for row in discover_topics(articles, output).collect()}
+    pages = {row.page_url: row for row in discover_topics(articles, output, n_topics=12).collect()}
 
     assert pages.pop("empty")[1:] == (None,) * 4
     assert len(pages) == 200 and all(sum(page.topic_mix) == pytest.approx(1) for page in pages.values())
