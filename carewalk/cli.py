@@ -111,7 +111,7 @@ def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.trial is not None:
         articles = first_pages(articles, options.trial)
     model = best_reply_model(read_input(spark, options.replay, "model_replies")) if options.replay else _hosted(options)
-    return extract(articles, model, options.output, max_attempts=options.attempts)
+    return extract(articles, model, options.output, max_attempts=options.attempts, refresh_changed=options.refresh)
 
 
 def _ideas(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -182,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extraction = _with_call_options(command("extract", _extract, "articles", "output"))
     extraction.add_argument("--trial", type=int, metavar="PAGES", help="send only the first pages")
+    extraction.add_argument("--refresh", action="store_true", help="also send finished pages whose text has changed")
     source = extraction.add_mutually_exclusive_group(required=True)
     source.add_argument("--model", help="the name of a hosted model")
     source.add_argument("--replay", metavar="PATH", help="answer from this log of replies instead")

@@ -2,7 +2,7 @@
 
 They lie in the `sql` folder of each package. They favour the obvious over the fast, so they document the
 reports and let a second engine check them. A line `-- uses: a, b AS c` makes other statements available as
-tables.
+tables. The first use of a name wins, so a statement can swap an input of the statements that follow it.
 """
 
 from __future__ import annotations

@@ -11,6 +11,7 @@ from carewalk.inference.calls import OUTCOME_COLUMNS, Prompting, answer_all
 from carewalk.inference.model import Model
 from carewalk.inference.results import RunResults
 from carewalk.inference.triage import triage
+from carewalk.operators.joins import having_keys
 from carewalk.sources.inputs import SCHEMAS, SchemaError, require_columns
 
 BOOKKEEPING = ["last_run", "runs_sent", "reply_id"]
@@ -18,7 +19,14 @@ BOOKKEEPING = ["last_run", "runs_sent", "reply_id"]
 _RESERVED = {"article_id", "record", "json_text", "part", "wave", *BOOKKEEPING, *OUTCOME_COLUMNS}
 
 
-def extract(articles: DataFrame, model: Model, output: str, run: int | None = None, max_attempts: int = 1) -> DataFrame:
+def extract(
+    articles: DataFrame,
+    model: Model,
+    output: str,
+    run: int | None = None,
+    max_attempts: int = 1,
+    refresh_changed: bool = False,
+) -> DataFrame:
     """Extract a record from every page that lacks an error-free one, and return all stored records.
 
     A record is the page's latest fetch with its `article_id`, the typed fields, the raw `reply`, an `error`
@@ -26,7 +34,8 @@ def extract(articles: DataFrame, model: Model, output: str, run: int | None = No
     run sent and received stays under `output/runs`.
 
     Runs are numbered from 1, and `run` defaults to the next. A stopped run resumes where it was, and
-    naming a finished run again does nothing.
+    naming a finished run again does nothing. An error-free record is never replaced, unless
+    `refresh_changed` asks to read the pages again whose title or content has changed since.
     """
     require_columns(articles, SCHEMAS["enforcement_articles"], "articles")
     if clashes := _RESERVED.intersection(articles.columns):
@@ -35,15 +44,17 @@ def extract(articles: DataFrame, model: Model, output: str, run: int | None = No
     records = RunResults(articles.sparkSession, f"{output}/records", "page_url")
     run = records.last_run + 1 if run is None else run
     if run > records.last_run:
-        answered = answer_pages(_pending_pages(articles, records), model, f"{output}/runs/{run}", max_attempts)
-        records.upsert(_as_records(answered, articles.columns), run)
+        pending = _pending_pages(articles, records, refresh_changed)
+        answered = answer_pages(pending, model, f"{output}/runs/{run}", max_attempts)
+        store = records.refresh if refresh_changed else records.upsert
+        store(_as_records(answered, articles.columns), run)
     return records.read()
 
 
 def first_pages(articles: DataFrame, cap: int) -> DataFrame:
     """The fetches of the first `cap` pages by URL, for a trial. A full run into the same output builds on it."""
     chosen = articles.select("page_url").distinct().orderBy("page_url").limit(cap)
-    return articles.join(chosen, "page_url", "left_semi")
+    return having_keys(articles, chosen, ["page_url"])
 
 
 def answer_pages(pages: DataFrame, model: Model, folder: str, max_attempts: int = 1) -> DataFrame:
@@ -51,16 +62,27 @@ def answer_pages(pages: DataFrame, model: Model, folder: str, max_attempts: int
     return answer_all(pages, Prompting("page_url", SYSTEM_PROMPT, extraction_prompt()), model, folder, max_attempts)
 
 
-def _pending_pages(articles: DataFrame, records: RunResults) -> DataFrame:
-    """The pages to send. Failed ones keep their `article_id`; new ones are numbered after the stored ones."""
+def _pending_pages(articles: DataFrame, records: RunResults, refresh_changed: bool) -> DataFrame:
+    """The pages to send. Stored ones keep their `article_id`, and new ones are numbered after them."""
+    pages = latest_fetches(articles)
     if not records.last_run:
-        due = article_ids(articles).withColumn("runs_sent", F.lit(1))
-    else:
-        stored = records.read()
-        new = article_ids(articles.select("page_url").distinct().join(stored, "page_url", "left_anti"), stored.count())
-        failed = records.unfinished().select("page_url", "article_id", F.col("runs_sent") + 1)
-        due = new.withColumn("runs_sent", F.lit(1)).union(failed)
-    return latest_fetches(articles).join(due, "page_url")
+        return pages.join(article_ids(articles), "page_url").withColumn("runs_sent", F.lit(1))
+
+    stored, again = records.read(), records.unfinished()
+    if refresh_changed:
+        outdated = _with_digest(stored.where(F.col("error").isNull())).join(
+            latest_fetches(_with_digest(articles).select("page_url", "fetched_at", "digest")),
+            ["page_url", "digest"],
+            "left_anti",
+        )
+        again = again.unionByName(outdated.drop("digest"))
+    new = article_ids(articles.select("page_url").distinct().join(stored, "page_url", "left_anti"), stored.count())
+    due = new.withColumn("runs_sent", F.lit(1)).union(again.select("page_url", "article_id", F.col("runs_sent") + 1))
+    return pages.join(due, "page_url")
+
+
+def _with_digest(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("digest", F.sha2(F.to_json(F.struct("title", "content")), 256))
 
 
 def _as_records(answered: DataFrame, source_columns: list[str]) -> DataFrame:

@@ -17,6 +17,7 @@ from carewalk.enforcement.replay import best_reply_model, call_sequence_model
 from carewalk.enforcement.topics import discover_topics
 from carewalk.inference.model import Limits
 from carewalk.inference.triage import usable
+from carewalk.operators.joins import having_keys
 from carewalk.sources.inputs import load
 from carewalk.sources.scratch import materialize, scratch_folder
 from carewalk.sources.table import publish
@@ -35,7 +36,7 @@ def extraction_trial_run(spark: SparkSession, data_dir: str, cap: int = 1) -> Da
     """The main fields of the first few pages, to look at before paying for all of them."""
     articles, replies = _articles_and_replies(spark, data_dir)
     chosen = materialize(extraction.first_pages(articles, cap))
-    model = best_reply_model(replies.join(chosen.select("page_url").distinct(), "page_url", "left_semi"))
+    model = best_reply_model(having_keys(replies, chosen, ["page_url"]))
     stored = extraction.extract(chosen, model, scratch_folder(spark, "trial"))
     fields = ["case_status", "subject_name", "settlement_amount", "violation_types", "resolution_date"]
     return stored.select("page_url", "article_id", *fields, "reply", "error")

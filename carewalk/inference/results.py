@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carewalk.operators.ordering import latest_per_key
+from carewalk.sources.scratch import materialize
 from carewalk.sources.table import Table
 
 _UNFINISHED = "unfinished"
 
 
 class RunResults:
-    """Rows with a `key` and an `error`. A key without an error is finished and is never replaced.
+    """Rows with a `key` and an `error`. A key without an error is finished.
 
     Finished rows stay in the partition of the run that wrote them. So an upsert rewrites only the
     unfinished rows, however large the table has grown.
@@ -41,3 +45,8 @@ class RunResults:
         if self._table.exists:
             rows = rows.unionByName(self.unfinished().join(rows, self._key, "left_anti"), allowMissingColumns=True)
         self._table.replace_partitions(rows, [_UNFINISHED], mark=run)
+
+    def refresh(self, rows: DataFrame, run: int) -> None:
+        """As `upsert`, for one row per key, where finished keys may recur. An error never replaces a success."""
+        best = partial(latest_per_key, keys=[self._key], order_by=[F.col("error").isNull(), "last_run"])
+        self._table.upsert(materialize(rows.withColumn("last_run", F.lit(run))), best, [self._key], mark=run)

@@ -15,7 +15,7 @@ from carewalk.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
-    """Label each `node` of the edges `src`, `dst` with a `component`: one of the nodes it is connected to.
+    """Label each `node` of the distinct edges `src`, `dst` with a `component`: a node it is connected to.
 
     Nodes are non-null texts or numbers; an edge from a node to itself declares a node without ties.
 

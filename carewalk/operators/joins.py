@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Join `rows` to `table` on equal `keys`, in a form that adaptive execution can always split.
+    """Join `rows` to `table` on equal `keys`, so that adaptive execution can split a hot key of `rows`.
 
     Spark broadcasts `table` if it measures small enough, and otherwise shuffles both sides and splits the
-    oversized partitions. It can split only where each side has a shuffle of its own, and a table that
-    was just grouped by the same keys has none. Joining on the keys' hash as well gives it one, and lets
-    the join's sorts compare one number instead of several texts.
+    oversized partitions; in an inner join, those of `table` too. It can split only where each side has a
+    shuffle of its own, and a table that was just grouped by the same keys has none. Joining on the keys'
+    hash as well gives it one, and lets the join's sorts compare one number instead of several texts.
 
     Null keys match nothing, unless `match_nulls` makes null a value.
     """
@@ -30,6 +30,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose keys occur in `wanted`, however often a key repeats on either side."""
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with a value in all `columns`. Unlike `dropna`, this filter reaches the Parquet scan."""
     return rows.where(all_present(columns))

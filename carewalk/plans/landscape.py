@@ -123,3 +123,15 @@ def reconcile_counties(enrollment: DataFrame, landscape: DataFrame, state_codes:
     unknown, unclaimed = places.where("only_enrolled"), places.where("only_listed")
     matches = nearest_spelling(unknown, unclaimed, ["state"], "county", comparable)
     return matches.withColumnRenamed("match", "landscape_county")
+
+
+def repair_keys(enrollment: DataFrame, landscape: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Enrollment with upper-case state codes, three-digit plan ids and counties spelled as in the landscape."""
+    padded = F.when(F.col("plan_id").rlike(r"^[0-9]{1,2}\z"), F.lpad("plan_id", 3, "0")).otherwise(F.col("plan_id"))
+    tidied = enrollment.withColumns({"state": F.upper(F.trim("state")), "plan_id": padded})
+    proposals = reconcile_counties(tidied, landscape, state_codes).withColumnRenamed("state", "state_name")
+    spellings = lookup(proposals, state_codes, ["state_name"]).select(
+        F.col("state_code").alias("state"), "county", "landscape_county"
+    )
+    respelled = lookup(tidied, spellings, PLACE).withColumn("county", F.coalesce("landscape_county", "county"))
+    return respelled.drop("landscape_county")

@@ -37,7 +37,7 @@ def families(entries: DataFrame) -> DataFrame:
         F.to_json(F.coalesce("src", "dst")).alias("src"), F.to_json(F.coalesce("dst", "src")).alias("dst")
     )
     nodes = (
-        connected_components(ties.where("src IS NOT NULL"))
+        connected_components(ties.where("src IS NOT NULL").distinct())
         .withColumn("node", F.from_json("node", _NODE_TYPE))
         .select(F.col("node.year").alias("plan_year"), "node.contract_id", "node.plan_id", "component")
     )

@@ -23,7 +23,7 @@ from carewalk.plans import (
     summaries,
 )
 from carewalk.plans.crosswalk_store import CrosswalkStore, load_crosswalk_files
-from carewalk.plans.enrollment import delivery_audit, latest_members, with_plan_keys
+from carewalk.plans.enrollment import delivery_audit, latest_members, study_members, with_plan_keys
 from carewalk.plans.study import Study
 from carewalk.sources.inputs import load, load_all, location
 from carewalk.sources.scratch import scratch_folder
@@ -74,6 +74,13 @@ def deductible_change_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.matched_averages(_changes(spark, data_dir))
 
 
+def deductible_change_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched averages once misspelt counties, state codes and plan ids are repaired."""
+    enrollment, listed, state_codes = load_all(spark, data_dir, "plan_enrollment", "plan_landscape", "state_codes")
+    members = study_members(landscape.repair_keys(latest_snapshot(enrollment), listed, state_codes), state_codes)
+    return summaries.matched_averages(deductibles.deductible_changes(members, _entries(spark, data_dir), listed, STUDY))
+
+
 def deductible_change_same_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average change per state if displaced members stay within their kind of plan."""
     members, entries, listed = _study_inputs(spark, data_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from carewalk.functions.evaluation import evaluate_once
 from carewalk.operators.joins import lookup
+from carewalk.operators.parallelism import spread
 from carewalk.sources.scratch import materialize
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -47,7 +48,9 @@ def lines_of_folder(spark: SparkSession, folder: str, encoding: str) -> DataFram
 def lines_of_bodies(files: DataFrame, encoding: str) -> DataFrame:
     """The `file_name`, `position` and `line` of files held in a table as `file_name` and `body`."""
     lines = F.split(F.regexp_replace(F.decode("body", encoding), r"(?:\r?\n|\r)\z", ""), r"\r?\n")
-    return files.select("file_name", F.posexplode(lines).alias("position", "line"))
+    numbered = files.select("file_name", F.posexplode(lines).alias("position", "line"))
+    # A body is read by one task, but the lines of a large one should not all be parsed there.
+    return spread(numbered, ["file_name", "position"])
 
 
 def parse_lines(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
@@ -80,6 +83,7 @@ def _headers(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
     """For each file: where its header is, how wide it is and at which places the required columns are."""
     required = F.lit(list(file_format.columns))
     missing = F.array_except(required, "names")
+    problem = F.when(F.size(missing) > 0, F.concat(F.lit("header lacks "), F.array_join(missing, ", ")))
     names = F.transform(_split_fields(F.coalesce("header", F.lit("")), file_format.separator), _unquote)
     position = F.when(F.col("line") != "", F.col("position"))
     return (
@@ -91,9 +95,7 @@ def _headers(lines: DataFrame, file_format: DelimitedFormat) -> DataFrame:
             "header_position",
             F.size("names").alias("width"),
             F.transform(required, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
-            F.when(F.size(missing) > 0, F.concat(F.lit("header lacks "), F.array_join(missing, ", "))).alias(
-                "file_problem"
-            ),
+            problem.alias("file_problem"),
         )
     )
 

@@ -29,7 +29,7 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all. An existing file is never replaced."""
+        """Create a small file that appears whole or not at all, and fail if it exists already."""
         draft, target = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
         with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())

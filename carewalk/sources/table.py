@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carewalk.operators.joins import having_keys
 from carewalk.sources.folders import Folder
 
 _WHOLE_TABLE = "all"
@@ -25,7 +26,7 @@ class Table:
     """A stored table as it was when this object was made, plus the writes made through the object.
 
     `partition_by` is an expression with few values, such as a month. Its text names the unit that an
-    update rewrites. A table has one writer at a time; a writer that has fallen behind fails to commit.
+    update rewrites. A table must have one writer at a time; one that finds a newer commit fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
@@ -96,7 +97,11 @@ class Table:
         return touched
 
     def upsert(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], moving_key: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        moving_key: Sequence[str] = (),
+        mark: int | None = None,
     ) -> list[str]:
         """Merge `rows` in, and return the names of the partitions that had to be rewritten.
 
@@ -104,13 +109,12 @@ class Table:
         partition, name the key in `moving_key`, so that the partition it leaves is rewritten too.
         """
         if not self.exists:
-            return self.replace_partitions(resolve(rows))
+            return self.replace_partitions(resolve(rows), mark=mark)
         affected = rows
         if moving_key:
-            keys = rows.select(*moving_key).distinct()
-            affected = rows.unionByName(self.read().join(keys, list(moving_key), "left_semi"))
+            affected = rows.unionByName(having_keys(self.read(), rows, moving_key))
         touched = self.partitions_of(affected)
-        return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched)
+        return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched, mark)
 
     def compact(self) -> list[str]:
         """Rewrite the partitions that several appends have built up as few files, and return their names."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewalk.operators.joins import lookup, without_nulls
+from carewalk.operators.joins import having_keys, lookup, without_nulls
 from carewalk.plans.crosswalk import as_entries, deduplicate
 from carewalk.plans.enrollment import CELL, with_plan_keys
 from carewalk.plans.study import PLAN
@@ -70,7 +70,7 @@ def _cell_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each cell, by how much the arrived counts change its members, its existence and its hiding."""
     arrived, earlier = (rows.withColumn("cell_hash", F.xxhash64(*CELL)) for rows in (arrived, earlier))
     # Hashes are enough to pick the earlier counts: a cell that is picked by mistake changes by nothing.
-    restated = lookup(earlier, arrived.select("cell_hash").distinct(), ["cell_hash"], "left_semi")
+    restated = having_keys(earlier, arrived, ["cell_hash"])
     count = F.struct("loaded_at", "enrollment")
     return (
         arrived.withColumn("known", F.lit(False))

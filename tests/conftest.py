@@ -13,7 +13,8 @@ from tests.support import MANY_TASKS, changed_settings, data_dir
 def spark():
     # A zone with daylight saving shows that no result depends on the session's time zone.
     settings = {"spark.driver.memory": "4g", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """Calling a model and storing records. The clients, their replies and the articles are made up for the tests."""
 
 import json
+import os
 import sys
 import time
 import uuid
@@ -9,6 +10,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from carewalk.enforcement.extraction import answer_pages, extract, first_pages
@@ -107,6 +109,30 @@ def test_later_runs_pay_only_for_unfinished_pages(pages, witness, output):
     )
 
 
+def test_changed_pages_are_read_again_only_on_request(pages, witness, output):
+    extract(pages("abc"), witness.model(), output)
+    edits = pages("abc").withColumns(
+        {"title": F.translate("title", "bc", "BC"), "fetched_at": F.expr("fetched_at + INTERVAL 1 DAY")}
+    )
+    articles = pages("abc").union(edits)
+    extract(articles, witness.model(), output)
+    assert witness.titles() == "abc"
+
+    records = extract(articles, witness.model({"C": None}), output, refresh_changed=True)
+    assert witness.titles() == "BCabc"
+    assert_rows(records.select("article_id", "subject_name", "last_run"), [(0, "a", 1), (1, "B", 3), (2, "c", 1)])
+
+
+def test_a_lost_worker_loses_and_doubles_no_record(pages, output):
+    def client(request):
+        if "article_id: 3\n" in request.prompt and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return Completion("{}")
+
+    records = extract(pages("abcdef"), Model(lambda: client), output)
+    assert_rows(records.select("page_url", "error"), [(letter, None) for letter in "abcdef"])
+
+
 def test_a_full_run_builds_on_a_trial(pages, witness, output):
     assert_rows(extract(first_pages(pages("cba"), 2), witness.model(), output).select("page_url"), ["a", "b"])
     assert witness.titles() == "ab"
