@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,16 @@ def lookup(
 
     Spark broadcasts `table` if it measures small enough, and otherwise shuffles both sides and splits the
     oversized partitions; in an inner join, those of `table` too. It can split only where each side has a
-    shuffle of its own, and a table that was just grouped by the same keys has none. Joining on the keys'
-    hash as well gives it one, and lets the join's sorts compare one number instead of several texts.
+    shuffle of its own, and a table that was just grouped by the same keys has none. Comparing one key
+    null-safely gives it one, since Spark then partitions by an expression of that key.
 
     Null keys match nothing, unless `match_nulls` makes null a value.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    equals = "<=>" if match_nulls else "="
-    conditions = [
-        f"{_hash(renamed.keys())} = {_hash(renamed.values())}",
-        *[f"`{key}` {equals} `{other}`" for key, other in renamed.items()],
-    ]
-    _check_key_types(rows, table, keys)
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
+    table = (table if match_nulls else without_nulls(table, keys)).withColumnsRenamed(renamed)
+    null_safe = keys if match_nulls else keys[-1:]
+    conditions = [f"`{key}` {'<=>' if key in null_safe else '='} `{other}`" for key, other in renamed.items()]
+    return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*renamed.values())
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,15 +40,3 @@ def without_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
     return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
-
-
-def _hash(columns: Iterable[str]) -> str:
-    return f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
-
-
-def _check_key_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
-    """Equal values of different types hash differently, and would silently fail to match."""
-    left, right = dict(rows.dtypes), dict(table.dtypes)
-    for key in keys:
-        if left[key] != right[key]:
-            raise TypeError(f"The join key {key} is {left[key]} on one side and {right[key]} on the other")

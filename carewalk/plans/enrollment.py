@@ -47,7 +47,7 @@ def delivery_audit(enrollment: DataFrame) -> DataFrame:
     The study counts every row, so `raw_members` less `settled_members` is how far it may overcount.
     """
     has_key = all_present(CELL)
-    cells = enrollment.groupBy(F.xxhash64(*CELL), *CELL).agg(
+    cells = enrollment.groupBy(*CELL).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.to_date("loaded_at") > F.last_day("snapshot_date")).alias("late_rows"),
         F.sum("enrollment").alias("raw"),
@@ -96,9 +96,8 @@ def _as_cells(enrollment: DataFrame) -> DataFrame:
 
 
 def _settle(cells: DataFrame) -> DataFrame:
-    # This aggregate sorts, and a leading hash lets almost every comparison stop at the first key.
     return (
-        cells.groupBy(F.xxhash64(*CELL), *CELL)
+        cells.groupBy(*CELL)
         .agg(
             F.max(F.struct("loaded_at", "enrollment")).alias("winner"),
             F.min("first_loaded_at").alias("first_loaded_at"),

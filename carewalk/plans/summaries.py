@@ -11,7 +11,7 @@ from carewalk.functions.numbers import sum_or_zero
 from carewalk.operators.joins import lookup
 from carewalk.operators.statistics import aggregate_to_rows, bootstrap_ratios, weighted_percentiles
 from carewalk.plans.deductibles import BOUNDS, deductible_changes, with_bounds
-from carewalk.plans.landscape import deductible_range, listings, statewide
+from carewalk.plans.landscape import deductible_range, listings
 from carewalk.plans.study import DRUG_PLAN, PLACE, PLAN, SUCCESSOR, Study
 from carewalk.sources.scratch import materialize
 
@@ -58,14 +58,17 @@ def matched_averages(changes: DataFrame) -> DataFrame:
 
 def same_segment_averages(changes: DataFrame, landscape: DataFrame, study: Study) -> DataFrame:
     """Averages per state if displaced drug-plan members pick a state-wide plan, and others a county one."""
-    drug_plans = statewide(listings(landscape, study.next_year, SUCCESSOR), study.next_statewide)
-    rows = lookup(changes, deductible_range(drug_plans, ["state"], "drug"), ["state"])
+    ranges = deductible_range(listings(landscape, study.next_year, SUCCESSOR), PLACE, "market")
     is_drug_plan = F.col("plan_type") == DRUG_PLAN
-    choices = {
-        bound: F.when(is_drug_plan, F.col(f"drug_{bound}")).otherwise(F.col(f"county_{bound}")) for bound in BOUNDS
-    }
-    rows = with_bounds(rows, study, choices).withColumn("segment", F.when(is_drug_plan, "pdp").otherwise("other"))
-    return average_change(rows, ["state", "segment"])
+    segmented = changes.withColumns(
+        {
+            "segment": F.when(is_drug_plan, "pdp").otherwise("other"),
+            "market": F.when(is_drug_plan, study.next_statewide).otherwise(F.col("county")),
+        }
+    )
+    rows = lookup(segmented, ranges.withColumnRenamed("county", "market"), ["state", "market"])
+    choices = {bound: F.col(f"market_{bound}") for bound in BOUNDS}
+    return average_change(with_bounds(rows, study, choices), ["state", "segment"])
 
 
 def even_split_averages(members: DataFrame, entries: DataFrame, landscape: DataFrame, study: Study) -> DataFrame:

@@ -75,7 +75,7 @@ def _cell_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     return (
         arrived.withColumn("known", F.lit(False))
         .unionByName(restated.withColumn("known", F.lit(True)))
-        .groupBy("cell_hash", *CELL)
+        .groupBy(*CELL)
         .agg(F.max(F.when(F.col("known"), count)).alias("old"), F.max(count).alias("new"))
         .selectExpr(
             "snapshot_date",

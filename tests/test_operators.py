@@ -25,9 +25,8 @@ def test_lookup_matches_null_keys_only_on_request(spark):
     assert_rows(lookup(rows, table, ["x", "y"], "inner", match_nulls=True), [(None, "a", 1), ("", "a", 2)])
 
 
-def test_lookup_refuses_keys_of_different_types(spark):
-    with pytest.raises(TypeError, match="id is bigint on one side and int"):
-        lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+def test_lookup_matches_numbers_of_different_widths(spark):
+    assert_rows(lookup(spark.range(3), spark.range(2).select(F.col("id").cast("int")), ["id"], "inner"), [(0,), (1,)])
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_table(spark, settings):
