@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.catalogs.fields import OWN_FILE, UPLOAD_ORDER, current_versions
-from carewalk.functions.json_values import as_text, as_text_list
+from carewalk.functions.json_values import as_text, as_text_list, json_type
 from carewalk.functions.text import placeholders, render
 from carewalk.inference.calls import Prompting, answer_all
 from carewalk.inference.model import Model
@@ -105,7 +105,8 @@ def _as_projects(answered: DataFrame) -> DataFrame:
     def part(name: str) -> Column:
         return F.try_variant_get("project", f"$.{name}", "variant")
 
-    listed = F.try_variant_get("record", "$.projects", "array<variant>")
+    items = F.try_variant_get("record", "$.projects", "array<variant>")
+    listed = F.filter(items, lambda item: json_type(item) == "object")
     return (
         triage(answered)
         .select("org_id", "error", F.posexplode_outer(listed).alias("index", "project"))

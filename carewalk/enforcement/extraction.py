@@ -16,7 +16,7 @@ from carewalk.sources.inputs import SCHEMAS, SchemaError, require_columns
 
 BOOKKEEPING = ["last_run", "runs_sent", "reply_id"]
 
-_RESERVED = {"article_id", "record", "json_text", "part", "wave", *BOOKKEEPING, *OUTCOME_COLUMNS}
+_RESERVED = {"article_id", "record", "json_text", "part", "wave", "reread", *BOOKKEEPING, *OUTCOME_COLUMNS}
 
 
 def extract(
@@ -46,7 +46,9 @@ def extract(
     if run > records.last_run:
         pending = _pending_pages(articles, records, refresh_changed)
         answered = answer_pages(pending, model, f"{output}/runs/{run}", max_attempts)
-        store = records.refresh if refresh_changed else records.upsert
+        # The stored requests decide this, since the run may have been begun with other options.
+        rereads = records.last_run and not answered.where("reread").isEmpty()
+        store = records.refresh if rereads else records.upsert
         store(_as_records(answered, articles.columns), run)
     return records.read()
 
@@ -64,25 +66,23 @@ def answer_pages(pages: DataFrame, model: Model, folder: str, max_attempts: int
 
 def _pending_pages(articles: DataFrame, records: RunResults, refresh_changed: bool) -> DataFrame:
     """The pages to send. Stored ones keep their `article_id`, and new ones are numbered after them."""
-    pages = latest_fetches(articles)
+    pages, first_time = latest_fetches(articles), {"runs_sent": F.lit(1), "reread": F.lit(False)}
     if not records.last_run:
-        return pages.join(article_ids(articles), "page_url").withColumn("runs_sent", F.lit(1))
+        return pages.join(article_ids(articles), "page_url").withColumns(first_time)
 
     stored, again = records.read(), records.unfinished()
     if refresh_changed:
-        outdated = _with_digest(stored.where(F.col("error").isNull())).join(
-            latest_fetches(_with_digest(articles).select("page_url", "fetched_at", "digest")),
-            ["page_url", "digest"],
-            "left_anti",
-        )
-        again = again.unionByName(outdated.drop("digest"))
+        again = again.unionByName(_outdated(stored.where(F.col("error").isNull()), articles))
+    again = again.selectExpr("page_url", "article_id", "runs_sent + 1 AS runs_sent", "error IS NULL AS reread")
     new = article_ids(articles.select("page_url").distinct().join(stored, "page_url", "left_anti"), stored.count())
-    due = new.withColumn("runs_sent", F.lit(1)).union(again.select("page_url", "article_id", F.col("runs_sent") + 1))
-    return pages.join(due, "page_url")
+    return pages.join(new.withColumns(first_time).unionByName(again), "page_url")
 
 
-def _with_digest(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("digest", F.sha2(F.to_json(F.struct("title", "content")), 256))
+def _outdated(records: DataFrame, articles: DataFrame) -> DataFrame:
+    """The records whose title and content are not those of their page's latest fetch."""
+    digest = F.sha2(F.to_json(F.struct("title", "content")), 256).alias("digest")
+    current = latest_fetches(articles.select("page_url", "fetched_at", digest))
+    return records.select("*", digest).join(current, ["page_url", "digest"], "left_anti").drop("digest")
 
 
 def _as_records(answered: DataFrame, source_columns: list[str]) -> DataFrame:

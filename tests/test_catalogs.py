@@ -138,15 +138,15 @@ def test_prompts_refuse_an_incomplete_template_and_oversized_catalogs(spark, awk
 
 
 def test_ideas_are_asked_for_again_only_where_there_are_none(spark, output):
+    # The replies are made up for the test.
     def model(replies):
         return Model(lambda: lambda request: Completion(replies[request.prompt]))
 
     def reply(*titles):
-        # Made up for the test.
         return json.dumps({"projects": [{"title": title, "datasets": "claims"} for title in titles]})
 
     prompts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "org_id long, prompt string")
-    ideas.generate_ideas(prompts, model({"a": reply("x", "y"), "b": "sorry", "c": reply()}), output)
+    ideas.generate_ideas(prompts, model({"a": reply("x", "y"), "b": "sorry", "c": '{"projects": [1]}'}), output)
     projects = ideas.generate_ideas(prompts, model({"a": reply("again"), "b": reply("z"), "c": "{}"}), output)
     assert_rows(
         projects.select("org_id", "position", "title", "datasets", "error", "last_run"),

@@ -118,7 +118,9 @@ def test_changed_pages_are_read_again_only_on_request(pages, witness, output):
     extract(articles, witness.model(), output)
     assert witness.titles() == "abc"
 
-    records = extract(articles, witness.model({"C": None}), output, refresh_changed=True)
+    with stop_before_commit("records"), pytest.raises(Stop):
+        extract(articles, witness.model({"C": None}), output, refresh_changed=True)
+    records = extract(articles, witness.model(), output)
     assert witness.titles() == "BCabc"
     assert_rows(records.select("article_id", "subject_name", "last_run"), [(0, "a", 1), (1, "B", 3), (2, "c", 1)])
 
