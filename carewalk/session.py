@@ -21,9 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# On one machine tasks are short, so large memory pages and a class loader per session cost more than they save.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    # Local files are cheap to open, so even small ones are worth sharing between the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Tasks are short, so large memory pages and a class loader per session cost more than they save.
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -13,13 +13,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from carewalk.enforcement.audits import grounding
 from carewalk.enforcement.extraction import answer_pages, extract, first_pages
 from carewalk.enforcement.fields import REQUESTED_KEYS, SYSTEM_PROMPT
 from carewalk.enforcement.records import numbered_pages
+from carewalk.enforcement.replay import best_reply_model
+from carewalk.enforcement.reports import case_timelines
 from carewalk.inference import calls
 from carewalk.inference.hosted import HostedClient, hosted_model
 from carewalk.inference.model import Completion, Limits, Model, Request
-from carewalk.sources.inputs import SchemaError
+from carewalk.reports import REPORTS
+from carewalk.sources.inputs import SchemaError, load_all
 from carewalk.sources.table import read_table
 from tests.support import Stop, assert_rows, make_input, stop_before_commit
 
@@ -92,6 +96,13 @@ def test_failures_become_rows_and_the_page_outranks_the_model(spark, pages, witn
     assert_rows(log.where("failure IS NOT NULL").select("page_url", "failure"), [("b", "TimeoutError: too slow")])
 
 
+def test_stored_records_give_the_same_reports_as_the_reply_log(spark, awkward_dir, output):
+    articles, replies = load_all(spark, awkward_dir, "enforcement_articles", "model_replies")
+    records = extract(articles, best_reply_model(replies), output).where("error IS NULL")
+    assert_rows(case_timelines(records), REPORTS["subject_case_timelines"](spark, awkward_dir))
+    assert_rows(grounding(records), REPORTS["extraction_grounding_check"](spark, awkward_dir))
+
+
 def test_the_system_prompt_asks_for_all_19_keys():
     assert len(REQUESTED_KEYS) == 19
     assert all(f"- {key} (" in SYSTEM_PROMPT for key in REQUESTED_KEYS)
