@@ -54,7 +54,7 @@ def run_transition_study(spark: SparkSession, year: int, next_year: int, inputs:
     members = latest_members(enrollment, read_input(spark, inputs.state_codes, "state_codes"))
     entries = file_entries(load_crosswalk_files(spark, inputs.crosswalk_files, f"{output}/crosswalk"), year)
 
-    changes = deductible_changes(members, entries, landscape, Study.between(year, next_year))
+    changes = deductible_changes(members, entries, landscape, Study(year, next_year))
     stored_detail = publish(detail(changes), f"{output}/detail")
 
     averages = headline_averages(stored_detail.withColumn("copies", F.lit(1))).withColumnRenamed("cohort", "section")
@@ -79,7 +79,7 @@ def backfill_changes(
 
     def averages(year: int, days: list[date]) -> DataFrame:
         members = study_members(enrollment.where(F.col("snapshot_date").isin(days)), state_codes)
-        changes = deductible_changes(members, as_entries(crosswalk, year), landscape, Study.between(year, year + 1))
+        changes = deductible_changes(members, as_entries(crosswalk, year), landscape, Study(year, year + 1))
         return average_change(changes, ["snapshot_date", "plan_type"]).select("snapshot_date", "plan_type", *_MEASURES)
 
     results = Table(enrollment.sparkSession, path, partition_by=F.col("snapshot_date"))

@@ -29,7 +29,7 @@ from carewalk.sources.inputs import load, load_all, location
 from carewalk.sources.scratch import scratch_folder
 from carewalk.sources.table import publish
 
-STUDY = Study.between(2024, 2025)
+STUDY = Study(2024, 2025)
 
 
 def plan_transition_study(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,15 +25,15 @@ def statewide_marker(year: int) -> str:
 
 @dataclass(frozen=True)
 class Study:
-    """A comparison of two plan years: their state-wide markers and the status of a plan that ends."""
+    """A comparison of two plan years. Unless given, the state-wide markers are those of the years' files."""
 
     year: int = 2024
     next_year: int = 2025
-    statewide: str = STATEWIDE_THROUGH_2024
-    next_statewide: str = STATEWIDE_FROM_2025
+    statewide: str | None = None
+    next_statewide: str | None = None
     terminated: str = TERMINATED
 
-    @classmethod
-    def between(cls, year: int, next_year: int) -> Study:
-        """The study of two years, with the markers that the files of those years use."""
-        return cls(year, next_year, statewide_marker(year), statewide_marker(next_year))
+    def __post_init__(self) -> None:
+        for marker, year in (("statewide", self.year), ("next_statewide", self.next_year)):
+            if getattr(self, marker) is None:
+                object.__setattr__(self, marker, statewide_marker(year))

@@ -143,3 +143,11 @@ def test_triage_agrees_with_another_parser_on_damaged_replies(spark):
     assert dict(triaged.select("reply", keys).collect()) == {
         reply: None if reading is None else sorted(reading) for reply, reading in readings.items()
     }
+
+
+def test_very_long_and_very_deep_replies_are_read_whole_or_refused(spark):
+    long_name = "é{" * 1_000_000
+    replies = [json.dumps({"name": long_name}), "{" * 1_000_000, '{"a":' * 100_000 + "1}"]
+    triaged = triage(spark.createDataFrame([(reply,) for reply in replies], "reply string"))
+    lengths = dict(triaged.select("error", F.length(F.variant_get("record", "$.name", "string"))).collect())
+    assert lengths == {None: len(long_name), "no_json": None, "bad_json": None}

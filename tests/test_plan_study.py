@@ -94,6 +94,10 @@ def test_headline_averages_by_hand(tables):
     )
 
 
+def test_markers_follow_the_years():
+    assert (Study(2023, 2024).next_statewide, Study(2025, 2026).statewide) == ("(All Counties)", "All Counties")
+
+
 def test_labels_are_parameters(tables):
     changes = changes_of(tables, Study(statewide="Everywhere", terminated="Split"))
     rows = changes.where("pid_curr != 'renews'").select("pid_curr", "dd_curr", "dd_next_max").distinct()

@@ -56,6 +56,12 @@ def test_files_in_a_folder_are_read_alike_however_they_are_split(spark, settings
     assert_rows(parse_lines(lines_of_folder(spark, str(tmp_path), FORMAT.encoding), FORMAT).drop("line"), LINES)
 
 
+def test_a_very_long_quoted_field_is_read_whole(spark):
+    body = 'ID\tNAME\n1\t"' + 'a""\t' * 200_000 + '"'
+    files = spark.createDataFrame([("long.txt", body.encode())], "file_name string, body binary")
+    assert parse_lines(lines_of_bodies(files, FORMAT.encoding), FORMAT).first()["name"] == 'a"\t' * 200_000
+
+
 def test_missing_and_mistyped_columns_are_named(spark):
     rows = spark.createDataFrame([("TX",)], "state_code string")
     rows.createOrReplaceTempView("codes_only")
