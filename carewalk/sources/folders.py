@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -38,3 +41,14 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def with_empty_files(rows: DataFrame, scan: DataFrame, name_of: Callable[[str], str]) -> DataFrame:
+    """`rows`, plus a row with only a `file_name` for each zero-byte file that `scan` lists but skips.
+
+    `name_of` turns a file's full path into the `file_name` that its rows would have had.
+    """
+    names = pa.array([name_of(unquote(path)) for path in scan.inputFiles()], pa.string())
+    listed = rows.sparkSession.createDataFrame(pa.table({"file_name": names}))
+    skipped = listed.join(rows.select("file_name").distinct(), "file_name", "left_anti")
+    return rows.unionByName(skipped, allowMissingColumns=True)

@@ -165,7 +165,8 @@ def test_a_folder_is_loaded_in_each_file_s_own_encoding_and_broken_files_are_set
     files = {
         "latin.xml": f'<?xml version="1.0" encoding="ISO-8859-1"?>{field}'.encode("latin-1"),
         "twice.xml": b"<dataset/><dataset/>",
-        "notes.xml": b"<notes/>",
+        "notes + 5%.xml": b"<notes/>",
+        "zero.xml": b"",
         "outside.xml": b'<!DOCTYPE dataset [<!ENTITY e SYSTEM "file:///etc/hostname">]><dataset name="&e;"/>',
     }
     (tmp_path / "in" / "deep").mkdir(parents=True)
@@ -174,4 +175,4 @@ def test_a_folder_is_loaded_in_each_file_s_own_encoding_and_broken_files_are_set
 
     assert_rows(load_fields(read_dictionary_folder(spark, str(tmp_path / "in")), output).select("field"), [("côte",)])
     reasons = [row.reason.split(":")[0] for row in read_table(spark, f"{output}/quarantine").collect()]
-    assert sorted(reasons) == ["malformed XML", "malformed XML", "the root element is notes, not dataset"]
+    assert sorted(reasons) == ["empty file", "malformed XML", "malformed XML", "the root element is notes, not dataset"]

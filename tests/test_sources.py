@@ -25,6 +25,7 @@ FILES = {
     "swapped.txt": '\r\n"NAME"\tEXTRA\tID\r\n"NA"\t\t007\r\ncarriage\rreturn\t\t""\r\n',
     "lacking.txt": "ID\tname\n1\tx\n",
     "blank.txt": "\r",
+    "zero + 0%.txt": "",
 }
 LINES = [
     ("a b+%.txt", None, "001", 'tab\there "q"'),
@@ -39,6 +40,7 @@ LINES = [
     ("lacking.txt", "header lacks NAME", "ID", None),
     ("lacking.txt", "header lacks NAME", "1", None),
     ("blank.txt", "header lacks ID, NAME", None, None),
+    ("zero + 0%.txt", "header lacks ID, NAME", None, None),
 ]
 
 
