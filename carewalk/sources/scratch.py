@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Sizes are checked from the first row on, so that rows of many megabytes still make small pages and row groups.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
@@ -21,6 +25,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed, can be read column by column and has a size that Spark knows.
+    """
+    return store_all([rows], label)
+
+
+def store_all(parts: Iterable[DataFrame], label: str) -> DataFrame:
+    """Like `store`, for one or more parts with the same columns. Each is written before the next is asked for."""
+    folder = None
+    for rows in parts:
+        folder = folder or scratch_folder(rows.sparkSession, label)
+        rows.write.options(**_TABLE_OPTIONS).mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
