@@ -77,6 +77,16 @@ def flow_to_ends(edges: DataFrame, longest_path: int) -> DataFrame:
     return routes.where("declared").drop("declared")
 
 
+def find_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes numbered below `count` and edges that fit one task, the smallest node that each is connected to."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """The `root` of each `node` within every chunk of edges that names the node."""
     kind = edges.schema["src"].dataType.simpleString()
@@ -108,11 +118,5 @@ def _contract(edges: pa.Table) -> pa.RecordBatch:
     ranks[codes] = np.concatenate([edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
     left, right = np.split(np.argsort(by_rank)[codes], 2)
-
-    root = np.arange(len(by_rank))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
     nodes = ends.dictionary.take(by_rank)
-    return pa.record_batch([nodes, nodes.take(root)], names=["node", "root"])
+    return pa.record_batch([nodes, nodes.take(find_roots(len(nodes), left, right))], names=["node", "root"])

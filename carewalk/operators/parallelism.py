@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -15,3 +16,14 @@ def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
+
+
+def apply_to_groups(
+    rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], columns: str
+) -> DataFrame:
+    """Apply any callable to each group, which the caller has bounded. Spark itself takes only a plain function."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        return function(group)
+
+    return rows.groupBy(*keys).applyInArrow(apply, columns)
