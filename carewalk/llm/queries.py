@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from carewalk.llm import bpe
 from carewalk.llm.captures import assemble_captures
+from carewalk.llm.embeddings import near_duplicate_vectors
+from carewalk.llm.languages import identify_languages, train_language_model
+from carewalk.llm.licenses import scan_licenses
 from carewalk.llm.main_text import extract_main_text
+from carewalk.llm.near_duplicates import near_duplicate_groups
 from carewalk.llm.packing import pack_documents
+from carewalk.llm.quality import score_quality, train_quality_model
+from carewalk.llm.search import build_index, search
 from carewalk.llm.warc import read_records, write_archives
 from carewalk.operators.joins import lookup
 from carewalk.sources.inputs import location
@@ -17,6 +23,20 @@ from carewalk.sources.scratch import scratch_folder, store
 END_OF_DOCUMENT = 1
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a classifier trained on weak labels, and say whether it is kept."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = score_quality(documents, train_quality_model(documents))
+    return scored.select("doc_id", F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def similar_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every hundredth one."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    queries = documents.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    return search(store(build_index(documents), "index"), queries)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and digests of both results."""
     tokenizer = bpe.ByteBpe()
@@ -29,6 +49,26 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's best-matching license, or null, and all the licenses found in it."""
+    scanned = scan_licenses(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    best = [F.get("licenses", 0)[name].alias(name) for name in ("license", "category", "coverage")]
+    return scanned.select("doc_id", *best, "licenses")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of every document, by a model that has not seen the quarter of them that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    identified = identify_languages(documents, train_language_model(documents.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", F.col("lang_score").alias("score"), "languages")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all embeddings that are linked by a cosine of at least 0.9, and keep the first of each group."""
+    return near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, read the archives back into captures, and describe each page's payload as it was read."""
     archives = write_archives(_table(spark, data_dir, "pages"), scratch_folder(spark, "warc"))
@@ -73,5 +113,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that are linked by a Jaccard similarity of at least 0.75 on five-word shingles."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(location(data_dir, name))

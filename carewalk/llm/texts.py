@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -53,3 +54,12 @@ def with_text_columns(
         .withColumns({name: F.col(result)[name] for name in names})
         .drop(result)
     )
+
+
+def keep_texts(
+    rows: DataFrame, text_column: str, accept: Callable[[pa.Array], np.ndarray], slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """The rows whose texts `accept` marks as true, with all their columns as they are."""
+    flag = f"accepted_{uuid.uuid4().hex}"
+    judged = with_text_columns(rows, text_column, lambda texts: [accept(texts)], f"{flag} boolean", slice_bytes)
+    return judged.where(flag).drop(flag)

@@ -35,15 +35,19 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy()[filled], offsets)
 
 
-def split_terms(texts: pa.Array) -> Words:
-    """The runs of letters, marks and digits of any script, in lower case."""
-    return split_words(fold_terms(texts))
+def split_terms(texts: pa.Array, categories: str = "LMN") -> Words:
+    """The lower-cased runs of characters of the given Unicode categories: by default letters, marks and digits."""
+    return split_words(fold_terms(texts, categories))
 
 
-def fold_terms(texts: pa.Array) -> pa.Array:
-    """Lower-case the texts and blank out all but letters, marks and digits. Every character keeps its place."""
+def fold_terms(texts: pa.Array, categories: str = "LMN") -> pa.Array:
+    """Lower-case the texts and blank out characters of other categories. Every character keeps its place."""
+
+    def fold(character: str) -> int:
+        return ord(character.lower()[0] if unicodedata.category(character)[0] in categories else " ")
+
     points, offsets = code_points(texts)
-    folded = map_characters(points, _fold, np.uint32).tobytes().decode("utf-32-le")
+    folded = map_characters(points, fold, np.uint32).tobytes().decode("utf-32-le")
     return pa.array([folded[start:stop] for start, stop in zip(offsets[:-1], offsets[1:])], pa.string())
 
 
@@ -85,7 +89,3 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
         windows = mix(windows)
         windows[:-step] += hashes[step:]
     return windows
-
-
-def _fold(character: str) -> int:
-    return ord(character.lower()[0] if unicodedata.category(character)[0] in "LMN" else " ")
