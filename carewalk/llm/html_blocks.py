@@ -29,6 +29,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Its first eight show that it is no character.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -54,7 +56,7 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and blocks of a page in order, the root first. Broken markup is repaired much as browsers do."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.elements, reader.blocks
 

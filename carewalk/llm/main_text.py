@@ -3,8 +3,8 @@
 An article's paragraphs share one path of tags from the root, and that path carries long, punctuated text.
 The paths of menus and footers carry short text or links. So within each page:
 
-1. Text length and punctuation are summed per path, and divided by the path's number of blocks.
-2. Each of these four features is smoothed between related paths, so that the headings, lists and captions
+1. Text length and punctuation are summed per path, and also divided by its numbers of blocks and of containers.
+2. Each of these six features is smoothed between related paths, so that the headings, lists and captions
    among strong paragraphs share their strength.
 3. The features are fused into their geometric mean.
 4. The paths that reach a share of the best path's value are content.
@@ -15,28 +15,18 @@ Reader comments and adverts are prose too, so what the markup says about a path
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from math import prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from carewalk.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from carewalk.llm.html_blocks import Block, Element, read_blocks
+from carewalk.llm.page_layout import markup_weights
 from carewalk.llm.texts import with_text_columns
 
-# Elements, and words in classes, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؛؟।]")
-# The weight of a path outside the part of the page that holds the headline.
-_OUTSIDE_WEIGHT = 0.1
 # The share of a path's features that reaches the paths in its own container, and that passes each level above.
 _SIBLING_SHARE = 0.7
 _LEVEL_SHARE = 0.2
@@ -55,7 +45,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", threshold: fl
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html)
-    paths = _tag_paths(elements, _markup_weights(elements, blocks))
+    paths = _tag_paths(elements, markup_weights(elements, blocks))
     for block in blocks:
         paths[block.element.number].add(block)
     values = _fuse(_smooth(list(dict.fromkeys(paths))))
@@ -78,19 +68,21 @@ class _Path:
     characters: int = 0
     linked: int = 0
     marks: int = 0
+    containers: set[Element | None] = field(default_factory=set)
 
     def add(self, block: Block) -> None:
+        self.containers.add(block.element.parent)
         self.blocks += 1
         self.characters += len(block.text)
         self.linked += block.linked
         self.marks += len(_PUNCTUATION.findall(block.text))
 
     def features(self) -> list[float]:
-        """Unlinked text and punctuation, in total and per block. One mark is free, for scripts that use none."""
+        """Unlinked text and marks: in total, per block and per container. One mark is free, as some scripts use none."""
         if not self.blocks:
-            return [0.0] * 4
-        length, marks = self.weight * (self.characters - self.linked), self.weight * (self.marks + 1)
-        return [length, length / self.blocks, marks, marks / self.blocks]
+            return [0.0] * 6
+        totals, divisors = (self.characters - self.linked, self.marks + 1), (1, self.blocks, len(self.containers))
+        return [self.weight * total / divisor for total in totals for divisor in divisors]
 
 
 def _tag_paths(elements: list[Element], weights: list[float]) -> list[_Path]:
@@ -127,67 +119,3 @@ def _fuse(features: dict[_Path, list[float]]) -> dict[_Path, float]:
         for path, values in features.items()
         if path.blocks
     }
-
-
-def _markup_weights(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """For each element: 0 within furniture, else 1 within the part of the page that holds the story, else little."""
-    furniture = _find_furniture(elements, blocks)
-    story = _find_story([block for block in blocks if not furniture[block.element.number]], elements)
-    outside = 0.0 if _is_landmark(story) else _OUTSIDE_WEIGHT
-    within = []
-    for element in elements:
-        within.append(element is story or (element.parent is not None and within[element.parent.number]))
-    return [0.0 if excluded else 1.0 if inside else outside for excluded, inside in zip(furniture, within)]
-
-
-def _find_furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Which elements are, or lie within, one that is marked as furniture.
-
-    Marks are ignored on a wrapper of the whole story, such as a page-wide form or a "layout-with-sidebar", and on
-    the header of an article.
-    """
-    text = _totals_below(elements, ((block.element, len(block.text) - block.linked) for block in blocks))
-    body = _totals_below(elements, ((block.element, block.element.tag == "p") for block in blocks))
-    headlines = _totals_below(elements, ((element, element.tag == "h1") for element in elements))
-    mains = _totals_below(elements, ((element, element.tag == "main") for element in elements))
-    furniture, in_article = [False], [False]
-    for element in elements[1:]:
-        number, parent = element.number, element.parent.number
-        marks = (element.names & _FURNITURE_NAMES) | ({element.tag} & _FURNITURE_TAGS)
-        if marks == {"header"}:
-            excused = in_article[parent] and headlines[number]
-        else:
-            excused = headlines[number] and body[number] and 2 * text[number] > text[0]
-        furniture.append(furniture[parent] or bool(marks and not excused and not mains[number]))
-        in_article.append(in_article[parent] or _is_landmark(element))
-    return furniture
-
-
-def _find_story(blocks: list[Block], elements: list[Element]) -> Element:
-    """The article or main element, else the smallest element with both a headline and other text, else the root."""
-    prose = [block for block in blocks if block.element.tag not in HEADINGS]
-    text = _totals_below(elements, ((block.element, len(block.text) - block.linked) for block in prose))
-    headlines = _totals_below(elements, ((block.element, block.element.tag == "h1") for block in blocks))
-    headed = [element for element in elements if text[element.number] and headlines[element.number]]
-    # Without a headline, an article that holds little of the page's text is a teaser.
-    landmarks = [element for element in headed if _is_landmark(element)] or [
-        element for element in elements if _is_landmark(element) and 2 * text[element.number] > text[0]
-    ]
-    candidates = landmarks or headed
-    nested = _totals_below(elements, ((element, 1) for element in candidates))
-    innermost = [element for element in candidates if nested[element.number] == 1]
-    return max(innermost, key=lambda element: text[element.number], default=elements[0])
-
-
-def _is_landmark(element: Element) -> bool:
-    return element.tag in ("article", "main")
-
-
-def _totals_below(elements: list[Element], amounts: Iterator[tuple[Element, int]]) -> list[int]:
-    """For each element, the sum of the amounts of itself and all that it contains."""
-    totals = [0] * len(elements)
-    for element, amount in amounts:
-        totals[element.number] += amount
-    for element in reversed(elements[1:]):
-        totals[element.parent.number] += totals[element.number]
-    return totals
