@@ -99,7 +99,9 @@ def _with_originals(captures: DataFrame, answers: DataFrame) -> DataFrame:
     wanted = answers.where("response.refers_to IS NOT NULL").select(_key("response.refers_to").alias("key")).distinct()
     originals = store(
         answers.join(wanted, "key").select(
-            F.lit(True).alias("refers"), F.col("response.record_id").alias("target"), F.col("response").alias("original")
+            F.lit(True).alias("refers"),
+            F.col("response.record_id").alias("target"),
+            F.col("response").alias("original"),
         ),
         "originals",
     )

@@ -51,7 +51,8 @@ def train_language_model(documents: DataFrame, text_column: str = "text", label_
 
     Each task sums its own counts, and only the totals per language and slot are collected.
     """
-    labelled = documents.select(F.col(label_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text"))
+    label = F.col(label_column).cast("string")
+    labelled = documents.select(label.alias("lang"), text_or_empty(text_column).alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{label_column} has more than {MAX_LANGUAGES} values.")
@@ -140,7 +141,8 @@ def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> list:
     codes, counts, offsets = count_values(words.codes, words.offsets)
     points, word_offsets = code_points(words.vocabulary)
     is_letter = map_characters(points, str.isalpha, bool)
-    per_word = reduce_lists(np.array([is_letter, is_letter & model.known_letters[points % _LETTER_SLOTS]]), word_offsets)
+    is_known = is_letter & model.known_letters[points % _LETTER_SLOTS]
+    per_word = reduce_lists(np.array([is_letter, is_known]), word_offsets)
     letters, known = reduce_lists(per_word.take(codes, axis=1) * counts, offsets)
 
     shares, scores = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))

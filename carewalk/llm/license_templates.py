@@ -35,7 +35,11 @@ _LICENSES = {
     "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
     "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
     "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    "CC-BY-NC-ND-4.0": (
+        "restricted",
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
+    ),
 }
 # How a one-line notice leads up to the name.
 _LEADS = ("Licensed under", "Licensed under the", "Released under the", "Distributed under the", "Available under the")

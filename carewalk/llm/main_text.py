@@ -78,7 +78,7 @@ class _Path:
         self.marks += len(_PUNCTUATION.findall(block.text))
 
     def features(self) -> list[float]:
-        """Unlinked text and marks: in total, per block and per container. One mark is free, as some scripts use none."""
+        """Unlinked text and marks: in total, per block and per container. One mark is free; some scripts use none."""
         if not self.blocks:
             return [0.0] * 6
         totals, divisors = (self.characters - self.linked, self.marks + 1), (1, self.blocks, len(self.containers))

@@ -31,7 +31,9 @@ class SimilarTexts(NamedTuple):
     members: DataFrame
 
 
-def similar_texts(documents: DataFrame, rule: Similarity = Similarity(), region_size: int = REGION_SIZE) -> SimilarTexts:
+def similar_texts(
+    documents: DataFrame, rule: Similarity = Similarity(), region_size: int = REGION_SIZE
+) -> SimilarTexts:
     """Every link between distinct texts, and which rows have each text. Null is the same text as the empty one."""
     profiles, members = _profile(documents, rule)
     links = metric_join(find_islands(profiles), rule, every_pair=True, region_size=region_size)

@@ -82,7 +82,9 @@ def score_quality(documents: DataFrame, model: QualityModel, text_column: str =
     return with_text_columns(documents, text_column, lambda texts: [model.score(texts)], "quality_score double")
 
 
-def keep_good(documents: DataFrame, model: QualityModel, text_column: str = "text", min_score: float = 0.5) -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: QualityModel, text_column: str = "text", min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose `quality_score` would be at least `min_score`."""
     return keep_texts(documents, text_column, lambda texts: model.score(texts) >= min_score)
 

@@ -11,7 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.llm.ragged import count_values, from_binary, from_lists, offsets_of, run_offsets, spans, to_binary, to_lists
+from carewalk.llm.ragged import (
+    count_values,
+    from_binary,
+    from_lists,
+    offsets_of,
+    run_offsets,
+    spans,
+    to_binary,
+    to_lists,
+)
 from carewalk.llm.texts import text_or_empty, text_slices, with_text_columns
 from carewalk.llm.wand import Postings, Queries, top_k
 from carewalk.llm.words import hash_words, split_terms
@@ -54,7 +63,7 @@ def search(
     query's distinct terms, `ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))`
     with `N`, `df` and `avgdl` taken over all shards, so the result does not depend on how the index is divided.
 
-    A document without any of the terms is no hit, so a null or empty query, or an empty index, gives no rows. A repeated
+    A document without any of the terms is no hit, so a null or empty query or an empty index gives no rows. A repeated
     query row is answered again, and `query_id` is only passed through.
 
     The queries are cut into batches of at most `batch_terms` terms plus one query. Each batch is sent to all shards.
@@ -103,7 +112,7 @@ def _index_partition(shard_postings: int, batches: Iterator[pa.RecordBatch]) ->
 def _invert(
     ids: np.ndarray, terms: np.ndarray, counts: np.ndarray, n_terms: np.ndarray, lengths: np.ndarray
 ) -> pa.RecordBatch:
-    """Documents are numbered from the longest down. Those of a block then weigh terms alike, so its maxima are tight."""
+    """Documents are numbered from the longest down. Those of a block then weigh terms alike, making maxima tight."""
     longest_first = np.argsort(-lengths, kind="stable")
     by_document = spans(offsets_of(n_terms)[longest_first], n_terms[longest_first])
     documents = np.repeat(np.arange(len(ids), dtype=np.int32), n_terms[longest_first])
@@ -134,9 +143,11 @@ def _batch_queries(queries: DataFrame, batch_terms: int) -> DataFrame:
 
     parsed = with_text_columns(queries.select("query_id", "text"), "text", distinct_terms, "terms array<long>")
     weight = (F.size("terms") + _QUERY_WEIGHT).alias("weight")
-    numbered = store(parsed.select("query_id", "terms", weight, F.monotonically_increasing_id().alias("query")), "queries")
+    number = F.monotonically_increasing_id().alias("query")
+    numbered = store(parsed.select("query_id", "terms", weight, number), "queries")
     totals = scan_groups(numbered, [], ["query"], "weight")
-    return store(totals.selectExpr("query_id", "terms", "query", f"running_total div {batch_terms} AS batch"), "batches")
+    batch = F.expr(f"running_total div {batch_terms}").alias("batch")
+    return store(totals.select("query_id", "terms", "query", batch), "batches")
 
 
 def _count_documents(index: DataFrame, queries: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ WITH RECURSIVE
             ) AS words
         FROM documents
     ),
-    placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words),
+    placed AS (
+        SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words
+    ),
     shingles AS (
         SELECT DISTINCT
             doc_id,

@@ -56,7 +56,9 @@ class Space:
         return measure
 
 
-def choose_pivots(candidates: np.ndarray, measure: Callable[[int], Measurement], radius: float) -> dict[int, Measurement]:
+def choose_pivots(
+    candidates: np.ndarray, measure: Callable[[int], Measurement], radius: float
+) -> dict[int, Measurement]:
     """Measure each candidate in turn, unless it lies in the cell of one that was chosen before."""
     pivots: dict[int, Measurement] = {}
     for candidate in candidates[:PIVOTS].tolist():

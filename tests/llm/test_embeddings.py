@@ -41,7 +41,8 @@ def test_clusters_chains_and_a_group_that_holds_a_third_of_the_rows(spark, many_
     steps = turned(random, centres[:60], 0.93)
     crowd = turned(random, np.repeat(centres[-1:], 100, axis=0), 0.99)
     vectors = np.vstack([centres, 7 * steps, turned(random, steps, 0.93), crowd, crowd[:20], centres[:10]])
-    found = near_duplicate_vectors(embeddings_of(spark, enumerate(vectors.tolist())), recall=0.9999, block_size=block_size)
+    embeddings = embeddings_of(spark, enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(embeddings, recall=0.9999, block_size=block_size)
     assert_rows(found, brute_force(vectors))
 
 

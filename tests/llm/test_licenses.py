@@ -56,7 +56,8 @@ def test_layout_and_small_edits_do_not_hide_a_license(spark):
     commented = "😀 intro\n * " + MIT.upper().replace("\n", "\n * ")
     changed = MIT.replace("any person", "Ann and Bob of Example Ltd").replace("merge, ", "")
     words = MIT.split()
-    exact, edited, halved, shuffled = scan(spark, [commented, changed, MIT[:330], " ".join(Random(0).sample(words, len(words)))])
+    Random(0).shuffle(words)
+    exact, edited, halved, shuffled = scan(spark, [commented, changed, MIT[:330], " ".join(words)])
     assert commented[exact[0].start : exact[0].end] == commented[11:-1]
     assert edited[0].license == "MIT" and 0.95 < edited[0].coverage < 1
     assert halved == shuffled == []
@@ -98,4 +99,5 @@ def test_the_report(spark):
         (row["doc_id"], sorted(name for notice, name in notices.items() if notice in " ".join(row["text"].split())))
         for row in records_of(data_dir("sf0.01"), "documents")
     ]
-    assert_rows(document_licenses(spark, data_dir("sf0.01")).selectExpr("doc_id", "sort_array(licenses.license)"), expected)
+    found = document_licenses(spark, data_dir("sf0.01"))
+    assert_rows(found.selectExpr("doc_id", "sort_array(licenses.license)"), expected)

@@ -34,7 +34,7 @@ LAYOUTS = {
     "table": f"<table><tr><td colspan=2>The Daily<tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
     "page-wide form": f"<form><div>{LINKS}</div><div>{BODY}</div><input><button>Send</button></form>",
     "headline in a header": f"<article><header><h1>{TITLE}</h1></header><div>{PARAGRAPHS}</div></article>",
-    "furniture within the article": f"""<article><h1>{TITLE}</h1><div class="share">Share this, please.</div>{PARAGRAPHS}
+    "furniture within": f"""<article><h1>{TITLE}</h1><div class="share">Share this, please.</div>{PARAGRAPHS}
         <div class="ad-slot">{REMARK}</div><form><p>Join our list, now.</p></form>{LINKS}<p hidden>{REMARK}</p>
         <script>document.write("<p>{REMARK}</p>")</script><style>p {{ margin: 0 }}</style><!-- <p>{REMARK}</p> -->
         <footer>Filed under: harbours.</footer></article>""",
@@ -56,7 +56,7 @@ def test_ratios_alone_find_a_story_without_any_telling_markup():
 
 
 def test_smoothing_keeps_short_headings_lists_and_cells_among_paragraphs():
-    extras = "<h2>Fares</h2><ul><li>Adults<li>Dogs</ul><table><tr><td>4</td></tr></table><blockquote><p>Yes</blockquote>"
+    extras = "<h2>Fares</h2><ul><li>Adults<li>Dogs</ul><table><tr><td>4</table><blockquote><p>Yes</blockquote>"
     page = f"<div><div>{PARAGRAPHS}{extras}</div></div><section><div>Contact us</div></section>"
     assert main_text(page).split("\n") == [*STORY, "Fares", "Adults", "Dogs", "4", "Yes"]
 
@@ -84,6 +84,7 @@ def test_the_report(spark):
     expected = []
     for page in records_of(data_dir("sf0.01"), "pages"):
         blocks = re.split("<p>|</h1>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        lines = [" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks]
+        text = "\n".join(filter(None, lines))
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert_rows(page_texts(spark, data_dir("sf0.01")), expected)

@@ -63,7 +63,8 @@ def test_cells_are_smaller_than_their_region_and_hold_every_link():
     members, rule = np.arange(len(texts)), Similarity()
     cells = assign_cells(choose_pivots(members, Space(pa.array(texts), rule).ruler(members), rule.radius), rule.radius)
     assert np.square(cells.sum(axis=1)).sum() < len(texts) ** 2 / 2 and cells.sum(axis=0).max() > 1
-    assert all((cells[:, one] & cells[:, other]).any() for one, other in link_all([*map(shingles_of, texts)], are_similar)[0])
+    pairs, _ = link_all([shingles_of(text) for text in texts], are_similar)
+    assert all((cells[:, one] & cells[:, other]).any() for one, other in pairs)
 
 
 @pytest.mark.parametrize("region_size", [16, 1000])

@@ -48,7 +48,8 @@ def test_the_sample_corpus_becomes_full_sequences_of_distinct_good_documents(spa
         assert (piece.sequence_id, piece.offset) == divmod(position, 2048)
         position += piece.length
 
-    kept, texts = {piece.doc_id for piece in pieces}, {row["doc_id"]: row["text"] for row in records_of(folder, "documents")}
+    kept = {piece.doc_id for piece in pieces}
+    texts = {row["doc_id"]: row["text"] for row in records_of(folder, "documents")}
     assert len(kept) > len(texts) / 2
     assert not link_all([shingles_of(texts[doc_id]) for doc_id in kept], are_similar)[0]
     assert not kept & {row["doc_id"] for row in records_of(folder, "labels") if row["quality"] == 0}

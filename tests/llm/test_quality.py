@@ -53,7 +53,8 @@ def test_signals():
 
 def test_a_labeller_abstains_between_its_limits_and_on_short_texts():
     values, n_words = np.array([0.1, 0.2, 0.3, 0.3]), np.array([9, 9, 9, 2])
-    assert Labeller("any", good=0.1, bad=0.3, min_words=3).vote(values, n_words).tolist() == [GOOD, ABSTAIN, BAD, ABSTAIN]
+    cautious = Labeller("any", good=0.1, bad=0.3, min_words=3)
+    assert cautious.vote(values, n_words).tolist() == [GOOD, ABSTAIN, BAD, ABSTAIN]
     assert Labeller("any", good=0.3, bad=0.1).vote(values, n_words).tolist() == [BAD, ABSTAIN, GOOD, GOOD]
 
 
@@ -109,5 +110,6 @@ def test_the_report_agrees_with_labels_that_it_never_saw(spark):
     kept = {row.doc_id: row.kept for row in document_quality(spark, data_dir("sf0.01")).collect()}
     assert len(kept) == len(records_of(data_dir("sf0.01"), "documents"))
     for quality in (0, 1):
-        verdicts = [kept[row["doc_id"]] for row in records_of(data_dir("sf0.01"), "labels") if row["quality"] == quality]
+        labelled = [row["doc_id"] for row in records_of(data_dir("sf0.01"), "labels") if row["quality"] == quality]
+        verdicts = [kept[doc_id] for doc_id in labelled]
         assert np.mean(np.array(verdicts) == quality) >= 0.95

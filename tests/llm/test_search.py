@@ -29,13 +29,14 @@ def brute_force(documents, queries, k):
 
     def score(counts, shared):
         damping = 1.2 * (0.25 + 0.75 * counts.total() / mean_length)
-        rarities = {term: math.log(1 + (len(counted) - frequencies[term] + 0.5) / (frequencies[term] + 0.5)) for term in shared}
+        rarities = {term: math.log((len(counted) + 1) / (frequencies[term] + 0.5)) for term in shared}
         return math.fsum(rarities[term] * counts[term] * 2.2 / (counts[term] + damping) for term in shared)
 
     rows = []
     for query_id, text in queries:
         asked = terms_of(text).keys()
-        hits = sorted((-score(counts, shared), doc_id) for doc_id, counts in counted if (shared := asked & counts.keys()))
+        sharing = [(doc_id, counts, asked & counts.keys()) for doc_id, counts in counted]
+        hits = sorted((-score(counts, shared), doc_id) for doc_id, counts, shared in sharing if shared)
         rows += [(query_id, rank, doc_id, -cost) for rank, (cost, doc_id) in enumerate(hits[:k], start=1)]
     return rows
 
@@ -65,7 +66,8 @@ def test_pruning_scores_few_documents_and_changes_no_result(k):
 def test_shards_batches_and_the_merge_tree_change_no_result(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(searching, "_MERGE_WIDTH", 3)
     random, vocabulary = Random(1), [f"t{number}" for number in range(300)]
-    texts = [" ".join(random.choices(vocabulary, [1 / n for n in range(1, 301)], k=random.randint(1, 60))) for _ in range(300)]
+    weights = [1 / rank for rank in range(1, 301)]
+    texts = [" ".join(random.choices(vocabulary, weights, k=random.randint(1, 60))) for _ in range(300)]
     documents = list(enumerate(texts + [texts[0]] * 150))
     random.shuffle(documents)
     queries = list(enumerate(texts[:12]))

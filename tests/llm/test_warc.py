@@ -130,7 +130,8 @@ def test_damage_is_reported_after_the_records_before_it(spark, tmp_path, damage)
 @pytest.mark.parametrize("rows", [PAGES, []], ids=["odd", "empty"])
 def test_the_report_on_small_tables(spark, tmp_path, rows):
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), tmp_path / "pages.parquet")
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, tmp_path / "pages.parquet")
     assert_matches_definition(archive_round_trip(spark, str(tmp_path)), "archive_round_trip", str(tmp_path), "pages")
 
 
