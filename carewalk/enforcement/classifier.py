@@ -4,28 +4,22 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.enforcement.fields import CASE_STATUSES
-from carewalk.functions.text import words
+from carewalk.functions.text import distinct_words
 from carewalk.operators import learning
 from carewalk.sources.scratch import materialize
 
-_VOCABULARY_SIZE = 20_000
-# Rarer words are mostly names, which would only teach the model the cases it has seen.
-_MIN_SHARE_OF_PAGES = 0.005
+_TITLE_WEIGHT = 4
 
 
 def status_terms() -> Column:
-    """A page's distinct words. Those of the title, which states the news, are terms of their own.
-
-    One term is common to all pages, so that even pages without text give a vocabulary.
-    """
-    title, content = (words(F.coalesce(name, F.lit(""))) for name in ("title", "content"))
-    marked_title = F.transform(title, lambda word: F.concat(F.lit("title:"), word))
-    return F.array_distinct(F.concat(F.lit(["page:"]), marked_title, content))
+    """A page's distinct words. Those of the title, which states the news, are terms of their own and are repeated."""
+    title = F.transform(distinct_words(F.col("title")), lambda word: F.concat(F.lit("title:"), word))
+    return F.concat(F.flatten(F.array_repeat(title, _TITLE_WEIGHT)), distinct_words(F.col("content")))
 
 
 def predict_status(model: PipelineModel, pages: DataFrame) -> DataFrame:
@@ -33,10 +27,11 @@ def predict_status(model: PipelineModel, pages: DataFrame) -> DataFrame:
     return model.transform(pages.withColumn("terms", status_terms())).select(*pages.columns, "predicted")
 
 
-def classify_statuses(pages: DataFrame, output: str) -> DataFrame:
+def classify_statuses(pages: DataFrame, output: str, slots: int = 1 << 14) -> DataFrame:
     """Learn from numbered pages with a known `case_status`, and predict one for every page.
 
-    Stores the model under `output`, with its accuracy on the fifth of the pages that is held out.
+    Every word is hashed into one of `slots` features. Stores the model under `output`, with its accuracy on the
+    fifth of the pages that is held out.
     """
     examples = materialize(
         pages.withColumn("label", F.when(F.col("case_status").isin(CASE_STATUSES), F.col("case_status"))).select(
@@ -46,7 +41,7 @@ def classify_statuses(pages: DataFrame, output: str) -> DataFrame:
             status_terms().alias("terms"),
         )
     )
-    model = _fit(examples.where(F.col("split") == "train"))
+    model = _fit(examples.where(F.col("split") == "train"), slots)
     scored = model.transform(examples).select("page_url", "split", "label", "predicted")
     correct = (F.col("predicted") == F.col("label")).cast("double")
     accuracy = scored.where(F.col("split") == "test").agg(F.avg(correct)).first()[0]
@@ -54,14 +49,14 @@ def classify_statuses(pages: DataFrame, output: str) -> DataFrame:
     return scored
 
 
-def _fit(train: DataFrame) -> PipelineModel:
-    """Naive Bayes, which needs only counts and so no iterations."""
+def _fit(train: DataFrame, slots: int) -> PipelineModel:
+    """Complement naive Bayes, which needs only counts and does not favour the commoner statuses."""
     statuses = sorted(status for (status,) in train.select("label").distinct().collect())
     if not statuses:
         return learning.fixed_model("CAST(NULL AS string)", "predicted")
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_SHARE_OF_PAGES),
-        NaiveBayes(labelCol="status_number", smoothing=0.5),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=slots),
+        NaiveBayes(labelCol="status_number", modelType="complement", smoothing=2.0),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=statuses),
     ]
     number = F.array_position(F.lit(statuses), F.col("label")) - 1

@@ -2,51 +2,60 @@
 
 from __future__ import annotations
 
+import math
+import re
+
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.enforcement.records import latest_fetches, page_text
+from carewalk.functions.text import distinct_words
 from carewalk.operators.learning import store_model
+from carewalk.operators.parallelism import spread
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import publish
 
-# Words that are written in lower case. This leaves out the names of people, firms and places.
-_COMMON_WORD = r"(?<!\p{L})\p{Ll}{4,}+(?!\p{L})"
-_VOCABULARY_SIZE = 10_000
-_BOILERPLATE_SHARE = 0.25
-_MIN_PAGES_PER_STEP = 2_000
-_MIN_PASSES = 3
 _TYPICAL_WORDS = 8
+# Stems of the words of legal procedure, which tell the stage of a case and not its scheme.
+_PROCEDURAL = re.compile(
+    "accus|admit|agree|alleg|arrest|charg|convict|counts|court|custod|face|guilt|impos|indict|judge|jury|penalt|plea|"
+    "prison|probation|resolv|restitution|sentenc|settl|supervis|term|unseal"
+)
+_PROCEDURAL_WEIGHT = 0.05
+# A word of full weight counts this often, so that a page's few telling words outweigh the model's priors.
+_FULL_WEIGHT = 4
 
 
-def discover_topics(articles: DataFrame, output: str, n_topics: int = 20, steps: int = 20, seed: int = 0) -> DataFrame:
+def discover_topics(
+    articles: DataFrame, output: str, n_topics: int = 20, passes: int = 10, slots: int = 1 << 14, seed: int = 0
+) -> DataFrame:
     """Each page's `topic_mix`, and its main `topic` with that topic's share and typical words.
 
-    Fits latent Dirichlet allocation in online steps that add up to several passes over the pages. A page
-    without any vocabulary word has nulls. Stores the topics as `output/topics`, beside the model.
+    Every word of the lower-cased title and content is hashed into one of `slots` features, and latent Dirichlet
+    allocation makes `passes` passes over all pages. A word weighs most if it is in as many pages as a topic is, and
+    next to nothing if it is boilerplate, procedure or a rare name. A page without words has nulls. Stores the
+    topics as `output/topics`, beside the model.
     """
     spark = articles.sparkSession
-    terms = F.array_distinct(F.regexp_extract_all(page_text(), F.lit(_COMMON_WORD), 0))
-    pages = materialize(
-        latest_fetches(articles.select("page_url", "fetched_at", terms.alias("terms"))).drop("fetched_at")
-    )
-    n_pages = pages.count()
-    vocabulary = _vocabulary(pages, n_pages)
+    pages = latest_fetches(articles.select("page_url", "fetched_at", distinct_words(page_text()).alias("terms")))
+    pages = materialize(spread(pages.drop("fetched_at"), ["page_url"]))
+    hasher = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=slots, binary=True)
+    leaders = _leading_words(pages, hasher)
 
     topic_words, mix = [], F.lit(None).cast("array<double>")
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        pages = counter.transform(pages)
-        batch_share = min(1.0, max(_MIN_PASSES / steps, _MIN_PAGES_PER_STEP / n_pages))
-        topics = LDA(k=n_topics, maxIter=steps, subsamplingRate=batch_share, learningOffset=1.0, seed=seed).fit(pages)
-        described = topics.describeTopics(_TYPICAL_WORDS).orderBy("topic").collect()
-        topic_words = [[vocabulary[index] for index in topic.termIndices] for topic in described]
+    if leaders:
+        weights = _weights(leaders, slots, topic_size=pages.count() / n_topics)
+        stages = [hasher, ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")]
+        pages = PipelineModel(stages).transform(pages)
+        topics = LDA(k=n_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01, seed=seed).fit(pages)
+        topic_words = _typical_words(topics, leaders)
         pages, mix = topics.transform(pages), vector_to_array("topicDistribution")
-        store_model(spark, PipelineModel([counter, topics]), output, "vocabulary_size", len(vocabulary))
+        store_model(spark, PipelineModel([*stages, topics]), output, "used_slots", len(leaders))
 
     words = F.lit(topic_words).cast("array<array<string>>")
     publish(spark.range(1, numPartitions=1).select(F.posexplode(words).alias("topic", "words")), f"{output}/topics")
@@ -61,11 +70,23 @@ def discover_topics(articles: DataFrame, output: str, n_topics: int = 20, steps:
     )
 
 
-def _vocabulary(pages: DataFrame, n_pages: int) -> list[str]:
-    """The most frequent words that recur, yet are not so common as to be boilerplate."""
-    frequencies = pages.select(F.explode("terms").alias("term")).groupBy("term").count()
-    kept = frequencies.where(
-        F.col("count").between(2, _BOILERPLATE_SHARE * n_pages)
-        & ~F.col("term").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    )
-    return [row.term for row in kept.orderBy(F.desc("count"), "term").limit(_VOCABULARY_SIZE).collect()]
+def _leading_words(pages: DataFrame, hasher: HashingTF) -> dict[int, tuple[int, str]]:
+    """For each used slot, its commonest word after that word's number of pages. This is bounded by the slots."""
+    counted = pages.select(F.explode("terms").alias("term")).groupBy("term").count()
+    slot = F.unwrap_udt("hashed")["indices"][0]
+    placed = hasher.transform(counted.withColumn("terms", F.array("term")))
+    return dict(placed.groupBy(slot).agg(F.max(F.struct("count", "term"))).collect())
+
+
+def _weights(leaders: dict[int, tuple[int, str]], slots: int, topic_size: float) -> np.ndarray:
+    """A bell curve over the logarithm of a word's number of pages."""
+    weights = np.zeros(slots)
+    for slot, (pages, word) in leaders.items():
+        height = _PROCEDURAL_WEIGHT if _PROCEDURAL.match(word) else 1
+        weights[slot] = height * math.exp(-math.log(pages / topic_size) ** 2)
+    return _FULL_WEIGHT * weights / weights.max()
+
+
+def _typical_words(topics: LDAModel, leaders: dict[int, tuple[int, str]]) -> list[list[str]]:
+    described = sorted(topics.describeTopics(_TYPICAL_WORDS).collect())
+    return [[leaders[slot][1] for slot in topic.termIndices if slot in leaders] for topic in described]

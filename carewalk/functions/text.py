@@ -39,6 +39,11 @@ def words(text: Column, min_length: int = 1) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[a-z]{{{min_length},}}"), 0)
 
 
+def distinct_words(text: Column) -> Column:
+    """The distinct runs of letters of any script in the lower-cased text. A null text has none."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]++"), 0))
+
+
 def render(template: str, values: Mapping[str, Column] | None = None) -> Column:
     """Fill each `{name}` of a template from `values`, or else from the column of that name.
 

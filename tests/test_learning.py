@@ -137,3 +137,18 @@ def test_topics_recover_planted_schemes(spark, output):
     assert len(pages) == 200 and all(sum(page.topic_mix) == pytest.approx(1) for page in pages.values())
     assert np.mean([set(page.topic_words) == set(schemes[int(url) % 5]) for url, page in pages.items()]) >= 0.6
     assert read_table(spark, f"{output}/topics").count() == 12
+
+
+def test_topics_find_schemes_that_only_capitalised_titles_name(spark, output):
+    schemes = ["Kickbacks For Braces Orders", "PHANTOM HOSPICE VISITS BILLED", "Подделка Рецептов В Аптеке"]
+    rows = [{"page_url": str(number), "title": schemes[number % 3]} for number in range(90)]
+    articles = make_input(spark, "enforcement_articles", rows, content="Read on.", fetched_at=datetime(2025, 1, 1))
+    for page in discover_topics(articles, output, n_topics=6).collect():
+        assert set(schemes[int(page.page_url) % 3].lower().split()) <= set(page.topic_words)
+
+
+def test_the_status_classifier_learns_from_rare_words_of_any_script(spark, output):
+    rows = [(str(n), n, f"Notice {'ab'[n % 2]}", "", CASE_STATUSES[n % 2]) for n in range(1_000)]
+    rows += [("seen", 1_001, "Арест", "", "Arrest"), ("unseen", 1_005, "арест", None, None)]
+    pages = spark.createDataFrame(rows, ["page_url", "article_id", "title", "content", "case_status"])
+    assert classify_statuses(pages, output).where("page_url = 'unseen'").first().predicted == "Arrest"
