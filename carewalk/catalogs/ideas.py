@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.catalogs.fields import OWN_FILE, UPLOAD_ORDER, current_versions
+from carewalk.functions.evaluation import evaluate_once
 from carewalk.functions.json_values import as_text, as_text_list, json_type
 from carewalk.functions.text import placeholders, render
-from carewalk.inference.calls import Prompting, answer_all
+from carewalk.inference.calls import Prompting, answer_all, with_records
 from carewalk.inference.model import Model
 from carewalk.inference.results import RunResults
-from carewalk.inference.triage import triage
+from carewalk.operators.joins import having_keys
 from carewalk.operators.parallelism import spread
-from carewalk.sources.dictionaries import valid_dictionaries
-from carewalk.sources.scratch import materialize
+from carewalk.sources.dictionaries import is_dictionary
+from carewalk.sources.scratch import store
 
 PROFILE_TEMPLATE = "- Company Type: {company_type}\n- Core Business: {core_business}\n- Key Objectives: {objective}"
 
@@ -44,8 +45,9 @@ SYSTEM_PROMPT = (
     "Name only datasets and fields that the catalogs contain."
 )
 
-# A prompt is one Spark value, which cannot exceed 2 GB. No model reads anywhere near this much.
-MAX_ATTACHED_CHARS = 200_000_000
+# A Spark row cannot exceed 2 GB, and one row holds both the files and the prompt that is made of them.
+MAX_PROMPT_BYTES = 1_000_000_000
+_BYTES_PER_FILE = 64
 
 
 def build_prompts(
@@ -53,51 +55,58 @@ def build_prompts(
     org_catalogs: DataFrame,
     shared_catalogs: DataFrame,
     template: str = PROMPT_TEMPLATE,
-    max_attached_chars: int = MAX_ATTACHED_CHARS,
+    max_bytes: int = MAX_PROMPT_BYTES,
 ) -> DataFrame:
     """One `prompt` per profile, with the public catalogs and the organisation's own or the standard ones.
 
-    `template` must hold `{profile}` and `{catalogs}`, and may name any column of `profiles`. Catalogs are
-    never cut: if a set of them exceeds `max_attached_chars`, this fails before any is put together.
+    `template` must hold `{profile}` and `{catalogs}`, and may name any column of `profiles`. Catalogs are never cut.
+    They are measured before any is gathered, and where they exceed `max_bytes`, that organisation's row has a
+    `reason` in place of its prompt and attachments. No other row is affected.
     """
     if missing := {"profile", "catalogs"} - placeholders(template):
         raise ValueError(f"The template lacks the placeholders: {', '.join(sorted(missing))}")
-    own_files = materialize(current_versions(valid_dictionaries(org_catalogs).select(*OWN_FILE, *UPLOAD_ORDER, "body")))
-    _check_sizes(own_files, shared_catalogs, max_attached_chars)
+    measured = {row.catalog_kind: row for row in _sizes(_measured(shared_catalogs), "catalog_kind").collect()}
 
     def shared(kind: str) -> Column:
-        return shared_catalogs.where(F.col("catalog_kind") == kind).agg(_sorted_files()).scalar()
+        _, size, chars = measured.get(kind, (kind, 0, 0))
+        files = shared_catalogs.where((F.col("catalog_kind") == kind) & F.lit(size <= max_bytes)).agg(_sorted_files())
+        return F.struct(F.lit(size).alias("bytes"), F.lit(chars).alias("chars"), files.scalar().alias("files"))
 
-    sizes = F.transform("files.body", lambda body: F.length(body))
-    values = {"profile": F.col("profile_text"), "catalogs": F.array_join("files.body", "")}
+    public, second = F.col("public"), F.col("second")
+    size = public["bytes"] + second["bytes"]
+    fits, values = size <= max_bytes, {"profile": F.col("profile_text"), "catalogs": F.array_join("files.body", "")}
     return (
         spread(profiles, ["org_id"])
-        .join(own_files.groupBy("org_id").agg(_sorted_files().alias("own")), "org_id", "left")
-        .withColumn("files", F.concat(shared("public"), F.coalesce("own", shared("standard"))))
+        .join(_own_catalogs(having_keys(org_catalogs, profiles, ["org_id"]), max_bytes), "org_id", "left")
+        .withColumns({"public": shared("public"), "second": F.coalesce("own", shared("standard"))})
+        .withColumns({"files": F.when(fits, F.concat("public.files", "second.files"))})
         .withColumn("profile_text", render(PROFILE_TEMPLATE))
         .select(
             "org_id",
             "profile_text",
             F.col("own").isNotNull().alias("own_catalog"),
             F.col("files.file_name").alias("attachments"),
-            F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size).alias("attached_chars"),
-            render(template, values).alias("prompt"),
+            (public["chars"] + second["chars"]).alias("attached_chars"),
+            F.when(fits, render(template, values)).alias("prompt"),
+            F.when(~fits, render("catalogs of {size} bytes do not fit one prompt", {"size": size})).alias("reason"),
         )
     )
 
 
-def generate_ideas(prompts: DataFrame, model: Model, output: str, max_attempts: int = 2) -> DataFrame:
+def generate_ideas(prompts: DataFrame, model: Model | None, output: str, max_attempts: int = 2) -> DataFrame:
     """Send each organisation's prompt, and store one row per recommended project as `output/projects`.
 
     An organisation without a project keeps one row, with an `error`. A later run into the same `output`
-    asks again only for those, and for new organisations.
+    asks again only for those, and for new organisations. Without a model, all are stored as unanswered.
     """
     projects = RunResults(prompts.sparkSession, f"{output}/projects", "org_id")
     due, run = prompts.select("org_id", "prompt"), projects.last_run + 1
     if projects.last_run:
         due = due.join(projects.read().where(F.col("error").isNull()), "org_id", "left_anti")
     prompting = Prompting("org_id", SYSTEM_PROMPT, F.col("prompt"))
-    projects.upsert(_as_projects(answer_all(due, prompting, model, f"{output}/runs/{run}", max_attempts)), run)
+    answered = answer_all(due.where("prompt IS NOT NULL"), prompting, model, f"{output}/runs/{run}", max_attempts)
+    unasked = due.where("prompt IS NULL").selectExpr("org_id", "'no_prompt' AS error")
+    projects.upsert(_as_projects(answered).unionByName(unasked, allowMissingColumns=True), run)
     return projects.read()
 
 
@@ -108,7 +117,7 @@ def _as_projects(answered: DataFrame) -> DataFrame:
     items = F.try_variant_get("record", "$.projects", "array<variant>")
     listed = F.filter(items, lambda item: json_type(item) == "object")
     return (
-        triage(answered)
+        with_records(answered)
         .select("org_id", "error", F.posexplode_outer(listed).alias("index", "project"))
         .select(
             "org_id",
@@ -124,9 +133,22 @@ def _sorted_files() -> Column:
     return F.sort_array(F.collect_list(F.struct("file_name", "body")))
 
 
-def _check_sizes(own_files: DataFrame, shared_catalogs: DataFrame, limit: int) -> None:
-    owned = own_files.select(render("organisation {org_id}").alias("owner"), "body")
-    sizes = owned.union(shared_catalogs.select(render("kind {catalog_kind}"), "body")).groupBy("owner")
-    oversized = sizes.agg(F.sum(F.length("body")).alias("chars")).where(F.col("chars") > limit).first()
-    if oversized:
-        raise ValueError(f"The catalogs of {oversized.owner} have {oversized.chars} characters; the limit is {limit}.")
+def _measured(files: DataFrame) -> DataFrame:
+    """The files with their `bytes` and `chars` in place of their bodies."""
+    size = F.octet_length("body").cast("long") + F.octet_length("file_name") + _BYTES_PER_FILE
+    return files.withColumns({"bytes": size, "chars": F.length("body")}).drop("body")
+
+
+def _sizes(files: DataFrame, owner: str) -> DataFrame:
+    return files.groupBy(owner).agg(F.sum("bytes").alias("bytes"), F.sum("chars").alias("chars"))
+
+
+def _own_catalogs(uploads: DataFrame, max_bytes: int) -> DataFrame:
+    """Each owner's current files as `own`: their size and, if they fit, the `files`. Versions are picked by id."""
+    valid = evaluate_once(is_dictionary("body")).alias("valid")
+    checked = _measured(uploads.select(*OWN_FILE, *UPLOAD_ORDER, "body", valid))
+    current = store(current_versions(checked.where("valid")), "versions")
+    sizes = _sizes(current, "org_id")
+    fitting = having_keys(current, sizes.where(F.col("bytes") <= max_bytes), ["org_id"])
+    files = having_keys(uploads, fitting, ["file_id"]).groupBy("org_id").agg(_sorted_files().alias("files"))
+    return sizes.join(files, "org_id", "left").select("org_id", F.struct("bytes", "chars", "files").alias("own"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carewalk.catalogs import fields, ideas, matching
+from carewalk.inference.hosted import configured_model
 from carewalk.sources.inputs import load, load_all
 from carewalk.sources.scratch import scratch_folder
 from carewalk.sources.table import publish
@@ -38,4 +39,10 @@ def catalog_relevance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_idea_prompts(spark: SparkSession, data_dir: str, template: str = ideas.PROMPT_TEMPLATE) -> DataFrame:
     """For each organisation, a prompt that asks for data projects, with its profile and catalogs."""
     tables = load_all(spark, data_dir, "org_profiles", "org_catalogs", "shared_catalogs")
-    return publish(ideas.build_prompts(*tables, template), scratch_folder(spark, "prompts"))
+    return publish(ideas.build_prompts(*tables, template), scratch_folder(spark, "prompts")).drop("reason")
+
+
+def project_idea_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The projects that the configured hosted model recommends. Without one, every prompt is stored as unanswered."""
+    prompts = project_idea_prompts(spark, data_dir)
+    return ideas.generate_ideas(prompts, configured_model(spark), scratch_folder(spark, "ideas"))

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carewalk.catalogs.export import export_dictionaries
 from carewalk.catalogs.fields import load_fields
 from carewalk.catalogs.ideas import build_prompts, generate_ideas
 from carewalk.enforcement.extraction import extract, first_pages
+from carewalk.enforcement.fields import CASE_RECORD, Field, RecordSpec
 from carewalk.enforcement.replay import best_reply_model
 from carewalk.inference.hosted import hosted_model
 from carewalk.inference.model import Limits, Model
@@ -20,11 +25,13 @@ from carewalk.plans.crosswalk import as_entries
 from carewalk.plans.crosswalk_store import CrosswalkStore, load_crosswalk_files
 from carewalk.plans.enrollment import SnapshotStore
 from carewalk.plans.jobs import StudyInputs, backfill_changes, run_transition_study
+from carewalk.plans.publication import CatalogInputs, refresh_published_study
+from carewalk.plans.study import Study
 from carewalk.reports import REPORTS
 from carewalk.session import build_session
 from carewalk.sources.dictionaries import read_dictionary_folder
-from carewalk.sources.inputs import load_all, read_input
-from carewalk.sources.table import publish, read_table
+from carewalk.sources.inputs import catalog_names, load_all, read_input
+from carewalk.sources.table import Table, publish, read_table
 from carewalk.streaming.enrollment import EnrollmentTotals, StatusTotals
 from carewalk.streaming.matching import AnswerMatches, page_events
 from carewalk.streaming.replies import HourlyUsage, LatestRecords
@@ -72,12 +79,23 @@ def _export(spark: SparkSession, options: Namespace) -> None:
     read_table(spark, options.table).write.format(options.format).option("header", True).save(options.output)
 
 
+def _expose(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give a stored table, as it is now, a view in the catalog."""
+    return Table(spark, options.table).expose(options.view)
+
+
 def _study(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the plan study from raw crosswalk files to a stored detail and summary."""
     inputs = StudyInputs.within(options.data, options.crosswalk_files)
     return run_transition_study(spark, options.year, options.year + 1, inputs, options.output)
 
 
+def _publish_study(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Publish the study's detail as a view, and refresh it with the reissued crosswalk."""
+    inputs = CatalogInputs(**catalog_names(spark, options.data, [table.name for table in fields(CatalogInputs)]))
+    return refresh_published_study(spark, inputs, options.view, options.output, Study(options.year, options.year + 1))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Store the average deductible change of every enrollment month that still lacks it."""
     tables = load_all(spark, options.data, "plan_enrollment", "plan_crosswalk", "plan_landscape", "state_codes")
@@ -85,7 +103,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _merge_enrollment(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge enrollment deliveries into the snapshot table. One that was merged before is skipped."""
+    """Merge enrollment deliveries into the snapshot table. Merging one again changes nothing."""
     store = SnapshotStore(spark, options.output)
     for delivery in options.deliveries:
         store.apply(delivery, read_input(spark, delivery, "plan_enrollment"))
@@ -105,13 +123,19 @@ def _load_dictionaries(spark: SparkSession, options: Namespace) -> DataFrame:
     return load_fields(read_dictionary_folder(spark, options.files), options.output)
 
 
+def _describe_tables(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write an XML data dictionary for each catalog table, with descriptions from a folder of known ones."""
+    tables = {name.rpartition(".")[2]: name for name in options.tables}
+    return export_dictionaries(spark, tables, read_dictionary_folder(spark, options.files), options.output)
+
+
 def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
     """Extract a typed record from every article that lacks one."""
     articles = read_input(spark, options.articles, "enforcement_articles")
     if options.trial is not None:
         articles = first_pages(articles, options.trial)
     model = best_reply_model(read_input(spark, options.replay, "model_replies")) if options.replay else _hosted(options)
-    return extract(articles, model, options.output, max_attempts=options.attempts, refresh_changed=options.refresh)
+    return extract(articles, model, options.output, None, options.attempts, options.refresh, options.fields)
 
 
 def _ideas(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -149,6 +173,11 @@ def _hosted(options: Namespace) -> Model:
     return hosted_model(options.model, limits, send_temperature=not options.no_temperature)
 
 
+def _record_spec(path: str) -> RecordSpec:
+    settings = json.loads(Path(path).read_bytes())
+    return RecordSpec([Field(**field) for field in settings.pop("fields")], **settings)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carewalk")
     parser.add_argument("--master", help="such as local[8]; by default the one given to spark-submit")
@@ -169,9 +198,16 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("table")
     export.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
 
+    expose = command("expose", _expose)
+    expose.add_argument("table")
+    expose.add_argument("view")
+
     study = command("study", _study, "data", "output")
     study.add_argument("--year", type=int, required=True, help="the first of the two plan years")
     study.add_argument("--crosswalk-files", metavar="PATH", help="a folder of raw files, instead of the table of them")
+    published = command("publish-study", _publish_study, "data", "output")
+    published.add_argument("--year", type=int, required=True, help="the first of the two plan years")
+    published.add_argument("--view", required=True, help="the name under which SQL users find the detail")
     backfill = command("backfill", _backfill, "data", "output")
     backfill.add_argument("--redo", type=date.fromisoformat, nargs="+", default=[], metavar="SNAPSHOT_DATE")
     command("merge-enrollment", _merge_enrollment, "output").add_argument("deliveries", nargs="+")
@@ -179,10 +215,12 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--year", type=int, required=True, help="the year of the files' old plans")
     merge.add_argument("--initial", metavar="PATH", help="a crosswalk table with which to start an empty store")
     command("load-dictionaries", _load_dictionaries, "files", "output")
+    command("describe-tables", _describe_tables, "files", "output").add_argument("tables", nargs="+")
 
     extraction = _with_call_options(command("extract", _extract, "articles", "output"))
     extraction.add_argument("--trial", type=int, metavar="PAGES", help="send only the first pages")
     extraction.add_argument("--refresh", action="store_true", help="also send finished pages whose text has changed")
+    extraction.add_argument("--fields", type=_record_spec, default=CASE_RECORD, metavar="JSON", help="your own fields")
     source = extraction.add_mutually_exclusive_group(required=True)
     source.add_argument("--model", help="the name of a hosted model")
     source.add_argument("--replay", metavar="PATH", help="answer from this log of replies instead")
@@ -204,7 +242,7 @@ def _with_paths(parser: argparse.ArgumentParser, names: Sequence[str]) -> argpar
 
 
 def _with_call_options(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    parser.add_argument("--attempts", type=int, default=1, help="calls per row until its reply is usable")
+    parser.add_argument("--attempts", type=int, default=3, help="calls per row until its reply is usable")
     parser.add_argument("--concurrent-calls", type=int, default=8)
     parser.add_argument("--requests-per-minute", type=float)
     parser.add_argument("--input-tokens-per-minute", type=float)

@@ -5,87 +5,148 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carewalk.enforcement.fields import FIELDS, SYSTEM_PROMPT, cleaned
+from carewalk.enforcement.fields import CASE_RECORD, RecordSpec
 from carewalk.enforcement.records import article_ids, extraction_prompt, latest_fetches
-from carewalk.inference.calls import OUTCOME_COLUMNS, Prompting, answer_all
+from carewalk.inference.calls import OUTCOME_COLUMNS, Prompting, answer_all, with_records
 from carewalk.inference.model import Model
 from carewalk.inference.results import RunResults
-from carewalk.inference.triage import triage
-from carewalk.operators.joins import having_keys
+from carewalk.operators.joins import having_keys, lookup
+from carewalk.operators.ordering import latest_per_key
 from carewalk.sources.inputs import SCHEMAS, SchemaError, require_columns
+from carewalk.sources.scratch import store
+from carewalk.sources.table import Table
 
 BOOKKEEPING = ["last_run", "runs_sent", "reply_id"]
 
 _RESERVED = {"article_id", "record", "json_text", "part", "wave", "reread", *BOOKKEEPING, *OUTCOME_COLUMNS}
+_FETCH = ["page_url", "fetched_at"]
 
 
 def extract(
     articles: DataFrame,
-    model: Model,
+    model: Model | None,
     output: str,
     run: int | None = None,
     max_attempts: int = 1,
     refresh_changed: bool = False,
+    spec: RecordSpec = CASE_RECORD,
 ) -> DataFrame:
     """Extract a record from every page that lacks an error-free one, and return all stored records.
 
-    A record is the page's latest fetch with its `article_id`, the typed fields, the raw `reply`, an `error`
+    A record is the page's latest fetch with its `article_id`, the typed fields of `spec`, the raw `reply`, an `error`
     if that is unusable, and the `BOOKKEEPING` columns. Records are upserted into `output/records`; what a
-    run sent and received stays under `output/runs`.
+    run sent and received stays under `output/runs`. Without a model, the pages are stored as unanswered.
 
     Runs are numbered from 1, and `run` defaults to the next. A stopped run resumes where it was, and
     naming a finished run again does nothing. An error-free record is never replaced, unless
     `refresh_changed` asks to read the pages again whose title or content has changed since.
     """
-    require_columns(articles, SCHEMAS["enforcement_articles"], "articles")
-    if clashes := _RESERVED.intersection(articles.columns):
-        raise SchemaError(f"articles use names that the job needs: {', '.join(sorted(clashes))}")
-
-    records = RunResults(articles.sparkSession, f"{output}/records", "page_url")
+    records = _open_records(articles, output, spec)
     run = records.last_run + 1 if run is None else run
     if run > records.last_run:
-        pending = _pending_pages(articles, records, refresh_changed)
-        answered = answer_pages(pending, model, f"{output}/runs/{run}", max_attempts)
-        # The stored requests decide this, since the run may have been begun with other options.
-        rereads = records.last_run and not answered.where("reread").isEmpty()
-        store = records.refresh if rereads else records.upsert
-        store(_as_records(answered, articles.columns), run)
+        pending = pending_pages(articles, records, refresh_changed)
+        answered = answer_pages(pending, model, f"{output}/runs/{run}", max_attempts, spec)
+        _store_run(records, run, answered, articles.columns, spec)
     return records.read()
 
 
+def extract_again(
+    articles: DataFrame,
+    pages: DataFrame,
+    model: Model,
+    output: str,
+    max_attempts: int = 1,
+    spec: RecordSpec = CASE_RECORD,
+) -> DataFrame:
+    """Read the latest fetch of each `page_url` of `pages` again, and replace its record under `output`.
+
+    A record stays whole unless the new answer is usable. `output/rereads` logs which fetch each answer was read from,
+    so running this again sends only the pages that failed or have been fetched since. Returns all records with the
+    `outcome` of their last rereading ('replaced', 'failed' or 'not_sent'), its `new_reply_id` and its `new_error`.
+    """
+    records, log = _open_records(articles, output, spec), Table(articles.sparkSession, f"{output}/rereads")
+    wanted = having_keys(articles.groupBy("page_url").agg(F.max("fetched_at").alias("fetched_at")), pages, ["page_url"])
+    if log.exists:
+        wanted = wanted.join(log.read().where("new_error IS NULL").select(*_FETCH), _FETCH, "left_anti")
+    due = _latest_fetches_of(articles, _sent_again(records.read().join(wanted, "page_url", "left_semi")))
+
+    run = records.last_run + 1
+    answered = answer_pages(due, model, f"{output}/runs/{run}", max_attempts, spec)
+    outcomes = answered.selectExpr(*_FETCH, f"{run} AS run", "reply_id AS new_reply_id", "error AS new_error")
+    log.put(f"run-{run}", outcomes)
+    _store_run(records, run, answered, articles.columns, spec)
+
+    last = latest_per_key(log.read(), ["page_url"], ["run"]).selectExpr(
+        "page_url", "if(new_error IS NULL, 'replaced', 'failed') AS outcome", "new_reply_id", "new_error"
+    )
+    return records.read().join(last, "page_url", "left").fillna({"outcome": "not_sent"})
+
+
 def first_pages(articles: DataFrame, cap: int) -> DataFrame:
     """The fetches of the first `cap` pages by URL, for a trial. A full run into the same output builds on it."""
     chosen = articles.select("page_url").distinct().orderBy("page_url").limit(cap)
     return having_keys(articles, chosen, ["page_url"])
 
 
-def answer_pages(pages: DataFrame, model: Model, folder: str, max_attempts: int = 1) -> DataFrame:
+def answer_pages(
+    pages: DataFrame, model: Model | None, folder: str, max_attempts: int = 1, spec: RecordSpec = CASE_RECORD
+) -> DataFrame:
     """Numbered pages with the outcome of asking the model for their record. See `answer_all`."""
-    return answer_all(pages, Prompting("page_url", SYSTEM_PROMPT, extraction_prompt()), model, folder, max_attempts)
+    prompting = Prompting("page_url", spec.system_prompt, extraction_prompt())
+    return answer_all(pages, prompting, model, folder, max_attempts)
 
 
-def _pending_pages(articles: DataFrame, records: RunResults, refresh_changed: bool) -> DataFrame:
+def pending_pages(articles: DataFrame, records: RunResults, refresh_changed: bool = False) -> DataFrame:
     """The pages to send. Stored ones keep their `article_id`, and new ones are numbered after them."""
-    pages, first_time = latest_fetches(articles), {"runs_sent": F.lit(1), "reread": F.lit(False)}
+    first_time = {"runs_sent": F.lit(0), "reread": F.lit(False)}
     if not records.last_run:
-        return pages.join(article_ids(articles), "page_url").withColumns(first_time)
+        return latest_fetches(articles).join(article_ids(articles), "page_url").withColumns(first_time)
 
     stored, again = records.read(), records.unfinished()
     if refresh_changed:
         again = again.unionByName(_outdated(stored.where(F.col("error").isNull()), articles))
-    again = again.selectExpr("page_url", "article_id", "runs_sent + 1 AS runs_sent", "error IS NULL AS reread")
     new = article_ids(articles.select("page_url").distinct().join(stored, "page_url", "left_anti"), stored.count())
-    return pages.join(new.withColumns(first_time).unionByName(again), "page_url")
+    return _latest_fetches_of(articles, new.withColumns(first_time).unionByName(_sent_again(again)))
+
+
+def _open_records(articles: DataFrame, output: str, spec: RecordSpec) -> RunResults:
+    """The stored records, after checking that the articles and fields fit the job and what it has stored."""
+    require_columns(articles, SCHEMAS["enforcement_articles"], "articles")
+    fields = set(map(str.lower, spec.names))
+    if clashes := _RESERVED & {*articles.columns, *fields} | fields & set(_FETCH):
+        raise SchemaError(f"articles or fields use names that the job needs: {', '.join(sorted(clashes))}")
+    records = RunResults(articles.sparkSession, f"{output}/records", "page_url")
+    if records.last_run and ({*records.read().columns} ^ {*spec.names}) - {*_RESERVED, *articles.columns}:
+        raise SchemaError(f"{output} holds records with other fields; choose another folder")
+    return records
+
+
+def _sent_again(records: DataFrame) -> DataFrame:
+    return records.selectExpr("page_url", "article_id", "runs_sent", "error IS NULL AS reread")
+
+
+def _latest_fetches_of(articles: DataFrame, due: DataFrame) -> DataFrame:
+    """The due pages are stored first. If Spark then finds them few, no other page's text is shuffled."""
+    return latest_fetches(lookup(articles, store(due, "due"), ["page_url"], "inner"))
 
 
 def _outdated(records: DataFrame, articles: DataFrame) -> DataFrame:
     """The records whose title and content are not those of their page's latest fetch."""
     digest = F.sha2(F.to_json(F.struct("title", "content")), 256).alias("digest")
-    current = latest_fetches(articles.select("page_url", "fetched_at", digest))
+    current = latest_fetches(articles.select(*_FETCH, digest))
     return records.select("*", digest).join(current, ["page_url", "digest"], "left_anti").drop("digest")
 
 
-def _as_records(answered: DataFrame, source_columns: list[str]) -> DataFrame:
-    passed_through = [name for name in source_columns if name not in FIELDS]
-    fields = cleaned(FIELDS, source_columns)
-    return triage(answered).select(*passed_through, "article_id", *fields, "reply", "error", "reply_id", "runs_sent")
+def _store_run(records: RunResults, run: int, answered: DataFrame, source_columns: list[str], spec: RecordSpec) -> None:
+    rows = with_records(answered).select(
+        *[name for name in source_columns if name not in spec.names],
+        "article_id",
+        *spec.cleaned(spec.names, source_columns),
+        "reply",
+        "error",
+        "reply_id",
+        (F.col("runs_sent") + (F.col("attempts") > 0).cast("int")).alias("runs_sent"),
+    )
+    # The stored requests decide this, since the run may have been begun with other options.
+    rereads = records.last_run and not answered.where("reread").isEmpty()
+    (records.refresh if rereads else records.upsert)(rows, run)

@@ -2,88 +2,132 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
-from typing import NamedTuple
+import re
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carewalk.functions.json_values import as_amount, as_date, as_text, as_text_list
+from carewalk.functions.dates import DATE_FORMS, date_example
+from carewalk.functions.json_values import as_amount, as_date, as_text, as_text_list, member
 from carewalk.functions.text import distinct_terms
 
-
-class Kind(NamedTuple):
-    """How a field is asked for, and how whatever the model wrote is brought to a fixed type."""
-
-    json_type: str
-    clean: Callable[[Column], Column]
-
-
-TEXT = Kind("string", as_text)
-LIST = Kind("array of strings", as_text_list)
-AMOUNT = Kind("number", as_amount)
-DATE = Kind("date string", as_date)
+TEXT, LIST, AMOUNT, DATE = "text", "list", "number", "date"
+_JSON_TYPES = {TEXT: "string", LIST: "array of strings", AMOUNT: "number", DATE: "date string"}
 
 # The vocabularies that the prompt suggests. Replies are not rejected for leaving them.
 CASE_STATUSES = ["Settlement", "Criminal Charges", "Guilty Plea", "Sentencing", "Indictment", "Arrest"]
 SUBJECT_TYPES = ["Individual", "Organization"]
 VIOLATIONS = ["fraud", "kickbacks", "false claims", "documentation fraud", "drug diversion", "patient abuse"]
 
-# Each extracted field with its kind and its meaning. The model also echoes `article_id`, which is ignored.
-FIELDS = {
-    "case_status": (TEXT, f"the stage that the case has reached, one of: {', '.join(CASE_STATUSES)}"),
-    "subject_name": (TEXT, "the people or firms that the action is against"),
-    "subject_type": (TEXT, " or ".join(SUBJECT_TYPES)),
-    "subject_role": (TEXT, "the subject's job or function"),
-    "location_city": (TEXT, "the city of the case"),
-    "location_state": (TEXT, "the state of the case"),
-    "settlement_amount": (AMOUNT, "US dollars agreed in a settlement"),
-    "restitution_amount": (AMOUNT, "US dollars ordered to be repaid"),
-    "violation_types": (LIST, f"the kinds of misconduct, in these words where they fit: {', '.join(VIOLATIONS)}"),
-    "violation_start_date": (DATE, "when the misconduct began"),
-    "violation_end_date": (DATE, "when the misconduct ended"),
-    "affected_programs": (LIST, "the health programs that were harmed"),
-    "resolution_type": (TEXT, "how the matter was concluded"),
-    "resolution_date": (DATE, "when the reported step was taken"),
-    "prison_term": (TEXT, "the length of any prison sentence"),
-    "probation_term": (TEXT, "the length of any probation"),
-    "victims_affected": (AMOUNT, "how many people were harmed"),
-    "victim_type": (TEXT, "what kind of people were harmed"),
-}
-REQUESTED_KEYS = ["article_id", *FIELDS]
-
-SYSTEM_PROMPT = "\n".join(
+
+@dataclass(frozen=True)
+class Field:
+    """A column to extract. Its `kind` alone decides the cleaning. `key` is its name in replies, if that differs."""
+
+    name: str
+    kind: str
+    meaning: str = "as the notice gives it"
+    key: str | None = None
+
+
+@dataclass(frozen=True)
+class RecordSpec:
+    """The fields to extract, and the forms in which dates are read; see `parse_date`. Mistakes in it fail at once."""
+
+    fields: Sequence[Field]
+    date_forms: Sequence[str] = DATE_FORMS
+    echo_article_id: bool = False
+
+    def __post_init__(self) -> None:
+        mistakes = {
+            "unknown kinds": [field.kind for field in self.fields if field.kind not in _JSON_TYPES],
+            "repeated columns": [name for name, count in Counter(map(str.lower, self.names)).items() if count > 1],
+            "unusable column names": [name for name in self.names if not re.fullmatch(r"\w+", name)],
+        }
+        for mistake, found in mistakes.items():
+            if found:
+                raise ValueError(f"The field list has {mistake}: {', '.join(map(str, found))}")
+        for form in self.date_forms:
+            date_example(form)
+
+    @property
+    def names(self) -> list[str]:
+        """The columns in order."""
+        return [field.name for field in self.fields]
+
+    @property
+    def system_prompt(self) -> str:
+        """The instructions, which ask for exactly these fields and are the same for every page."""
+        echo = [Field("article_id", AMOUNT, "the id that precedes the notice")] if self.echo_article_id else []
+        return "\n".join(
+            [
+                "You turn notices of health-care enforcement actions into rows of a database. A program reads your",
+                "answer, so reply with a single JSON object and nothing else. It has these keys:",
+                "",
+                *[f"- {one.key or one.name} ({_JSON_TYPES[one.kind]}): {one.meaning}" for one in [*echo, *self.fields]],
+                "",
+                "Write amounts as plain numbers, without currency signs or separators. Write each date as precisely as",
+                f"the notice gives it, in one of these forms: {'; '.join(map(date_example, self.date_forms))}.",
+                "Where the notice is silent or unclear, write null; do not guess.",
+            ]
+        )
+
+    def cleaned(self, names: Iterable[str], source_columns: Collection[str] = ()) -> list[Column]:
+        """The named fields of the variant column `record`, each brought to its type.
+
+        A field that is also among `source_columns` is taken from that column instead, even where it is null:
+        what the page itself says outranks what the model read into it.
+        """
+        cleaners = {TEXT: as_text, LIST: as_text_list, AMOUNT: as_amount, DATE: partial(as_date, forms=self.date_forms)}
+        fields = {field.name: field for field in self.fields}
+
+        def raw(field: Field) -> Column:
+            if field.name in source_columns:
+                return F.col(field.name).cast("variant")
+            return member(F.col("record"), field.key or field.name)
+
+        return [cleaners[fields[name].kind](raw(fields[name])).alias(name) for name in names]
+
+
+# The standard record of an enforcement action. The id that the model echoes is ignored.
+CASE_RECORD = RecordSpec(
     [
-        "You turn notices of health-care enforcement actions into rows of a database. A program reads your",
-        "answer, so reply with a single JSON object and nothing else. It has these keys:",
-        "",
-        "- article_id (number): the id that precedes the notice",
-        *[f"- {name} ({kind.json_type}): {meaning}" for name, (kind, meaning) in FIELDS.items()],
-        "",
-        "Write amounts as plain numbers, without currency signs or separators. Write dates as YYYY-MM-DD, or",
-        "as YYYY if the notice gives no more. Where the notice is silent or unclear, write null; do not guess.",
-    ]
+        Field("case_status", TEXT, f"the stage that the case has reached, one of: {', '.join(CASE_STATUSES)}"),
+        Field("subject_name", TEXT, "the people or firms that the action is against"),
+        Field("subject_type", TEXT, " or ".join(SUBJECT_TYPES)),
+        Field("subject_role", TEXT, "the subject's job or function"),
+        Field("location_city", TEXT, "the city of the case"),
+        Field("location_state", TEXT, "the state of the case"),
+        Field("settlement_amount", AMOUNT, "US dollars agreed in a settlement"),
+        Field("restitution_amount", AMOUNT, "US dollars ordered to be repaid"),
+        Field("violation_types", LIST, f"the kinds of misconduct, where they fit as: {', '.join(VIOLATIONS)}"),
+        Field("violation_start_date", DATE, "when the misconduct began"),
+        Field("violation_end_date", DATE, "when the misconduct ended"),
+        Field("affected_programs", LIST, "the health programs that were harmed"),
+        Field("resolution_type", TEXT, "how the matter was concluded"),
+        Field("resolution_date", DATE, "when the reported step was taken"),
+        Field("prison_term", TEXT, "the length of any prison sentence"),
+        Field("probation_term", TEXT, "the length of any probation"),
+        Field("victims_affected", AMOUNT, "how many people were harmed"),
+        Field("victim_type", TEXT, "what kind of people were harmed"),
+    ],
+    echo_article_id=True,
 )
+REQUESTED_KEYS = ["article_id", *CASE_RECORD.names]
 
 
-def names_of(*kinds: Kind) -> list[str]:
-    """The fields of these kinds, kind by kind."""
-    return [name for wanted in kinds for name, (kind, _) in FIELDS.items() if kind is wanted]
+def names_of(*kinds: str) -> list[str]:
+    """The standard fields of these kinds, kind by kind."""
+    return [field.name for kind in kinds for field in CASE_RECORD.fields if field.kind == kind]
 
 
 def cleaned(names: Iterable[str], source_columns: Collection[str] = ()) -> list[Column]:
-    """The named fields of the variant column `record`, each brought to its type.
-
-    A field that is also among `source_columns` is taken from that column instead, even where it is null:
-    what the page itself says outranks what the model read into it.
-    """
-
-    def raw(name: str) -> Column:
-        if name in source_columns:
-            return F.col(name).cast("variant")
-        return F.try_variant_get("record", f"$.{name}", "variant")
-
-    return [FIELDS[name][0].clean(raw(name)).alias(name) for name in names]
+    """The named standard fields; see `RecordSpec.cleaned`."""
+    return CASE_RECORD.cleaned(names, source_columns)
 
 
 def subjects() -> Column:

@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carewalk.enforcement import audits, extraction, records, reports
+from carewalk.enforcement import audits, cases, extraction, records, reports
 from carewalk.enforcement.classifier import classify_statuses
-from carewalk.enforcement.fields import AMOUNT, DATE, LIST, TEXT, Kind, cleaned, names_of
-from carewalk.enforcement.replay import best_reply_model, call_sequence_model
+from carewalk.enforcement.fields import AMOUNT, DATE, LIST, TEXT, Field, RecordSpec, cleaned, names_of
+from carewalk.enforcement.replay import best_reply_model, call_sequence_model, latest_fetch_model
 from carewalk.enforcement.topics import discover_topics
+from carewalk.inference.hosted import configured_model
 from carewalk.inference.model import Limits
-from carewalk.inference.triage import usable
+from carewalk.inference.triage import accept_repeated_keys, usable
 from carewalk.operators.joins import having_keys
 from carewalk.sources.inputs import load
 from carewalk.sources.scratch import materialize, scratch_folder
@@ -24,6 +25,22 @@ from carewalk.sources.table import publish
 
 _MONEY = ["settlement_amount", "restitution_amount"]
 
+# A record of who paid what together with whom, which reads dates more strictly than the standard one.
+PENALTY_RECORD = RecordSpec(
+    [
+        Field("subject_name", TEXT, "the people or firms that the action is against"),
+        Field("violation_types", TEXT, "the kinds of misconduct"),
+        Field("notes", TEXT, "anything else that an analyst should know"),
+        Field("subject_role", LIST, "the subjects' jobs or functions"),
+        Field("co_defendants", LIST, "the others who are charged in the case", key="co.defendants"),
+        Field("fine_amount", AMOUNT, "US dollars imposed as a fine"),
+        Field("settlement_amount", AMOUNT, "US dollars agreed in a settlement"),
+        Field("violation_start_date", DATE, "when the misconduct began"),
+        Field("resolution_date", DATE, "when the reported step was taken"),
+    ],
+    date_forms=["{year}-{month}-{day}", "{month}/{day}/{year}", "{month_name} {day}, {year}", "{year}", "early {year}"],
+)
+
 
 def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as a typed record, with the reply behind it or the reason why there is none."""
@@ -32,6 +49,30 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.drop(*extraction.BOOKKEEPING)
 
 
+def extract_records_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record by the configured hosted model. Without one, every page is stored as unanswered."""
+    articles = load(spark, data_dir, "enforcement_articles")
+    stored = extraction.extract(articles, configured_model(spark), scratch_folder(spark, "live"), max_attempts=3)
+    return stored.drop(*extraction.BOOKKEEPING)
+
+
+def custom_field_extraction(spark: SparkSession, data_dir: str, spec: RecordSpec = PENALTY_RECORD) -> DataFrame:
+    """Every page with the caller's own fields, read by the caller's own date forms."""
+    articles, replies = _articles_and_replies(spark, data_dir)
+    stored = extraction.extract(articles, best_reply_model(replies), scratch_folder(spark, "own-fields"), spec=spec)
+    return stored.select("page_url", *spec.names, "error")
+
+
+def changed_article_reextraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records after the pages that changed since the model read them have been extracted again."""
+    articles, replies = _articles_and_replies(spark, data_dir)
+    output = scratch_folder(spark, "extraction")
+    extraction.extract(articles, best_reply_model(replies), output)
+    model = latest_fetch_model(load(spark, data_dir, "fetch_replies"), articles)
+    stored = extraction.extract_again(articles, audits.changed_pages(articles, replies), model, output)
+    return stored.drop(*extraction.BOOKKEEPING)
+
+
 def extraction_trial_run(spark: SparkSession, data_dir: str, cap: int = 1) -> DataFrame:
     """The main fields of the first few pages, to look at before paying for all of them."""
     articles, replies = _articles_and_replies(spark, data_dir)
@@ -61,7 +102,7 @@ def model_calls_with_retry(
 
 def reply_json_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of each reply, and whether it is usable or how it failed."""
-    return audits.sort_replies(load(spark, data_dir, "model_replies"), scratch_folder(spark, "unusable-replies"))
+    return audits.sort_replies(_replies(spark, data_dir), scratch_folder(spark, "unusable-replies"))
 
 
 def reply_text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +122,12 @@ def reply_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often replies omit keys, add keys or vary their types."""
-    return audits.schema_departures(load(spark, data_dir, "model_replies"))
+    return audits.schema_departures(_replies(spark, data_dir))
 
 
 def repeat_reply_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how often the model agrees with itself about a page."""
-    return audits.repeat_agreement(load(spark, data_dir, "model_replies"))
+    return audits.repeat_agreement(_replies(spark, data_dir))
 
 
 def pending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +177,17 @@ def sponsor_enforcement_exposure(spark: SparkSession, data_dir: str) -> DataFram
     return reports.sponsor_exposure(named, load(spark, data_dir, "plan_enrollment"))
 
 
+def enforcement_case_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per case, merged from the pages that report it."""
+    return cases.build_ledger(_records(spark, data_dir, cases.CASE_FIELDS), scratch_folder(spark, "ledger"))
+
+
+def provider_enforcement_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The practices whose names are within one edit of a subject of an enforcement action, for review."""
+    named = _records(spark, data_dir, ["subject_name", "resolution_date"])
+    return publish(cases.screen_providers(load(spark, data_dir, "providers"), named), scratch_folder(spark, "hits"))
+
+
 def related_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of pages that shared defendants connect."""
     return reports.case_groups(_records(spark, data_dir, ["subject_name"]))
@@ -153,13 +205,18 @@ def enforcement_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_topics(load(spark, data_dir, "enforcement_articles"), scratch_folder(spark, "topics"))
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
+    return load(spark, data_dir, "model_replies")
+
+
 def _articles_and_replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "enforcement_articles"), load(spark, data_dir, "model_replies")
+    return load(spark, data_dir, "enforcement_articles"), _replies(spark, data_dir)
 
 
 def _records(spark: SparkSession, data_dir: str, fields: Sequence[str], page_columns: Sequence[str] = ()) -> DataFrame:
     return records.logged_records(*_articles_and_replies(spark, data_dir), fields, page_columns)
 
 
-def _reply_fields(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
-    return usable(load(spark, data_dir, "model_replies")).select("reply_id", *cleaned(names_of(*kinds))).distinct()
+def _reply_fields(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+    return usable(_replies(spark, data_dir)).select("reply_id", *cleaned(names_of(*kinds))).distinct()

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.inference.model import Completion, Limits, Model, Request
-from carewalk.inference.triage import triage
+from carewalk.inference.triage import accept_repeated_keys, triage
+from carewalk.operators.joins import having_keys
 from carewalk.operators.ordering import latest_per_key, top_per_group
 from carewalk.sources.scratch import materialize
 
@@ -18,6 +19,7 @@ REPLY_ORDER = ["received_at", "reply_id"]
 
 def best_reply_model(replies: DataFrame) -> Model:
     """Answers with a page's latest usable reply, else its latest reply. Unlogged pages fail."""
+    accept_repeated_keys(replies.sparkSession)
     logged = triage(replies).select(
         "page_url", *REPLY_ORDER, F.col("error").isNull().alias("usable"), _logged_completion()
     )
@@ -25,6 +27,12 @@ def best_reply_model(replies: DataFrame) -> Model:
     return Model(lambda: _repeat_logged_reply, wave_size=None, context=best.select("page_url", "context"))
 
 
+def latest_fetch_model(fetch_replies: DataFrame, articles: DataFrame) -> Model:
+    """As `best_reply_model`, for a log that names the fetch sent. Only replies to a page's latest fetch count."""
+    latest = articles.groupBy("page_url").agg(F.max("fetched_at").alias("fetched_at"))
+    return best_reply_model(having_keys(fetch_replies, latest, ["page_url", "fetched_at"]))
+
+
 def call_sequence_model(replies: DataFrame, max_attempts: int, limits: Limits) -> Model:
     """Answers a page's k-th call with its k-th logged reply, failures included."""
     first_calls = top_per_group(replies.distinct(), ["page_url"], REPLY_ORDER, max_attempts)

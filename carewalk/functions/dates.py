@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,31 +13,60 @@ _MONTHS = "january february march april may june july august september october n
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
 _NUMBER_WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 
-_YEAR = "((?!0000)[0-9]{4})"
-_YEAR_FIRST = rf"^{_YEAR}(?:-[0-9]{{1,2}}){{0,2}}\z"
-_MONTH_FIRST = rf"^([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}\z"
-_SPELLED_OUT = rf"(?i)^({'|'.join(_MONTHS + _SHORT_MONTHS)}) (?:([0-9]{{1,2}}), )?{_YEAR}\z"
+DATE_FORMS = (
+    "{year}-{month}-{day}",
+    "{year}-{month}",
+    "{year}",
+    "{month}/{day}/{year}",
+    "{month_name} {day}, {year}",
+    "{month_name} {year}",
+)
+_DATE_PARTS = {
+    "year": "(?!0000)[0-9]{4}",
+    "month": "[0-9]{1,2}",
+    "month_name": "|".join(_MONTHS + _SHORT_MONTHS),
+    "day": "[0-9]{1,2}",
+}
 
 _COUNT = rf"(?<![0-9])[0-9]++(?:\.[0-9]++)?|(?<![\w-])(?:{'|'.join(_NUMBER_WORDS)})"
 _DURATION = rf"(?U)(?:{_COUNT})[ -](?:year|month)s?(?!\w)"
 
 
-def parse_date(text: Column) -> Column:
-    """The date in '2021-03-05', '2021-03', '2021', '3/5/2021', 'March 5, 2021' or 'Mar 2021', or null.
+def parse_date(text: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
+    """The date in a text that, trimmed of spaces and in any case, has one of the `forms`. Else null.
 
-    A missing month or day is 1, so the result does not depend on when the job runs.
+    A form is literal text around `{year}`, `{month}` or `{month_name}`, and `{day}`, such as 'early {year}'. Month
+    names are English, whole or in three letters. The first form that fits decides. A missing month or day is 1, so
+    the result does not depend on when the job runs.
     """
-    text = F.trim(text)
-    month_name, day, year = (F.regexp_extract(text, _SPELLED_OUT, group) for group in (1, 2, 3))
-    month = F.find_in_set(F.lower(F.substring(month_name, 1, 3)), F.lit(",".join(_SHORT_MONTHS)))
-    year_first = (
-        F.when(text.rlike(_YEAR_FIRST), text)
-        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
-        .when(text.rlike(_SPELLED_OUT), F.concat_ws("-", year, month.cast("string"), F.nullif(day, F.lit(""))))
-    )
+    text, year_first = F.trim(text), F.when(F.lit(False), "")
+    for form in forms:
+        pattern, groups = _compile_form(form)
+        year, month, day = (f"${groups[part]}" if part in groups else "1" for part in ("year", "month", "day"))
+        replacement = F.lit(f"{year}-{month}-{day}")
+        if "month_name" in groups:
+            name = F.lower(F.substring(F.regexp_extract(text, pattern, groups["month_name"]), 1, 3))
+            replacement = F.concat_ws("-", F.lit(year), F.find_in_set(name, F.lit(",".join(_SHORT_MONTHS))), F.lit(day))
+        year_first = year_first.when(text.rlike(pattern), F.regexp_replace(text, pattern, replacement))
     return year_first.try_cast("date")
 
 
+def date_example(form: str) -> str:
+    """One day written in a form of `parse_date`. Fails if the form is not valid."""
+    _compile_form(form)
+    return form.format(year="2021", month="03", month_name="March", day="25")
+
+
+def _compile_form(form: str) -> tuple[str, dict[str, int]]:
+    """The form as a regular expression, and the number of each part's group."""
+    pieces = [(literal, part) for literal, part, _, _ in Formatter().parse(form)]
+    parts = [part for _, part in pieces if part is not None]
+    if "year" not in parts or len(set(parts) & _DATE_PARTS.keys()) < len(parts):
+        raise ValueError(f"The date form {form!r} needs {{year}}, and may name each of {', '.join(_DATE_PARTS)} once.")
+    pattern = "".join(re.escape(literal) + (f"({_DATE_PARTS[part]})" if part else "") for literal, part in pieces)
+    return rf"(?iu)^{pattern}\z", {part: number for number, part in enumerate(parts, start=1)}
+
+
 def longest_term_months(terms: Column) -> Column:
     """The months of the longest term in a text such as '2 years and 6 months; nine months', or null.
 

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carewalk.functions.dates import parse_date
+from carewalk.functions.dates import DATE_FORMS, parse_date
 from carewalk.functions.numbers import parse_amount
 
+# A variant keeps only the value of a number, so that 18.0 would come back as 18. All numbers but short integers
+# therefore pass through it as strings, behind a code point that Unicode reserves for a program's own use.
+_MARK = "\ufdd0"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9][0-9]{{0,17}}+)(?![0-9.eE]))*+)({_NUMBER})(?!\s*:)'
+_MARKED_NUMBER = f'"?{_MARK}({_NUMBER})"?'
 # List items that say nothing, as Spark prints them in JSON.
-_EMPTY_ITEMS = ["null", '""', "0", "0.0", "-0.0", "false", "[]", "{}"]
+_EMPTY_ITEM = rf'^(?:null|""|false|\[]|\{{}}|(?:"{_MARK})?-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?"?)\z'
 
 
 def slice_object(text: Column) -> Column:
@@ -18,38 +26,50 @@ def slice_object(text: Column) -> Column:
 
 
 def parse_single_value(text: Column) -> Column:
-    """The text as a variant if it is exactly one strict JSON value, else null.
+    """The text as a variant if it is exactly one strict JSON value, else null. Read it with the functions below.
 
     Spark stops reading after the first value and ignores the rest. So the text is put in a list before
     its own hash: only if nothing else follows the value is that hash the list's second and last item.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    sealed = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(","), seal, F.lit("]")))
     candidates = F.array(sealed.try_cast("array<variant>"))
     whole = F.filter(candidates, lambda items: (F.size(items) == 2) & (F.get(items, 1).cast("string") == seal))
     return F.get(F.get(whole, 0), 0)
 
 
+def member(value: Column, key: str) -> Column:
+    """The value under exactly that key of an object, or null."""
+    if key.isascii() and key.isidentifier():
+        return F.try_variant_get(value, f"$.{key}", "variant")
+    return F.try_element_at(value.try_cast("map<string, variant>"), F.lit(key))
+
+
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'array', 'object' or 'null'."""
     variant_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
     return (
-        F.when(variant_type.isin("string", "boolean", "array", "object"), variant_type)
+        F.when((variant_type == "string") & value.cast("string").startswith(_MARK), "number")
+        .when(variant_type.isin("string", "boolean", "array", "object"), variant_type)
         .when(variant_type == "void", "null")
         .otherwise("number")
     )
 
 
 def as_text(value: Column) -> Column:
-    """A string itself, a list as its non-empty items joined by '; ', and anything else as compact JSON."""
-    items = F.filter(value.try_cast("array<variant>"), lambda item: ~F.to_json(item).isin(_EMPTY_ITEMS))
-    return F.coalesce(F.array_join(items.cast("array<string>"), "; "), value.cast("string"))
+    """A string itself, a list as its non-empty items joined by '; ', and anything else as compact JSON.
+
+    Numbers stay as they were written.
+    """
+    items = F.filter(value.try_cast("array<variant>"), lambda item: ~F.to_json(item).rlike(_EMPTY_ITEM))
+    return _unmarked(F.coalesce(F.array_join(items.cast("array<string>"), "; "), value.cast("string")))
 
 
 def as_text_list(value: Column) -> Column:
     """A list as the texts of all its items, and a single value as a list of one."""
     text = value.cast("string")
-    return F.coalesce(value.try_cast("array<string>"), F.when(text.isNotNull(), F.array(text)))
+    return F.transform(F.coalesce(value.try_cast("array<string>"), F.when(text.isNotNull(), F.array(text))), _unmarked)
 
 
 def as_amount(value: Column) -> Column:
@@ -57,6 +77,10 @@ def as_amount(value: Column) -> Column:
     return F.array_max(F.transform(as_text_list(value), parse_amount))
 
 
-def as_date(value: Column) -> Column:
+def as_date(value: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
     """A string, or a year written as an integer, as a date."""
-    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), parse_date(value.cast("string")))
+    return F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), parse_date(value.cast("string"), forms))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKED_NUMBER, "$1")

@@ -18,12 +18,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from carewalk.functions.numbers import sum_or_zero
-from carewalk.inference.model import Client, Limits, Model, Request
-from carewalk.inference.triage import triage
+from carewalk.inference.model import Client, Limits, Model, Request, Throttled
+from carewalk.inference.triage import accept_repeated_keys, triage
+from carewalk.operators.parallelism import task_count
 from carewalk.sources.table import Table
 
 TOKEN_COUNTS = ["input_tokens", "cached_tokens", "output_tokens"]
 OUTCOME_COLUMNS = ["attempts", "reply_id", "reply", "error", *TOKEN_COUNTS]
+UNANSWERED = "unanswered"
 
 _CHARACTERS_PER_TOKEN = 3
 _CALL_SCHEMA = pa.schema(
@@ -42,17 +44,25 @@ class Prompting:
     prompt: Column
 
 
-def answer_all(rows: DataFrame, prompting: Prompting, model: Model, folder: str, max_attempts: int = 1) -> DataFrame:
+def answer_all(
+    rows: DataFrame, prompting: Prompting, model: Model | None, folder: str, max_attempts: int = 1
+) -> DataFrame:
     """Send every row until its reply holds a JSON object, at most `max_attempts` times.
 
     Returns the rows with their number of `attempts`, the `reply_id`, `reply` and `error` of the last one,
     and the tokens of all. The rows are stored as `folder/requests` and every call in `folder/replies`.
     So reading the result calls nothing, and a second run on the same folder only finishes the first.
+    Without a model the rows are only stored, and each has no attempts and the error 'unanswered'.
     """
     if max_attempts < 1:
         raise ValueError(f"max_attempts must be at least 1, not {max_attempts}")
+    accept_repeated_keys(rows.sparkSession)
     key = prompting.key
-    requests = _store_requests(rows, key, model.wave_size, f"{folder}/requests")
+    requests = _store_requests(rows, key, model and model.wave_size, f"{folder}/requests")
+    if model is None:
+        outcome = ["0 AS attempts", "bigint(NULL) AS reply_id", "string(NULL) AS reply", f"'{UNANSWERED}' AS error"]
+        return requests.read().drop("wave").selectExpr("*", *outcome, *[f"0L AS {name}" for name in TOKEN_COUNTS])
+
     calls = Table(rows.sparkSession, f"{folder}/replies")
     for wave in requests.partitions or ["empty"]:
         due = prompts = requests.read([wave]).select(key, prompting.prompt.alias("prompt"))
@@ -76,6 +86,11 @@ def answer_all(rows: DataFrame, prompting: Prompting, model: Model, folder: str,
     return requests.read().drop("wave").join(outcomes, key)
 
 
+def with_records(answered: DataFrame) -> DataFrame:
+    """The result of `answer_all` with the parsed `record` of each reply."""
+    return triage(answered).withColumn("error", F.when(F.col("attempts") > 0, F.col("error")).otherwise(UNANSWERED))
+
+
 def call_model(requests: DataFrame, system: str, model: Model) -> DataFrame:
     """Replace each row's `prompt` by the model's completion, and by the `failure` if the client raised.
 
@@ -87,7 +102,10 @@ def call_model(requests: DataFrame, system: str, model: Model) -> DataFrame:
     else:
         requests = requests.join(model.context, [name for name in model.context.columns if name != "context"], "left")
 
-    cores = requests.sparkSession.sparkContext.defaultParallelism
+    spark = requests.sparkSession
+    # Under dynamic allocation it takes waiting tasks to get more executors than there are now.
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    cores = task_count(spark) if elastic else spark.sparkContext.defaultParallelism
     tasks = min(cores, model.limits.concurrent_calls or cores)
     if model.wave_size or model.limits != Limits():
         # Each task gets an equal part of the limits, so their number must be fixed.
@@ -115,10 +133,15 @@ class Pacer:
         if turn > now:
             time.sleep(turn - now)
 
+    def back_off(self, seconds: float) -> None:
+        """Hold back the following requests, because the service has asked for a pause."""
+        with self._lock:
+            self._free_at = max(self._free_at, time.monotonic() + seconds)
+
 
 def _store_requests(rows: DataFrame, key: str, wave_size: int | None, path: str) -> Table:
     """Fix the rows and their waves, unless a stopped run has done so already."""
-    requests = Table(rows.sparkSession, path, partition_by=F.col("wave"))
+    requests = Table(rows.sparkSession, path, partition_by=F.col("wave"), cluster=False)
     if not requests.exists:
         waves = math.ceil(rows.count() / wave_size) if wave_size else 1
         if waves > 1:
@@ -141,6 +164,8 @@ def _call_partition(
             # Half a surrogate pair, as at the end of a cut-off reply, could not be stored.
             reply = completion.reply and completion.reply.encode(errors="replace").decode()
         except Exception as error:
+            if isinstance(error, Throttled):
+                pacer.back_off(error.seconds)
             return {"failure": f"{type(error).__name__}: {error}"}
         return completion._replace(reply=reply)._asdict()
 

@@ -6,7 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from carewalk.inference.model import Completion, Limits, Model, Request
+from pyspark.sql import SparkSession
+
+from carewalk.inference.model import Completion, Limits, Model, Request, Throttled
+
+# The HTTP statuses of a rate limit and of an overloaded service, and the pause if the response names none.
+_BUSY_STATUSES = (429, 503, 529)
+_DEFAULT_PAUSE_SECONDS = 5
 
 
 def hosted_model(
@@ -21,6 +27,13 @@ def hosted_model(
     return Model(lambda: HostedClient(open_sdk(), name, send_temperature), limits)
 
 
+def configured_model(spark: SparkSession) -> Model | None:
+    """The hosted model that `spark.carewalk.model` names, if any, at `spark.carewalk.requestsPerMinute`."""
+    name = spark.conf.get("spark.carewalk.model", None)
+    rate = float(spark.conf.get("spark.carewalk.requestsPerMinute", "50"))
+    return hosted_model(name, Limits(requests_per_minute=rate)) if name else None
+
+
 @dataclass(frozen=True)
 class HostedClient:
     """Sends a request with its system prompt marked as cacheable, and keeps the first text block."""
@@ -30,13 +43,19 @@ class HostedClient:
     send_temperature: bool = True
 
     def __call__(self, request: Request) -> Completion:
-        message = self.sdk.messages.create(
-            model=self.name,
-            max_tokens=request.max_tokens,
-            system=[{"type": "text", "text": request.system, "cache_control": {"type": "ephemeral"}}],
-            messages=[{"role": "user", "content": request.prompt}],
-            extra_body={"temperature": request.temperature} if self.send_temperature else None,
-        )
+        try:
+            message = self.sdk.messages.create(
+                model=self.name,
+                max_tokens=request.max_tokens,
+                system=[{"type": "text", "text": request.system, "cache_control": {"type": "ephemeral"}}],
+                messages=[{"role": "user", "content": request.prompt}],
+                extra_body={"temperature": request.temperature} if self.send_temperature else None,
+            )
+        except Exception as error:
+            if getattr(error, "status_code", None) not in _BUSY_STATUSES:
+                raise
+            pause = error.response.headers.get("retry-after", "")
+            raise Throttled(int(pause) if pause.isdecimal() else _DEFAULT_PAUSE_SECONDS) from error
         texts = [block.text for block in message.content if block.type == "text"]
         usage = message.usage
         return Completion(
@@ -48,9 +67,9 @@ class HostedClient:
 
 
 def _open_default_sdk() -> Any:
-    """The SDK finds credentials in the executor's environment, and backs off when it is throttled."""
+    """The SDK finds credentials in the executor's environment. Its own retries would escape the limits."""
     try:
         import anthropic
     except ImportError as error:
         raise RuntimeError("A hosted model needs the 'anthropic' package on every executor.") from error
-    return anthropic.Anthropic(max_retries=5)
+    return anthropic.Anthropic(max_retries=0)

@@ -29,6 +29,14 @@ class Completion(NamedTuple):
     output_tokens: int | None = None
 
 
+class Throttled(Exception):
+    """Raised by a client to fail a call and have its task pause for `seconds`."""
+
+    def __init__(self, seconds: float):
+        super().__init__(f"the service asks to wait {seconds:g} seconds")
+        self.seconds = seconds
+
+
 Client = Callable[[Request], Completion]
 
 

@@ -23,7 +23,7 @@ class RunResults:
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         partition = F.when(F.col("error").isNull(), F.col("last_run").cast("string")).otherwise(_UNFINISHED)
-        self._table = Table(spark, path, partition_by=partition)
+        self._table = Table(spark, path, partition_by=partition, cluster=False)
         self._key = key
 
     @property

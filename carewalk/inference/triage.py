@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewalk.functions.evaluation import evaluate_once
 from carewalk.functions.json_values import parse_single_value, slice_object
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session's variant parser keep a repeated key's last value, as `triage` needs. Models do repeat keys.
+
+    Jobs and reports call this when they start, and `build_session` has it on from the beginning.
+    """
+    spark.conf.set(_REPEATED_KEYS, "true")
+
 
 def triage(replies: DataFrame) -> DataFrame:
     """Add to each `reply` its `json_text`, the parsed `record`, and an `error` if there is no record.
 
     The error is 'call_failed' for a null reply, 'no_json' without a pair of braces, and 'bad_json' unless
     the braces enclose exactly one object in strict JSON.
-
-    Models do repeat keys. This turns on the session option under which Spark's variant parser keeps a
-    repeated key's last value instead of refusing the object.
     """
-    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if replies.sparkSession.conf.get(_REPEATED_KEYS).lower() != "true":
+        raise RuntimeError(f"Parsing replies needs {_REPEATED_KEYS}; call accept_repeated_keys(spark) first.")
     error = (
         F.when(F.col("reply").isNull(), "call_failed")
         .when(F.col("json_text").isNull(), "no_json")

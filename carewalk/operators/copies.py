@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators.parallelism import spread
+from carewalk.sources.table import Table
 
 
 def collapse_copies(rows: DataFrame, count: str = "copies") -> DataFrame:
@@ -18,3 +21,15 @@ def expand_copies(rows: DataFrame, count: str = "copies", chunk: int = 65_536) -
     remaining = F.sequence(F.col(count), F.lit(1), F.lit(-chunk))
     chunks = spread(rows.where(F.col(count) > 0).withColumn(count, F.explode(remaining)))
     return chunks.withColumn(count, F.explode(F.sequence(F.lit(1), F.least(count, F.lit(chunk))))).drop(count)
+
+
+def publish_copies(rows: DataFrame, path: str, count: str = "copies", in_place: int = 64) -> DataFrame:
+    """Store each row `count` times as the table at `path`, computing `rows` once.
+
+    Up to `in_place` copies are written by the task that computes the row. Only the rare rows with more are read
+    back and shuffled, to spread their other copies.
+    """
+    numbers = F.sequence(F.lit(1), F.least(count, F.lit(in_place)))
+    missing = F.when(F.col("_copy") == in_place, F.col(count) - in_place).otherwise(0)
+    first = rows.where(F.col(count) > 0).withColumn("_copy", F.explode(numbers)).withColumn(count, missing)
+    return Table(rows.sparkSession, path).replace_and_complete(first.drop("_copy"), partial(expand_copies, count=count))

@@ -1,9 +1,9 @@
-"""Connected components and flows along edges, both in few passes."""
+"""Connected components and flows along edges."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.operators.joins import lookup
-from carewalk.sources.scratch import materialize
+from carewalk.sources.scratch import materialize, store
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
@@ -45,36 +45,30 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     return materialize(labels)
 
 
-def flow_to_ends(edges: DataFrame, longest_path: int) -> DataFrame:
+def flow_to_ends(edges: DataFrame) -> DataFrame:
     """Where a unit that starts at each node ends up, if every node divides it evenly among its successors.
 
-    `edges` holds distinct `src`, `dst` pairs without cycles; a null `dst` only declares its `src`. The
-    result has the `share` that goes from each `src` to each `dst` without successors, over all routes.
-    Every pass joins the routes to themselves and so doubles their length.
+    `edges` holds distinct `src`, `dst` pairs with the `layer` of `src`, and every edge leads into the next layer. A
+    null `dst` only declares its `src`. The result has the `share` that goes from each `src` to each `dst` without
+    successors, over all routes.
+
+    Layers are swept from the last to the first, each joining its edges to the ends already known for the next. So
+    every stored step is part of the result, however many routes pass through a hub.
     """
-    ties = edges.where(F.col("dst").isNotNull())
-    mentions = edges.select("src", F.col("dst").isNotNull().alias("leaves"), F.lit(True).alias("declared"))
-    nodes = (
-        mentions.union(ties.select("dst", F.lit(False), F.lit(False)))
-        .groupBy("src")
-        .agg(F.count_if("leaves").alias("successors"), F.max("declared").alias("declared"))
-    )
-    first_steps = lookup(ties, nodes, ["src"], "inner").select(
-        "src", "declared", "dst", (1.0 / F.col("successors")).alias("share")
+    degrees = edges.groupBy("src").agg(F.count("dst").alias("successors"))
+    steps = store(
+        lookup(edges, degrees, ["src"], "inner")
+        .where("dst IS NOT NULL OR successors = 0")
+        .selectExpr("layer", "src", "coalesce(dst, src) AS dst", "1 / greatest(successors, 1) AS share"),
+        "steps",
     )
-    stays = nodes.where(F.col("successors") == 0).select("src", "declared", "src", F.lit(1.0))
-
-    routes, reach = first_steps.union(stays), 1
-    while reach < longest_path:
-        routes = materialize(routes)
-        onward = routes.select("src", "dst", "share").toDF("dst", "end", "onward_share")
-        routes = (
-            lookup(routes, onward, ["dst"], "inner")
-            .groupBy("src", "declared", F.col("end").alias("dst"))
-            .agg(F.sum(F.col("share") * F.col("onward_share")).alias("share"))
-        )
-        reach *= 2
-    return routes.where("declared").drop("declared")
+    layers = sorted((layer for (layer,) in steps.select("layer").distinct().collect()), reverse=True)
+    flows = [steps.where(F.col("layer").isin(layers[:1])).drop("layer")]
+    for layer in layers[1:]:
+        onward = lookup(steps.where(F.col("layer") == layer), flows[-1].toDF("dst", "end", "onward"), ["dst"])
+        share = F.sum(F.col("share") * F.coalesce("onward", F.lit(1.0))).alias("share")
+        flows.append(materialize(onward.groupBy("src", F.coalesce("end", "dst").alias("dst")).agg(share)))
+    return reduce(DataFrame.union, flows)
 
 
 def find_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

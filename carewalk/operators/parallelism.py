@@ -13,9 +13,12 @@ def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     Adaptive execution would merge them into a few tasks, since it sees only their present size.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for all present cores and for a shuffle of the configured width."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def apply_to_groups(

@@ -43,6 +43,25 @@ def nearest_spelling(
     )
 
 
+def close_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every two texts, one of each side, with an edit `distance` of at most 1. A side is one column of distinct texts.
+
+    Two such texts become equal if each loses at most one letter. So each is filed under the hashes of those forms,
+    and a form is shared by no more texts than there are ways to put one letter back.
+    """
+
+    def forms(texts: DataFrame, side: str) -> DataFrame:
+        text = F.col(texts.columns[0])
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        shortened = F.transform(places, lambda place: F.xxhash64(F.overlay(text, F.lit(""), place, 1)))
+        return texts.select(F.xxhash64(text).alias(side), F.explode(F.array_distinct(shortened)).alias("_form"))
+
+    pairs = forms(left, "_left").join(forms(right, "_right"), "_form").drop("_form").distinct()
+    for texts, side in ((left, "_left"), (right, "_right")):
+        pairs = lookup(pairs, texts.withColumn(side, F.xxhash64(texts.columns[0])), [side], "inner").drop(side)
+    return pairs.withColumn("distance", F.levenshtein(*pairs.columns, 1)).where("distance >= 0")
+
+
 def _edits(text: Column, removed: int, inserted: str) -> Column:
     """`text` with `removed` letters replaced by `inserted`, once for every place where that can be done."""
     return F.transform(

@@ -9,7 +9,7 @@ from carewalk.operators.joins import lookup
 from carewalk.plans.crosswalk import ENTRY_KEY, deduplicate
 from carewalk.plans.study import PLAN, SUCCESSOR
 from carewalk.sources.delimited import DelimitedFormat, lines_of_bodies, lines_of_folder, parse_lines
-from carewalk.sources.inputs import read_input
+from carewalk.sources.inputs import CATALOG, read_input
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import Table, publish
 
@@ -32,10 +32,10 @@ CROSSWALK_FORMAT = DelimitedFormat(
 def load_crosswalk_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store the good lines of raw files as `output/lines` and the others as `output/quarantine`.
 
-    `source` is a folder of files or, if it ends in `.parquet`, a table of `file_name` and `body`.
+    `source` is a folder of files or, if it is `table:NAME` or ends in `.parquet`, a table of `file_name` and `body`.
     Returns the accepted lines.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if source.startswith(CATALOG) or source.rstrip("/").endswith(".parquet"):
         lines = lines_of_bodies(read_input(spark, source, "crosswalk_files"), CROSSWALK_FORMAT.encoding)
     else:
         lines = lines_of_folder(spark, source, CROSSWALK_FORMAT.encoding)

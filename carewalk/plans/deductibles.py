@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import sum_or_zero
-from carewalk.operators.copies import collapse_copies, expand_copies
+from carewalk.operators.copies import expand_copies, publish_copies
 from carewalk.operators.joins import lookup
 from carewalk.plans.crosswalk import deduplicate
 from carewalk.plans.enrollment import PLAN_TRAITS
-from carewalk.plans.landscape import deductible_range, in_year, listings, statewide
+from carewalk.plans.landscape import counted_listings, deductible_range, in_year, listings, statewide
 from carewalk.plans.study import PLACE, PLAN, SUCCESSOR, UNKNOWN_STATE, Study
+from carewalk.sources.scratch import materialize
 
 BOUNDS = ("max", "min")
 
@@ -30,12 +31,15 @@ def deductible_changes(members: DataFrame, entries: DataFrame, landscape: DataFr
     several times, but the rows are not repeated: `copies` says how many each one stands for. That keeps
     every summary linear in its inputs, however often a listing repeats.
     """
-    current = collapse_copies(listings(landscape, study.year, PLAN), "listed")
-    upcoming = listings(landscape, study.next_year, SUCCESSOR)
+    listed = materialize(counted_listings(landscape, study))
+    current, upcoming = (
+        listed.where(F.col("year") == year).drop("year").toDF(*PLACE, *plan, "dd", "listed")
+        for year, plan in ((study.year, PLAN), (study.next_year, SUCCESSOR))
+    )
 
     rows = lookup(members.withColumn("copies", F.lit(1).cast("long")), deduplicate(entries), PLAN)
     rows = _with_deductible(rows, current, PLAN, study.statewide, "dd_curr")
-    rows = _with_deductible(rows, collapse_copies(upcoming, "listed"), SUCCESSOR, study.next_statewide, "dd_next")
+    rows = _with_deductible(rows, upcoming, SUCCESSOR, study.next_statewide, "dd_next")
     rows = lookup(rows, deductible_range(upcoming, PLACE, "county"), PLACE)
     rows = lookup(rows, deductible_range(upcoming, ["state"], "state"), ["state"])
     return with_bounds(rows, study, {bound: F.coalesce(f"county_{bound}", f"state_{bound}") for bound in BOUNDS})
@@ -54,20 +58,12 @@ def with_bounds(rows: DataFrame, study: Study, choices: dict[str, Column]) -> Da
 
 def detail(changes: DataFrame) -> DataFrame:
     """The published form of `deductible_changes`: every copy as a row, with the member-weighted changes."""
-    return expand_copies(
-        changes.select(
-            *PLAN_TRAITS,
-            *PLACE,
-            *PLAN,
-            "enrollment",
-            "dd_curr",
-            *[f"dd_next_{bound}" for bound in BOUNDS],
-            *[f"dd_diff_{bound}" for bound in BOUNDS],
-            *[(F.col(f"dd_diff_{bound}") * F.col("enrollment")).alias(f"wt_dd_diff_{bound}") for bound in BOUNDS],
-            "cw_status",
-            "copies",
-        )
-    )
+    return expand_copies(_detail_columns(changes))
+
+
+def publish_detail(changes: DataFrame, path: str) -> DataFrame:
+    """Store the `detail` as a table without shuffling it, and return it as stored."""
+    return publish_copies(_detail_columns(changes), path)
 
 
 def match_audit(members: DataFrame, landscape: DataFrame, study: Study) -> DataFrame:
@@ -97,6 +93,21 @@ def match_audit(members: DataFrame, landscape: DataFrame, study: Study) -> DataF
     )
 
 
+def _detail_columns(changes: DataFrame) -> DataFrame:
+    return changes.select(
+        *PLAN_TRAITS,
+        *PLACE,
+        *PLAN,
+        "enrollment",
+        "dd_curr",
+        *[f"dd_next_{bound}" for bound in BOUNDS],
+        *[f"dd_diff_{bound}" for bound in BOUNDS],
+        *[(F.col(f"dd_diff_{bound}") * F.col("enrollment")).alias(f"wt_dd_diff_{bound}") for bound in BOUNDS],
+        "cw_status",
+        "copies",
+    )
+
+
 def _with_deductible(rows: DataFrame, listed: DataFrame, plan: Sequence[str], marker: str, name: str) -> DataFrame:
     """Add the plan's deductible as `name`: its county's or, failing that, its state-wide one."""
     rows = rows.withColumn(name, F.lit(None))

@@ -10,7 +10,7 @@ from carewalk.operators.joins import all_present, lookup, without_nulls
 from carewalk.operators.ordering import latest_snapshot
 from carewalk.plans.study import PLACE, PLAN, UNKNOWN_STATE
 from carewalk.sources.inputs import SCHEMAS, rename_columns, require_types
-from carewalk.sources.table import Table
+from carewalk.sources.table import Table, bucketed_table
 
 CELL = ["snapshot_date", "contract_id", "plan_id", "state", "county"]
 PLAN_TRAITS = ["plan_type", "offers_part_d", "parent_organization", "organization_marketing_name"]
@@ -38,7 +38,7 @@ def latest_members(enrollment: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 def settled_cells(enrollment: DataFrame) -> DataFrame:
     """One count per month, plan and county: the last one loaded, and the greater one on a tie."""
-    return _settle(_as_cells(enrollment))
+    return settle(as_cells(enrollment))
 
 
 def delivery_audit(enrollment: DataFrame) -> DataFrame:
@@ -63,39 +63,46 @@ def delivery_audit(enrollment: DataFrame) -> DataFrame:
     )
 
 
+def cell_table(spark: SparkSession, path: str, buckets: int | None) -> Table:
+    """The stored table of settled cells, with each month in hash buckets; see `bucketed_table`."""
+    return bucketed_table(spark, path, CELL, buckets, within=["snapshot_date"])
+
+
 class SnapshotStore:
     """The stored table of settled cells under `output`, into which deliveries are merged.
 
     Merging is commutative and idempotent, so deliveries may come in any order and more than once. Only
-    the months that a delivery touches are rewritten.
+    the buckets that a delivery touches are read and rewritten.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.cells = Table(spark, f"{output}/cells", partition_by=F.col("snapshot_date"))
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
+        self.cells = cell_table(spark, f"{output}/cells", buckets)
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def apply(self, name: str, delivery: DataFrame) -> None:
-        """Merge a delivery and quarantine its rows with a null key, unless that was done under `name`.
+        """Merge a delivery, and quarantine its rows with a null key under `name`.
 
-        The quarantine is written last and serves as the receipt: a stop before it repeats the merge.
+        A name may be used again: new rows are merged, and those that it has brought before are not doubled.
         """
-        if name in self.quarantine.partitions:
-            return
         require_types(delivery, SCHEMAS["plan_enrollment"], f"delivery {name}")
-        self.cells.upsert(_as_cells(delivery), _settle)
+        self.cells.upsert(as_cells(delivery), settle)
         null_keys = F.concat_ws(", ", *[F.when(F.col(key).isNull(), key) for key in CELL])
         notes = {"delivery": F.lit(name), "reason": F.concat(F.lit("null in "), null_keys)}
-        rejected = delivery.where(~all_present(CELL)).select(*SCHEMAS["plan_enrollment"])
-        self.quarantine.put(name, rejected.withColumns(notes))
+        rejected = delivery.where(~all_present(CELL)).select(*SCHEMAS["plan_enrollment"]).withColumns(notes)
+        if name in self.quarantine.partitions:
+            rejected = rejected.union(self.quarantine.read([name]).exceptAll(rejected))
+        self.quarantine.put(name, rejected)
 
 
-def _as_cells(enrollment: DataFrame) -> DataFrame:
+def as_cells(enrollment: DataFrame) -> DataFrame:
+    """The rows with a whole key, in the columns of the stored cells."""
     return without_nulls(enrollment, CELL).select(
         *CELL, "enrollment", "loaded_at", F.col("loaded_at").alias("first_loaded_at")
     )
 
 
-def _settle(cells: DataFrame) -> DataFrame:
+def settle(cells: DataFrame) -> DataFrame:
+    """One row for each cell of `as_cells`, whether the rows are new or settled already."""
     return (
         cells.groupBy(*CELL)
         .agg(

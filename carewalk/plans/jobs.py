@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carewalk.plans.crosswalk import as_entries
 from carewalk.plans.crosswalk_store import file_entries, load_crosswalk_files
-from carewalk.plans.deductibles import deductible_changes, detail
+from carewalk.plans.deductibles import deductible_changes, publish_detail
 from carewalk.plans.disruption import members_by_status
 from carewalk.plans.enrollment import latest_members, study_members
 from carewalk.plans.study import Study
@@ -55,7 +55,7 @@ def run_transition_study(spark: SparkSession, year: int, next_year: int, inputs:
     entries = file_entries(load_crosswalk_files(spark, inputs.crosswalk_files, f"{output}/crosswalk"), year)
 
     changes = deductible_changes(members, entries, landscape, Study(year, next_year))
-    stored_detail = publish(detail(changes), f"{output}/detail")
+    stored_detail = publish_detail(changes, f"{output}/detail")
 
     averages = headline_averages(stored_detail.withColumn("copies", F.lit(1))).withColumnRenamed("cohort", "section")
     statuses = members_by_status(members, entries).withColumnRenamed("count", "members")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.functions.text import without_accents
+from carewalk.operators.copies import collapse_copies
 from carewalk.operators.joins import lookup, without_nulls
 from carewalk.operators.spelling import nearest_spelling
-from carewalk.plans.study import PLACE, STATEWIDE_MARKERS, Study
+from carewalk.plans.study import PLACE, PLAN, STATEWIDE_MARKERS, SUCCESSOR, TERMINATED, Study
 
 DEDUCTIBLE = "part_d_drug_deductible"
 LISTING_KEY = [*PLACE, "contract_id", "plan_id"]
@@ -27,6 +28,12 @@ def listings(landscape: DataFrame, year: int, plan: Sequence[str]) -> DataFrame:
     return landscape.where(in_year(year)).select(*LISTING_KEY, DEDUCTIBLE).toDF(*PLACE, *plan, "dd")
 
 
+def counted_listings(landscape: DataFrame, study: Study) -> DataFrame:
+    """The distinct listings of both years from one scan, each with its `year` and how often it is `listed`."""
+    both = landscape.where(in_year(study.year) | in_year(study.next_year))
+    return collapse_copies(both.select(F.year("snapshot_date").alias("year"), *LISTING_KEY, DEDUCTIBLE), "listed")
+
+
 def statewide(listed: DataFrame, marker: str) -> DataFrame:
     """The listings that hold for a whole state, without their county column."""
     return listed.where(F.col("county") == marker).drop("county")
@@ -93,6 +100,40 @@ def coverage_changes(landscape: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def crosswalk_disagreements(entries: DataFrame, landscape: DataFrame) -> DataFrame:
+    """Each plan and `finding` on which a year's crosswalk and the listings of that year and the next disagree.
+
+    Only years are checked that have a crosswalk and listings on both sides.
+    """
+    plan = ["contract_id", "plan_id"]
+    listed = landscape.select(F.year("snapshot_date").alias("year"), *plan).distinct()
+    mentions = (
+        listed.selectExpr("stack(2, year, 'before', year - 1, 'after') AS (from_year, role)", *plan)
+        .union(entries.select("from_year", F.when(F.col("cw_status") == TERMINATED, "ended").otherwise("old"), *PLAN))
+        .union(entries.select("from_year", F.lit("new"), *SUCCESSOR))
+    )
+
+    def has(*roles: str) -> Column:
+        return F.max(F.col("role").isin(*roles))
+
+    before, after, old, new = has("before"), has("after"), has("old", "ended"), has("new")
+    findings = {
+        "unmapped": before & ~old,
+        "no_origin": after & ~new,
+        "old_unlisted": old & ~before,
+        "new_unlisted": new & ~after,
+        "terminated_but_listed": has("ended") & after,
+    }
+    found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in findings.items()]))
+    years = mentions.groupBy("from_year").agg((before & after & new).alias("checked")).where("checked")
+    return (
+        without_nulls(mentions, plan)
+        .where(F.array_contains(years.agg(F.collect_list("from_year")).scalar(), F.col("from_year")))
+        .groupBy("from_year", *plan)
+        .agg(F.explode(found).alias("finding"))
+    )
+
+
 def offered_percentiles(
     landscape: DataFrame, percents: Sequence[int] = (25, 50, 75, 90), rank_error: float = 0.001
 ) -> DataFrame:

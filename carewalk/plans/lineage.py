@@ -16,8 +16,8 @@ _NODE_TYPE = "contract_id string, plan_id string, year int"
 
 def destinations(entries: DataFrame) -> DataFrame:
     """For each plan and year, the plans in which its members end up, and the share that reaches each."""
-    n_years, last_year = entries.select("from_year").distinct().agg(F.count("*"), F.max("from_year")).first()
-    routes = flow_to_ends(_edges(without_nulls(entries, PLAN)).distinct(), longest_path=n_years)
+    last_year = entries.agg(F.max("from_year")).scalar()
+    routes = flow_to_ends(_edges(without_nulls(entries, PLAN)).distinct().withColumn("layer", F.col("src.year")))
     return routes.select(
         F.col("src.year").alias("start_year"),
         "src.contract_id",
@@ -26,7 +26,7 @@ def destinations(entries: DataFrame) -> DataFrame:
         F.col("dst.contract_id").alias("end_contract_id"),
         F.col("dst.plan_id").alias("end_plan_id"),
         "share",
-        (F.col("dst.year") > F.lit(last_year)).alias("survived"),
+        (F.col("dst.year") > last_year).alias("survived"),
     )
 
 

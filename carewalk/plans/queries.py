@@ -5,6 +5,8 @@ Reports that store tables do so in a new scratch folder. To keep them, call the
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,9 @@ from carewalk.plans import (
 )
 from carewalk.plans.crosswalk_store import CrosswalkStore, load_crosswalk_files
 from carewalk.plans.enrollment import delivery_audit, latest_members, study_members, with_plan_keys
+from carewalk.plans.publication import CatalogInputs, refresh_published_study
 from carewalk.plans.study import Study
-from carewalk.sources.inputs import load, load_all, location
+from carewalk.sources.inputs import catalog_names, load, load_all, location
 from carewalk.sources.scratch import scratch_folder
 from carewalk.sources.table import publish
 
@@ -38,6 +41,19 @@ def plan_transition_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_transition_study(spark, STUDY.year, STUDY.next_year, jobs.StudyInputs.within(data_dir), output)
 
 
+def published_study_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moves per plan when the published detail is refreshed after a crosswalk reissue."""
+    inputs = CatalogInputs(**catalog_names(spark, data_dir, [table.name for table in fields(CatalogInputs)]))
+    name = f"deductible_detail_{uuid.uuid4().hex}"
+    return refresh_published_study(spark, inputs, name, scratch_folder(spark, "published-study"), STUDY)
+
+
+def crosswalk_landscape_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plans on which the crosswalk and the listings of its two years disagree."""
+    entries, listed = load_all(spark, data_dir, "plan_crosswalk", "plan_landscape")
+    return landscape.crosswalk_disagreements(crosswalk.as_entries(entries), listed)
+
+
 def discontinuation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members per plan type and crosswalk status. The terminated ones must pick a new plan themselves."""
     members = with_plan_keys(latest_snapshot(load(spark, data_dir, "plan_enrollment")))
@@ -46,7 +62,7 @@ def discontinuation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deductible_change_detail(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
     """The lowest and highest deductible change of every enrollment row and successor."""
-    return publish(deductibles.detail(_changes(spark, data_dir, study)), scratch_folder(spark, "detail"))
+    return deductibles.publish_detail(_changes(spark, data_dir, study), scratch_folder(spark, "detail"))
 
 
 def deductible_change_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ So files are read as lines, and each line is matched with the header of its own
 
 from __future__ import annotations
 
-import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from carewalk.functions.evaluation import evaluate_once
 from carewalk.operators.joins import lookup
 from carewalk.operators.parallelism import spread
-from carewalk.sources.folders import with_empty_files
+from carewalk.sources.folders import unescape_path, with_empty_files
 from carewalk.sources.scratch import materialize
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -40,12 +39,12 @@ def lines_of_folder(spark: SparkSession, folder: str, encoding: str) -> DataFram
     """The `file_name`, `position` and `line` of all files in a folder. Tasks share a large file."""
     scan = spark.read.text(folder, lineSep="\n")
     lines = scan.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        unescape_path(F.col("_metadata.file_name")).alias("file_name"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
         F.regexp_replace(F.decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("line"),
     )
     # Positions identify the header line in two branches of the plan, so they must be fixed first.
-    return with_empty_files(materialize(lines), scan, posixpath.basename)
+    return with_empty_files(materialize(lines), scan, lambda path: F.substring_index(path, "/", -1))
 
 
 def lines_of_bodies(files: DataFrame, encoding: str) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from contextlib import closing
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
@@ -19,6 +18,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, by which any session finds the folder."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted names within a subfolder; none if it does not exist."""
         target = self._resolve(subfolder)
@@ -39,16 +43,30 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file, which may be a new version of an earlier one."""
+        with closing(self._files.create(self._resolve(name), True)) as stream:
+            stream.write(text.encode())
+
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
 
-def with_empty_files(rows: DataFrame, scan: DataFrame, name_of: Callable[[str], str]) -> DataFrame:
+def with_empty_files(rows: DataFrame, scan: DataFrame, name_of: Callable[[Column], Column]) -> DataFrame:
     """`rows`, plus a row with only a `file_name` for each zero-byte file that `scan` lists but skips.
 
-    `name_of` turns a file's full path into the `file_name` that its rows would have had.
+    `name_of` turns a file's full path into the `file_name` that its rows would have had. The paths come from the
+    listing that Spark holds for the scan anyway, and never leave the JVM.
     """
-    names = pa.array([name_of(unquote(path)) for path in scan.inputFiles()], pa.string())
-    listed = rows.sparkSession.createDataFrame(pa.table({"file_name": names}))
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    listed = listing.select(name_of(unescape_path(F.col("value"))).alias("file_name"))
     skipped = listed.join(rows.select("file_name").distinct(), "file_name", "left_anti")
     return rows.unionByName(skipped, allowMissingColumns=True)
+
+
+def unescape_path(path: Column) -> Column:
+    """The path that a URI spells with percent signs. A plus sign stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

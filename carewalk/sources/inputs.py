@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The prefix of a source that is a name in the catalog instead of a path.
+CATALOG = "table:"
+
 SCHEMAS = {
     "plan_enrollment": {
         "contract_id": "string",
@@ -69,6 +73,7 @@ SCHEMAS = {
     },
     "providers": {"npi": "string"},
 }
+SCHEMAS["fetch_replies"] = {**SCHEMAS["model_replies"], "fetched_at": "timestamp_ntz"}
 
 
 class SchemaError(ValueError):
@@ -76,7 +81,9 @@ class SchemaError(ValueError):
 
 
 def location(data_dir: str, table: str) -> str:
-    """Where an input table lies within a data folder."""
+    """Where an input table lies within a data folder, or in the catalog if that is `table:` or `table:DATABASE`."""
+    if data_dir.startswith(CATALOG):
+        return data_dir + table if data_dir == CATALOG else f"{data_dir}.{table}"
     return f"{data_dir}/{table}.parquet"
 
 
@@ -90,9 +97,19 @@ def load_all(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame
     return [load(spark, data_dir, table) for table in tables]
 
 
+def catalog_names(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> dict[str, str]:
+    """A name in the catalog for each input table. Those of a folder get temporary views."""
+    if data_dir.startswith(CATALOG):
+        return {table: location(data_dir, table).removeprefix(CATALOG) for table in tables}
+    names = {table: f"{table}_{uuid.uuid4().hex}" for table in tables}
+    for table, name in names.items():
+        load(spark, data_dir, table).createTempView(name)
+    return names
+
+
 def read_input(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Read a Parquet path, or a catalog table given as `table:NAME`, and check its columns."""
-    name = source.removeprefix("table:")
+    name = source.removeprefix(CATALOG)
     rows = spark.read.parquet(source) if name == source else spark.read.table(name)
     return require_columns(rows, SCHEMAS[table], table)
 

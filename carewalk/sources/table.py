@@ -8,6 +8,7 @@ folders that make up the table. Readers see the old table or the new one, and no
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carewalk.operators.joins import having_keys
+from carewalk.operators.joins import having_keys, lookup
 from carewalk.sources.folders import Folder
 
 _WHOLE_TABLE = "all"
@@ -27,12 +28,16 @@ class Table:
 
     `partition_by` is an expression with few values, such as a month. Its text names the unit that an
     update rewrites. A table must have one writer at a time; one that finds a newer commit fails.
+
+    Rows are brought together by partition before they are written, or every task would make a file in each. Writes
+    that fall into one or two partitions can do without `cluster`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None, cluster: bool = True):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._cluster = cluster
         commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
         self._state = {"version": 0, "schema": None, "folders": {}, "mark": None}
         if commits:
@@ -67,6 +72,23 @@ class Table:
         self._commit(rows, self._write(rows), mark)
         return self.read()
 
+    def replace_and_complete(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """As `replace`, adding what `complete` derives from the written `rows`. Only its columns are kept."""
+        first = self._write_folder(rows)
+        rest = complete(self._spark.read.schema(rows.schema).parquet(f"{self._folder.path}/{first}"))
+        self._commit(rest, {_WHOLE_TABLE: [first, self._write_folder(rest)]})
+        return self.read()
+
+    def expose(self, name: str) -> DataFrame:
+        """Create or replace a view in the catalog through which plain SQL reads the table as it is now."""
+        folders = sorted(folder for partition in self._state["folders"].values() for folder in partition)
+        rows = self.read()
+        literal = [re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path) for path in [self._folder.uri, *folders]]
+        files = f"{literal[0]}/{{{','.join(literal[1:] or [self._write_folder(rows)])}}}"
+        columns = ", ".join(map(_quoted, rows.columns))
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.{_quoted(files)}")
+        return self._spark.read.table(name)
+
     def put(self, partition: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as one named partition, so that storing a batch twice does not double it."""
         self._commit(rows, {**self._state["folders"], partition: [self._write_folder(rows)]})
@@ -106,15 +128,18 @@ class Table:
         """Merge `rows` in, and return the names of the partitions that had to be rewritten.
 
         `resolve` reduces stored and new rows to one per key. If an update can move a key to another
-        partition, name the key in `moving_key`, so that the partition it leaves is rewritten too.
+        partition, name the key in `moving_key`, so that the partition it leaves is rewritten too. That
+        costs a scan of all stored keys.
         """
         if not self.exists:
             return self.replace_partitions(resolve(rows), mark=mark)
-        affected = rows
-        if moving_key:
-            affected = rows.unionByName(having_keys(self.read(), rows, moving_key))
+        if not moving_key:
+            touched = self.partitions_of(rows)
+            return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched, mark)
+        affected = having_keys(self.read(), rows, moving_key).unionByName(rows)
         touched = self.partitions_of(affected)
-        return self.replace_partitions(resolve(self.read(touched).unionByName(rows)), touched, mark)
+        others = lookup(self.read(touched), rows.select(*moving_key), moving_key, "left_anti")
+        return self.replace_partitions(others.unionByName(resolve(affected)), touched, mark)
 
     def compact(self) -> list[str]:
         """Rewrite the partitions that several appends have built up as few files, and return their names."""
@@ -140,7 +165,8 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         if self._partition_by is None:
             return {_WHOLE_TABLE: [self._write_folder(rows)]}
-        folder = self._write_folder(rows.withColumn("part", _partition_name(self._partition_by)), ["part"])
+        rows = rows.withColumn("part", _partition_name(self._partition_by))
+        folder = self._write_folder(rows.hint("rebalance", "part") if self._cluster else rows, ["part"])
         return {unquote(part.removeprefix("part=")): [f"{folder}/{part}"] for part in self._parts(folder)}
 
     def _parts(self, folder: str) -> list[str]:
@@ -162,6 +188,19 @@ class Table:
         self._state = state
 
 
+def bucketed_table(
+    spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None, within: Sequence[str] = ()
+) -> Table:
+    """A table partitioned by a hash of `keys`, so that a change to a few keys reads and rewrites a few buckets.
+
+    Each value of the columns `within` has buckets of its own. Their number, by default the cluster's cores, is
+    part of the partitions' names, and a table that holds rows keeps the number that it has.
+    """
+    stored = Table(spark, path).partitions
+    buckets = int(stored[0].rpartition("-")[2]) if stored else buckets or spark.sparkContext.defaultParallelism
+    return Table(spark, path, F.concat_ws("-", *within, F.pmod(F.xxhash64(*keys), buckets), F.lit(f"of-{buckets}")))
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Store `rows` as the table at `path`, in place of any previous one, and return them as stored."""
     return Table(rows.sparkSession, path).replace(rows)
@@ -172,5 +211,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read()
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _partition_name(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit("null"))

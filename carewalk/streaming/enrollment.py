@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewalk.operators.joins import having_keys, lookup, without_nulls
+from carewalk.operators.joins import having_keys, lookup
 from carewalk.plans.crosswalk import as_entries, deduplicate
-from carewalk.plans.enrollment import CELL, with_plan_keys
+from carewalk.plans.enrollment import CELL, as_cells, cell_table, settle, with_plan_keys
 from carewalk.plans.study import PLAN
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import Table
@@ -17,26 +17,26 @@ from carewalk.streaming.runner import is_new_batch
 class EnrollmentTotals:
     """Keeps `output/totals`: members and cells per snapshot and contract, a restated cell counting once.
 
-    Every count is appended to `output/counts`. A batch looks up its own cells there and adds to the totals
-    only what it changes, so a few late rows never cause a month to be rewritten. Both tables commit the
-    batch's number with their rows, which keeps a repeated batch from counting twice.
+    `output/cells` holds each cell's settled count. A batch reads and rewrites only the buckets of its own cells, and
+    adds to the totals what it changes. Both tables commit the batch's number with their rows, which keeps a repeated
+    batch from counting twice.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        self._counts = Table(spark, f"{output}/counts", partition_by=F.col("snapshot_date"))
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
+        self._cells = cell_table(spark, f"{output}/cells", buckets)
         self.result = Table(spark, f"{output}/totals", partition_by=F.col("snapshot_date"))
 
     def __call__(self, enrollment: DataFrame, batch_id: int) -> None:
-        arrived = without_nulls(enrollment, CELL).select(*CELL, "loaded_at", "enrollment")
+        if not is_new_batch(batch_id, self._cells):
+            return
+        arrived = as_cells(enrollment)
+        earlier = self._cells.read(self._cells.partitions_of(arrived)) if self._cells.exists else arrived.limit(0)
         if is_new_batch(batch_id, self.result):
-            months = self._counts.partitions_of(arrived)
-            earlier = self._counts.read(months) if self._counts.exists else arrived.limit(0)
             sums = _cell_changes(earlier, arrived)
             if self.result.exists:
-                sums = sums.unionByName(self.result.read(months))
+                sums = sums.unionByName(self.result.read(self.result.partitions_of(arrived)))
             self.result.replace_partitions(_summed(sums, ["snapshot_date", "contract_id"]), mark=batch_id)
-        if is_new_batch(batch_id, self._counts):
-            self._counts.append(arrived, mark=batch_id)
+        self._cells.replace_partitions(settle(earlier.unionByName(arrived)), mark=batch_id)
 
 
 class StatusTotals:

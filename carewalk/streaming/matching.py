@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carewalk.sources.table import Table
+from carewalk.streaming.runner import hour_number
 
 
 def page_events(articles: DataFrame, replies: DataFrame) -> DataFrame:
@@ -24,7 +22,7 @@ def match_answers(fetches: DataFrame, answers: DataFrame) -> DataFrame:
     Joining on the clock hour as well as the page keeps a much-fetched page from pairing all its events.
     An answer can only belong to a fetch of its own clock hour or the one before.
     """
-    hour = F.unix_date(F.to_date("at")) * 24 + F.hour("at")
+    hour = hour_number("at")
     fetches = fetches.select("page_url", F.col("at").alias("fetched_at"), hour.alias("hour"))
     answers = answers.select(
         F.col("page_url").alias("answered_url"),
@@ -41,19 +39,19 @@ def match_answers(fetches: DataFrame, answers: DataFrame) -> DataFrame:
 
 
 class AnswerMatches:
-    """Keeps `output/matches` from batches of `page_events`. A late answer corrects its unanswered fetch."""
+    """Keeps `output/matches` from batches of `page_events`. A late answer corrects its unanswered fetch.
+
+    Events and matches are stored by the hour, and a batch recomputes only the hours of fetches that it can affect.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._events = Table(spark, f"{output}/events", partition_by=F.to_date("at"))
-        self.result = Table(spark, f"{output}/matches", partition_by=F.to_date("fetched_at"))
+        self._events = Table(spark, f"{output}/events", partition_by=hour_number("at"))
+        self.result = Table(spark, f"{output}/matches", partition_by=hour_number("fetched_at"))
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        # Near midnight an answer belongs to a fetch of the day before.
-        fetch_days = _widened(self._events.append_distinct(events), -1)
-        fetches = self._events.read(fetch_days).where(F.col("reply_id").isNull())
-        answers = self._events.read(_widened(fetch_days, 1)).where(F.col("reply_id").isNotNull())
-        self.result.replace_partitions(match_answers(fetches, answers), fetch_days)
-
-
-def _widened(days: Iterable[str], shift: int) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in (0, shift)}
+        hours = set(map(int, self._events.append_distinct(events)))
+        is_answer = F.col("reply_id").isNotNull()
+        fetch_hours = hours | {int(hour) - 1 for hour in self._events.partitions_of(events.where(is_answer))}
+        fetches = self._events.read(map(str, fetch_hours)).where(~is_answer)
+        answers = self._events.read(str(hour + later) for hour in fetch_hours for later in (0, 1)).where(is_answer)
+        self.result.replace_partitions(match_answers(fetches, answers))

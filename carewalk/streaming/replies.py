@@ -11,10 +11,11 @@ from carewalk.enforcement.fields import cleaned
 from carewalk.enforcement.replay import REPLY_ORDER
 from carewalk.functions.numbers import sum_or_zero
 from carewalk.inference.calls import TOKEN_COUNTS
-from carewalk.inference.triage import triage
+from carewalk.inference.triage import accept_repeated_keys, triage
 from carewalk.operators.ordering import latest_per_key
 from carewalk.sources.scratch import materialize
-from carewalk.sources.table import Table
+from carewalk.sources.table import Table, bucketed_table
+from carewalk.streaming.runner import hour_number
 
 RECORD_FIELDS = [
     "case_status",
@@ -30,41 +31,43 @@ RECORD_FIELDS = [
 class LatestRecords:
     """Keeps `output/records`, each page's newest usable reply, and the unusable ones in `output/quarantine`.
 
-    Records are stored by the day of their reply. A batch rewrites its own days, and those from which it
-    displaces a record.
+    Both are stored in hash buckets of the page, and a batch reads only the buckets of its own pages. A reply is
+    quarantined once, however often it arrives.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
+        accept_repeated_keys(spark)
         self._fields = cleaned(RECORD_FIELDS)
-        self.quarantine = Table(spark, f"{output}/quarantine")
-        self.result = Table(spark, f"{output}/records", partition_by=F.to_date("received_at"))
+        self.quarantine = bucketed_table(spark, f"{output}/quarantine", ["page_url"], buckets)
+        self.result = bucketed_table(spark, f"{output}/records", ["page_url"], buckets)
 
     def __call__(self, replies: DataFrame, batch_id: int) -> None:
         call, failed = ["page_url", "reply_id", "received_at"], F.col("error").isNotNull()
         unusable_reply = F.when(failed, F.col("reply")).alias("reply")
         batch = materialize(triage(replies).select(*call, *self._fields, unusable_reply, "error"))
-        self.quarantine.put(f"batch-{batch_id}", batch.where(failed).select(*call, "reply", "error"))
+        self.quarantine.append_distinct(batch.where(failed).select(*call, "reply", "error"))
         newest = partial(latest_per_key, keys=["page_url"], order_by=REPLY_ORDER)
-        self.result.upsert(batch.where(~failed).drop("reply", "error"), newest, moving_key=["page_url"])
+        self.result.upsert(batch.where(~failed).drop("reply", "error"), newest)
 
 
 class HourlyUsage:
     """Keeps `output/hours`: calls, failures and tokens per clock hour, each call counting once.
 
-    Repeats of a call carry the same time, so they meet in one day of `output/calls` however late they are.
+    Repeats of a call carry the same time, so they meet in one hour of `output/calls` however late they are. A batch
+    reads the calls of its own hours only.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._calls = Table(spark, f"{output}/calls", partition_by=F.to_date("hour_start"))
+        accept_repeated_keys(spark)
+        self._calls = Table(spark, f"{output}/calls", partition_by=hour_number("hour_start"))
         self.result = Table(spark, f"{output}/hours", partition_by=F.to_date("hour_start"))
 
     def __call__(self, replies: DataFrame, batch_id: int) -> None:
         # `date_trunc` would go through the session's time zone, in which some hours do not exist.
         hour = F.to_date("received_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("received_at"))
-        calls = triage(replies).select("reply_id", hour.alias("hour_start"), "error", *TOKEN_COUNTS)
-        days = self._calls.append_distinct(calls)
+        calls = materialize(triage(replies).select("reply_id", hour.alias("hour_start"), "error", *TOKEN_COUNTS))
         hours = (
-            self._calls.read(days)
+            self._calls.read(self._calls.append_distinct(calls))
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("n_calls"),
@@ -74,4 +77,7 @@ class HourlyUsage:
             )
             .withColumn("cached_share", F.try_divide("cached_tokens", F.col("input_tokens") + F.col("cached_tokens")))
         )
-        self.result.replace_partitions(hours, days)
+        if self.result.exists:
+            same_days = self.result.read(self.result.partitions_of(calls))
+            hours = hours.unionByName(same_days.join(calls.select("hour_start").distinct(), "hour_start", "left_anti"))
+        self.result.replace_partitions(hours)

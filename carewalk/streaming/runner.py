@@ -1,15 +1,16 @@
 """Reading arriving files, and applying each batch of them to stored tables.
 
 No job here may drop a late row, so none can use a watermark, and Spark's state store would grow without
-end. What must be remembered is kept in tables partitioned by time instead, of which a batch reads only the
-partitions that it touches.
+end. What must be remembered is kept in tables partitioned by the hour or by a hash of the key instead, of
+which a batch reads only the partitions that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carewalk.sources.inputs import schema_ddl
@@ -40,3 +41,8 @@ def start(stream: DataFrame, sink: BatchSink, output: str, every: str | None = N
 def is_new_batch(batch_id: int, table: Table) -> bool:
     """Whether a table that marks its commits with batch numbers has yet to take this batch."""
     return table.mark is None or batch_id > table.mark
+
+
+def hour_number(time: str) -> Column:
+    """The clock hours from 1970 to a time without a zone. The session's time zone, which skips hours, plays no part."""
+    return F.unix_date(F.to_date(time)) * 24 + F.hour(time)

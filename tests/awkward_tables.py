@@ -61,26 +61,25 @@ REPLY_VALUES = {
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     """Write all input tables to `folder` and return its path."""
     random = Random(seed)
-    return _write(
-        folder,
-        {
-            "state_codes": [("TX", "Texas"), ("OH", "Ohio")],
-            "plan_enrollment": _with_repeats(random, [_enrollment(random) for _ in range(900)]),
-            "plan_landscape": _with_repeats(random, [_listing(random) for _ in range(700)]),
-            "plan_crosswalk": _with_repeats(random, _crosswalk(random)),
-            "crosswalk_files": [(f"_file {number}+%.gz", _crosswalk_file(random)) for number in range(8)],
-            "enforcement_articles": _with_repeats(random, _articles(random)),
-            "model_replies": _with_repeats(random, [_call(random, number) for number in range(130)]),
-            "shared_catalogs": [
-                ("public/providers.xml", "public", _dictionary(random, ["NPI", "npi", "gndr", "tot_benes", "gone"])),
-                ("public/broken.xml", "public", "<dataset>"),
-                *[(f"{kind}/{n}.xml", kind, _dictionary(random)) for kind in ("public", "standard") for n in "bAé"],
-            ],
-            "org_catalogs": [_upload(random, number) for number in random.sample(range(100), 50)],
-            "org_profiles": [_profile(random, number) for number in range(1, 12)],
-            "providers": [_provider(random, number) for number in range(80)],
-        },
-    )
+    tables = {
+        "state_codes": [("TX", "Texas"), ("OH", "Ohio")],
+        "plan_enrollment": _with_repeats(random, [_enrollment(random) for _ in range(900)]),
+        "plan_landscape": _with_repeats(random, [_listing(random) for _ in range(700)]),
+        "plan_crosswalk": _with_repeats(random, _crosswalk(random)),
+        "crosswalk_files": [(f"_file {number}+%.gz", _crosswalk_file(random)) for number in range(8)],
+        "enforcement_articles": _with_repeats(random, _articles(random)),
+        "model_replies": _with_repeats(random, [_call(random, number) for number in range(130)]),
+        "shared_catalogs": [
+            ("public/providers.xml", "public", _dictionary(random, ["NPI", "npi", "gndr", "tot_benes", "gone"])),
+            ("public/broken.xml", "public", "<dataset>"),
+            *[(f"{kind}/{n}.xml", kind, _dictionary(random)) for kind in ("public", "standard") for n in "bAé"],
+        ],
+        "org_catalogs": [_upload(random, number) for number in random.sample(range(100), 50)],
+        "org_profiles": [_profile(random, number) for number in range(1, 12)],
+        "providers": [_provider(random, number) for number in range(80)],
+    }
+    rereads = [_fetch_call(random, number, random.choice(tables["enforcement_articles"])) for number in range(150)]
+    return _write(folder, {**tables, "fetch_replies": _with_repeats(random, rereads)})
 
 
 def write_empty_tables(folder: Path) -> str:
@@ -185,6 +184,10 @@ def _call(random: Random, reply_id: int) -> tuple:
     return reply_id, random.choice(URLS), received_at, reply, *_pick(random, *[[None, 0, 7, 120]] * 3)
 
 
+def _fetch_call(random: Random, reply_id: int, fetch: tuple) -> tuple:
+    return reply_id, fetch[0], fetch[-1], *_call(random, reply_id)[2:]
+
+
 def _dictionary(random: Random, names: list[str] | None = None) -> str:
     names = names or ["npi", "NPI", "state", "zip_code", "claims_paid", "drug_dose", "nurse", ""]
     descriptions = ["Dose of a drug", "Claims &amp; costs", " Région nurse ", "audit", ""]

@@ -10,9 +10,10 @@ from tests.support import MANY_TASKS, changed_settings, data_dir
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # A zone with daylight saving shows that no result depends on the session's time zone.
     settings = {"spark.driver.memory": "4g", "spark.sql.session.timeZone": "America/New_York"}
+    settings["spark.sql.warehouse.dir"] = str(tmp_path_factory.mktemp("warehouse"))
     # As on a cluster, a task that fails gets another attempt.
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")

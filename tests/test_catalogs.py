@@ -15,7 +15,7 @@ from carewalk.inference.model import Completion, Model
 from carewalk.sources.dictionaries import read_dictionary_folder
 from carewalk.sources.inputs import load_all
 from carewalk.sources.table import read_table
-from tests.support import assert_rows, records_of
+from tests.support import assert_rows, make_input, records_of
 
 PROMPT_INPUTS = ["org_profiles", "org_catalogs", "shared_catalogs"]
 
@@ -129,12 +129,44 @@ def test_prompts(spark, folder):
     assert_rows(queries.project_idea_prompts(spark, folder), expected)
 
 
-def test_prompts_refuse_an_incomplete_template_and_oversized_catalogs(spark, awkward_dir):
+def test_prompts_refuse_an_incomplete_template(spark, awkward_dir):
     tables = load_all(spark, awkward_dir, *PROMPT_INPUTS)
     with pytest.raises(ValueError, match="placeholders: catalogs"):
         ideas.build_prompts(*tables, template="{profile}")
-    with pytest.raises(ValueError, match="the limit is 10"):
-        ideas.build_prompts(*tables, max_attached_chars=10)
+
+
+def test_an_oversized_or_unknown_owner_affects_nobody_else(spark, output):
+    small, large = "<dataset/>", f"<dataset><!-- {'x' * 600} --></dataset>"
+    files = [(1, "a", small), (2, "a", large), (2, "b", large), (999, "a", large), (999, "b", large)]
+    uploads = [dict(zip(["file_id", "org_id", "file_name", "body"], (n, *file))) for n, file in enumerate(files)]
+    tables = (
+        make_input(spark, "org_profiles", [{"org_id": owner} for owner in (1, 2, 3)]),
+        make_input(spark, "org_catalogs", uploads),
+        make_input(spark, "shared_catalogs", [{"file_name": "s", "catalog_kind": "standard", "body": large}]),
+    )
+    prompts = ideas.build_prompts(*tables, max_bytes=1_000)
+    assert_rows(
+        prompts.selectExpr("org_id", "attachments", "attached_chars", "prompt IS NULL", "reason IS NOT NULL"),
+        [
+            (1, ["a"], len(small), False, False),
+            (2, None, 2 * len(large), True, True),
+            (3, ["s"], len(large), False, False),
+        ],
+    )
+    projects = ideas.generate_ideas(prompts, None, output).select("org_id", "error")
+    assert_rows(projects, [(1, "unanswered"), (2, "no_prompt"), (3, "unanswered")])
+    assert_rows(ideas.build_prompts(*tables, max_bytes=100).where("reason IS NULL").select("org_id"), [(1,)])
+
+
+def test_namespaces_change_nothing(spark, output):
+    category = '<category name="c"{}><field name="f"/></category>'
+    bodies = [
+        f'<dataset xmlns="urn:x">{category.format("")}</dataset>',
+        f'<dataset xsi:noNamespaceSchemaLocation="d.xsd">{category.format("")}</dataset>',
+        "<dataset>" + category.format(' xmlns="urn:y"') + "</dataset>",
+    ]
+    files = spark.createDataFrame([(body,) for body in bodies], "body string")
+    assert_rows(load_fields(files, output).select("category", "field"), [("c", "f")] * 3)
 
 
 def test_ideas_are_asked_for_again_only_where_there_are_none(spark, output):

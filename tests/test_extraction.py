@@ -14,18 +14,19 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from carewalk.enforcement.audits import grounding
-from carewalk.enforcement.extraction import answer_pages, extract, first_pages
-from carewalk.enforcement.fields import REQUESTED_KEYS, SYSTEM_PROMPT
+from carewalk.enforcement.extraction import answer_pages, extract, extract_again, first_pages, pending_pages
+from carewalk.enforcement.fields import AMOUNT, CASE_RECORD, DATE, LIST, REQUESTED_KEYS, TEXT, Field, RecordSpec
 from carewalk.enforcement.records import numbered_pages
 from carewalk.enforcement.replay import best_reply_model
 from carewalk.enforcement.reports import case_timelines
 from carewalk.inference import calls
 from carewalk.inference.hosted import HostedClient, hosted_model
 from carewalk.inference.model import Completion, Limits, Model, Request
+from carewalk.inference.results import RunResults
 from carewalk.reports import REPORTS
-from carewalk.sources.inputs import SchemaError, load_all
+from carewalk.sources.inputs import SchemaError, load, load_all
 from carewalk.sources.table import read_table
-from tests.support import Stop, assert_rows, make_input, stop_before_commit
+from tests.support import Stop, assert_rows, make_input, physical_plan, stop_before_commit
 
 
 class Witness:
@@ -91,7 +92,7 @@ def test_failures_become_rows_and_the_page_outranks_the_model(spark, pages, witn
     )
     assert witness.titles() == "abcd"
     for call in witness.calls():
-        assert (call["system"], call["temperature"], call["max_tokens"]) == (SYSTEM_PROMPT, 0, 4096)
+        assert (call["system"], call["temperature"], call["max_tokens"]) == (CASE_RECORD.system_prompt, 0, 4096)
     log = read_table(spark, f"{output}/runs/1/replies")
     assert_rows(log.where("failure IS NOT NULL").select("page_url", "failure"), [("b", "TimeoutError: too slow")])
 
@@ -105,7 +106,7 @@ def test_stored_records_give_the_same_reports_as_the_reply_log(spark, awkward_di
 
 def test_the_system_prompt_asks_for_all_19_keys():
     assert len(REQUESTED_KEYS) == 19
-    assert all(f"- {key} (" in SYSTEM_PROMPT for key in REQUESTED_KEYS)
+    assert all(f"- {key} (" in CASE_RECORD.system_prompt for key in REQUESTED_KEYS)
 
 
 def test_later_runs_pay_only_for_unfinished_pages(pages, witness, output):
@@ -136,6 +137,88 @@ def test_changed_pages_are_read_again_only_on_request(pages, witness, output):
     assert_rows(records.select("article_id", "subject_name", "last_run"), [(0, "a", 1), (1, "B", 3), (2, "c", 1)])
 
 
+def test_rereading_replaces_only_on_success_and_resends_only_failures(spark, pages, witness, output):
+    extract(pages("abc"), witness.model(), output)
+    edits = {"title": F.upper("title"), "fetched_at": F.expr("fetched_at + INTERVAL 1 DAY")}
+    articles, model = pages("abc").union(pages("abc").withColumns(edits)), witness.model({"B": "{}", "C": "sorry"})
+    for table in ("rereads", "records"):
+        with stop_before_commit(table), pytest.raises(Stop):
+            extract_again(articles, pages("bbc"), model, output)
+
+    for paid in ("BCabc", "BCCabc"):
+        records = extract_again(articles, pages("bbc"), model, output)
+        assert_rows(
+            records.select("title", "subject_name", "error", "outcome", "new_error"),
+            [
+                ("a", "a", None, "not_sent", None),
+                ("B", None, None, "replaced", None),
+                ("c", "c", None, "failed", "no_json"),
+            ],
+        )
+        assert witness.titles() == paid
+    assert {row.fetched_at for row in read_table(spark, f"{output}/rereads").collect()} == {datetime(2025, 1, 2)}
+    assert read_table(spark, f"{output}/runs/1/replies").count() == 3
+
+
+def test_the_rereading_report_takes_the_answers_to_each_changed_page_s_latest_fetch(spark, awkward_dir, output):
+    old = {row.page_url: row for row in REPORTS["extract_records"](spark, awkward_dir).collect()}
+    changed = {row.page_url for row in REPORTS["changed_article_requeue"](spark, awkward_dir).collect()}
+    log = load(spark, awkward_dir, "fetch_replies")
+    to_latest = [row for row in log.collect() if row.fetched_at == old[row.page_url].fetched_at]
+    current = spark.createDataFrame(to_latest, log.schema)
+
+    expected = []
+    for new in extract(load(spark, awkward_dir, "enforcement_articles"), best_reply_model(current), output).collect():
+        kept = old[new.page_url]
+        if new.page_url not in changed:
+            expected.append((*kept, "not_sent", None, None))
+        else:
+            record, outcome = (kept, "failed") if new.error else (new[: len(kept)], "replaced")
+            expected.append((*record, outcome, new.reply_id, new.error))
+    assert {row[-3] for row in expected} == {"not_sent", "failed", "replaced"}
+    assert_rows(REPORTS["changed_article_reextraction"](spark, awkward_dir), expected)
+
+
+def test_the_caller_s_fields_drive_the_prompt_the_cleaning_and_the_columns(pages, witness, output):
+    fields = [Field("violation_types", TEXT), Field("others", LIST, key="co.defendants"), Field("fine", AMOUNT)]
+    spec = RecordSpec([*fields, Field("began", DATE), Field("site", DATE)], date_forms=["early {year}"])
+    record = {"violation_types": ["x", "y"], "co.defendants": "Bo", "co": {"defendants": "no"}, "fine": "$5"}
+    replies = {"a": json.dumps(record | {"began": "Early 2021", "site": "early 1999"}), "b": '{"began": "2021"}'}
+
+    records = extract(pages("ab").withColumn("site", F.lit("early 2020")), witness.model(replies), output, spec=spec)
+    own = date(2020, 1, 1)
+    assert_rows(records.select(spec.names), [("x; y", ["Bo"], 5.0, date(2021, 1, 1), own), (*[None] * 4, own)])
+    asked = [line.split()[1] for line in witness.calls()[0]["system"].splitlines() if line.startswith("- ")]
+    assert asked == ["violation_types", "co.defendants", "fine", "began", "site"]
+    with pytest.raises(SchemaError, match="other fields"):
+        extract(pages("ab"), witness.model(), output)
+
+
+@pytest.mark.parametrize(
+    ("fields", "complaint"),
+    [([("a", "money")], "unknown kinds"), ([("a", TEXT), ("A", LIST)], "repeated"), ([("error", TEXT)], "job needs")],
+)
+def test_a_wrong_field_list_is_refused_before_any_call(pages, witness, output, fields, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        extract(pages("a"), witness.model(), output, spec=RecordSpec([Field(*field) for field in fields]))
+    assert not witness.calls()
+
+
+def test_without_a_model_pages_are_stored_as_unanswered_and_sent_later(spark, pages, witness, output):
+    columns = ["page_url", "subject_name", "error", "runs_sent"]
+    assert_rows(extract(pages("a"), None, output).select(columns), [("a", None, "unanswered", 0)])
+    assert read_table(spark, f"{output}/runs/1/requests").count() == 1
+    assert_rows(extract(pages("a"), witness.model(), output).select(columns), [("a", "a", None, 1)])
+
+
+def test_the_text_of_finished_pages_is_dropped_before_the_shuffle(spark, pages, witness, output):
+    extract(pages("ab"), witness.model(), output)
+    pending = pending_pages(pages("abc"), RunResults(spark, f"{output}/records", "page_url"))
+    _, before_the_only_shuffle = physical_plan(pending).split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in before_the_only_shuffle
+    assert_rows(pending.select("page_url", "article_id"), [("c", 2)])
+
+
 def test_a_lost_worker_loses_and_doubles_no_record(pages, output):
     def client(request):
         if "article_id: 3\n" in request.prompt and TaskContext.get().attemptNumber() == 0:
@@ -197,7 +280,9 @@ def test_the_pacer_gives_each_task_its_part_of_both_rates(monkeypatch):
     pacer = calls.Pacer(Limits(requests_per_minute=120, input_tokens_per_minute=6_000), tasks=2)
     for prompt in ("", "x" * 1_500, "", ""):
         pacer.wait(Request("", prompt))
-    assert waits == [1.0, 11.0, 12.0]
+    pacer.back_off(30)
+    pacer.wait(Request("", ""))
+    assert waits == [1.0, 11.0, 12.0, 30.0]
 
 
 def test_limits_must_be_positive():
@@ -235,6 +320,23 @@ def test_a_refusal_is_a_failed_call():
     assert sent["extra_body"] is None
 
 
+def test_a_throttled_call_is_retried_through_the_pacer_and_counted(pages, output):
+    def create(**_):
+        busy = OSError()
+        busy.status_code, busy.response = 429, SimpleNamespace(headers={"retry-after": "0"})
+        raise busy
+
+    model = hosted_model("name", Limits(), open_sdk=lambda: SimpleNamespace(messages=SimpleNamespace(create=create)))
+    answered = answer_pages(numbered_pages(pages("a")), model, output, max_attempts=2)
+    assert_rows(answered.select("attempts", "error"), [(2, "call_failed")])
+    assert read_table(answered.sparkSession, f"{output}/replies").first().failure.startswith("Throttled")
+
+
+def test_the_sdk_does_not_retry_by_itself(monkeypatch):
+    monkeypatch.setitem(sys.modules, "anthropic", SimpleNamespace(Anthropic=dict))
+    assert hosted_model("name", Limits()).connect().sdk == {"max_retries": 0}
+
+
 def test_a_missing_sdk_is_explained(monkeypatch):
     monkeypatch.setitem(sys.modules, "anthropic", None)
     with pytest.raises(RuntimeError, match="package on every executor"):

@@ -26,7 +26,7 @@ def check(spark):
 
 
 def of_json(function):
-    return lambda text: function(F.parse_json(text))
+    return lambda text: function(json_values.parse_single_value(text))
 
 
 def test_amounts(check):
@@ -93,6 +93,31 @@ def test_json_as_list_amount_and_date(check):
     check(of_json(json_values.as_date), dates | dict.fromkeys(["2019.0", "-2019", '["2019"]', "true", "null"]))
 
 
+def test_numbers_keep_their_text(check):
+    numbers = ["18.0", "1.50", "12345678.9", "1e400", "-0.0001", "1" * 40, "9" * 1_500]
+    check(of_json(json_values.as_text), {number: number for number in numbers})
+    check(of_json(json_values.as_text_list), {f"[{', '.join(numbers)}]": numbers})
+    nested = {'[18.0, -0.0, 0e5, "1.0 \\" 2.0", [2.50]]': '18.0; 1.0 " 2.0; [2.50]'}
+    nested['{"b": 1.0, "a": 7}'] = '{"a":7,"b":1.0}'
+    check(of_json(json_values.as_text), nested | dict.fromkeys(["{1.5: 2}", "01.5", "1.5.5", "1.", "-", "[1.5 2]"]))
+
+
+def test_dates_in_the_caller_s_forms(check):
+    forms = ["{day}.{month}.{year}", "Early {year} (est.)", "{day} {month_name} {year}"]
+    dates = {"5.3.2021": date(2021, 3, 5), " early 2021 (EST.)": date(2021, 1, 1), "5 mar 2021": date(2021, 3, 5)}
+    check(lambda text: parse_date(text, forms), dates | dict.fromkeys(["5x3x2021", "2021-03-05", "31.2.2021"]))
+    check(lambda text: parse_date(text, []), {"2021": None})
+    for form in ["{month}", "{year} {year}", "{year} {week}"]:
+        with pytest.raises(ValueError, match="date form"):
+            parse_date(F.lit(""), [form])
+
+
+def test_triage_checks_the_session_instead_of_changing_it(spark, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    with pytest.raises(RuntimeError, match="accept_repeated_keys"):
+        triage(spark.sql("SELECT '{}' AS reply"))
+
+
 def test_json_types(check):
     types = {'"1"': "string", "1.5": "number", "1e3": "number", "true": "boolean", "[]": "array", "{}": "object"}
     check(of_json(json_values.json_type), types | {"null": "null"})

@@ -7,11 +7,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from carewalk.operators import copies, graphs
 from carewalk.operators.copies import collapse_copies, expand_copies
 from carewalk.operators.graphs import connected_components, flow_to_ends
 from carewalk.operators.joins import lookup
 from carewalk.operators.ordering import latest_per_key, number_rows, scan_groups, top_per_group
-from carewalk.operators.spelling import nearest_spelling
+from carewalk.operators.spelling import close_pairs, nearest_spelling
 from carewalk.operators.statistics import weighted_percentiles
 from tests.support import assert_rows, physical_plan
 
@@ -129,13 +130,42 @@ def test_connected_components_joins_chains_and_hubs_across_chunks(spark, setting
 
 def test_flow_to_ends_sums_all_routes_of_a_long_graph(spark):
     random = Random(4)
-    successors = {n: random.sample(range(n + 1, n + 4), random.choice([0, 1, 1, 2, 2, 3])) for n in range(40)}
+    next_layers = [range(n // 3 * 3 + 3, n // 3 * 3 + 6) for n in range(120)]
+    successors = {n: random.sample(layer, random.choice([0, 1, 1, 2, 2, 3])) for n, layer in enumerate(next_layers)}
     ends = defaultdict(Counter)
-    for node in reversed(range(43)):
+    for node in reversed(range(123)):
         for successor in successors.get(node, []):
             ends[node].update({end: share / len(successors[node]) for end, share in ends[successor].items()})
         ends[node] = ends[node] or Counter({node: 1.0})
 
-    edges = [(node, successor) for node, onward in successors.items() for successor in onward or [None]]
-    flows = flow_to_ends(spark.createDataFrame(edges, "src int, dst int"), longest_path=40)
+    edges = [(node // 3, node, successor) for node, onward in successors.items() for successor in onward or [None]]
+    flows = flow_to_ends(spark.createDataFrame(edges, "layer int, src int, dst int"))
     assert_rows(flows, [(node, end, share) for node in successors for end, share in ends[node].items()])
+
+
+def test_flow_to_ends_builds_no_pairs_across_a_hub(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: sizes.append(rows.count()) or rows)
+    edges = [edge for n in range(1_000) for edge in [(0, f"a{n}", "hub"), (1, "hub", f"b{n}"), (2, f"b{n}", "end")]]
+    flows = flow_to_ends(spark.createDataFrame(edges, "layer int, src string, dst string"))
+    assert_rows(flows, [(start, "end", 1.0) for start in {start for _, start, _ in edges}])
+    assert sizes == [1, 1_000]
+
+
+def test_published_copies_are_shuffled_only_beyond_a_few_per_row(spark, output, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(copies, "spread", lambda rows: shuffled.extend(rows.select("key").collect()) or rows)
+    counts = {"none": 0, "one": 1, "some": 4, "many": 9}
+    rows = spark.createDataFrame(counts.items(), "key string, copies long")
+    assert_rows(copies.publish_copies(rows, output, in_place=4), [(key,) for key in Counter(counts).elements()])
+    assert shuffled == [("many",)]
+
+
+def test_close_pairs_are_all_those_within_one_edit(spark):
+    random = Random(6)
+    left, right = (
+        spark.createDataFrame({("".join(random.choices("ab", k=random.randrange(7))),) for _ in range(60)}, [name])
+        for name in ("one", "other")
+    )
+    expected = left.crossJoin(right).selectExpr("*", "levenshtein(one, other) AS distance").where("distance <= 1")
+    assert_rows(close_pairs(left, right), expected)

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from carewalk.plans.landscape import counted_listings
+from carewalk.plans.study import Study
 from carewalk.reports import REPORTS
+from carewalk.sources.inputs import load
 from tests.support import data_dir, physical_plan
 
 
@@ -38,12 +41,15 @@ def test_reports_force_no_broadcast_cross_join_or_python(plan_of, name):
     assert not re.search("Broadcast|Cartesian|EvalPython|MapIn", plan_of(name))
 
 
-def test_the_study_pushes_its_years_into_the_scans_and_reads_few_columns(plan_of):
+def test_the_study_pushes_its_years_into_the_scans_and_reads_few_columns(spark, plan_of):
     plan = plan_of("deductible_change_overall")
     assert all("EqualTo(from_year,2024)" in scan for scan in scans(plan, "plan_crosswalk"))
-    assert all("GreaterThanOrEqual(snapshot_date,202" in scan for scan in scans(plan, "plan_landscape"))
     assert not any("parent_organization" in scan for scan in scans(plan, "plan_enrollment"))
 
+    listings = counted_listings(load(spark, data_dir("sf0.001"), "plan_landscape"), Study())
+    (only_scan,) = scans(physical_plan(listings), "plan_landscape")
+    assert "GreaterThanOrEqual(snapshot_date,202" in only_scan and "plan_landscape" not in plan
+
 
 @pytest.mark.parametrize(
     "name", ["reply_text_fields", "repeat_reply_agreement", "pending_articles", "sentence_lengths"]

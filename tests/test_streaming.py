@@ -52,7 +52,7 @@ def test_enrollment_totals(spark, awkward_dir, stream_of, output):
     counts = defaultdict(list)
     for month, contract, _, _, _, enrollment, *_ in sql_rows(definition("settled_cells"), awkward_dir):
         counts[month, contract].append(enrollment)
-    sink = run_with_stops(stream_of("plan_enrollment"), lambda: EnrollmentTotals(spark, output), output, "counts")
+    sink = run_with_stops(stream_of("plan_enrollment"), lambda: EnrollmentTotals(spark, output), output, "cells")
     expected = [(*key, sum(filter(None, cells)), len(cells), cells.count(None)) for key, cells in counts.items()]
     assert_rows(sink.result.read(), expected)
 
@@ -83,9 +83,7 @@ def test_latest_records(spark, awkward_dir, stream_of, output):
     at_once = latest_usable(load(spark, awkward_dir, "model_replies"), RECORD_FIELDS)
     assert_rows(records, at_once.select(records.columns))
 
-    errors = errors_of(awkward_dir)
-    arrived = [row["reply_id"] for row in records_of(awkward_dir, "model_replies")]
-    unusable = [(call, errors[call]) for call in arrived if errors[call]]
+    unusable = [(call, error) for call, error in errors_of(awkward_dir).items() if error]
     assert_rows(sink.quarantine.read().select("reply_id", "error"), unusable)
 
 
