@@ -32,7 +32,7 @@ _FULL_WEIGHT = 4
 
 
 def discover_topics(
-    articles: DataFrame, output: str, n_topics: int = 20, passes: int = 10, slots: int = 1 << 14, seed: int = 0
+    articles: DataFrame, output: str, n_topics: int = 20, passes: int = 8, slots: int = 1 << 14, seed: int = 0
 ) -> DataFrame:
     """Each page's `topic_mix`, and its main `topic` with that topic's share and typical words.
 

@@ -26,6 +26,10 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # Local files are cheap to open, so even small ones are worth sharing between the cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # Small batches fall into many partition folders, which all cores should write and no job is needed to list.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     # Tasks are short, so large memory pages and a class loader per session cost more than they save.
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -30,6 +30,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(target))
 
+    def has(self, name: str) -> bool:
+        """Whether a file of that name exists."""
+        return self._files.exists(self._resolve(name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._resolve(name))) as stream:

@@ -21,6 +21,11 @@ from carewalk.operators.joins import having_keys, lookup
 from carewalk.sources.folders import Folder
 
 _WHOLE_TABLE = "all"
+# Names a recent commit, so that opening a table need not list them all.
+_HINT = "commits/recent"
+_HINT_INTERVAL = 16
+# How many folders repeated appends may leave in a partition before they are merged.
+_MOST_FOLDERS = 24
 
 
 class Table:
@@ -38,10 +43,9 @@ class Table:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
         self._cluster = cluster
-        commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
         self._state = {"version": 0, "schema": None, "folders": {}, "mark": None}
-        if commits:
-            self._state = json.loads(self._folder.read_text(f"commits/{commits[-1]}"))
+        if version := self._last_version():
+            self._state = json.loads(self._folder.read_text(_commit_file(version)))
 
     @property
     def exists(self) -> bool:
@@ -116,6 +120,7 @@ class Table:
             return self.append(rows.distinct())
         touched = self.partitions_of(rows)
         self.append(rows.distinct().subtract(self.read(touched).select(rows.columns)))
+        self.compact(_MOST_FOLDERS)
         return touched
 
     def upsert(
@@ -141,9 +146,9 @@ class Table:
         others = lookup(self.read(touched), rows.select(*moving_key), moving_key, "left_anti")
         return self.replace_partitions(others.unionByName(resolve(affected)), touched, mark)
 
-    def compact(self) -> list[str]:
-        """Rewrite the partitions that several appends have built up as few files, and return their names."""
-        scattered = [name for name, folders in self._state["folders"].items() if len(folders) > 1]
+    def compact(self, most_folders: int = 1) -> list[str]:
+        """Rewrite as few files the partitions that appends have spread over more folders, and return their names."""
+        scattered = [name for name, folders in self._state["folders"].items() if len(folders) > most_folders]
         for name in scattered:
             self.put(name, self.read([name]).hint("rebalance"))
         return sorted(scattered)
@@ -162,6 +167,13 @@ class Table:
             found.update([f"data/{write}/{part}" for part in self._parts(f"data/{write}")] or [f"data/{write}"])
         return sorted(f"{self._folder.path}/{name}" for name in found.difference(*self._state["folders"].values()))
 
+    def _last_version(self) -> int:
+        hint = self._folder.read_text(_HINT) if self._folder.has(_HINT) else ""
+        version = int(hint) if hint.isdecimal() else 0
+        while self._folder.has(_commit_file(version + 1)):
+            version += 1
+        return version
+
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         if self._partition_by is None:
             return {_WHOLE_TABLE: [self._write_folder(rows)]}
@@ -184,8 +196,10 @@ class Table:
             "folders": folders,
             "mark": self.mark if mark is None else mark,
         }
-        self._folder.create_text(f"commits/{state['version']:010d}.json", json.dumps(state))
+        self._folder.create_text(_commit_file(state["version"]), json.dumps(state))
         self._state = state
+        if state["version"] % _HINT_INTERVAL == 0:
+            self._folder.write_text(_HINT, str(state["version"]))
 
 
 def bucketed_table(
@@ -211,6 +225,10 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path).read()
 
 
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 

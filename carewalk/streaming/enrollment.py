@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carewalk.operators.joins import having_keys, lookup
+from carewalk.operators.joins import lookup, without_nulls
 from carewalk.plans.crosswalk import as_entries, deduplicate
-from carewalk.plans.enrollment import CELL, as_cells, cell_table, settle, with_plan_keys
+from carewalk.plans.enrollment import CELL, cell_table, with_plan_keys
 from carewalk.plans.study import PLAN
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import Table
@@ -17,9 +17,9 @@ from carewalk.streaming.runner import is_new_batch
 class EnrollmentTotals:
     """Keeps `output/totals`: members and cells per snapshot and contract, a restated cell counting once.
 
-    `output/cells` holds each cell's settled count. A batch reads and rewrites only the buckets of its own cells, and
-    adds to the totals what it changes. Both tables commit the batch's number with their rows, which keeps a repeated
-    batch from counting twice.
+    `output/cells` holds each cell's settled count. A batch reads and rewrites only the buckets of its own cells, noting
+    beside each count what it was before, and then adds the differences to the totals. Both tables commit the batch's
+    number with their rows, which keeps a repeated batch from counting twice.
     """
 
     def __init__(self, spark: SparkSession, output: str, buckets: int | None = None):
@@ -27,16 +27,16 @@ class EnrollmentTotals:
         self.result = Table(spark, f"{output}/totals", partition_by=F.col("snapshot_date"))
 
     def __call__(self, enrollment: DataFrame, batch_id: int) -> None:
-        if not is_new_batch(batch_id, self._cells):
-            return
-        arrived = as_cells(enrollment)
-        earlier = self._cells.read(self._cells.partitions_of(arrived)) if self._cells.exists else arrived.limit(0)
+        arrived = without_nulls(enrollment, CELL).select(*CELL, F.struct("loaded_at", "enrollment").alias("count"))
+        touched = self._cells.partitions_of(arrived)
+        if is_new_batch(batch_id, self._cells):
+            earlier = self._cells.read(touched) if self._cells.exists else arrived.limit(0)
+            self._cells.replace_partitions(_settled(earlier, arrived), mark=batch_id)
         if is_new_batch(batch_id, self.result):
-            sums = _cell_changes(earlier, arrived)
+            sums = _changes(self._cells.read(touched))
             if self.result.exists:
                 sums = sums.unionByName(self.result.read(self.result.partitions_of(arrived)))
             self.result.replace_partitions(_summed(sums, ["snapshot_date", "contract_id"]), mark=batch_id)
-        self._cells.replace_partitions(settle(earlier.unionByName(arrived)), mark=batch_id)
 
 
 class StatusTotals:
@@ -66,24 +66,20 @@ class StatusTotals:
         self.result.replace(_summed(sums, key), mark=batch_id)
 
 
-def _cell_changes(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """For each cell, by how much the arrived counts change its members, its existence and its hiding."""
-    arrived, earlier = (rows.withColumn("cell_hash", F.xxhash64(*CELL)) for rows in (arrived, earlier))
-    # Hashes are enough to pick the earlier counts: a cell that is picked by mistake changes by nothing.
-    restated = having_keys(earlier, arrived, ["cell_hash"])
-    count = F.struct("loaded_at", "enrollment")
-    return (
-        arrived.withColumn("known", F.lit(False))
-        .unionByName(restated.withColumn("known", F.lit(True)))
-        .groupBy(*CELL)
-        .agg(F.max(F.when(F.col("known"), count)).alias("old"), F.max(count).alias("new"))
-        .selectExpr(
-            "snapshot_date",
-            "contract_id",
-            "coalesce(new.enrollment, 0) - coalesce(old.enrollment, 0) AS members",
-            "bigint(old IS NULL) AS n_cells",
-            "bigint(new.enrollment IS NULL) - bigint(old IS NOT NULL AND old.enrollment IS NULL) AS hidden_cells",
-        )
+def _settled(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each cell's winning `count`, and as `old` the one that it had before these rows arrived."""
+    rows = arrived.unionByName(earlier.withColumn("old", F.col("count")), allowMissingColumns=True)
+    return rows.groupBy(*CELL).agg(F.max("count").alias("count"), F.max("old").alias("old"))
+
+
+def _changes(cells: DataFrame) -> DataFrame:
+    """By how much each changed cell changes the members, the cells and the hidden cells of its contract."""
+    return cells.where("count IS DISTINCT FROM old").selectExpr(
+        "snapshot_date",
+        "contract_id",
+        "coalesce(count.enrollment, 0) - coalesce(old.enrollment, 0) AS members",
+        "bigint(old IS NULL) AS n_cells",
+        "bigint(count.enrollment IS NULL) - bigint(old IS NOT NULL AND old.enrollment IS NULL) AS hidden_cells",
     )
 
 

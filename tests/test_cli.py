@@ -1,5 +1,6 @@
 """The commands, run in the tests' own session."""
 
+import json
 import shutil
 
 import pytest
@@ -54,6 +55,20 @@ def test_a_trial_extraction(spark, run, awkward_dir, output):
     assert read_table(spark, f"{output}/records").count() == 3
 
 
+def test_an_extraction_of_the_caller_s_fields_is_read_through_a_view(spark, run, awkward_dir, tmp_path, output):
+    spec = {"fields": [{"name": "role", "kind": "list", "key": "subject_role"}], "date_forms": ["{year}"]}
+    (tmp_path / "own.json").write_text(json.dumps(spec))
+    articles, replies = location(awkward_dir, "enforcement_articles"), location(awkward_dir, "model_replies")
+    run("extract", "--articles", articles, "--replay", replies, "--fields", tmp_path / "own.json", "--output", output)
+    run("expose", f"{output}/records", "roles")
+    assert not spark.sql("SELECT * FROM roles WHERE array_contains(role, ' X ')").isEmpty()
+
+    (tmp_path / "known").mkdir()
+    run("describe-tables", "default.roles", "--files", tmp_path / "known", "--output", tmp_path / "described")
+    assert '<field name="role"' in (tmp_path / "described" / "roles.xml").read_text()
+    spark.sql("DROP VIEW roles")
+
+
 def test_a_stream_waits_for_its_first_file(spark, run, awkward_dir, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from carewalk.plans.enrollment import SnapshotStore
+from carewalk.plans.enrollment import SnapshotStore, cell_table
 from carewalk.sources.table import Table
 from carewalk.streaming.enrollment import EnrollmentTotals
 from carewalk.streaming.matching import AnswerMatches, page_events
@@ -69,7 +69,10 @@ def test_new_rows_under_a_used_name_are_merged_and_old_ones_not_doubled(spark, o
 def test_enrollment_totals_read_one_bucket_of_settled_cells(spark, rows_read, output):
     sink = EnrollmentTotals(spark, output, buckets=16)
     sink(cells(spark, [*map(str, range(800))] * 3, 1), 0)
-    assert rows_read(lambda: sink(cells(spark, ["7"], 5), 1))["cells"] < 80
+    stored, late = cell_table(spark, f"{output}/cells", None), cells(spark, ["7"], 5)
+    bucket_size = stored.read(stored.partitions_of(late)).count()
+    # The bucket is read as it was, and again as rewritten, to sum its changes.
+    assert rows_read(lambda: sink(late, 1))["cells"] == 2 * bucket_size and bucket_size < 80
     assert_rows(sink.result.read().select("members", "n_cells"), [(804, 800)])
 
 

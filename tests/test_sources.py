@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carewalk.operators.ordering import latest_per_key
 from carewalk.sources.delimited import DelimitedFormat, lines_of_bodies, lines_of_folder, parse_lines
+from carewalk.sources.folders import Folder
 from carewalk.sources.inputs import SchemaError, read_input, rename_columns, require_types
 from carewalk.sources.scratch import scratch_folder
 from carewalk.sources.table import Table, publish, read_table
@@ -135,3 +136,16 @@ def test_append_distinct_can_be_repeated_and_compacted(spark, rows, output):
     assert table.compact() == ["1"]
     assert_rows(table.read(), [("a", 1), (None, 1), ("b", 1), ("a", 2)])
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_long_run_of_appends_keeps_the_table_cheap_to_open(spark, rows, output, monkeypatch):
+    monkeypatch.setattr("carewalk.sources.table._HINT_INTERVAL", 3)
+    monkeypatch.setattr("carewalk.sources.table._MOST_FOLDERS", 2)
+    for key in "abcde":
+        Table(spark, output, partition_by=F.col("day")).append_distinct(rows((key, 1)))
+
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    stored = read_table(spark, output)
+    assert_rows(stored.select("key"), "abcde")
+    assert len(stored.inputFiles()) <= 2 and len(probes) <= 4
