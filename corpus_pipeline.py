@@ -6,14 +6,17 @@ some of those rows with all their columns unchanged, whatever their names. No ro
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carewalk.llm.bpe import ByteBpe
 from carewalk.llm.languages import keep_identified, train_language_model
 from carewalk.llm.near_duplicates import drop_near_duplicates
-from carewalk.llm.packing import pack_documents
+from carewalk.llm.packing import assemble_sequences, pack_documents
 from carewalk.llm.quality import keep_good, train_quality_model
 from carewalk.llm.queries import END_OF_DOCUMENT
+from carewalk.session import build_session
 from carewalk.sources.inputs import location
 from carewalk.sources.scratch import store
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the stages and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data), pad_id=END_OF_DOCUMENT).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
