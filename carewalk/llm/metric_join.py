@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from carewalk.llm.ragged import offsets_of, to_lists
 from carewalk.llm.shingles import Similarity
+from carewalk.llm.tiles import deal_into_tiles, plan_tiles
 from carewalk.llm.voronoi import PIVOTS, WORTHWHILE_SHARE, Space, assign_cells, choose_pivots, join_recursively
+from carewalk.operators.graphs import find_roots
 from carewalk.operators.joins import having_keys, lookup
 from carewalk.operators.ordering import top_per_group
 from carewalk.operators.parallelism import apply_to_groups
@@ -20,6 +22,7 @@ from carewalk.sources.scratch import store
 # A text's load is 1, or for a long text its number of shingles divided by this.
 _SHINGLES_PER_LOAD = 1000
 _MEMBER_COLUMNS = ["region", "node", "group", "load", "text"]
+_LOCAL_LINK = np.dtype([("one", np.int64), ("other", np.int64), ("distance", np.float64)])
 _LINK = pa.schema({"src": pa.int64(), "dst": pa.int64(), "similarity": pa.float64()})
 
 
@@ -70,7 +73,7 @@ def _locate(members: DataFrame, rule: Similarity, every_pair: bool, region_size:
         F.col("region").alias("of_region"),
         F.explode(F.sequence(F.lit(0), slices - 1)).alias("of_slice"),
         "position",
-        F.col("node").alias("pivot"),
+        F.col("group").alias("pivot_group"),
         F.col("text").alias("pivot_text"),
     )
     sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), slices)).groupBy("region", "slice")
@@ -83,16 +86,13 @@ def _locate(members: DataFrame, rule: Similarity, every_pair: bool, region_size:
 def _locate_slice(rule: Similarity, every_pair: bool, members: pa.Table, candidates: pa.Table) -> pa.Table:
     candidates, count = candidates.sort_by("position"), len(candidates)
     texts = pa.concat_arrays(candidates["pivot_text"].chunks + members["text"].chunks)
-    measurements = list(map(Space(texts, rule).ruler(np.arange(len(texts))), range(count)))
-    pivots = choose_pivots(np.arange(count), measurements.__getitem__, rule.radius)
+    space = Space(texts, rule)
+    pivots = choose_pivots(np.arange(count), space.ruler(np.arange(len(texts))), rule.radius)
     cells = assign_cells(pivots, rule.radius)[:, count:].T
 
     groups = members["group"].to_numpy()
     if not every_pair:
-        linked = np.array([measurement.linked for measurement in measurements])
-        connected = np.linalg.matrix_power(linked[:, :count], count)
-        leaders = candidates["pivot"].to_numpy()[connected.argmax(axis=0)]
-        groups = np.where(linked[:, count:].any(axis=0), leaders[linked[:, count:].argmax(axis=0)], groups)
+        groups = _unite(space, np.concatenate([candidates["pivot_group"].to_numpy(), groups]))[count:]
     return (
         members.select(["region", "node", "load", "text", "total"])
         .append_column("group", pa.array(groups))
@@ -100,6 +100,17 @@ def _locate_slice(rule: Similarity, every_pair: bool, members: pa.Table, candida
     )
 
 
+def _unite(space: Space, groups: np.ndarray) -> np.ndarray:
+    """Join a slice within itself, and give connected texts the group of the first of them.
+
+    The candidates come first, so all slices give a large cluster the same name, and its members never meet again.
+    """
+    _, firsts, numbers = np.unique(groups, return_index=True, return_inverse=True)
+    links = np.fromiter(join_recursively(space, numbers, every_pair=False), _LOCAL_LINK)
+    first = firsts[numbers]
+    return groups[find_roots(len(groups), first[links["one"]], first[links["other"]])[first]]
+
+
 def _open_cells(placed: DataFrame) -> DataFrame:
     """The cells that hold more than one group, and whether those of a region are `worthwhile` together."""
     cells = placed.groupBy("region", "total", "cell").agg(
@@ -110,30 +121,15 @@ def _open_cells(placed: DataFrame) -> DataFrame:
 
 
 def _tile(members: DataFrame, region_size: int) -> DataFrame:
-    """Deal each region into slices and make a tile of any two, unless both belong to its largest group."""
-    groups = members.groupBy("region", "total", "group").agg(F.sum("load").alias("load"))
-    plans = groups.groupBy("region", "total").agg(F.max(F.struct("load", "group")).alias("core")).select(
-        "region",
-        F.col("core.group").alias("core"),
-        F.greatest(F.lit(1), F.ceil(2 * (F.col("total") - F.col("core.load")) / region_size)).alias("stray_slices"),
-        F.ceil(2 * F.col("core.load") / region_size).alias("core_slices"),
-    )
-    strays, cores, dealt = F.col("stray_slices"), F.col("core_slices"), F.xxhash64("node")
-    in_core = F.col("group") == F.col("core")
-    return (
-        lookup(members, store(plans, "tiles"), ["region"], "inner")
-        .withColumn("slice", F.when(in_core, strays + F.pmod(dealt, cores)).otherwise(F.pmod(dealt, strays)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)))
-        .where("slice != other")
-        .withColumn("region", F.xxhash64("region", F.least("slice", "other"), F.greatest("slice", "other")))
-        .select(*_MEMBER_COLUMNS)
-    )
+    """Make each tile a region. Its slices are joined within themselves too, so none needs a tile of its own."""
+    tiles = deal_into_tiles(members, "region", plan_tiles(members, "region", region_size / 2)).where("low < high")
+    return tiles.withColumn("region", F.xxhash64("region", "low", "high")).select(*_MEMBER_COLUMNS)
 
 
 def _join_region(rule: Similarity, every_pair: bool, members: pa.Table) -> pa.Table:
     members = members.sort_by("node")
     nodes, groups = members["node"].to_numpy(), np.unique(members["group"].to_numpy(), return_inverse=True)[1]
     found = join_recursively(Space(members["text"].combine_chunks(), rule), groups, every_pair)
-    links = np.fromiter(found, [("one", np.int64), ("other", np.int64), ("distance", np.float64)])
+    links = np.fromiter(found, _LOCAL_LINK)
     ends = nodes[links["one"]], nodes[links["other"]]
     return pa.table([np.minimum(*ends), np.maximum(*ends), 1 - links["distance"]], schema=_LINK)
