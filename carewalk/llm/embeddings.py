@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -10,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carewalk.llm.projections import HashFamily
-from carewalk.llm.ragged import from_lists, spans, to_lists
+from carewalk.llm.ragged import from_lists, reduce_lists, spans, to_lists
+from carewalk.llm.tiles import deal_into_tiles, plan_tiles
 from carewalk.operators.graphs import connected_components, find_roots
 from carewalk.operators.joins import lookup
 from carewalk.operators.parallelism import apply_to_groups
@@ -30,25 +32,23 @@ def near_duplicate_vectors(
     different lengths never link. A repeated row links to its repeats. A row without an id passes links on but is not
     kept. Other columns are ignored, and no rows give no rows.
 
-    Equal vectors are hashed and compared once. A bucket of more than `block_size` vectors is checked in blocks by many
-    tasks. Tasks return a count and a root per vector, never the pairs.
+    Equal vectors are hashed and compared once. A bucket of more than `block_size` vectors is shared between tasks, and
+    the tight cluster that crowds it is counted without comparing its members. Tasks return a count and a root per
+    vector, never the pairs.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1], and recall in (0, 1).")
     rows = embeddings.select("vec_id", F.when(_is_usable(F.col("embedding")), F.col("embedding")).alias("vector"))
     family = HashFamily.plan(embeddings.count(), min_cosine, recall, max(1, block_size // 3), seed)
     usable = rows.where(F.col("vector").isNotNull())
-    vectors = _hash_distinct(usable, family)
-
-    blocks, check = _deal_into_blocks(vectors, block_size), partial(_check_block, min_cosine)
-    found = store(apply_to_groups(blocks, ["bucket", "low", "high"], check, "node long, links long, root long"), "links")
-    components = connected_components(found.where("node != root").selectExpr("root AS src", "node AS dst").distinct())
-    nodes = store(
-        vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
-        .selectExpr("key", "first_id", "coalesce(links, 0) + copies - 1 AS n_links", "coalesce(component, node) AS family"),
-        "nodes",
-    )
+    vectors = _hash_distinct(usable, family).withColumn("group", F.col("node"))
+    crowded = _crowded_buckets(vectors, block_size)
+    if not crowded.isEmpty():
+        vectors = _group_around_pivots(vectors, crowded, min_cosine)
+
+    tiles, check = _deal(vectors, crowded, block_size), partial(_check_tile, min_cosine)
+    found = apply_to_groups(tiles, ["bucket", "low", "high"], check, "node long, links long, root long")
+    nodes = store(_connect(vectors, store(found, "links")), "nodes")
     firsts = nodes.groupBy("family").agg(F.min("first_id").alias("component_id"))
     linked = lookup(usable.select("vec_id", _key().alias("key")), lookup(nodes, firsts, ["family"]), ["key"])
     alone = rows.where(F.col("vector").isNull()).selectExpr("vec_id", "0L", "vec_id")
@@ -71,70 +71,104 @@ def _hash_distinct(rows: DataFrame, family: HashFamily) -> DataFrame:
     """Each distinct `vector`, stored with a number `node`, its `key`, `copies`, `first_id` and `buckets`."""
 
     def hash_batch(vectors: pa.Array) -> pa.Array:
-        values, offsets = from_lists(vectors)
+        values, offsets = _unit_vectors(vectors)
         lengths, buckets = np.diff(offsets), np.empty((len(vectors), family.tables), dtype=np.int64)
-        for length in np.unique(lengths):
+        for length in np.unique(lengths).tolist():
             alike = lengths == length
-            matrix = _rescale(values[spans(offsets[:-1][alike], lengths[alike])].reshape(-1, length))
-            buckets[alike] = family.buckets(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+            buckets[alike] = family.buckets(values[spans(offsets[:-1][alike], lengths[alike])].reshape(-1, length))
         return to_lists(buckets.ravel(), np.arange(len(vectors) + 1) * family.tables)
 
     distinct = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    buckets = F.arrow_udf(hash_batch, "array<long>")("vector")
-    return store(distinct.withColumns({"buckets": buckets, "key": _key(), "node": F.monotonically_increasing_id()}), "vectors")
+    hashed = distinct.withColumns({"buckets": F.arrow_udf(hash_batch, "array<long>")("vector"), "key": _key()})
+    return store(hashed.withColumn("node", F.monotonically_increasing_id()), "vectors")
+
+
+def _crowded_buckets(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Each `bucket` of more than `block_size` vectors, with that of the smallest key as its `pivot`."""
+    buckets = vectors.select("node", "key.low", F.explode("buckets").alias("bucket")).groupBy("bucket")
+    counted = buckets.agg(F.min_by("node", "low").alias("pivot"), F.count("*").alias("size"))
+    return store(counted.where(F.col("size") > block_size).drop("size"), "crowded")
+
+
+def _group_around_pivots(vectors: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+    """Put each vector into the `group` of a pivot of its buckets that is within half the linking angle.
+
+    Any two vectors of a group are then certain to link. The smallest key wins, so a cluster agrees on one pivot.
+    """
 
+    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+        (one, offsets), (other, _) = _unit_vectors(ones), _unit_vectors(others)
+        return pa.array(reduce_lists(one * other, offsets))
 
-def _deal_into_blocks(vectors: DataFrame, block_size: int) -> DataFrame:
-    """A row for each vector, bucket and block. A crowded bucket has a block for any two of its slices, `low` <= `high`."""
-    entries = vectors.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("slices"))
-    slices = F.coalesce("slices", F.lit(1))
+    entries = lookup(vectors.select("node", F.explode("buckets").alias("bucket")), crowded, ["bucket"], "inner")
+    pivots = vectors.selectExpr("node AS pivot", "key AS pivot_key", "vector AS pivot_vector")
+    pairs = lookup(entries.select("node", "pivot").distinct().join(vectors, "node"), pivots, ["pivot"], "inner")
+    half_angle = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    close = pairs.where(F.arrow_udf(cosines, "double").asNondeterministic()("vector", "pivot_vector") >= half_angle)
+    chosen = store(close.groupBy("node").agg(F.min_by("pivot", "pivot_key").alias("pivot")), "groups")
+    return vectors.join(chosen, "node", "left").withColumn("group", F.coalesce("pivot", "node")).drop("pivot")
+
+
+def _deal(vectors: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """A row for each vector, bucket and tile, with the vector's buckets in the `earlier` tables."""
+    entries = vectors.select("*", F.posexplode("buckets").alias("table", "bucket")).selectExpr(
+        "bucket", "node", "`group`", "copies", "vector", "slice(buckets, 1, `table`) AS earlier"
+    )
+    crowding = lookup(entries, crowded, ["bucket"], "inner").withColumn("load", F.lit(1))
+    return deal_into_tiles(entries, "bucket", plan_tiles(crowding, "bucket", block_size))
+
+
+def _connect(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """Each vector's `key`, `first_id`, `n_links` and `family`, from the links within groups and those found."""
+    edges = found.selectExpr("root AS src", "node AS dst").union(vectors.select("group", "node"))
+    components = connected_components(edges.where("src != dst").distinct())
+    sizes = vectors.groupBy("group").agg(F.sum("copies").alias("group_rows"))
     return (
-        lookup(entries, store(sizes.where("slices > 1"), "crowded"), ["bucket"])
-        .withColumn("slice", F.pmod(F.xxhash64("node"), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        lookup(vectors, sizes, ["group"], "inner")
+        .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(components, "node", "left")
         .selectExpr(
-            "bucket",
-            "least(slice, other) AS low",
-            "greatest(slice, other) AS high",
-            "slice",
-            "node",
-            "copies",
-            "vector",
-            "slice(buckets, 1, `table`) AS earlier",
+            "key", "first_id", "coalesce(links, 0) + group_rows - 1 AS n_links", "coalesce(component, node) AS family"
         )
     )
 
 
-def _rescale(matrix: np.ndarray) -> np.ndarray:
-    """The rows in double precision, scaled by powers of two so that no square overflows or vanishes."""
-    matrix = matrix.astype(np.float64)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+def _rescaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors in double precision, scaled by powers of two so that no square overflows or vanishes."""
+    values, offsets = from_lists(vectors)
+    values = values.astype(np.float64)
+    _, exponents = np.frexp(reduce_lists(np.abs(values), offsets, np.maximum))
+    return np.ldexp(values, -np.repeat(exponents, np.diff(offsets))), offsets
+
+
+def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    values, offsets = _rescaled(vectors)
+    return values / np.repeat(np.sqrt(reduce_lists(values**2, offsets)), np.diff(offsets)), offsets
 
 
-def _check_block(min_cosine: float, block: pa.Table) -> pa.Table:
-    """For each vector with new links: how many rows they lead to, and the root of its component within the block.
+def _check_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
+    """For each vector with new links: how many rows they lead to, and the root of its component within the tile.
 
-    A link is new in the first table in which its ends share a bucket, so that it is counted once.
+    A link between two groups is new in the first table in which its ends share a bucket, so that it is counted once.
     """
-    slices, nodes, copies = (block[name].to_numpy() for name in ("slice", "node", "copies"))
-    left, right = (np.flatnonzero(slices == block[side][0].as_py()) for side in ("low", "high"))
-    vectors, earlier = (from_lists(block[name].combine_chunks())[0].reshape(len(block), -1) for name in ("vector", "earlier"))
-    vectors = _rescale(vectors)
+    slices, nodes, groups, copies = (tile[name].to_numpy() for name in ("slice", "node", "group", "copies"))
+    left, right = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("low", "high"))
+    vectors = _rescaled(tile["vector"].combine_chunks())[0].reshape(len(tile), -1)
     squares = np.einsum("ij,ij->i", vectors, vectors)
 
     cosines = vectors[left] @ vectors[right].T
     cosines /= np.sqrt(np.outer(squares[left], squares[right]))
     linked = cosines >= min_cosine
-    if block["low"][0] == block["high"][0]:
+    if tile["low"][0] == tile["high"][0]:
         linked = np.triu(linked, 1)
     rows, columns = linked.any(axis=1), linked.any(axis=0)
     left, right, linked = left[rows], right[columns], linked[rows][:, columns]
-    for buckets in earlier.T if linked.size else ():
-        linked &= buckets[left, None] != buckets[right]
+    if linked.size:
+        for shared in [groups, *from_lists(tile["earlier"].combine_chunks())[0].reshape(len(tile), -1).T]:
+            linked &= shared[left, None] != shared[right]
 
     ends = np.nonzero(linked)
     one, other = left[ends[0]], right[ends[1]]
-    links = np.bincount(one, copies[other], len(block)) + np.bincount(other, copies[one], len(block))
-    roots = find_roots(len(block), one, other)
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]}).filter(links > 0)
+    links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
+    found, roots = links > 0, find_roots(len(tile), one, other)
+    return pa.table({"node": nodes[found], "links": links[found].astype(np.int64), "root": nodes[roots[found]]})

@@ -8,6 +8,7 @@ import pytest
 from carewalk.llm.embeddings import near_duplicate_vectors
 from carewalk.llm.projections import HashFamily
 from carewalk.llm.queries import embedding_duplicates
+from carewalk.operators.parallelism import apply_to_groups
 from tests.llm.support import link_all, with_clashes
 from tests.support import assert_rows, data_dir, records_of
 
@@ -46,6 +47,20 @@ def test_clusters_chains_and_a_group_that_holds_a_third_of_the_rows(spark, many_
     assert_rows(found, brute_force(vectors))
 
 
+def test_a_tight_cluster_is_counted_without_pairing_its_members(spark, monkeypatch):
+    random, dealt = np.random.default_rng(3), []
+    crowd = turned(random, np.repeat(unit(random.standard_normal((1, 16))), 2_000, axis=0), 0.999)
+
+    def watched(tiles, *arguments):
+        dealt.append(tiles.count())
+        return apply_to_groups(tiles, *arguments)
+
+    monkeypatch.setattr("carewalk.llm.embeddings.apply_to_groups", watched)
+    found = near_duplicate_vectors(embeddings_of(spark, enumerate(crowd.tolist())), block_size=200)
+    assert_rows(found, [(number, 1_999, 0, number == 0) for number in range(2_000)])
+    assert dealt == [2_000 * HashFamily.plan(2_000, 0.9, 0.99, 200 // 3, 0).tables]
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(1)
     centres = unit(random.standard_normal((1_000, 64)))
