@@ -22,7 +22,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +47,7 @@ _READ_BYTES = 1 << 20
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 1000
 ) -> DataFrame:
-    """Archive the `page_id`, `url` and `html` of every row in a new folder. Returns each file's `path` and `pages`.
+    """Archive the `page_id`, `url` and `html` of every row in a folder. Returns each file's `path` and `pages`.
 
     A page becomes a response record, and a request and a metadata record that are concurrent to it. Among pages with
     equal payloads of at least `min_revisit_bytes`, only that with the largest `page_id` (null lowest, then by url)
@@ -57,7 +57,7 @@ def write_archives(
     repeated row repeats its records. Other columns are ignored, and no rows make no files.
 
     Each task writes one file, every record as a gzip member, and gives it its name when it is complete. A repeated
-    task therefore replaces its own file.
+    task therefore replaces its own file, and never one of another run.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
@@ -75,15 +75,10 @@ def write_archives(
         .drop("copies"),
         "originals",
     )
-    captures = lookup(pages, originals, ["content"]).select(
-        "page_id",
-        "url",
-        "payload",
-        _capture_key(page, date).alias("key"),
-        F.when(F.col("original") != page, _capture_key(F.col("original"), date)).alias("original_key"),
-        F.col("original.url").alias("original_url"),
-    )
-    return store(captures.mapInArrow(partial(_write_file, folder, date), "path string, pages long"), "archives")
+    original = F.when(F.col("original") != page, F.col("original")).alias("original")
+    captures = lookup(pages, originals, ["content"]).select("page_id", "url", "payload", original)
+    write = partial(_write_file, folder, uuid.uuid4().hex, date)
+    return store(captures.mapInArrow(write, "path string, pages long"), "archives")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,13 +97,10 @@ def read_records(archives: DataFrame) -> DataFrame:
     return spread(archives.select("path")).mapInArrow(partial(_read_files, to_arrow_schema(schema)), schema)
 
 
-def _capture_key(page: Column, date: str) -> Column:
-    return F.md5(F.concat_ws(" ", F.lit(date), F.hex("content"), page["page_id"], F.lit("at"), page["url"]))
-
-
-def _record_id(key: str, number: int) -> str:
-    """A version 8 UUID from a capture's key and the record's number within the capture."""
-    return f"<urn:uuid:{key[:8]}-{key[8:12]}-8{key[12:15]}-8{key[15:18]}-{key[18:29]}{number}>"
+def _record_ids(page: dict, date: str, digest: str) -> list[str]:
+    """Version 8 UUIDs for the three records of a page's capture."""
+    key = hashlib.sha256(f"{date} {digest} {page['page_id']} {page['url']}".encode()).hexdigest()
+    return [f"<urn:uuid:{key[:8]}-{key[8:12]}-8{key[12:15]}-8{key[15:18]}-{key[18:29]}{number}>" for number in range(3)]
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
@@ -116,12 +108,12 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))
 
 
-def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_file(folder: str, run: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in batches for part in text_slices(batch["payload"]) for page in batch[part].to_pylist())
     if (first := next(pages, None)) is None:
         return
     files, directory = _locate(folder)
-    name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+    name = f"{run}-{TaskContext.get().partitionId():05d}.warc.gz"
     unfinished = f"{directory}/.{name}.{uuid.uuid4().hex}.open"
     files.create_dir(directory)
     with files.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as stream:
@@ -138,21 +130,19 @@ def _write_file(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> It
 def _transaction(page: dict, date: str) -> bytes:
     """The response or revisit, request and metadata records of a page."""
     payload, url = page["payload"], _escape_url(page["url"])
-    response_id, request_id, metadata_id = (_record_id(page["key"], number) for number in range(3))
+    digest = f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+    response_id, request_id, metadata_id = _record_ids(page, date, digest)
     common = {"WARC-Date": date, "WARC-Target-URI": url}
 
-    headers = common | {
-        "WARC-Payload-Digest": f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
-        "Content-Type": "application/http;msgtype=response",
-    }
+    headers = common | {"WARC-Payload-Digest": digest, "Content-Type": "application/http;msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    if page["original_key"] is None:
+    if page["original"] is None:
         response = _record("response", response_id, headers, head + payload)
     else:
         headers |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(page["original_key"], 0),
-            "WARC-Refers-To-Target-URI": _escape_url(page["original_url"]),
+            "WARC-Refers-To": _record_ids(page["original"], date, digest)[0],
+            "WARC-Refers-To-Target-URI": _escape_url(page["original"]["url"]),
             "WARC-Refers-To-Date": date,
         }
         response = _record("revisit", response_id, headers, head)
