@@ -17,16 +17,19 @@ _FURNITURE_NAMES = frozenset(
 )
 _LANDMARKS = ("article", "main")
 # The weight of text that is probably, but not surely, outside the story.
-_DOUBTFUL = 0.1
+_DOUBTFUL = 0.05
 _LONGEST_BYLINE = 60
+# A single paragraph beside the headline that has less than this share of the page's prose only introduces the story.
+_LEAD_SHARE = 0.15
 
 
 def markup_weights(elements: list[Element], blocks: list[Block]) -> list[float]:
     """For each element: 1 within the part of the page that holds the story, 0 within furniture, and else little."""
     furniture = _inherit(elements, _find_furniture(elements, blocks))
     blocks = [block for block in blocks if not furniture[block.element.number]]
-    story = _find_story(elements, blocks)
-    within, posts = _inherit(elements, {story}), _inherit(elements, _find_posts(elements, blocks))
+    posts = _inherit(elements, _find_posts(elements, blocks))
+    story = _find_story(elements, [block for block in blocks if not posts[block.element.number]])
+    within = _inherit(elements, {story})
     outside = 0.0 if story.tag in _LANDMARKS else _DOUBTFUL
     return [
         0.0 if excluded else outside if not inside else _DOUBTFUL if posted else 1.0
@@ -38,7 +41,8 @@ def _find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element
     """The elements that are marked as furniture.
 
     Marks are ignored on the header of an article, and on a wrapper of the whole story, such as a page-wide form or a
-    "layout-with-sidebar". A wrapper holds the main element, or a headline and more prose than is left unmarked.
+    "layout-with-sidebar". A wrapper holds the main element, or more prose than is left unmarked together with the
+    headline or with the furniture that it lays out.
     """
     marks = {one: found for one in elements if (found := one.names & _FURNITURE_NAMES | {one.tag} & _FURNITURE_TAGS)}
     marked = _inherit(elements, marks)
@@ -47,26 +51,34 @@ def _find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element
     story_is_unmarked = unmarked_prose and _headlines(elements, unmarked)[0]
     headlines = _headlines(elements, blocks)
     mains = _totals_below(elements, ((element, element.tag == "main") for element in elements))
+    n_marked = _totals_below(elements, ((element, 1) for element in marks))
     in_article = _inherit(elements, {element for element in elements if element.tag in _LANDMARKS})
 
     def is_excused(element: Element) -> bool:
         number = element.number
         if marks[element] == {"header"}:
             return in_article[number] and headlines[number] > 0
-        return headlines[number] > 0 and prose[number] > unmarked_prose and not story_is_unmarked
+        lays_out = marks[element] <= {"form", "sidebar"} and n_marked[number] > 1 and not unmarked_prose
+        return (headlines[number] > 0 or lays_out) and prose[number] > unmarked_prose and not story_is_unmarked
 
     return {element for element in marks if not mains[element.number] and not is_excused(element)}
 
 
 def _find_story(elements: list[Element], blocks: list[Block]) -> Element:
-    """The article or main element, else the smallest element with both a headline and prose, else the root."""
+    """The article or main element, else the smallest element with both a headline and a body, else the root."""
     prose, headlines = _prose(elements, blocks), _headlines(elements, blocks)
     headed = [element for element in elements if prose[element.number] and headlines[element.number]]
     # Without a headline, an article that holds little of the page's text is a teaser.
     landmarks = [element for element in headed if element.tag in _LANDMARKS] or [
         element for element in elements if element.tag in _LANDMARKS and 2 * prose[element.number] > prose[0]
     ]
-    candidates = landmarks or headed
+    sentences = (block for block in blocks if block.element.tag not in HEADINGS and not _is_byline(block))
+    paragraphs = _totals_below(elements, ((block.element, 1) for block in sentences))
+
+    def has_body(element: Element) -> bool:
+        return paragraphs[element.number] >= (2 if prose[element.number] < _LEAD_SHARE * prose[0] else 1)
+
+    candidates = landmarks or list(filter(has_body, headed))
     nested = _totals_below(elements, ((element, 1) for element in candidates))
     innermost = [element for element in candidates if nested[element.number] == 1]
     return max(innermost, key=lambda element: prose[element.number], default=elements[0])
@@ -83,9 +95,8 @@ def _find_posts(elements: list[Element], blocks: list[Block]) -> set[Element]:
 
     def is_post(element: Element) -> bool:
         opener = openers[element]
-        byline = len(opener.text) <= _LONGEST_BYLINE and opener.text[-1] not in ".!?"
         ordinary = opener.element.tag in HEADINGS or opener.element.tag in ("td", "th", "li", "dt")
-        return byline and not ordinary and sizes[element.number] > 1 and not headlines[element.number]
+        return _is_byline(opener) and not ordinary and sizes[element.number] > 1 and not headlines[element.number]
 
     kinds = {element: (element.parent, element.tag, element.names) for element in openers}
     posts = [element for element in openers if is_post(element)]
@@ -93,6 +104,10 @@ def _find_posts(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return {element for element in posts if 1 < posted[kinds[element]] == siblings[kinds[element]]}
 
 
+def _is_byline(block: Block) -> bool:
+    return len(block.text) <= _LONGEST_BYLINE and block.text[-1] not in ".!?"
+
+
 def _prose(elements: list[Element], blocks: list[Block]) -> list[int]:
     """For each element, the characters below it that are neither links nor headings."""
     running = (block for block in blocks if block.element.tag not in HEADINGS)

@@ -30,6 +30,8 @@ LAYOUTS = {
         </div><div class="comment-list"><p>{REMARK}</p><p>{REMARK}</p></div>""",
     "meaningless names": f"""<div class="x1">{LINKS}</div><div class="x2">{BODY}</div>
         <div class="x3"><div><p>{REMARK}</p></div></div><div class="x4">Contact us</div>""",
+    "unmarked thread": f"""<div class="x1"><h1>{TITLE}</h1><div class="x2">{PARAGRAPHS}</div><div class="x3">
+        {f'<div class="x4"><b>Ann</b> 2 hours ago<p>{REMARK}</p></div>' * 3}</div></div>""",
     "no names": f"<div>{LINKS}</div><div>{BODY}</div><div><p>{REMARK}</p></div><div>Contact us</div>",
     "table": f"<table><tr><td colspan=2>The Daily<tr><td>{LINKS}<td>{BODY}<tr><td>Contact us</table>",
     "page-wide form": f"<form><div>{LINKS}</div><div>{BODY}</div><input><button>Send</button></form>",
@@ -55,6 +57,17 @@ def test_ratios_alone_find_a_story_without_any_telling_markup():
     assert "Contact us" in main_text(page, threshold=0.01)
 
 
+@pytest.mark.parametrize("lead", ["By Ann, 3 May", "The wait is over."])
+def test_a_headline_s_own_box_is_not_the_whole_story(lead):
+    page = f"<div><div><h1>{TITLE}</h1><p>{lead}</p></div><section>{PARAGRAPHS}</section></div><div>{REMARK}</div>"
+    assert [line for line in main_text(page).split("\n") if line != lead] == [TITLE, *STORY]
+
+
+def test_a_page_wide_form_without_a_headline_is_no_furniture():
+    assert main_text(f"<form><nav>{LINKS}</nav><div>{PARAGRAPHS}</div><footer>Us.</footer></form>").split("\n") == STORY
+    assert main_text(f"<nav>{LINKS}</nav><form><p>Please, log in.</p></form>") == ""
+
+
 def test_smoothing_keeps_short_headings_lists_and_cells_among_paragraphs():
     extras = "<h2>Fares</h2><ul><li>Adults<li>Dogs</ul><table><tr><td>4</table><blockquote><p>Yes</blockquote>"
     page = f"<div><div>{PARAGRAPHS}{extras}</div></div><section><div>Contact us</div></section>"
