@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -10,14 +11,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carewalk.llm.cosines import check_tiles, paired_cosines, screen_tiles, sketch_vectors, unit_vectors
 from carewalk.llm.projections import HashFamily
-from carewalk.llm.ragged import from_lists, reduce_lists, spans, to_lists
+from carewalk.llm.ragged import spans, to_lists
 from carewalk.llm.tiles import deal_into_tiles, plan_tiles
-from carewalk.operators.graphs import connected_components, find_roots
+from carewalk.operators.graphs import connected_components
 from carewalk.operators.joins import lookup
-from carewalk.operators.parallelism import apply_to_groups
+from carewalk.operators.parallelism import apply_to_groups, task_count
 from carewalk.sources.scratch import store
 
+# Most buckets are tiny, so Python gets them in loads of many.
+_ENTRIES_PER_LOAD = 5_000
+_LOADS_PER_TASK = 16
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.9, recall: float = 0.99, block_size: int = 1500, seed: int = 0
@@ -39,16 +45,16 @@ def near_duplicate_vectors(
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("min_cosine must lie in (0, 1], and recall in (0, 1).")
     rows = embeddings.select("vec_id", F.when(_is_usable(F.col("embedding")), F.col("embedding")).alias("vector"))
-    family = HashFamily.plan(embeddings.count(), min_cosine, recall, max(1, block_size // 3), seed)
+    n_rows = embeddings.count()
+    family = HashFamily.plan(n_rows, min_cosine, recall, max(1, block_size // 3), seed)
     usable = rows.where(F.col("vector").isNotNull())
     vectors = _hash_distinct(usable, family).withColumn("group", F.col("node"))
-    crowded = _crowded_buckets(vectors, block_size)
-    if not crowded.isEmpty():
-        vectors = _group_around_pivots(vectors, crowded, min_cosine)
+    crowding = _crowding(vectors, block_size)
+    if not crowding.isEmpty():
+        vectors = _group_around_pivots(vectors, crowding, min_cosine)
+    plans = plan_tiles(crowding.join(vectors, "node").withColumn("load", F.lit(1)), "bucket", block_size)
 
-    tiles, check = _deal(vectors, crowded, block_size), partial(_check_tile, min_cosine)
-    found = apply_to_groups(tiles, ["bucket", "low", "high"], check, "node long, links long, root long")
-    nodes = store(_connect(vectors, store(found, "links")), "nodes")
+    nodes = store(_connect(vectors, _find_links(vectors, plans, min_cosine, n_rows * family.tables)), "nodes")
     firsts = nodes.groupBy("family").agg(F.min("first_id").alias("component_id"))
     linked = lookup(usable.select("vec_id", _key().alias("key")), lookup(nodes, firsts, ["family"]), ["key"])
     alone = rows.where(F.col("vector").isNull()).selectExpr("vec_id", "0L", "vec_id")
@@ -68,10 +74,10 @@ def _key() -> Column:
 
 
 def _hash_distinct(rows: DataFrame, family: HashFamily) -> DataFrame:
-    """Each distinct `vector`, stored with a number `node`, its `key`, `copies`, `first_id` and `buckets`."""
+    """Each distinct `vector`, stored with a number `node`, its `key`, `copies`, `first_id`, `buckets` and `sketch`."""
 
     def hash_batch(vectors: pa.Array) -> pa.Array:
-        values, offsets = _unit_vectors(vectors)
+        values, offsets = unit_vectors(vectors)
         lengths, buckets = np.diff(offsets), np.empty((len(vectors), family.tables), dtype=np.int64)
         for length in np.unique(lengths).tolist():
             alike = lengths == length
@@ -79,43 +85,57 @@ def _hash_distinct(rows: DataFrame, family: HashFamily) -> DataFrame:
         return to_lists(buckets.ravel(), np.arange(len(vectors) + 1) * family.tables)
 
     distinct = rows.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    hashed = distinct.withColumns({"buckets": F.arrow_udf(hash_batch, "array<long>")("vector"), "key": _key()})
-    return store(hashed.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    derived = {
+        "key": _key(),
+        "buckets": F.arrow_udf(hash_batch, "array<long>")("vector"),
+        "sketch": F.arrow_udf(sketch_vectors, "binary")("vector"),
+    }
+    return store(distinct.withColumns(derived).withColumn("node", F.monotonically_increasing_id()), "vectors")
 
 
-def _crowded_buckets(vectors: DataFrame, block_size: int) -> DataFrame:
-    """Each `bucket` of more than `block_size` vectors, with that of the smallest key as its `pivot`."""
-    buckets = vectors.select("node", "key.low", F.explode("buckets").alias("bucket")).groupBy("bucket")
-    counted = buckets.agg(F.min_by("node", "low").alias("pivot"), F.count("*").alias("size"))
-    return store(counted.where(F.col("size") > block_size).drop("size"), "crowded")
+def _crowding(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Each `node` of a `bucket` with more than `block_size`, and as `pivot` the bucket's node of the smallest key."""
+    entries = vectors.select("node", "key.low", F.explode("buckets").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min_by("node", "low").alias("pivot"), F.count("*").alias("size"))
+    crowded = store(buckets.where(F.col("size") > block_size), "crowded")
+    return store(lookup(entries, crowded, ["bucket"], "inner").select("node", "bucket", "pivot"), "crowding")
 
 
-def _group_around_pivots(vectors: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFrame:
+def _group_around_pivots(vectors: DataFrame, crowding: DataFrame, min_cosine: float) -> DataFrame:
     """Put each vector into the `group` of a pivot of its buckets that is within half the linking angle.
 
     Any two vectors of a group are then certain to link. The smallest key wins, so a cluster agrees on one pivot.
     """
-
-    def cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
-        (one, offsets), (other, _) = _unit_vectors(ones), _unit_vectors(others)
-        return pa.array(reduce_lists(one * other, offsets))
-
-    entries = lookup(vectors.select("node", F.explode("buckets").alias("bucket")), crowded, ["bucket"], "inner")
     pivots = vectors.selectExpr("node AS pivot", "key AS pivot_key", "vector AS pivot_vector")
-    pairs = lookup(entries.select("node", "pivot").distinct().join(vectors, "node"), pivots, ["pivot"], "inner")
-    half_angle = math.sqrt((1 + min_cosine) / 2) + 1e-9
-    close = pairs.where(F.arrow_udf(cosines, "double").asNondeterministic()("vector", "pivot_vector") >= half_angle)
+    pairs = lookup(crowding.select("node", "pivot").distinct().join(vectors, "node"), pivots, ["pivot"], "inner")
+    cosine = F.arrow_udf(paired_cosines, "double").asNondeterministic()("vector", "pivot_vector")
+    close = pairs.where(cosine >= math.sqrt((1 + min_cosine) / 2) + 1e-9)
     chosen = store(close.groupBy("node").agg(F.min_by("pivot", "pivot_key").alias("pivot")), "groups")
     return vectors.join(chosen, "node", "left").withColumn("group", F.coalesce("pivot", "node")).drop("pivot")
 
 
-def _deal(vectors: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
-    """A row for each vector, bucket and tile, with the vector's buckets in the `earlier` tables."""
-    entries = vectors.select("*", F.posexplode("buckets").alias("table", "bucket")).selectExpr(
-        "bucket", "node", "`group`", "copies", "vector", "slice(buckets, 1, `table`) AS earlier"
+def _find_links(vectors: DataFrame, plans: DataFrame, min_cosine: float, n_entries: int) -> DataFrame:
+    """The result of `check_tiles` for all buckets.
+
+    Every table shuffles every vector, so it is the sketch that travels. Only a vector whose sketch finds a likely
+    partner in a bucket follows it there.
+    """
+    n_loads = max(_LOADS_PER_TASK * task_count(vectors.sparkSession), n_entries // _ENTRIES_PER_LOAD)
+
+    def compare(entries: DataFrame, function: Callable, columns: str) -> DataFrame:
+        load = F.pmod(F.xxhash64("bucket", "low", "high"), n_loads)
+        tiles = deal_into_tiles(entries, "bucket", plans).withColumn("load", load)
+        return apply_to_groups(tiles, ["load"], partial(function, min_cosine), columns)
+
+    sketches = vectors.select("node", "group", "sketch", F.explode("buckets").alias("bucket"))
+    suspects = compare(sketches, screen_tiles, "node long, bucket long")
+    entries = (
+        vectors.join(suspects.groupBy("node").agg(F.collect_set("bucket").alias("suspect_in")), "node")
+        .select("*", F.posexplode("buckets").alias("table", "bucket"))
+        .where("array_contains(suspect_in, bucket)")
+        .selectExpr("node", "`group`", "copies", "vector", "bucket", "slice(buckets, 1, `table`) AS earlier")
     )
-    crowding = lookup(entries, crowded, ["bucket"], "inner").withColumn("load", F.lit(1))
-    return deal_into_tiles(entries, "bucket", plan_tiles(crowding, "bucket", block_size))
+    return store(compare(entries, check_tiles, "node long, links long, root long"), "links")
 
 
 def _connect(vectors: DataFrame, found: DataFrame) -> DataFrame:
@@ -131,44 +151,3 @@ def _connect(vectors: DataFrame, found: DataFrame) -> DataFrame:
             "key", "first_id", "coalesce(links, 0) + group_rows - 1 AS n_links", "coalesce(component, node) AS family"
         )
     )
-
-
-def _rescaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors in double precision, scaled by powers of two so that no square overflows or vanishes."""
-    values, offsets = from_lists(vectors)
-    values = values.astype(np.float64)
-    _, exponents = np.frexp(reduce_lists(np.abs(values), offsets, np.maximum))
-    return np.ldexp(values, -np.repeat(exponents, np.diff(offsets))), offsets
-
-
-def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    values, offsets = _rescaled(vectors)
-    return values / np.repeat(np.sqrt(reduce_lists(values**2, offsets)), np.diff(offsets)), offsets
-
-
-def _check_tile(min_cosine: float, tile: pa.Table) -> pa.Table:
-    """For each vector with new links: how many rows they lead to, and the root of its component within the tile.
-
-    A link between two groups is new in the first table in which its ends share a bucket, so that it is counted once.
-    """
-    slices, nodes, groups, copies = (tile[name].to_numpy() for name in ("slice", "node", "group", "copies"))
-    left, right = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("low", "high"))
-    vectors = _rescaled(tile["vector"].combine_chunks())[0].reshape(len(tile), -1)
-    squares = np.einsum("ij,ij->i", vectors, vectors)
-
-    cosines = vectors[left] @ vectors[right].T
-    cosines /= np.sqrt(np.outer(squares[left], squares[right]))
-    linked = cosines >= min_cosine
-    if tile["low"][0] == tile["high"][0]:
-        linked = np.triu(linked, 1)
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[rows], right[columns], linked[rows][:, columns]
-    if linked.size:
-        for shared in [groups, *from_lists(tile["earlier"].combine_chunks())[0].reshape(len(tile), -1).T]:
-            linked &= shared[left, None] != shared[right]
-
-    ends = np.nonzero(linked)
-    one, other = left[ends[0]], right[ends[1]]
-    links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-    found, roots = links > 0, find_roots(len(tile), one, other)
-    return pa.table({"node": nodes[found], "links": links[found].astype(np.int64), "root": nodes[roots[found]]})

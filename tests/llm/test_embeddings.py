@@ -3,8 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from carewalk.llm.cosines import screen_tiles, sketch_vectors
 from carewalk.llm.embeddings import near_duplicate_vectors
 from carewalk.llm.projections import HashFamily
 from carewalk.llm.queries import embedding_duplicates
@@ -58,7 +60,7 @@ def test_a_tight_cluster_is_counted_without_pairing_its_members(spark, monkeypat
     monkeypatch.setattr("carewalk.llm.embeddings.apply_to_groups", watched)
     found = near_duplicate_vectors(embeddings_of(spark, enumerate(crowd.tolist())), block_size=200)
     assert_rows(found, [(number, 1_999, 0, number == 0) for number in range(2_000)])
-    assert dealt == [2_000 * HashFamily.plan(2_000, 0.9, 0.99, 200 // 3, 0).tables]
+    assert dealt == [2_000 * HashFamily.plan(2_000, 0.9, 0.99, 200 // 3, 0).tables, 0]
 
 
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
@@ -70,6 +72,17 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert len(linked) >= 0.97 * 500
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 1_536])
+def test_sketches_lose_no_pair_at_the_threshold_and_drop_distant_ones(dimensions):
+    random = np.random.default_rng(4)
+    centres = unit(random.standard_cauchy((400, dimensions)))
+    vectors = np.vstack([centres, turned(random, centres[:200], 0.9), turned(random, centres[200:], 0.6)])
+    nodes = np.arange(800)
+    columns = {"node": nodes, "group": nodes, "bucket": nodes % 400, "sketch": sketch_vectors(pa.array(list(vectors)))}
+    suspects = screen_tiles(0.9, pa.table(columns | dict.fromkeys(["low", "high", "slice"], 0 * nodes)))
+    assert sorted(suspects["node"].to_pylist()) == [*range(200), *range(400, 600)]
+
+
 def test_larger_tables_get_finer_buckets_at_the_same_recall():
     random = np.random.default_rng(2)
     centres = unit(random.standard_normal((2_000, 64)))
