@@ -104,8 +104,8 @@ def _record_ids(page: dict, date: str, digest: str) -> list[str]:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Spark does not escape the paths in its URIs, but Arrow expects that."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))
+    """Arrow expects escaped URIs, which Spark's are not, and knows S3 by another scheme than Hadoop does."""
+    return FileSystem.from_uri(uri if uri.startswith("/") else quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
 
 
 def _write_file(folder: str, run: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
