@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -21,28 +22,26 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
 
     Each pass cuts the sorted edges into even ranges, so a hub is shared between tasks, and contracts
     every chunk of about `chunk_edges` edges to its roots. Only nodes that got several roots produce edges
-    for the next pass. Roots are chosen by hash, so that long chains shrink geometrically too.
+    for the next pass, until one chunk holds all that are left. Roots are chosen by hash, so that long chains
+    shrink geometrically too.
     """
-    levels = []
-    while True:
-        roots = _contract_chunks(edges, chunk_edges)
+    edges, levels = materialize(edges), []
+    while (n_chunks := math.ceil(edges.count() / chunk_edges)) > 1:
+        roots = _contract_chunks(edges.repartitionByRange(n_chunks, "src", "dst"), chunk_edges)
         lowest = F.min(F.struct(F.xxhash64("root"), "root"))["root"]
-        level = roots.groupBy("node").agg(lowest.alias("component"))
-        levels.append(level)
+        levels.append(roots.groupBy("node").agg(lowest.alias("component")))
         edges = materialize(
-            lookup(roots, level, ["node"], "inner")
+            lookup(roots, levels[-1], ["node"], "inner")
             .where(F.col("root") != F.col("component"))
             .select(F.col("component").alias("src"), F.col("root").alias("dst"))
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
-    labels = levels.pop()
+    labels = _contract_chunks(edges.repartition(1), chunk_edges).toDF("node", "component")
     for level in reversed(levels):
         merged = lookup(level, labels.toDF("component", "merged_into"), ["component"])
         labels = merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return materialize(labels)
+    return materialize(labels) if levels else labels
 
 
 def flow_to_ends(edges: DataFrame) -> DataFrame:
@@ -85,8 +84,7 @@ def _contract_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
     """The `root` of each `node` within every chunk of edges that names the node."""
     kind = edges.schema["src"].dataType.simpleString()
     return materialize(
-        edges.repartitionByRange("src", "dst")
-        .sortWithinPartitions("src")
+        edges.sortWithinPartitions("src")
         .select("src", "dst", F.xxhash64("src").alias("src_rank"), F.xxhash64("dst").alias("dst_rank"))
         .mapInArrow(partial(_contract_partition, chunk_edges=chunk_edges), f"node {kind}, root {kind}")
     )
