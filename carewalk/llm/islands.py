@@ -67,7 +67,7 @@ def find_islands(profiles: DataFrame) -> DataFrame:
     entries = profiles.select("node", F.explode("prefix").alias("shingle"))
     hubs = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.count("*").alias("texts")).where("texts > 1")
     ties = lookup(entries, hubs, ["shingle"], "inner").where("node != hub")
-    islands = connected_components(store(ties.select("hub", "node").distinct().toDF("src", "dst"), "ties"))
+    islands = connected_components(ties.select("hub", "node").distinct().toDF("src", "dst"))
     members = profiles.where(F.col("text").isNotNull()).join(islands, "node")
     return members.select(F.col("component").alias("region"), "node", "n_shingles", "text")
 

@@ -97,6 +97,6 @@ def _group(documents: DataFrame, rule: Similarity, region_size: int) -> DataFram
     """The stored `doc_id`, `digest`, `n_shingles` and `group` of every row."""
     profiles, members = _profile(documents, rule)
     links = metric_join(find_islands(profiles), rule, every_pair=False, region_size=region_size)
-    components = connected_components(store(links.select("src", "dst").distinct(), "links"))
+    components = connected_components(links.select("src", "dst").distinct())
     grouped = lookup(members, components, ["node"]).withColumn("group", F.coalesce("component", "node"))
     return store(grouped.select("doc_id", "digest", "n_shingles", "group"), "groups")
