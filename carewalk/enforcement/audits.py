@@ -14,6 +14,7 @@ from carewalk.functions.text import folded
 from carewalk.inference.calls import TOKEN_COUNTS
 from carewalk.inference.triage import triage, usable
 from carewalk.operators.joins import lookup
+from carewalk.operators.ordering import latest_per_key
 from carewalk.operators.statistics import aggregate_to_rows
 from carewalk.sources.scratch import materialize
 from carewalk.sources.table import publish
@@ -149,6 +150,32 @@ def repeat_agreement(replies: DataFrame) -> DataFrame:
     return aggregate_to_rows(pages, map(tally, fields)).withColumn("agreement", F.try_divide("n_agree", "n_pages"))
 
 
+def reread_drift(articles: DataFrame, fetch_replies: DataFrame) -> DataFrame:
+    """Per field, how often the first and the last answered fetch of a page give different values.
+
+    Pages are counted apart by whether their text changed between the two. Differences without a change are the model's
+    own noise, so only the excess over them is what rereading changed pages buys. A fetch counts by its latest usable
+    reply.
+    """
+    fields, fetch = names_of(TEXT, AMOUNT, DATE), ["page_url", "fetched_at"]
+    versions = articles.select(*fetch, F.sha2(F.to_json(F.struct("title", "content")), 256).alias("text")).distinct()
+    readings = latest_per_key(usable(fetch_replies).select(*fetch, *REPLY_ORDER, *cleaned(fields)), fetch, REPLY_ORDER)
+    reading = F.struct("fetched_at", "text", *fields)
+    ends = F.min(reading).alias("old"), F.max(reading).alias("new")
+    pages = readings.join(versions, fetch).groupBy("page_url").agg(*ends)
+
+    def differs(name: str) -> Column:
+        return ~F.col("old")[name].eqNullSafe(F.col("new")[name])
+
+    compared = F.array(*[F.struct(F.lit(name).alias("field"), differs(name).alias("differs")) for name in fields])
+    return (
+        pages.where(differs("fetched_at"))
+        .select(differs("text").alias("text_changed"), F.inline(compared))
+        .groupBy("field", "text_changed")
+        .agg(F.count("*").alias("n_pages"), F.count_if("differs").alias("n_different"))
+    )
+
+
 def grounding(records: DataFrame, tolerance: float = 0.05) -> DataFrame:
     """Whether each record's subjects, city and amounts can be found in the text of its page."""
     text, city = F.col("text"), folded("location_city")

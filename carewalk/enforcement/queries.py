@@ -130,6 +130,12 @@ def repeat_reply_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeat_agreement(_replies(spark, data_dir))
 
 
+def reread_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how often reading a page again changes it, with and without a change of the text."""
+    articles = load(spark, data_dir, "enforcement_articles")
+    return audits.reread_drift(articles, _replies(spark, data_dir, "fetch_replies"))
+
+
 def pending_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that still lack a usable reply, and what has gone wrong so far."""
     return audits.pending_pages(*_articles_and_replies(spark, data_dir))
@@ -205,9 +211,9 @@ def enforcement_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_topics(load(spark, data_dir, "enforcement_articles"), scratch_folder(spark, "topics"))
 
 
-def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replies(spark: SparkSession, data_dir: str, log: str = "model_replies") -> DataFrame:
     accept_repeated_keys(spark)
-    return load(spark, data_dir, "model_replies")
+    return load(spark, data_dir, log)
 
 
 def _articles_and_replies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
