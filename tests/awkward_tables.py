@@ -223,4 +223,6 @@ def _provider(random: Random, number: int) -> tuple:
         pa.float64(): [0.0, 0.0, 12.5, 12.5, 30.0, 60.0, 75.0, 75.0, None],
         pa.decimal128(18, 2): [Decimal("0.00"), Decimal("1000.01"), None],
     }
-    return f"{number:010d}", *[random.choice(choices[kind]) for kind in _schema("providers").types[1:]]
+    values = {field.name: random.choice(choices[field.type]) for field in _schema("providers").remove(0)}
+    practices = ["Beta-Care", "beta cares", "Alpha Wealth", "ZOE", "Ann Ore", "", None]
+    return f"{number:010d}", *(values | {"facility_name": practices[number % len(practices)]}).values()
