@@ -95,6 +95,15 @@ def test_a_large_group_of_near_copies_costs_about_one_link_each(spark):
     assert 2_999 <= metric_join(islands, Similarity(), every_pair=False, region_size=200).count() < 3_100
 
 
+def test_texts_that_each_outweigh_a_region(spark):
+    random = Random(8)
+    base = random_words(random, 6_000)
+    texts = [" ".join(words) for words in (base, edited(random, base, 100), base[:4_700], base[1_300:], base[2_400:])]
+    sets = [shingles_of(text) for text in texts]
+    groups = near_duplicate_groups(documents_of(spark, texts), region_size=3)
+    assert_rows(groups, zip(range(len(texts)), map(len, sets), link_all(sets, are_similar)[1]))
+
+
 def test_only_texts_with_rare_shingles_in_common_reach_the_join(spark):
     random = Random(6)
     notice = random_words(random, 30)
