@@ -20,7 +20,7 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,8 +56,8 @@ def write_archives(
     A null page or url is empty, and a null id is left out of the metadata. Record ids derive from the page, so a
     repeated row repeats its records. Other columns are ignored, and no rows make no files.
 
-    Each task writes one file, every record as a gzip member, and gives it its name when it is complete. A repeated
-    task therefore replaces its own file, and never one of another run.
+    Each task writes one hidden file, every record as a gzip member. Only the files of the attempts that Spark accepted
+    then get their names, since the writer of a failed attempt cannot tell a cut-off input from a complete one.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(
@@ -77,8 +77,9 @@ def write_archives(
     )
     original = F.when(F.col("original") != page, F.col("original")).alias("original")
     captures = lookup(pages, originals, ["content"]).select("page_id", "url", "payload", original)
-    write = partial(_write_file, folder, uuid.uuid4().hex, date)
-    return store(captures.mapInArrow(write, "path string, pages long"), "archives")
+    write = partial(_write_file, folder.rstrip("/"), uuid.uuid4().hex, date)
+    drafts = store(captures.mapInArrow(write, "draft string, path string, pages long"), "drafts")
+    return store(drafts.mapInArrow(_name_files, "path string, pages long"), "archives")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,17 +115,26 @@ def _write_file(folder: str, run: str, date: str, batches: Iterator[pa.RecordBat
         return
     files, directory = _locate(folder)
     name = f"{run}-{TaskContext.get().partitionId():05d}.warc.gz"
-    unfinished = f"{directory}/.{name}.{uuid.uuid4().hex}.open"
+    draft = f".{name}.{uuid.uuid4().hex}.open"
     files.create_dir(directory)
-    with files.open_output_stream(unfinished, compression=None, buffer_size=_READ_BYTES) as stream:
+    with files.open_output_stream(f"{directory}/{draft}", compression=None, buffer_size=_READ_BYTES) as stream:
         about = {"WARC-Date": date, "WARC-Filename": name, "Content-Type": "application/warc-fields"}
         stream.write(_record("warcinfo", f"<{uuid.uuid4().urn}>", about, b"format: WARC File Format 1.1\r\n"))
         count = 0
         for page in chain([first], pages):
             stream.write(_transaction(page, date))
             count += 1
-    files.move(unfinished, f"{directory}/{name}")
-    yield pa.record_batch({"path": [f"{folder.rstrip('/')}/{name}"], "pages": [count]})
+    yield pa.record_batch({"draft": [f"{folder}/{draft}"], "path": [f"{folder}/{name}"], "pages": [count]})
+
+
+def _name_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Can be repeated: a file that has its name already is left alone."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            (files, draft), (_, path) = _locate(row["draft"]), _locate(row["path"])
+            if files.get_file_info(path).type == FileType.NotFound:
+                files.move(draft, path)
+        yield batch.drop_columns(["draft"])
 
 
 def _transaction(page: dict, date: str) -> bytes:
