@@ -7,7 +7,10 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
+from carewalk.llm.element_names import ADVERT_NAMES, FURNITURE_NAMES, element_names
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LANDMARKS = ("article", "main")
 # Elements that start a new block of text. All others are inline and no part of a tag path.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -16,9 +19,11 @@ _BLOCKS = HEADINGS | frozenset(
 # Elements without an end tag, and elements whose content is not running text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
-    "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas iframe label noembed noframes noscript object script select style svg template textarea "
+    "title video".split()
 )
+# Inline elements that are not read if they are named as adverts.
+_ADVERT_HOLDERS = ("ins", "small", "span")
 # Start tags that end an open element, and the elements beyond which they do not look for one.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -29,14 +34,15 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The classes by which common style sheets show a text to screen readers only.
+_HIDING_CLASS = re.compile(r"(?<![\w-])(sr-only|screen-reader-text|visually-?hidden)")
 # Python refuses to read a number of thousands of digits. Its first eight show that it is no character.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{20})0*([0-9]{1,8})[0-9]*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element. `names` are the words of its class, id and role. `number` counts elements in page order."""
+    """A block element. `names` are its `element_names`, and `number` counts elements in page order."""
 
     tag: str
     names: frozenset[str]
@@ -61,12 +67,18 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     return reader.elements, reader.blocks
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style, classes = attributes.get("style") or "", attributes.get("class") or ""
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(style) or _HIDING_CLASS.search(classes))
+
+
 @dataclass
 class _Open:
     """An open tag of any kind, and what holds for text inside it."""
 
     tag: str
     element: Element
+    is_block: bool
     unread: bool
     linked: bool
 
@@ -76,34 +88,37 @@ class _BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.elements = [Element("body", frozenset(), None, 0)]
         self.blocks: list[Block] = []
-        self._stack = [_Open("", self.elements[0], unread=False, linked=False)]
+        self._stack = [_Open("", self.elements[0], is_block=True, unread=False, linked=False)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS or tag in ("br", "hr"):
+        values = dict(attrs)
+        # The id of a heading repeats its words, whatever they are.
+        names = element_names(tag, values | {"id": None} if tag in HEADINGS else values)
+        is_block = tag in _BLOCKS or ("-" in tag and bool(names & FURNITURE_NAMES))
+        if is_block or tag in ("br", "hr"):
             self._end_implied(tag)
             if not self._stack[-1].unread:
                 self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        values, outer = dict(attrs), self._stack[-1]
-        element = outer.element
-        if tag in _BLOCKS:
-            words = _NAME_WORD.findall(" ".join(values.get(key) or "" for key in ("class", "id", "role")))
-            element = Element(tag, frozenset(map(str.lower, words)), element, len(self.elements))
-            self.elements.append(element)
-        hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
+        outer = self._stack[-1]
+        if is_block:
+            kind = values["role"] if values.get("role") in LANDMARKS and tag in ("div", "section") else tag
+            self.elements.append(Element(kind, names, outer.element, len(self.elements)))
+        is_inline_advert = tag in _ADVERT_HOLDERS and bool(names & ADVERT_NAMES)
+        unread = outer.unread or tag in _UNREAD or is_inline_advert or _is_hidden(values)
         linked = outer.linked or (tag == "a" and "href" in values)
-        self._stack.append(_Open(tag, element, outer.unread or hidden or tag in _UNREAD, linked))
+        self._stack.append(_Open(tag, self.elements[-1] if is_block else outer.element, is_block, unread, linked))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HEADINGS and self._stack[-1].element.tag in HEADINGS:
             tag = self._stack[-1].element.tag
         while self._open_tags[tag]:
-            if self._stack[-1].tag in _BLOCKS and not self._stack[-1].unread:
+            if self._stack[-1].is_block and not self._stack[-1].unread:
                 self._end_block()
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1

@@ -102,8 +102,10 @@ def _smooth(paths: list[_Path]) -> dict[_Path, list[float]]:
         nearby[path.parent] = _raised(_raised(nearby[path.parent], own[path], 1), nearby[path], _LEVEL_SHARE)
     for path in paths[1:]:
         nearby[path] = _raised(nearby[path], nearby[path.parent], 1)
-    # A headline often stands one level above the container of its paragraphs.
-    shares = {path: path.weight * _SIBLING_SHARE / (_LEVEL_SHARE if path.tag == "h1" else 1) for path in paths}
+    # A headline, and the paragraphs beside it, often stand one level above the container of the strongest ones.
+    headed = {path.parent for path in paths if path.tag == "h1" and path.weight}
+    leading = {path for path in paths if path.parent in headed and path.tag in ("h1", "p")}
+    shares = {path: path.weight * _SIBLING_SHARE / (_LEVEL_SHARE if path in leading else 1) for path in paths}
     ceiling = [max(feature) for feature in zip(*own.values())]
     return {path: list(map(min, ceiling, _raised(own[path], nearby[path], shares[path]))) for path in paths}
 

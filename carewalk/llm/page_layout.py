@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Container, Iterable
 
-from carewalk.llm.html_blocks import HEADINGS, Block, Element
+from carewalk.llm.element_names import ARTICLE_NAMES, FURNITURE_NAMES
+from carewalk.llm.html_blocks import HEADINGS, LANDMARKS, Block, Element
 
-# Elements, and words in classes, ids and roles, that mark what surrounds an article.
+# Elements that surround an article, and headings that announce such a part.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header login masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+_FURNITURE_HEADING = re.compile(
+    r"((\d+|no|readers?'?|user) )?comments?( \(\d+\))?|\d+ (repl(y|ies)|responses?)( to .*)?"
+    r"|(add|leave|post) a (comment|reply)|(related|more|popular|recent) (articles|news|posts|stories)"
+    r"|you (may|might) also like|advertisement|sponsored( content| links)?|share this( article| post)?",
+    re.IGNORECASE,
 )
-_LANDMARKS = ("article", "main")
 # The weight of text that is probably, but not surely, outside the story.
 _DOUBTFUL = 0.05
 _LONGEST_BYLINE = 60
@@ -25,12 +26,14 @@ _LEAD_SHARE = 0.15
 
 def markup_weights(elements: list[Element], blocks: list[Block]) -> list[float]:
     """For each element: 1 within the part of the page that holds the story, 0 within furniture, and else little."""
-    furniture = _inherit(elements, _find_furniture(elements, blocks))
-    blocks = [block for block in blocks if not furniture[block.element.number]]
-    posts = _inherit(elements, _find_posts(elements, blocks))
-    story = _find_story(elements, [block for block in blocks if not posts[block.element.number]])
+    marked = _find_furniture(elements, blocks)
+    announced = _find_announced(elements, _outside(blocks, _inherit(elements, marked)))
+    furniture = _inherit(elements, marked | announced)
+    blocks = _outside(blocks, furniture)
+    posts = _inherit(elements, _find_posts(elements, blocks) | _find_inner_articles(elements, blocks))
+    story = _find_story(elements, _outside(blocks, posts))
     within = _inherit(elements, {story})
-    outside = 0.0 if story.tag in _LANDMARKS else _DOUBTFUL
+    outside = 0.0 if story.tag in LANDMARKS else _DOUBTFUL
     return [
         0.0 if excluded else outside if not inside else _DOUBTFUL if posted else 1.0
         for excluded, inside, posted in zip(furniture, within, posts)
@@ -41,40 +44,72 @@ def _find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element
     """The elements that are marked as furniture.
 
     Marks are ignored on the header of an article, and on a wrapper of the whole story, such as a page-wide form or a
-    "layout-with-sidebar". A wrapper holds the main element, or more prose than is left unmarked together with the
+    "left-sidebar-layout". A wrapper holds the main element, or more prose than is left unmarked together with the
     headline or with the furniture that it lays out.
     """
-    marks = {one: found for one in elements if (found := one.names & _FURNITURE_NAMES | {one.tag} & _FURNITURE_TAGS)}
-    marked = _inherit(elements, marks)
-    unmarked = [block for block in blocks if not marked[block.element.number]]
+    marks = {one: found for one in elements if (found := one.names & FURNITURE_NAMES | {one.tag} & _FURNITURE_TAGS)}
+    unmarked = _outside(blocks, _inherit(elements, marks))
     prose, unmarked_prose = _prose(elements, blocks), _prose(elements, unmarked)[0]
     story_is_unmarked = unmarked_prose and _headlines(elements, unmarked)[0]
-    headlines = _headlines(elements, blocks)
+    headlines, titles = _headlines(elements, blocks), _titles(elements, blocks)
     mains = _totals_below(elements, ((element, element.tag == "main") for element in elements))
     n_marked = _totals_below(elements, ((element, 1) for element in marks))
-    in_article = _inherit(elements, {element for element in elements if element.tag in _LANDMARKS})
+    in_article = _inherit(elements, {one for one in elements if one.tag in LANDMARKS or one.names & ARTICLE_NAMES})
 
     def is_excused(element: Element) -> bool:
         number = element.number
         if marks[element] == {"header"}:
-            return in_article[number] and headlines[number] > 0
+            return in_article[number] and headlines[number] + titles[number] > 0
         lays_out = marks[element] <= {"form", "sidebar"} and n_marked[number] > 1 and not unmarked_prose
         return (headlines[number] > 0 or lays_out) and prose[number] > unmarked_prose and not story_is_unmarked
 
     return {element for element in marks if not mains[element.number] and not is_excused(element)}
 
 
+def _find_announced(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The headings that announce furniture once a story has begun, and their siblings up to a heading of equal rank."""
+    announcers, begun = set(), False
+    for block in blocks:
+        if block.element.tag == "h1":
+            begun = False
+        elif block.element.tag not in HEADINGS:
+            begun = begun or not _is_byline(block)
+        elif begun and _FURNITURE_HEADING.fullmatch(block.text.rstrip(":")):
+            announcers.add(block.element)
+
+    headlines, open_ranks, found = _headlines(elements, blocks), {}, set()
+    for element in elements:
+        starts_section = element.tag in HEADINGS and element.tag <= open_ranks.get(element.parent, "")
+        if element in announcers:
+            open_ranks[element.parent] = element.tag
+        elif starts_section or headlines[element.number]:
+            open_ranks.pop(element.parent, None)
+        if element.parent in open_ranks:
+            found.add(element)
+    return found
+
+
+def _find_inner_articles(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The articles without a headline that lie within another one, which is how HTML marks comments on it."""
+    articles = {element for element in elements if element.tag == "article"}
+    in_article, headlines = _inherit(elements, articles), _headlines(elements, blocks)
+    return {article for article in articles if in_article[article.parent.number] and not headlines[article.number]}
+
+
 def _find_story(elements: list[Element], blocks: list[Block]) -> Element:
     """The article or main element, else the smallest element with both a headline and a body, else the root."""
-    prose, headlines = _prose(elements, blocks), _headlines(elements, blocks)
-    headed = [element for element in elements if prose[element.number] and headlines[element.number]]
-    # Without a headline, an article that holds little of the page's text is a teaser.
-    landmarks = [element for element in headed if element.tag in _LANDMARKS] or [
-        element for element in elements if element.tag in _LANDMARKS and 2 * prose[element.number] > prose[0]
-    ]
+    prose, headlines, titles = _prose(elements, blocks), _headlines(elements, blocks), _titles(elements, blocks)
     sentences = (block for block in blocks if block.element.tag not in HEADINGS and not _is_byline(block))
     paragraphs = _totals_below(elements, ((block.element, 1) for block in sentences))
 
+    def is_teaser(element: Element) -> bool:
+        return 2 * prose[element.number] <= prose[0] and not (titles[element.number] and paragraphs[element.number] > 1)
+
+    headed = [element for element in elements if prose[element.number] and headlines[element.number]]
+    landmarks = [element for element in headed if element.tag in LANDMARKS] or [
+        element for element in elements if element.tag in LANDMARKS and not is_teaser(element)
+    ]
+
     def has_body(element: Element) -> bool:
         return paragraphs[element.number] >= (2 if prose[element.number] < _LEAD_SHARE * prose[0] else 1)
 
@@ -118,6 +153,16 @@ def _headlines(elements: list[Element], blocks: list[Block]) -> list[int]:
     return _totals_below(elements, ((block.element, block.element.tag == "h1") for block in blocks))
 
 
+def _titles(elements: list[Element], blocks: list[Block]) -> list[int]:
+    """For each element, the headings of any rank below it that do not lead to another page."""
+    headings = (block for block in blocks if block.element.tag in HEADINGS)
+    return _totals_below(elements, ((block.element, not block.linked) for block in headings))
+
+
+def _outside(blocks: list[Block], excluded: list[bool]) -> list[Block]:
+    return [block for block in blocks if not excluded[block.element.number]]
+
+
 def _totals_below(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> list[int]:
     """For each element, the sum of the amounts of itself and all that it contains."""
     totals = [0] * len(elements)

@@ -41,6 +41,26 @@ LAYOUTS = {
         <script>document.write("<p>{REMARK}</p>")</script><style>p {{ margin: 0 }}</style><!-- <p>{REMARK}</p> -->
         <footer>Filed under: harbours.</footer></article>""",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>{TITLE}</h2><p><b>{'<br><p>'.join(STORY)}</article><footer>Us.",
+    "subjects as classes": f"""<div class="site-branding"><h1><a href="/">The Daily</a></h1><p>News, daily.</p></div>
+        <article class="post tag-social category-advertising">{BODY}</article>""",
+    "states as classes": f"""<nav>{LINKS}</nav><div class="post has-comments no-sidebar"><h2>{TITLE}</h2>{PARAGRAPHS}
+        </div><div class="comments"><p>{REMARK}</p></div>""",
+    "named header of a post": f"""<div class="header">{LINKS}</div><div><div class="entry-header"><h1>{TITLE}</h1></div>
+        <div class="entry-content">{PARAGRAPHS}</div></div><div class="foot">About us.</div>""",
+    "two headers": f"""<header><h1>The Daily</h1>{LINKS}</header>
+        <div class="post"><header><h1>{TITLE}</h1></header>{PARAGRAPHS}</div>""",
+    "inline furniture": f"""<article>{BODY}<span class="advert">Boats, cheap.</span><ins class="ad">Buy, buy.</ins>
+        <span class="sr-only">Back to the top.</span><div><label>Your name, please.</label><input></div></article>""",
+    "custom elements": f"<article><story-body>{BODY}</story-body><cookie-notice>We use them.</cookie-notice></article>",
+    "other attributes": f"""<div>{BODY}<div aria-label="Advertisement"><p>{REMARK}</p></div>
+        <p aria-hidden="true">Crowds watched.</p><div itemprop="comment"><p>{REMARK}</p></div></div>""",
+    "joined names": f"""<div id="mainmenu"><p>Go here, go there.</p></div><div id="commentary">{BODY}
+        <div id="commentlist"><p>{REMARK}</p></div><div id="sitefooter">About us, and more.</div></div>""",
+    "announced section": f"<article>{BODY}<section><h2>2 Comments</h2><p>{REMARK}<p>{REMARK}</section></article>",
+    "announced siblings": f"<div>{BODY}<h3>Related stories:</h3><p>Boats are back.<h3>Comments</h3><p>{REMARK}</div>",
+    "articles within": f"<article>{BODY}<section>{f'<article><p>{REMARK}</p></article>' * 2}</section></article>",
+    "lesser headline": f"<article><h2>{TITLE}</h2>{PARAGRAPHS}</article><div>{f'<div><p>{REMARK}</div>' * 2}</div>",
+    "roles": f'<div><p>{REMARK}</div><div role="main"><h2>{TITLE}</h2>{PARAGRAPHS}</div><div><p>{REMARK}</div>',
 }
 
 
@@ -74,6 +94,22 @@ def test_smoothing_keeps_short_headings_lists_and_cells_among_paragraphs():
     assert main_text(page).split("\n") == [*STORY, "Fares", "Adults", "Dogs", "4", "Yes"]
 
 
+def test_a_long_quotation_does_not_displace_the_story():
+    page = f"<article>{BODY}<blockquote><p>{REMARK * 3}</p></blockquote></article>"
+    assert main_text(page).split("\n") == [TITLE, *STORY, (REMARK * 3).strip()]
+
+
+def test_words_of_furniture_may_be_the_subject_of_a_story():
+    code = '<pre><span class="comment"># Sail.</span></pre>'
+    page = f'<article><h1>{TITLE}</h1><h2>Comments</h2>{PARAGRAPHS}<h2 id="social-life">Social life</h2>{code}'
+    assert main_text(page).split("\n") == [TITLE, "Comments", *STORY, "Social life", "# Sail."]
+
+
+def test_a_story_goes_on_after_an_announced_advert():
+    page = f"<article>{BODY}<h3>Advertisement</h3><p>{REMARK}</p><h2>Fares</h2><p>Dogs go free.</p></article>"
+    assert main_text(page).split("\n") == [TITLE, *STORY, "Fares", "Dogs go free."]
+
+
 def test_references_white_space_and_inline_tags():
     page = "<p>  Fish &amp;amp; ch<b>ips</b>,\n\t caf&eacute; &#x1F600; <a href='/'>here</a>. </p><p>a<br>b &lt;p&gt;"
     assert main_text(page) == "Fish &amp; chips, café 😀 here.\na\nb <p>"
