@@ -22,7 +22,6 @@ _LICENSES = {
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", "2-Clause BSD License"),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", "3-Clause BSD License"),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "Creative Commons Attribution 4.0"),
     "CC0-1.0": ("public domain", "CC0 1.0"),
     "Unlicense": ("public domain", "Unlicense"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0"),
@@ -31,18 +30,48 @@ _LICENSES = {
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-ND-4.0": (
-        "restricted",
-        "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0",
-    ),
 }
-# How a one-line notice leads up to the name.
-_LEADS = ("Licensed under", "Licensed under the", "Released under the", "Distributed under the", "Available under the")
+# The Creative Commons licenses by their conditions, with category and name, and the versions of each.
+_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+_LICENSES |= {
+    f"CC-{terms}-{version}": (category, f"CC {terms} {version}", f"Creative Commons {name} {version}")
+    for terms, (category, name) in _COMMONS.items()
+    for version in _COMMONS_VERSIONS
+}
+# The addresses by which pages point to a license.
+_ADDRESSES = {
+    "MIT": "opensource.org/licenses/MIT",
+    "Apache-2.0": "apache.org/licenses/LICENSE-2.0",
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+} | {
+    f"CC-{terms}-{version}": f"creativecommons.org/licenses/{terms}/{version}"
+    for terms in _COMMONS
+    for version in _COMMONS_VERSIONS
+}
+# How a one-line notice leads up to the name, and other spellings of words in names.
+_LEADS = (
+    "Licensed under",
+    "Licensed under the",
+    "Released under the",
+    "Distributed under the",
+    "Available under the",
+    "Under the terms of the",
+)
+_SPELLINGS = (
+    ("License", "Licence"),
+    ("NoDerivatives", "NoDerivs"),
+    ("NoDerivatives", "No Derivatives"),
+    ("NonCommercial", "Non-Commercial"),
+    ("ShareAlike", "Share Alike"),
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -95,13 +124,23 @@ _PASSAGES = {
     "AGPL-3.0": (_GNU.format("Affero", "3"), "Affero 3"),
 }
 
+
+def _spellings(names: list[str]) -> list[str]:
+    """The names in every spelling. A condition that went unread would make a license look freer than it is."""
+    for word, other in _SPELLINGS:
+        names = names + [name.replace(word, other) for name in names if word in name]
+    return names
+
+
 TEMPLATES = (
     *(Template(key, _LICENSES[key][0], text, required) for key, (text, required) in _PASSAGES.items()),
     *(Template(key, about[0], f"SPDX-License-Identifier: {key}", f"SPDX {key}") for key, about in _LICENSES.items()),
+    *(Template(key, about[0], f"License: {key}", f"License {key}") for key, about in _LICENSES.items()),
+    *(Template(key, _LICENSES[key][0], address, address) for key, address in _ADDRESSES.items()),
     *(
         Template(key, category, f"{lead} {name}", f"under {name}")
         for key, (category, *names) in _LICENSES.items()
-        for name in names
+        for name in _spellings(names)
         for lead in _LEADS
     ),
     Template("All-Rights-Reserved", "restricted", "All rights reserved", "All rights reserved"),

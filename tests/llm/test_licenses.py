@@ -71,6 +71,21 @@ def test_several_licenses_and_repeated_notices(spark):
     assert repeated == [("MIT", "permissive", 1.0, 0, 30)] and mention == []
 
 
+def test_notices_as_people_word_them(spark):
+    notices = {
+        "Licensed under the terms of the MIT license.": ["MIT"],
+        "This project is licensed under the MIT licence": ["MIT"],
+        '{"name": "boats", "license": "Apache-2.0"}': ["Apache-2.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0; see": ["CC-BY-SA-3.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Licensed under a Creative Commons Attribution-NoDerivs 2.5 license": ["CC-BY-ND-2.5"],
+        "Licensed under the Creative Commons Attribution Non-Commercial 4.0 license": ["CC-BY-NC-4.0"],
+        "See https://creativecommons.org/licenses/by-nc-sa/4.0/ for more.": ["CC-BY-NC-SA-4.0"],
+        "Creative Commons published version 4.0 of its Attribution license under a new board.": [],
+    }
+    assert [[entry.license for entry in row] for row in scan(spark, list(notices))] == list(notices.values())
+
+
 def test_own_templates_and_threshold(spark):
     own = [Template("House", "restricted", "Do not copy this page", required="not")]
     texts = ["Do not copy that page", "Do copy this page"]
