@@ -36,14 +36,15 @@ def pack_documents(
     and a null or empty text is just `end_id`. Other columns are ignored, and no rows give no pieces.
 
     The first pass tokenizes each range of documents and counts from 0 within it. A running sum of the ranges'
-    totals then tells the second pass where each range starts.
+    totals then tells the second pass where each range starts. Equal rows may follow each other in any order, so
+    they are sorted by the partition that they come from, which lets a much-repeated row span several ranges.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive.")
     shuffled = [] if shuffle_seed is None else [F.xxhash64(F.lit(shuffle_seed), "doc_id")]
     tokenized = store(
         documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-        .orderBy(*shuffled, "doc_id", F.xxhash64("text"))
+        .orderBy(*shuffled, "doc_id", F.xxhash64("text"), F.spark_partition_id())
         .mapInArrow(
             partial(_tokenize_range, tokenizer, end_id), "doc_id long, ids binary, doc_tokens long, before long"
         )

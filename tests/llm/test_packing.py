@@ -4,6 +4,7 @@ import zlib
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from carewalk.llm.bpe import ByteBpe
@@ -36,6 +37,13 @@ def test_pieces_follow_the_ids_however_the_rows_are_partitioned(spark, many_task
     assert_rows(pack_documents(documents, TOKENIZER, 1, sequence_length), expected_pieces(rows, sequence_length))
 
 
+def test_a_much_repeated_row_is_shared_between_tasks(spark, many_tasks):
+    repeated = spark.range(1600, numPartitions=16).selectExpr("id div 1500 AS doc_id", "'one and the same' AS text")
+    pieces = pack_documents(repeated, TOKENIZER, 1, 16)
+    assert max(pq.read_metadata(file).num_rows for file in pieces.inputFiles()) <= 400
+    assert_rows(pieces, expected_pieces(repeated.collect(), 16))
+
+
 def test_sequences_are_padded_and_list_their_boundaries(spark):
     pieces = pack_documents(documents_of(spark, ["a b", "c d e f g"]), TOKENIZER, 1, sequence_length=4)
     a, b, c, d, e, f, g = (LIBRARY.encode(word).ids[0] for word in ["a", " b", "c", " d", " e", " f", " g"])
