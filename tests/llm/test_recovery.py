@@ -1,16 +1,18 @@
-"""Operators that number rows or write files give the same result when tasks die and are run again."""
+"""Operators that number rows or write files give the same result when tasks die or their outputs are lost."""
 
 import os
 from random import Random
 
+import pytest
 from pyspark import TaskContext
 
+from carewalk.llm import queries
 from carewalk.llm.bpe import ByteBpe
 from carewalk.llm.near_duplicates import near_duplicate_groups
 from carewalk.llm.packing import pack_documents
 from carewalk.llm.warc import list_archives, read_records, write_archives
 from tests.llm.support import documents_of, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, data_dir
 
 TEXTS = [prose(Random(number % 40), 60) + " end" * (number // 40) for number in range(120)]
 
@@ -26,6 +28,31 @@ def dying(rows):
     return rows.mapInArrow(pass_on, rows.schema)
 
 
+def lose_executors(spark):
+    """Forget every shuffle file and cached block, as Spark does when the executors that hold them are lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        queries.archive_round_trip,
+        queries.document_duplicates,
+        queries.embedding_duplicates,
+        queries.packed_pieces,
+        queries.similar_document_search,
+    ],
+)
+def test_a_result_outlives_the_executors_that_computed_it(spark, many_tasks, report):
+    result = report(spark, data_dir("sf0.001"))
+    before = result.collect()
+    lose_executors(spark)
+    assert_rows(result, before)
+
+
 def test_packing(spark, many_tasks):
     class DyingTokenizer(ByteBpe):
         def encode(self, texts):
