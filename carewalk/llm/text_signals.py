@@ -6,9 +6,10 @@ import unicodedata
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from carewalk.llm.ragged import count_values, reduce_lists
-from carewalk.llm.words import code_points, hash_words, map_characters, mix, split_words
+from carewalk.llm.words import Words, code_points, hash_words, map_characters, mix, split_words
 
 FEATURE_BITS = 18
 
@@ -16,13 +17,15 @@ _SMALL, _CAPITAL, _DIGIT, _STOP, _PAUSE, _SYMBOL = range(6)
 # Marks that end a sentence, and the other marks of ordinary prose.
 _STOPS = ".!?…。！？؟।"
 _PAUSES = ",;:-–—'\"()‘’“”„«»¿¡、，；：،؛"
+# About one word of a script that is written without spaces.
+_UNSPACED_WORD = r"[\p{Han}\p{Hiragana}\p{Katakana}]{1,2}|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]{1,4}"
 
 
 class TextProfile:
     """The words of a batch of texts, and the kinds of characters in each distinct word."""
 
     def __init__(self, texts: pa.Array) -> None:
-        self._vocabulary, self._codes, self._offsets = split_words(texts)
+        self._vocabulary, self._codes, self._offsets = _split_any_script(texts)
         self.n_words = np.diff(self._offsets)
         points, word_offsets = code_points(self._vocabulary)
         kinds = map_characters(points, _character_kind, np.uint8)
@@ -85,6 +88,14 @@ class TextProfile:
         return phrases & 0xFFFFFFFF
 
 
+def _split_any_script(texts: pa.Array) -> Words:
+    """Split at white space, and cut scripts without it into short runs. A paragraph would else be one odd word."""
+    words = split_words(texts)
+    if pc.any(pc.match_substring_regex(words.vocabulary, _UNSPACED_WORD)).as_py():
+        return split_words(pc.replace_substring_regex(texts, rf"(?:{_UNSPACED_WORD})\pP*", r"\0 "))
+    return words
+
+
 def _character_kind(character: str) -> int:
     category = unicodedata.category(character)
     if category[0] in "LM":

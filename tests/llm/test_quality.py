@@ -9,7 +9,7 @@ import pytest
 from carewalk.llm.quality import keep_good, score_quality, train_quality_model
 from carewalk.llm.queries import document_quality
 from carewalk.llm.text_signals import TextProfile
-from carewalk.llm.weak_labels import ABSTAIN, BAD, GOOD, Labeller, fit_label_model
+from carewalk.llm.weak_labels import ABSTAIN, BAD, GOOD, LABELLERS, Labeller, cast_votes, fit_label_model
 from tests.llm.support import documents_of, prose, with_clashes
 from tests.support import assert_rows, data_dir, physical_plan, records_of
 
@@ -20,6 +20,13 @@ SPOILERS = [
     lambda words: [f"{word} |" for word in words if len(word) > 5],
 ]
 
+# One made-up report in Chinese, Japanese and Thai.
+UNSPACED = [
+    "港口于周一重新开放，距离那场风暴已有两年。第一班渡轮在黎明时分起航。市议会表示，维修费用超出了预算。",
+    "港は月曜日に再開しました。最初のフェリーは夜明けに出発し、多くの人が見送りました。修理は予定より高くつきました。",
+    "ท่าเรือเปิดอีกครั้งในวันจันทร์หลังพายุผ่านไปสองปี เรือข้ามฟากลำแรกออกเดินทางตอนรุ่งเช้าและมีผู้คนมาดูจำนวนมาก",
+]
+
 
 def corpus(seed, n_good, n_bad):
     random = Random(seed)
@@ -76,6 +83,17 @@ def test_unseen_texts_are_sorted_out(model):
     assert (model.score(pa.array(corpus(1, 100, 40))) >= 0.5).tolist() == [True] * 100 + [False] * 40
 
 
+@pytest.mark.parametrize("text", UNSPACED, ids=["zh", "ja", "th"])
+def test_the_rules_can_read_scripts_without_spaces(text):
+    on_prose, on_junk = cast_votes(LABELLERS, TextProfile(pa.array([text, text[:4] * 100])))
+    assert BAD not in on_prose and np.sum(on_junk == BAD) >= 3
+
+
+def test_clean_texts_without_spaces_stay(spark):
+    documents = documents_of(spark, UNSPACED + corpus(6, 170, 30))
+    assert_rows(keep_good(documents, train_quality_model(documents)), documents.where("doc_id < 173"))
+
+
 @pytest.mark.parametrize("junk", [[], corpus(2, 0, 1) * 300], ids=["no junk", "mostly one junk text"])
 def test_clean_texts_stay_whatever_else_the_corpus_holds(spark, junk):
     documents = documents_of(spark, corpus(3, 200, 0) + junk)
