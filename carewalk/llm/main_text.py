@@ -70,11 +70,15 @@ class _Path:
     marks: int = 0
     containers: set[Element | None] = field(default_factory=set)
 
+    def __post_init__(self) -> None:
+        self.in_article = self.tag == "article" or (self.parent is not None and self.parent.in_article)
+
     def add(self, block: Block) -> None:
+        """Count a block. An article's headline often links to the article itself, which makes it no menu."""
         self.containers.add(block.element.parent)
         self.blocks += 1
         self.characters += len(block.text)
-        self.linked += block.linked
+        self.linked += 0 if self.tag == "h1" and self.in_article else block.linked
         self.marks += len(_PUNCTUATION.findall(block.text))
 
     def features(self) -> list[float]:

@@ -32,7 +32,7 @@ def markup_weights(elements: list[Element], blocks: list[Block]) -> list[float]:
     blocks = _outside(blocks, furniture)
     posts = _inherit(elements, _find_posts(elements, blocks) | _find_inner_articles(elements, blocks))
     story = _find_story(elements, _outside(blocks, posts))
-    within = _inherit(elements, {story})
+    within = _inherit(elements, {story} | _find_headline_above(elements, blocks, story))
     outside = 0.0 if story.tag in LANDMARKS else _DOUBTFUL
     return [
         0.0 if excluded else outside if not inside else _DOUBTFUL if posted else 1.0
@@ -45,7 +45,7 @@ def _find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element
 
     Marks are ignored on the header of an article, and on a wrapper of the whole story, such as a page-wide form or a
     "left-sidebar-layout". A wrapper holds the main element, or more prose than is left unmarked together with the
-    headline or with the furniture that it lays out.
+    headline or with the furniture that it lays out. Page builders call every part a widget, the story too.
     """
     marks = {one: found for one in elements if (found := one.names & FURNITURE_NAMES | {one.tag} & _FURNITURE_TAGS)}
     unmarked = _outside(blocks, _inherit(elements, marks))
@@ -60,6 +60,8 @@ def _find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element
         number = element.number
         if marks[element] == {"header"}:
             return in_article[number] and headlines[number] + titles[number] > 0
+        if marks[element] == {"widget"}:
+            return not story_is_unmarked and (headlines[number] > 0 or unmarked_prose < _LEAD_SHARE * prose[number])
         lays_out = marks[element] <= {"form", "sidebar"} and n_marked[number] > 1 and not unmarked_prose
         return (headlines[number] > 0 or lays_out) and prose[number] > unmarked_prose and not story_is_unmarked
 
@@ -116,7 +118,16 @@ def _find_story(elements: list[Element], blocks: list[Block]) -> Element:
     candidates = landmarks or list(filter(has_body, headed))
     nested = _totals_below(elements, ((element, 1) for element in candidates))
     innermost = [element for element in candidates if nested[element.number] == 1]
-    return max(innermost, key=lambda element: prose[element.number], default=elements[0])
+    return max(innermost, key=lambda one: (titles[one.number] > 0, prose[one.number]), default=elements[0])
+
+
+def _find_headline_above(elements: list[Element], blocks: list[Block], story: Element) -> set[Element]:
+    """The headline that stands right before a story which does not open with a heading of its own."""
+    within = _inherit(elements, {story})
+    first = next((place for place, block in enumerate(blocks) if within[block.element.number]), 0)
+    if first and blocks[first - 1].element.tag == "h1" and blocks[first].element.tag not in HEADINGS:
+        return {blocks[first - 1].element}
+    return set()
 
 
 def _find_posts(elements: list[Element], blocks: list[Block]) -> set[Element]:

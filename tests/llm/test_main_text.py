@@ -61,6 +61,14 @@ LAYOUTS = {
     "articles within": f"<article>{BODY}<section>{f'<article><p>{REMARK}</p></article>' * 2}</section></article>",
     "lesser headline": f"<article><h2>{TITLE}</h2>{PARAGRAPHS}</article><div>{f'<div><p>{REMARK}</div>' * 2}</div>",
     "roles": f'<div><p>{REMARK}</div><div role="main"><h2>{TITLE}</h2>{PARAGRAPHS}</div><div><p>{REMARK}</div>',
+    "headline above": f"<nav>{LINKS}</nav><h1>{TITLE}</h1><article>{PARAGRAPHS}</article><aside>{REMARK}</aside>",
+    "linked headline": f'<nav>{LINKS}</nav><article><h1><a href="/harbour">{TITLE}</a></h1>{PARAGRAPHS}</article>',
+    "long teasers": f"""<main><article>{BODY}</article>
+        {f'<article><h1><a href="/boats">Boats</a></h1><p>{REMARK}</p></article>' * 3}</main>""",
+    "page builder": f"""<header>{LINKS}</header><div><div class="page-widget"><h1>{TITLE}</h1></div>
+        <div class="page-widget">{PARAGRAPHS}</div></div><footer>Us.</footer>""",
+    "blog of widgets": f"""<div class="header"><h1>The Daily</h1></div><div class="widget"><h3>{TITLE}</h3>
+        <div>{'<br><br>'.join(STORY)}</div></div><div class="sidebar"><div class="widget">{LINKS}</div></div>""",
 }
 
 
