@@ -5,7 +5,8 @@ The paths of menus and footers carry short text or links. So within each page:
 
 1. Text length and punctuation are summed per path, and also divided by its numbers of blocks and of containers.
 2. Each of these six features is smoothed between related paths, so that the headings, lists and captions
-   among strong paragraphs share their strength.
+   among strong paragraphs share their strength. The sections of a story share theirs in full, so that none is
+   lost for being shorter than another.
 3. The features are fused into their geometric mean.
 4. The paths that reach a share of the best path's value are content.
 
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carewalk.llm.html_blocks import Block, Element, read_blocks
-from carewalk.llm.page_layout import markup_weights
+from carewalk.llm.page_layout import read_layout
 from carewalk.llm.texts import with_text_columns
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，；：！？،؛؟।]")
@@ -45,10 +46,11 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", threshold: fl
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html)
-    paths = _tag_paths(elements, markup_weights(elements, blocks))
+    weights, sections = read_layout(elements, blocks)
+    paths = _tag_paths(elements, weights)
     for block in blocks:
         paths[block.element.number].add(block)
-    values = _fuse(_smooth(list(dict.fromkeys(paths))))
+    values = _fuse(_smooth(list(dict.fromkeys(paths)), {paths[section.number] for section in sections}))
     least = threshold * max(values.values(), default=0)
     return "\n".join(block.text for block in blocks if 0 < values[paths[block.element.number]] >= least)
 
@@ -98,19 +100,23 @@ def _tag_paths(elements: list[Element], weights: list[float]) -> list[_Path]:
     return paths
 
 
-def _smooth(paths: list[_Path]) -> dict[_Path, list[float]]:
-    """Raise each path's features to a share of its relatives', which falls with every level up to their fork."""
+def _smooth(paths: list[_Path], sections: set[_Path]) -> dict[_Path, list[float]]:
+    """Raise each path's features to a share of its relatives', which falls with every level up to their fork.
+
+    Each of the story's `sections` counts as if it held the strongest paths itself.
+    """
     own = {path: path.features() for path in paths}
+    ceiling = [max(feature) for feature in zip(*own.values())]
     nearby = dict(own)
     for path in reversed(paths[1:]):
         nearby[path.parent] = _raised(_raised(nearby[path.parent], own[path], 1), nearby[path], _LEVEL_SHARE)
+    nearby.update(dict.fromkeys(sections, ceiling))
     for path in paths[1:]:
         nearby[path] = _raised(nearby[path], nearby[path.parent], 1)
     # A headline, and the paragraphs beside it, often stand one level above the container of the strongest ones.
     headed = {path.parent for path in paths if path.tag == "h1" and path.weight}
     leading = {path for path in paths if path.parent in headed and path.tag in ("h1", "p")}
     shares = {path: path.weight * _SIBLING_SHARE / (_LEVEL_SHARE if path in leading else 1) for path in paths}
-    ceiling = [max(feature) for feature in zip(*own.values())]
     return {path: list(map(min, ceiling, _raised(own[path], nearby[path], shares[path]))) for path in paths}
 
 

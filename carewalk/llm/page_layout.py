@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container, Iterable
+from itertools import pairwise
 
 from carewalk.llm.element_names import ARTICLE_NAMES, FURNITURE_NAMES
 from carewalk.llm.html_blocks import HEADINGS, LANDMARKS, Block, Element
@@ -22,10 +23,15 @@ _DOUBTFUL = 0.05
 _LONGEST_BYLINE = 60
 # A single paragraph beside the headline that has less than this share of the page's prose only introduces the story.
 _LEAD_SHARE = 0.15
+_WRAPPERS = (*LANDMARKS, "div", "section")
+_SUBHEADINGS = HEADINGS - {"h1"}
 
 
-def markup_weights(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """For each element: 1 within the part of the page that holds the story, 0 within furniture, and else little."""
+def read_layout(elements: list[Element], blocks: list[Block]) -> tuple[list[float], set[Element]]:
+    """The weight of each element, and the sections of the story.
+
+    The weight is 1 within the part of the page that holds the story, 0 within furniture, and else little.
+    """
     marked = _find_furniture(elements, blocks)
     announced = _find_announced(elements, _outside(blocks, _inherit(elements, marked)))
     furniture = _inherit(elements, marked | announced)
@@ -34,10 +40,11 @@ def markup_weights(elements: list[Element], blocks: list[Block]) -> list[float]:
     story = _find_story(elements, _outside(blocks, posts))
     within = _inherit(elements, {story} | _find_headline_above(elements, blocks, story))
     outside = 0.0 if story.tag in LANDMARKS else _DOUBTFUL
-    return [
+    weights = [
         0.0 if excluded else outside if not inside else _DOUBTFUL if posted else 1.0
         for excluded, inside, posted in zip(furniture, within, posts)
     ]
+    return weights, _find_sections(elements, [block for block in blocks if weights[block.element.number] == 1], story)
 
 
 def _find_furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
@@ -121,6 +128,32 @@ def _find_story(elements: list[Element], blocks: list[Block]) -> Element:
     return max(innermost, key=lambda one: (titles[one.number] > 0, prose[one.number]), default=elements[0])
 
 
+def _find_sections(elements: list[Element], blocks: list[Block], story: Element) -> set[Element]:
+    """The wrappers, at any depth, whose own blocks are more than links or a label: running text, or a titled part.
+
+    Where neither a landmark nor a headline shows the story, only titled section elements are taken for its parts.
+    """
+    wrappers = [elements[0]]
+    for element in elements[1:]:
+        wrappers.append(element if element.tag in _WRAPPERS or element is story else wrappers[element.parent.number])
+
+    def is_text(block: Block) -> bool:
+        return block.element.tag not in HEADINGS and 2 * block.linked < len(block.text)
+
+    openings = (pair for pair in pairwise(blocks) if pair[0].element.tag in _SUBHEADINGS and not pair[0].linked)
+    titled = {wrappers[block.element.number] for pair in openings if is_text(pair[1]) for block in pair}
+    if story.tag not in LANDMARKS and not any(block.element.tag == "h1" for block in blocks):
+        return {wrapper for wrapper in titled if wrapper.tag == "section"}
+
+    lengths, running = Counter(), set()
+    for block in filter(is_text, blocks):
+        wrapper = wrappers[block.element.number]
+        lengths[wrapper] += len(block.text)
+        if lengths[wrapper] > _LONGEST_BYLINE or (story.tag in LANDMARKS and not _is_byline(block)):
+            running.add(wrapper)
+    return titled | running
+
+
 def _find_headline_above(elements: list[Element], blocks: list[Block], story: Element) -> set[Element]:
     """The headline that stands right before a story which does not open with a heading of its own."""
     within = _inherit(elements, {story})

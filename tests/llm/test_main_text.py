@@ -102,6 +102,34 @@ def test_smoothing_keeps_short_headings_lists_and_cells_among_paragraphs():
     assert main_text(page).split("\n") == [*STORY, "Fares", "Adults", "Dogs", "4", "Yes"]
 
 
+@pytest.mark.parametrize("story", ["article", "div"])
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<section id="{}">{}</section>', '<div class="{}">{}</div>', '<div><section id="{}">{}</section></div>'],
+)
+def test_uneven_sections_are_all_kept(story, wrapper):
+    sizes = {"history": 200, "repairs": 40, "outlook": 3}
+    first, *rest = [(name, f"<h2>{name}</h2>" + f"<p>{STORY[0]}</p>" * size) for name, size in sizes.items()]
+    sections = '<section id="{}">{}</section>'.format(*first) + "".join(wrapper.format(*part) for part in rest)
+    others = f'<div id="x">Print</div><div id="y"><h2>See also</h2>{LINKS}</div><div id="comments">{REMARK}</div>'
+    page = f"<{story}><h1>{TITLE}</h1>{sections}{others}</{story}><div><p>{REMARK}</p></div>"
+    lines = [line for name, size in sizes.items() for line in [name, *[STORY[0]] * size]]
+    assert main_text(page).split("\n") == [TITLE, *lines]
+
+
+def test_short_parts_of_any_kind_stay_beside_a_long_section():
+    page = f"<article><header><h1>{TITLE}</h1></header><p>At last.</p><div>{PARAGRAPHS * 70}</div></article>"
+    assert main_text(page).split("\n") == [TITLE, "At last.", *STORY * 70]
+    page = f"""<article><h1>{TITLE}</h1><div class="a">{PARAGRAPHS * 70}</div>
+        <div class="b"><h2>Fares</h2><ul><li>Adults<li>Dogs</ul></div><div class="c">The end.</div></article>"""
+    assert main_text(page).split("\n") == [TITLE, *STORY * 70, "Fares", "Adults", "Dogs", "The end."]
+
+
+def test_titled_sections_stay_on_a_page_without_a_headline():
+    page = f'<section id="a"><h2>Then</h2>{PARAGRAPHS * 70}</section><section id="b"><h2>Now</h2>{PARAGRAPHS}</section>'
+    assert main_text(f"{page}<div>Contact us</div>").split("\n") == ["Then", *STORY * 70, "Now", *STORY]
+
+
 def test_a_long_quotation_does_not_displace_the_story():
     page = f"<article>{BODY}<blockquote><p>{REMARK * 3}</p></blockquote></article>"
     assert main_text(page).split("\n") == [TITLE, *STORY, (REMARK * 3).strip()]
