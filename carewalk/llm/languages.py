@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +35,22 @@ _NO_GRAM = _LETTER_SLOTS + (1 << _HASH_BITS)
 _BACKGROUND_SHARE = 0.01
 # Any word may be a name or a loan, so none makes a language less likely than this, relative to its best one.
 _LEAST_LIKELIHOOD = 1e-5
+# An n-gram is familiar to a language from this probability on, which stray junk among its texts does not reach.
+_FAMILIAR = 1e-6
 _COLUMNS = "lang_pred string, lang_score double, languages array<struct<lang:string,share:double>>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned `languages` in order, each one's `log_probabilities` by slot, and the letters that were seen."""
+    """The learned `languages` in order, each one's `log_probabilities` by slot, and the letters that were seen.
+
+    `typical_fits` has the share of familiar 3- and 4-grams to expect in a new text of each language.
+    """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
     known_letters: np.ndarray
+    typical_fits: np.ndarray
 
 
 def train_language_model(documents: DataFrame, text_column: str = "text", label_column: str = "lang") -> LanguageModel:
@@ -66,11 +73,12 @@ def train_language_model(documents: DataFrame, text_column: str = "text", label_
     counts = np.zeros((len(languages), _NO_GRAM + 1), dtype=np.float32)
     counts[pc.index_in(totals["lang"], languages).to_numpy(), totals["slot"].to_numpy()] = totals["count"].to_numpy()
 
+    fits = np.array([_typical_fit(of_language) for of_language in counts])
     counts /= counts.sum(axis=1, keepdims=True)
     background = counts.sum(axis=0) / max(len(languages), 1)
     # A slot that no language has seen gets probability 1 in all of them, and so says nothing.
     counts += np.where(background > 0, _BACKGROUND_SHARE * background, 1)
-    return LanguageModel(tuple(languages.to_pylist()), np.log(counts), background[:_LETTER_SLOTS] > 0)
+    return LanguageModel(tuple(languages.to_pylist()), np.log(counts), background[:_LETTER_SLOTS] > 0, fits)
 
 
 def identify_languages(
@@ -90,18 +98,42 @@ def identify_languages(
 
 
 def keep_identified(
-    documents: DataFrame, model: LanguageModel, text_column: str = "text", min_score: float = 0.25, penalty: float = 4.0
+    documents: DataFrame,
+    model: LanguageModel,
+    text_column: str = "text",
+    min_score: float = 0.25,
+    penalty: float = 4.0,
+    min_share: float = 0.3,
+    min_fit: float = 0.7,
 ) -> DataFrame:
-    """The rows, unchanged, whose `lang_score` would reach `min_score`.
+    """The rows, unchanged, whose texts are in the learned languages and have a main one. A text needs:
+
+    - A `lang_score` of `min_score`. That rejects null texts and those without letters or in unknown scripts.
+    - `min_share` of its words in one language. Up to three languages always give that, an even jumble of more does not.
+    - `min_fit` times the share of familiar n-grams that is typical of its languages. That rejects gibberish and
+      unlearned languages in known letters, unless they are close kin of a learned one or too short to tell.
 
-    That rejects null texts, those without letters or in unknown scripts, and jumbles without a main language. A model
-    without languages has no grounds to reject any text that has a letter.
+    A model without languages has no grounds to reject any text that has a letter.
     """
     if not model.languages:
         return documents.where(text_or_empty(text_column).rlike(r"\p{L}"))
-    return keep_texts(
-        documents, text_column, lambda texts: _identify(model, penalty, texts)[1] >= min_score, _slice_bytes(model)
-    )
+
+    def accept(texts: pa.Array) -> np.ndarray:
+        words = _count_words(texts)
+        shares, scores = _infer(model, penalty, words)
+        fitting = _fit_bounds(model, words) >= min_fit * (shares * model.typical_fits).sum(axis=1)
+        return (scores >= min_score) & (shares.max(axis=1) >= min_share) & fitting
+
+    return keep_texts(documents, text_column, accept, _slice_bytes(model))
+
+
+class _Words(NamedTuple):
+    """Each text's distinct words, as `codes` into the `vocabulary`, and their `counts`."""
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    counts: np.ndarray
+    offsets: np.ndarray
 
 
 def _slice_bytes(model: LanguageModel) -> int:
@@ -136,24 +168,55 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.repeat(language, len(slots)), "slot": slots, "count": counts[slots]})
 
 
-def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> list:
+def _typical_fit(counts: np.ndarray) -> float:
+    """Each n-gram is judged without its own occurrence, so that little is expected of a language with few texts.
+
+    The unfamiliar ones are all put down to the 3- and 4-grams, which are about half of the hashed ones or more.
+    """
+    hashed = counts[_LETTER_SLOTS:]
+    return max(0.0, 1 - 2 * float(hashed[hashed - 1 < _FAMILIAR * counts.sum()].sum() / hashed.sum()))
+
+
+def _count_words(texts: pa.Array) -> _Words:
     words = split_terms(texts, "LM")
-    codes, counts, offsets = count_values(words.codes, words.offsets)
-    points, word_offsets = code_points(words.vocabulary)
+    return _Words(words.vocabulary, *count_values(words.codes, words.offsets))
+
+
+def _identify(model: LanguageModel, penalty: float, texts: pa.Array) -> list:
+    return _describe(model.languages, *_infer(model, penalty, _count_words(texts)))
+
+
+def _infer(model: LanguageModel, penalty: float, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+    """The shares by text and language, and the score of each text."""
+    vocabulary, codes, counts, offsets = words
+    points, word_offsets = code_points(vocabulary)
     is_letter = map_characters(points, str.isalpha, bool)
     is_known = is_letter & model.known_letters[points % _LETTER_SLOTS]
     per_word = reduce_lists(np.array([is_letter, is_known]), word_offsets)
     letters, known = reduce_lists(per_word.take(codes, axis=1) * counts, offsets)
 
-    shares, scores = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    shares, scores = np.zeros((len(letters), len(model.languages))), np.zeros(len(letters))
     judged = np.flatnonzero(letters)
     if model.languages and len(judged):
-        likelihoods = _word_likelihoods(model, words.vocabulary).take(codes, axis=1)
+        likelihoods = _word_likelihoods(model, vocabulary).take(codes, axis=1)
         proportions, certainty = select_languages(Evidence(likelihoods, counts, offsets).take(judged), penalty)
         shares[judged] = proportions.T
         scores[judged] = proportions.max(axis=0) * certainty * known[judged] / letters[judged]
     # Rounding hides the last digits, which depend on the order in which a batch's words are summed.
-    return _describe(model.languages, shares.round(6), scores.round(6))
+    return shares.round(6), scores.round(6)
+
+
+def _fit_bounds(model: LanguageModel, words: _Words) -> np.ndarray:
+    """The mean fit of each text's words, plus twice its largest standard error, since a few odd words prove nothing.
+
+    A word's fit is the share of its 3- and 4-grams that are familiar to the language that knows most of them.
+    """
+    slots, offsets = _gram_slots(words.vocabulary)
+    logs = (table[slots[2:]] for table in model.log_probabilities)
+    familiar = [reduce_lists(((log >= np.log(_FAMILIAR)) & (log < 0)).sum(axis=0), offsets) for log in logs]
+    fits = np.max(familiar, axis=0) / reduce_lists((slots[2:] != _NO_GRAM).sum(axis=0), offsets).clip(1)
+    n_words = reduce_lists(words.counts, words.offsets).clip(1)
+    return (reduce_lists(fits[words.codes] * words.counts, words.offsets) / n_words + n_words**-0.5).round(6)
 
 
 def _word_likelihoods(model: LanguageModel, vocabulary: pa.Array) -> np.ndarray:

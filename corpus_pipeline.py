@@ -22,7 +22,7 @@ from carewalk.sources.scratch import store
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not mainly in a language of the labelled ones, among them null and letterless texts.
+    """Drop null and letterless texts, those that fit no labelled language, and jumbles in which none has 30%.
 
     A document without a `lang` is judged like any other, and repeated rows fare alike.
     """

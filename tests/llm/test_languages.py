@@ -2,6 +2,7 @@
 
 import zlib
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -82,6 +83,27 @@ def test_the_filter_keeps_rows_unchanged(spark, model):
     assert "Exchange" not in physical_plan(kept) and physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_the_filter_drops_jumbles_gibberish_and_unlearned_languages(spark, model):
+    recipes = [{name: count} for name in SYLLABLES for count in (3, 300)]
+    recipes += [{"ka": 150, "ul": 150}, {"ze": 140, "ру": 140, "ka": 20}, {"ka": 100, "ul": 100, "ze": 100}]
+    clean = [mixed(seed, **recipe) for seed, recipe in enumerate(recipes)] + [f"{mixed(5, ka=4)} Gustl Ziegler"]
+    # The jumbles, the gibberish and the unlearned language are made up for the test.
+    jumbles = [mixed(6, **dict.fromkeys(SYLLABLES, count)) for count in (80, 500)]
+    strange = [prose(Random(8), 100, parts) for parts in (" ".join("abegiklmnoqrstuz"), "gim zab lok eis rug nel")]
+    kept = keep_identified(documents_of(spark, clean + jumbles + strange), model)
+    assert_rows(kept, list(enumerate(clean)))
+
+
+def test_labelled_gibberish_goes_and_clean_texts_stay_among_many_copies(spark):
+    random = Random(9)
+    rows = [("ka", mixed(seed, ka=100)) for seed in range(20)] + [("ka", "Kato mira. " * 1_000)] * 200
+    rows += [("ul", mixed(1, ul=5)), (None, mixed(2, ul=200))]
+    # The gibberish is made up for the test.
+    gibberish = " ".join("".join(random.choices(ascii_lowercase, k=7)) for _ in range(50))
+    documents = labelled(spark, [*rows, ("ka", gibberish)])
+    assert_rows(keep_identified(documents, train_language_model(documents)), rows)
+
+
 def test_without_labels_nothing_is_learned_and_only_letterless_texts_go(spark):
     empty = train_language_model(labelled(spark, []))
     assert identify(spark, empty, ["words"]) == [("und", 0.0, [])]
