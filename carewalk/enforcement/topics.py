@@ -6,11 +6,11 @@ import math
 import re
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carewalk.enforcement.records import latest_fetches, page_text
@@ -36,26 +36,28 @@ def discover_topics(
 ) -> DataFrame:
     """Each page's `topic_mix`, and its main `topic` with that topic's share and typical words.
 
-    Every word of the lower-cased title and content is hashed into one of `slots` features, and latent Dirichlet
-    allocation makes `passes` passes over all pages. A word weighs most if it is in as many pages as a topic is, and
-    next to nothing if it is boilerplate, procedure or a rare name. A page without words has nulls. Stores the
-    topics as `output/topics`, beside the model.
+    Latent Dirichlet allocation makes `passes` passes over every word of all lower-cased titles and contents. Words of
+    procedure, and those in more pages than a topic is, are weighted down, each in a feature of its own. All others,
+    however rare, are hashed into `slots` features at full weight. A page without words has nulls. Stores the topics
+    as `output/topics`, beside the model.
     """
     spark = articles.sparkSession
     pages = latest_fetches(articles.select("page_url", "fetched_at", distinct_words(page_text()).alias("terms")))
     pages = materialize(spread(pages.drop("fetched_at"), ["page_url"]))
-    hasher = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=slots, binary=True)
-    leaders = _leading_words(pages, hasher)
+    counted = materialize(pages.select(F.explode("terms").alias("term")).groupBy("term").count())
 
     topic_words, mix = [], F.lit(None).cast("array<double>")
-    if leaders:
-        weights = _weights(leaders, slots, topic_size=pages.count() / n_topics)
-        stages = [hasher, ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")]
+    if n_terms := counted.count():
+        damped = _damped_words(counted, topic_size=pages.count() / n_topics)
+        hasher = HashingTF(inputCol="telling", outputCol="hashed", numFeatures=slots, binary=True)
+        stages = _feature_stages(hasher, damped, heaviest=1 if n_terms > len(damped) else max(damped.values()))
         pages = PipelineModel(stages).transform(pages)
         topics = LDA(k=n_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01, seed=seed).fit(pages)
-        topic_words = _typical_words(topics, leaders)
         pages, mix = topics.transform(pages), vector_to_array("topicDistribution")
-        store_model(spark, PipelineModel([*stages, topics]), output, "used_slots", len(leaders))
+        placed = _slots_of_words(counted, stages)
+        topic_words = _typical_words(topics, pages, placed, dict(enumerate(damped, start=slots)))
+        used_slots = len(damped) + placed.select("slot").distinct().count()
+        store_model(spark, PipelineModel([*stages, topics]), output, "used_slots", used_slots)
 
     words = F.lit(topic_words).cast("array<array<string>>")
     publish(spark.range(1, numPartitions=1).select(F.posexplode(words).alias("topic", "words")), f"{output}/topics")
@@ -70,23 +72,51 @@ def discover_topics(
     )
 
 
-def _leading_words(pages: DataFrame, hasher: HashingTF) -> dict[int, tuple[int, str]]:
-    """For each used slot, its commonest word after that word's number of pages. This is bounded by the slots."""
-    counted = pages.select(F.explode("terms").alias("term")).groupBy("term").count()
-    slot = F.unwrap_udt("hashed")["indices"][0]
-    placed = hasher.transform(counted.withColumn("terms", F.array("term")))
-    return dict(placed.groupBy(slot).agg(F.max(F.struct("count", "term"))).collect())
+def _damped_words(counted: DataFrame, topic_size: float) -> dict[str, float]:
+    """The weights of procedural and of common words. The latter number at most the topics times a mean page's words."""
+    damped = counted.where((F.col("count") > topic_size) | F.col("term").rlike(f"^({_PROCEDURAL.pattern})"))
+    return {
+        word: (_PROCEDURAL_WEIGHT if _PROCEDURAL.match(word) else 1) * math.exp(-math.log(max(n / topic_size, 1)) ** 2)
+        for word, n in sorted(damped.collect())
+    }
 
 
-def _weights(leaders: dict[int, tuple[int, str]], slots: int, topic_size: float) -> np.ndarray:
-    """A bell curve over the logarithm of a word's number of pages."""
-    weights = np.zeros(slots)
-    for slot, (pages, word) in leaders.items():
-        height = _PROCEDURAL_WEIGHT if _PROCEDURAL.match(word) else 1
-        weights[slot] = height * math.exp(-math.log(pages / topic_size) ** 2)
-    return _FULL_WEIGHT * weights / weights.max()
+def _feature_stages(hasher: HashingTF, damped: dict[str, float], heaviest: float) -> list[Transformer]:
+    """From `terms` to `features`: the hashed slots, then the damped words."""
+    # Spark refuses an empty vocabulary.
+    damped = damped or {"": 0.0}
+    weights = np.append(np.ones(hasher.getNumFeatures()), list(damped.values()))
+    return [
+        StopWordsRemover(inputCol="terms", outputCol="telling", stopWords=list(damped), caseSensitive=True),
+        hasher,
+        CountVectorizerModel.from_vocabulary(list(damped), inputCol="terms", outputCol="damped"),
+        VectorAssembler(inputCols=["hashed", "damped"], outputCol="present"),
+        ElementwiseProduct(scalingVec=_FULL_WEIGHT * weights / heaviest, inputCol="present", outputCol="features"),
+    ]
 
 
-def _typical_words(topics: LDAModel, leaders: dict[int, tuple[int, str]]) -> list[list[str]]:
-    described = sorted(topics.describeTopics(_TYPICAL_WORDS).collect())
-    return [[leaders[slot][1] for slot in topic.termIndices if slot in leaders] for topic in described]
+def _slots_of_words(counted: DataFrame, stages: list[Transformer]) -> DataFrame:
+    """Each hashed `term` with its `slot`."""
+    alone = PipelineModel(stages).transform(counted.withColumn("terms", F.array("term")))
+    return alone.select("term", F.explode(F.unwrap_udt("hashed")["indices"]).alias("slot"))
+
+
+def _typical_words(topics: LDAModel, pages: DataFrame, placed: DataFrame, damped: dict[int, str]) -> list[list[str]]:
+    """The heaviest words of each topic's heaviest features. Words share a slot by their use in the topic's pages."""
+    described = topics.describeTopics(_TYPICAL_WORDS).select(
+        "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight")
+    )
+    uses = (
+        pages.select(vector_to_array("topicDistribution").alias("mix"), "telling")
+        .select("mix", F.explode("telling").alias("term"))
+        .join(placed.join(F.broadcast(described), "slot"), "term")
+        .groupBy("topic", "slot", "weight", "term")
+        .agg(F.sum(F.get("mix", "topic")).alias("use"))
+    )
+    weight = F.col("weight") * F.try_divide("use", F.sum("use").over(Window.partitionBy("topic", "slot")))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "term"))
+    hashed = uses.where("use > 0").withColumn("weight", weight).withColumn("rank", rank)
+    words = [(row.topic, -row.weight, row.term) for row in hashed.where(F.col("rank") <= _TYPICAL_WORDS).collect()]
+    words += [(row.topic, -row.weight, damped[row.slot]) for row in described.collect() if row.slot in damped]
+    words.sort()
+    return [[word for of, _, word in words if of == topic][:_TYPICAL_WORDS] for topic in range(topics.getK())]

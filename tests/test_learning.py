@@ -147,6 +147,23 @@ def test_topics_find_schemes_that_only_capitalised_titles_name(spark, output):
         assert set(schemes[int(page.page_url) % 3].lower().split()) <= set(page.topic_words)
 
 
+def test_rare_words_reach_the_topics_at_full_weight(spark, output):
+    rows = [{"page_url": str(n), "content": f"The indicted {'abcd'[n % 4] if n > 1 else 'rare'}"} for n in range(400)]
+    discover_topics(make_input(spark, "enforcement_articles", rows, fetched_at=datetime(2025, 1, 1)), output, 4)
+    words = spark.createDataFrame([([word],) for word in ("rare", "c", "the", "indicted")], "terms array<string>")
+    weighted = load_model(spark, output).transform(words).collect()
+    rare, usual, common, procedural = (row.features.norm(1) for row in weighted)
+    assert rare == usual > common > procedural > 0
+
+
+def test_words_that_share_a_slot_can_all_name_a_topic(spark, output):
+    rows = [{"page_url": str(n), "content": "braces" if n % 3 else "hospice"} for n in range(30)]
+    rows += [{"page_url": f"empty {n}"} for n in range(30)]
+    articles = make_input(spark, "enforcement_articles", rows, fetched_at=datetime(2025, 1, 1))
+    pages = discover_topics(articles, output, n_topics=2, slots=1).where("topic IS NOT NULL").collect()
+    assert [page.topic_words for page in pages] == [["braces", "hospice"]] * 30
+
+
 def test_the_status_classifier_learns_from_rare_words_of_any_script(spark, output):
     rows = [(str(n), n, f"Notice {'ab'[n % 2]}", "", CASE_STATUSES[n % 2]) for n in range(1_000)]
     rows += [("seen", 1_001, "Арест", "", "Arrest"), ("unseen", 1_005, "арест", None, None)]
