@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from carewalk.operators.joins import lookup
 from carewalk.sources.scratch import materialize, store
 
+# Much smaller chunks would contract too little in a pass.
+_FEWEST_EDGES = 100
 
-def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000, chunk_bytes: int = 24 << 20) -> DataFrame:
     """Label each `node` of the distinct edges `src`, `dst` with a `component`: a node it is connected to.
 
     Nodes are non-null texts or numbers; an edge from a node to itself declares a node without ties.
@@ -23,9 +26,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     Each pass cuts the sorted edges into even ranges, so a hub is shared between tasks, and contracts
     every chunk of about `chunk_edges` edges to its roots. Only nodes that got several roots produce edges
     for the next pass, until one chunk holds all that are left. Roots are chosen by hash, so that long chains
-    shrink geometrically too.
+    shrink geometrically too. Where nodes are long texts, chunks have fewer edges, to hold about `chunk_bytes`.
     """
     edges, levels = materialize(edges), []
+    if dict(edges.dtypes)["src"] == "string":
+        edge_bytes = edges.agg(F.avg(F.octet_length("src") + F.octet_length("dst"))).first()[0] or 1
+        chunk_edges = min(chunk_edges, max(_FEWEST_EDGES, int(chunk_bytes / edge_bytes)))
     while (n_chunks := math.ceil(edges.count() / chunk_edges)) > 1:
         roots = _contract_chunks(edges.repartitionByRange(n_chunks, "src", "dst"), chunk_edges)
         lowest = F.min(F.struct(F.xxhash64("root"), "root"))["root"]

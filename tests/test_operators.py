@@ -169,3 +169,12 @@ def test_close_pairs_are_all_those_within_one_edit(spark):
     )
     expected = left.crossJoin(right).selectExpr("*", "levenshtein(one, other) AS distance").where("distance <= 1")
     assert_rows(close_pairs(left, right), expected)
+
+
+def test_connected_components_takes_fewer_long_names_at_once(spark, monkeypatch):
+    limits, contract = [], graphs._contract_chunks
+    monkeypatch.setattr(graphs, "_contract_chunks", lambda edges, limit: limits.append(limit) or contract(edges, limit))
+    edges = spark.range(2_000).selectExpr("lpad(id, 10000, '0') AS src", "lpad(id div 4 * 4, 10000, '0') AS dst")
+    families = connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list(F.expr("int(node)"))))
+    assert sorted(nodes for _, nodes in families.collect()) == [[*range(n, n + 4)] for n in range(0, 2_000, 4)]
+    assert max(limits) * 20_000 <= 24 << 20
