@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from carewalk.functions.batches import small_parts
 from carewalk.functions.numbers import sum_or_zero
 from carewalk.inference.model import Client, Limits, Model, Request, Throttled
 from carewalk.inference.triage import accept_repeated_keys, triage
@@ -28,6 +29,8 @@ OUTCOME_COLUMNS = ["attempts", "reply_id", "reply", "error", *TOKEN_COUNTS]
 UNANSWERED = "unanswered"
 
 _CHARACTERS_PER_TOKEN = 3
+# Threads wait for each other at the end of a part, so each gets at least this many calls in it.
+_CALLS_PER_THREAD = 16
 _CALL_SCHEMA = pa.schema(
     {"reply_id": pa.int64(), "reply": pa.string(), "failure": pa.string(), **dict.fromkeys(TOKEN_COUNTS, pa.int64())}
 )
@@ -169,8 +172,10 @@ def _call_partition(
             return {"failure": f"{type(error).__name__}: {error}"}
         return completion._replace(reply=reply)._asdict()
 
-    with ThreadPoolExecutor((limits.concurrent_calls or tasks) // tasks) as pool:
-        for batch in batches:
+    threads = (limits.concurrent_calls or tasks) // tasks
+    parts = (part for whole in batches for part in small_parts(whole, fewest_rows=threads * _CALLS_PER_THREAD))
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in parts:
             results = list(pool.map(call, batch["prompt"].to_pylist(), batch["context"].to_pylist()))
             kept, answers = batch.drop_columns(["prompt", "context"]), pa.RecordBatch.from_pylist(results, _CALL_SCHEMA)
             yield pa.record_batch(kept.columns + answers.columns, names=kept.column_names + answers.column_names)

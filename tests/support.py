@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -83,6 +84,15 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def with_peak_memory(action: Callable[[], object]) -> tuple[object, int]:
+    """The result of an action, and the most bytes that its Python objects took at once."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

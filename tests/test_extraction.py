@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from carewalk.inference.results import RunResults
 from carewalk.reports import REPORTS
 from carewalk.sources.inputs import SchemaError, load, load_all
 from carewalk.sources.table import read_table
-from tests.support import Stop, assert_rows, make_input, physical_plan, stop_before_commit
+from tests.support import Stop, assert_rows, make_input, physical_plan, stop_before_commit, with_peak_memory
 
 
 class Witness:
@@ -341,3 +342,12 @@ def test_a_missing_sdk_is_explained(monkeypatch):
     monkeypatch.setitem(sys.modules, "anthropic", None)
     with pytest.raises(RuntimeError, match="package on every executor"):
         hosted_model("name", Limits()).connect()
+
+
+def test_a_large_batch_of_requests_is_sent_in_little_memory():
+    prompts = pa.array([f"{number:8000}" for number in range(3_000)])
+    batch = pa.record_batch({"key": range(3_000), "prompt": prompts, "context": pa.nulls(3_000, pa.string())})
+    parts = calls._call_partition([batch], "", lambda: lambda request: Completion(request.prompt), Limits(), 1)
+    answered, peak = with_peak_memory(lambda: pa.Table.from_batches(parts))
+    assert answered["key"].combine_chunks() == batch["key"] and answered["reply"].combine_chunks() == prompts
+    assert peak < batch.nbytes / 4
