@@ -7,15 +7,16 @@ from itertools import pairwise
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 import pytest
 
 from carewalk.catalogs import ideas, queries
 from carewalk.catalogs.fields import load_fields
 from carewalk.inference.model import Completion, Model
-from carewalk.sources.dictionaries import read_dictionary_folder
+from carewalk.sources.dictionaries import _parse_batch, read_dictionary_folder
 from carewalk.sources.inputs import load_all
 from carewalk.sources.table import read_table
-from tests.support import assert_rows, make_input, records_of
+from tests.support import assert_rows, make_input, records_of, with_peak_memory
 
 PROMPT_INPUTS = ["org_profiles", "org_catalogs", "shared_catalogs"]
 
@@ -208,3 +209,11 @@ def test_a_folder_is_loaded_in_each_file_s_own_encoding_and_broken_files_are_set
     assert_rows(load_fields(read_dictionary_folder(spark, str(tmp_path / "in")), output).select("field"), [("côte",)])
     reasons = [row.reason.split(":")[0] for row in read_table(spark, f"{output}/quarantine").collect()]
     assert sorted(reasons) == ["empty file", "malformed XML", "malformed XML", "the root element is notes, not dataset"]
+
+
+def test_a_large_batch_of_dictionaries_is_parsed_in_little_memory():
+    fields = f'<field name="f" description="{"x" * 200}"/>' * 20
+    bodies = pa.array([f'<dataset name="{n}"><category>{fields}</category></dataset>' for n in range(4_000)] + [None])
+    parsed, peak = with_peak_memory(lambda: _parse_batch(bodies))
+    assert parsed.field("dataset").to_pylist() == [*map(str, range(4_000)), None]
+    assert peak < bodies.nbytes / 2
