@@ -32,7 +32,7 @@ _SHARD_COLUMNS = (
     "n_docs long, n_words long, doc_ids array<long>, lengths array<long>, terms array<long>, "
     "frequencies array<long>, postings binary, counts binary"
 )
-# A query takes about as much memory in a task as this many terms do.
+# A query takes at most as much memory in a task as this many terms do.
 _QUERY_WEIGHT = 250
 # How many shards' results are merged into one list at a time.
 _MERGE_WIDTH = 1000
@@ -55,7 +55,7 @@ def build_index(documents: DataFrame, shard_postings: int = 3_000_000) -> DataFr
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_terms: int = 2_000_000
+    index: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75, batch_terms: int = 5_000_000
 ) -> DataFrame:
     """The `k` best documents of a stored index for the `query_id` and `text` of every row of `queries`.
 
@@ -188,11 +188,12 @@ class _Batch:
         self._offsets = offsets_of(indexed)[offsets]
 
     def search_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each query and shard, with the shard's best hits."""
-        queries = Queries(self._terms, self._offsets, len(self._vocabulary))
+        """One row for each query, with its best hits in all of a task's shards, under the name of the last `shard`."""
+        queries, best = Queries(self._terms, self._offsets, len(self._vocabulary)), None
         for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             ids = from_lists(shard["doc_ids"])[0]
-            best = top_k(self._postings(shard), ids, queries, self._scoring.k)
+            best = top_k(self._postings(shard), ids, queries, self._scoring.k, earlier=best)
+        if best is not None:
             found = best.scores > 0
             hits = pa.StructArray.from_arrays([-best.scores[found], best.ids[found]], ["cost", "id"])
             lists = to_lists(hits, offsets_of(found.sum(axis=1)))

@@ -4,8 +4,10 @@ All queries walk through the shard's blocks of documents together. Each keeps it
 those is its threshold. Each posting list has a maximum per block, and a block is handled in three steps:
 
 1. A query skips the block if the maxima of all its terms do not add up to its threshold.
-2. Otherwise a document is a pivot if the maxima of the query's terms that it contains add up to the threshold.
-3. Pivots are scored in full, and raise the threshold for the blocks to come.
+2. Otherwise a document is a pivot if the bounds of the query's terms that it contains add up to the threshold. A
+   common term's bound is its maximum. Other terms have few postings in a block, which serve as their own bounds, so
+   they are added only once, for all queries together.
+3. Pivots are scored in full, and exactly if they come close. They raise the threshold for later blocks and shards.
 
 A bound that equals the threshold still passes, since a smaller id wins a tie.
 """
@@ -17,15 +19,17 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from carewalk.llm.ragged import bounded_slices, offsets_of, owners, run_offsets, spans
+from carewalk.llm.ragged import bounded_slices, offsets_of, owners, run_offsets, to_binary
 
 BLOCK_SIZE = 128
 # The terms that most queries and documents share are held as matrices, and all others as lists.
-_MATRIX_TERMS = 1024
+_MATRIX_TERMS = 256
 # Bounds are summed in single precision, so they are raised by more than that can lose.
 _ROUNDING_MARGIN = 1 + 2.0**-12
-_POSTINGS_AT_ONCE = 1 << 20
+# Few enough for the processor's cache.
+_POSTINGS_AT_ONCE = 1 << 16
 
 
 class Postings(NamedTuple):
@@ -55,36 +59,57 @@ class Queries:
         in_matrix = self.columns[terms] >= 0
         self.matrix = np.zeros((self.count, len(common)), dtype=np.float32)
         self.matrix[queries[in_matrix], self.columns[terms[in_matrix]]] = 1
-        self._listed = queries[~in_matrix][np.argsort(terms[~in_matrix])]
-        self._offsets = offsets_of(np.bincount(terms[~in_matrix], minlength=n_terms))
-
-    def listed_under(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and the position in `terms` of one of its terms outside the matrix."""
-        lengths = self._offsets[terms + 1] - self._offsets[terms]
-        return self._listed[spans(self._offsets[terms], lengths)], np.repeat(np.arange(len(terms)), lengths)
-
-
-def top_k(postings: Postings, ids: np.ndarray, queries: Queries, k: int, block_size: int = BLOCK_SIZE) -> TopK:
-    """Each query's `k` best documents by the sum of their positive impacts. `ids` names the documents."""
-    best_ids, best_scores = np.zeros((queries.count, k), dtype=np.int64), np.zeros((queries.count, k))
-    n_pivots = 0
+        self.askers = np.bincount(terms[~in_matrix], minlength=n_terms)
+        self._type = np.min_scalar_type(self.count)
+        by_term = queries[~in_matrix].astype(self._type)[np.argsort(terms[~in_matrix])]
+        self._listed = to_binary(by_term, offsets_of(self.askers))
+
+    def listed_under(self, terms: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries of each of `terms` outside the matrix, one term after another, and the term's value for each."""
+        repeated = np.repeat(values, self.askers[terms])
+        return np.frombuffer(self._listed.take(pa.array(terms)).buffers()[2], self._type, len(repeated)), repeated
+
+
+def top_k(
+    postings: Postings,
+    ids: np.ndarray,
+    queries: Queries,
+    k: int,
+    block_size: int = BLOCK_SIZE,
+    earlier: TopK | None = None,
+) -> TopK:
+    """Each query's `k` best documents by the sum of their positive impacts. `ids` names the documents.
+
+    Given the result of `earlier` shards, the search starts from their thresholds and returns the best of all.
+    """
+    earlier = earlier or TopK(np.zeros((queries.count, k), dtype=np.int64), np.zeros((queries.count, k)), 0)
+    best_ids, best_scores, n_pivots = earlier.ids.copy(), earlier.scores.copy(), earlier.pivots
     for first, block in _blocks(postings, queries, block_size):
         thresholds = np.maximum(best_scores[:, -1], np.finfo(float).tiny)
         live = np.flatnonzero(block.ceilings() >= thresholds)
-        pivots = block.bounds(live) >= thresholds[live, None]
-        live, pivots = live[pivots.any(axis=1)], pivots[pivots.any(axis=1)]
-        scores = block.scores(live, pivots)
-        n_pivots += np.count_nonzero(pivots)
-
-        improved = scores.max(axis=1, initial=0) >= thresholds[live]
-        live, scores = live[improved], scores[improved]
-        rivals = np.hstack([best_ids[live], np.broadcast_to(ids[first : first + block.size], scores.shape)])
-        scores = np.hstack([best_scores[live], scores])
-        order = np.lexsort((rivals, -scores))[:, :k]
-        best_ids[live], best_scores[live] = np.take_along_axis(rivals, order, 1), np.take_along_axis(scores, order, 1)
+        if not len(live):
+            continue
+        askers, documents, scores, pivots = block.hits(live, thresholds)
+        n_pivots += pivots
+
+        rivals, to_beat = ids[first + documents], thresholds[askers]
+        better = (scores > to_beat) | ((scores == to_beat) & (rivals < best_ids[askers, -1]))
+        _admit(best_ids, best_scores, askers[better], rivals[better], scores[better])
     return TopK(best_ids, best_scores, n_pivots)
 
 
+def _admit(
+    best_ids: np.ndarray, best_scores: np.ndarray, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> None:
+    """Merge hits, each of the query in `askers`, into the best ones."""
+    improved, k = np.flatnonzero(np.bincount(askers)), best_ids.shape[1]
+    askers = np.append(np.repeat(improved, k), askers)
+    ids, scores = np.append(best_ids[improved], ids), np.append(best_scores[improved], scores)
+    order = np.lexsort((ids, -scores, askers))
+    kept = order[np.searchsorted(askers[order], improved)[:, None] + np.arange(k)]
+    best_ids[improved], best_scores[improved] = ids[kept], scores[kept]
+
+
 def _blocks(postings: Postings, queries: Queries, block_size: int) -> Iterator[tuple[int, _Block]]:
     """Each block that has postings, with the number of its first document."""
     numbers = postings.documents // block_size
@@ -99,47 +124,46 @@ class _Block:
     """The part of every posting list that falls into one block of documents, and its maximum."""
 
     def __init__(self, postings: Postings, queries: Queries) -> None:
-        self._postings, self._queries = postings, queries
-        self.size = int(postings.documents.max()) + 1
-        self._lists = run_offsets(postings.terms)
-        self._maxima = np.maximum.reduceat(postings.impacts, self._lists[:-1]) * _ROUNDING_MARGIN
-        self._askers, self._asked = queries.listed_under(postings.terms[self._lists[:-1]])
-
+        self._queries, self._size = queries, int(postings.documents.max()) + 1
         columns = queries.columns[postings.terms]
         common = columns >= 0
-        self._matrix = np.zeros((queries.matrix.shape[1], self.size))
-        self._matrix[columns[common], postings.documents[common]] = postings.impacts[common]
-        self._matrix_maxima = (self._matrix.max(axis=1) * _ROUNDING_MARGIN).astype(np.float32)
+        self._listed = Postings(*(column[~common] for column in postings))
+        self._matrix = np.zeros((self._size, queries.matrix.shape[1]))
+        self._matrix[postings.documents[common], columns[common]] = postings.impacts[common]
+        self._matrix_maxima = (self._matrix.max(axis=0) * _ROUNDING_MARGIN).astype(np.float32)
 
     def ceilings(self) -> np.ndarray:
         """For each query, a score that no document of the block exceeds."""
-        listed = np.bincount(self._askers, self._maxima[self._asked], self._queries.count)
+        starts = run_offsets(self._listed.terms)[:-1]
+        maxima = np.maximum.reduceat(self._listed.impacts, starts) * _ROUNDING_MARGIN
+        listed = np.bincount(*self._queries.listed_under(self._listed.terms[starts], maxima), self._queries.count)
         return self._queries.matrix @ self._matrix_maxima + listed
 
-    def bounds(self, live: np.ndarray) -> np.ndarray:
-        """By live query and document, a score that the document does not exceed."""
-        bounds = (self._queries.matrix[live] @ ((self._matrix > 0) * self._matrix_maxima[:, None])).astype(float)
-        maxima = np.repeat(self._maxima, np.diff(self._lists))
-        for cells, postings in self._listed_postings(live):
-            bounds += np.bincount(cells, maxima[postings], bounds.size).reshape(bounds.shape)
-        return bounds
-
-    def scores(self, live: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        """By live query and document, the score of a pivot and else 0."""
-        scores, wanted = np.zeros(pivots.shape), pivots.any(axis=0)
-        scores[:, wanted] = (self._queries.matrix[live].astype(float) @ self._matrix[:, wanted]) * pivots[:, wanted]
-        for cells, postings in self._listed_postings(live):
-            hit = pivots.ravel()[cells]
-            scores += np.bincount(cells[hit], self._postings.impacts[postings[hit]], scores.size).reshape(scores.shape)
-        return scores
-
-    def _listed_postings(self, live: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The postings of the live queries' listed terms, each with its cell in a table by query and document."""
-        rows = np.full(self._queries.count, -1)
-        rows[live] = np.arange(len(live))
-        rows = rows[self._askers]
-        rows, asked = rows[rows >= 0], self._asked[rows >= 0]
-        lengths = np.diff(self._lists)[asked]
-        for part in bounded_slices(lengths, _POSTINGS_AT_ONCE):
-            postings = spans(self._lists[asked[part]], lengths[part])
-            yield np.repeat(rows[part] * self.size, lengths[part]) + self._postings.documents[postings], postings
+    def hits(self, live: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        """The query, document and score of each pivot that may reach its threshold, and the number of all pivots."""
+        asked, lowered = self._queries.matrix, (thresholds / _ROUNDING_MARGIN).astype(np.float32)
+        lowered = np.maximum(lowered, np.finfo(np.float32).tiny)
+        lacking = ((self._matrix > 0) * -self._matrix_maxima) @ asked.take(live, axis=0).T
+        lacking += lowered[live]
+        rounded, askers, scores, n_pivots = self._matrix.astype(np.float32), [], [], 0
+        for document, listed in enumerate(self._listed_scores()):
+            pivots = live[listed.take(live) >= lacking[document]]
+            n_pivots += len(pivots)
+            rows, listed = asked.take(pivots, axis=0), listed[pivots]
+            (close,) = (listed + rows @ rounded[document] >= lowered[pivots]).nonzero()
+            askers.append(pivots[close])
+            scores.append(listed[close] + rows[close] @ self._matrix[document])
+        documents = np.repeat(np.arange(self._size), list(map(len, askers)))
+        return np.concatenate(askers), documents, np.concatenate(scores), n_pivots
+
+    def _listed_scores(self) -> Iterator[np.ndarray]:
+        """For one document after another, what the terms outside the matrix add to each query's score."""
+        order = np.argsort(self._listed.documents.astype(np.min_scalar_type(self._size)), kind="stable")
+        terms, impacts = self._listed.terms[order], self._listed.impacts[order]
+        starts = offsets_of(np.bincount(self._listed.documents, minlength=self._size))
+        matches = offsets_of(self._queries.askers[terms])[starts]
+        for part in bounded_slices(np.diff(matches), _POSTINGS_AT_ONCE):
+            postings = slice(starts[part.start], starts[part.stop])
+            askers, values = self._queries.listed_under(terms[postings], impacts[postings])
+            for start, stop in pairwise((matches[part.start : part.stop + 1] - matches[part.start]).tolist()):
+                yield np.bincount(askers[start:stop], values[start:stop], self._queries.count)

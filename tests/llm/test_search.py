@@ -95,3 +95,18 @@ def test_the_report(spark):
     documents = [(row["doc_id"], row["text"]) for row in records_of(data_dir("sf0.01"), "documents")]
     expected = brute_force(documents, [row for row in documents if row[0] % 100 == 0], 10)
     assert_rows(similar_document_search(spark, data_dir("sf0.01")), expected)
+
+
+def test_a_shard_starts_from_the_thresholds_of_earlier_ones():
+    random = np.random.default_rng(2)
+    impacts = (random.random((600, 1_000)) < 0.05) * random.integers(1, 3, (600, 1_000)).astype(float)
+    asked, ids = random.random((300, 600)) < 0.05, random.permutation(1_000)
+    queries = Queries(np.nonzero(asked)[1], offsets_of(asked.sum(axis=1)), 600)
+    first, second = (Postings(*np.nonzero(half), half[half > 0]) for half in np.hsplit(impacts, 2))
+
+    earlier = top_k(first, ids[:500], queries, 3)
+    both = top_k(second, ids[500:], queries, 3, earlier=earlier)
+    scores = asked @ impacts
+    order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores))[:, :3]
+    assert (both.ids == ids[order]).all() and (both.scores == np.take_along_axis(scores, order, 1)).all()
+    assert both.pivots - earlier.pivots < top_k(second, ids[500:], queries, 3).pivots / 3
