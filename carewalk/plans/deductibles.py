@@ -19,7 +19,7 @@ from carewalk.plans.crosswalk import deduplicate
 from carewalk.plans.enrollment import PLAN_TRAITS
 from carewalk.plans.landscape import counted_listings, deductible_range, in_year, listings, statewide
 from carewalk.plans.study import PLACE, PLAN, SUCCESSOR, UNKNOWN_STATE, Study
-from carewalk.sources.scratch import materialize
+from carewalk.sources.scratch import materialize, store
 
 BOUNDS = ("max", "min")
 
@@ -30,6 +30,9 @@ def deductible_changes(members: DataFrame, entries: DataFrame, landscape: DataFr
     `entries` is the crosswalk of the study's first year. A listing that occurs several times matches
     several times, but the rows are not repeated: `copies` says how many each one stands for. That keeps
     every summary linear in its inputs, however often a listing repeats.
+
+    The state-wide listings and the regions' ranges are stored first. Spark then knows their size, and while they are
+    small it joins them without shuffling the members.
     """
     listed = materialize(counted_listings(landscape, study))
     current, upcoming = (
@@ -40,8 +43,8 @@ def deductible_changes(members: DataFrame, entries: DataFrame, landscape: DataFr
     rows = lookup(members.withColumn("copies", F.lit(1).cast("long")), deduplicate(entries), PLAN)
     rows = _with_deductible(rows, current, PLAN, study.statewide, "dd_curr")
     rows = _with_deductible(rows, upcoming, SUCCESSOR, study.next_statewide, "dd_next")
-    rows = lookup(rows, deductible_range(upcoming, PLACE, "county"), PLACE)
-    rows = lookup(rows, deductible_range(upcoming, ["state"], "state"), ["state"])
+    rows = lookup(rows, store(deductible_range(upcoming, PLACE, "county"), "county-ranges"), PLACE)
+    rows = lookup(rows, store(deductible_range(upcoming, ["state"], "state"), "state-ranges"), ["state"])
     return with_bounds(rows, study, {bound: F.coalesce(f"county_{bound}", f"state_{bound}") for bound in BOUNDS})
 
 
@@ -111,7 +114,7 @@ def _detail_columns(changes: DataFrame) -> DataFrame:
 def _with_deductible(rows: DataFrame, listed: DataFrame, plan: Sequence[str], marker: str, name: str) -> DataFrame:
     """Add the plan's deductible as `name`: its county's or, failing that, its state-wide one."""
     rows = rows.withColumn(name, F.lit(None))
-    for region, table in ((PLACE, listed), (["state"], statewide(listed, marker))):
+    for region, table in ((PLACE, listed), (["state"], store(statewide(listed, marker), "statewide"))):
         found = {name: F.coalesce(name, "dd"), "copies": F.col("copies") * F.coalesce("listed", F.lit(1))}
         rows = lookup(rows, table, [*region, *plan]).withColumns(found).drop("dd", "listed")
     return rows

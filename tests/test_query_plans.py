@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from carewalk.plans.deductibles import deductible_changes
 from carewalk.plans.landscape import counted_listings
 from carewalk.plans.study import Study
 from carewalk.reports import REPORTS
@@ -60,3 +61,14 @@ def test_a_reply_is_parsed_once(plan_of, name):
 
 def test_a_dictionary_is_parsed_once(plan_of):
     assert plan_of("catalog_join_candidates").count("ArrowEvalPython") == 2
+
+
+def test_small_regional_lookups_do_not_shuffle_the_members(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    rows, place = spark.range(40_000), ["'Texas' AS state", "string(id % 9) AS county"]
+    plan, successor = ["string(id) AS cid_curr", "'1' AS pid_curr"], ["string(id) AS cid_next", "'1' AS pid_next"]
+    listing = ["string(id) AS contract_id", "'1' AS plan_id", "double(id) AS part_d_drug_deductible"]
+    entries = rows.selectExpr("2024 AS from_year", *plan, *successor, "'Renewal' AS cw_status")
+    landscape = rows.selectExpr(*place, *listing, "make_date(2024 + id % 2, 1, 1) AS snapshot_date")
+    changes = deductible_changes(rows.selectExpr(*plan, *place), entries, landscape, Study())
+    assert physical_plan(changes).count("SortMergeJoin") == 3
