@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +17,14 @@ def spread(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def bring_together(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move rows with equal keys into one task, or into several if they are many, ahead of a grouping.
+
+    Where the rows of a group lie far apart, each task would otherwise build and spill a partial result per row.
+    """
+    return rows.withColumn("_key", F.xxhash64(*keys)).hint("rebalance", "_key").drop("_key")
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks for all present cores and for a shuffle of the configured width."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -10,17 +10,20 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carewalk.operators.parallelism import bring_together
 from carewalk.plans.crosswalk import as_entries
 from carewalk.plans.crosswalk_store import file_entries, load_crosswalk_files
 from carewalk.plans.deductibles import deductible_changes, publish_detail
 from carewalk.plans.disruption import members_by_status
 from carewalk.plans.enrollment import latest_members, study_members
-from carewalk.plans.study import Study
+from carewalk.plans.study import PLACE, PLAN, Study
 from carewalk.plans.summaries import average_change, headline_averages
 from carewalk.sources.inputs import location, read_input
 from carewalk.sources.table import Table, publish
 
 _MEASURES = ["members", "avg_change_max", "avg_change_min"]
+# Each snapshot that is computed along with others takes one bit of a long.
+_SNAPSHOTS_AT_ONCE = 62
 
 
 @dataclass(frozen=True)
@@ -74,18 +77,43 @@ def backfill_changes(
     """Store the average change per snapshot and plan type, and return the results of all snapshots.
 
     Only the snapshots that the table at `path` lacks, and those named in `redo`, are computed. The months
-    of a year share their lookups, so they run and are committed together.
+    of a year share their lookups, so they run and are committed together: each plan and county is looked up
+    once, however many months list it.
     """
 
     def averages(year: int, days: list[date]) -> DataFrame:
         members = study_members(enrollment.where(F.col("snapshot_date").isin(days)), state_codes)
-        changes = deductible_changes(members, as_entries(crosswalk, year), landscape, Study(year, year + 1))
+        entries, study = as_entries(crosswalk, year), Study(year, year + 1)
+        changes = _snapshots_as_rows(deductible_changes(_side_by_side(members, days), entries, landscape, study), days)
         return average_change(changes, ["snapshot_date", "plan_type"]).select("snapshot_date", "plan_type", *_MEASURES)
 
     results = Table(enrollment.sparkSession, path, partition_by=F.col("snapshot_date"))
     snapshots = {day for (day,) in enrollment.select("snapshot_date").distinct().collect()}
     due = (snapshots - set(map(date.fromisoformat, results.partitions))) | set(redo)
     for year, same_year in groupby(sorted(due), key=lambda day: day.year):
-        days = list(same_year)
-        results.replace_partitions(averages(year, days), map(date.isoformat, days))
+        waiting = list(same_year)
+        for start in range(0, len(waiting), _SNAPSHOTS_AT_ONCE):
+            days = waiting[start : start + _SNAPSHOTS_AT_ONCE]
+            results.replace_partitions(averages(year, days), map(date.isoformat, days))
     return results.read() if results.exists else results.replace(averages(Study().year, []))
+
+
+def _side_by_side(members: DataFrame, days: list[date]) -> DataFrame:
+    """One row per plan, county and plan type, with the `counts` of all `days` and a bit for each that is `present`."""
+    on_days = [F.col("snapshot_date") == day for day in days]
+    counts = F.array(*[F.sum(F.when(on_day, F.col("enrollment"))) for on_day in on_days])
+    bit = F.coalesce(*[F.when(on_day, 1 << place) for place, on_day in enumerate(on_days)], F.lit(0)).cast("long")
+    return (
+        bring_together(members.select("snapshot_date", *PLAN, *PLACE, "plan_type", "enrollment"), PLAN)
+        .groupBy(*PLAN, *PLACE, "plan_type")
+        .agg(counts.alias("counts"), F.bit_or(bit).alias("present"))
+    )
+
+
+def _snapshots_as_rows(rows: DataFrame, days: list[date]) -> DataFrame:
+    """Rows of `_side_by_side`, once for each `snapshot_date` that is present, with its `enrollment`."""
+    return (
+        rows.select("*", F.posexplode("counts").alias("place", "enrollment"))
+        .where(F.bit_get("present", "place") == 1)
+        .withColumn("snapshot_date", F.get(F.lit(days).cast("array<date>"), "place"))
+    )

@@ -209,3 +209,23 @@ def test_a_new_month_is_added_to_the_footprint_without_the_old_ones(spark, awkwa
     in_steps = market.store_footprint_summaries(enrollment.where(is_new), str(tmp_path / "monthly"))
     at_once = market.store_footprint_summaries(enrollment, str(tmp_path / "all"))
     assert_rows(market.footprint(in_steps), market.footprint(at_once))
+
+
+def test_backfill_looks_a_plan_and_county_up_once_for_all_months(spark, tables, output, monkeypatch):
+    looked_up, months = [], [date(2024, month, 1) for month in range(1, 13)]
+
+    def watched(members, *lookups):
+        looked_up.append(members.count())
+        return deductible_changes(members, *lookups)
+
+    monkeypatch.setattr("carewalk.plans.jobs.deductible_changes", watched)
+    rows = [{"snapshot_date": day, "enrollment": day.month, "plan_type": "HMO"} for day in months[1:]] * 2
+    rows += [{"snapshot_date": months[0]}, {"snapshot_date": months[1], "enrollment": 0}]
+    enrollment = make_input(spark, "plan_enrollment", rows, **{**CELL, "plan_id": "splits"})
+    results = backfill_changes(enrollment, *tables[1:], output)
+
+    last = summaries.average_change(changes_of((enrollment, *tables[1:]), Study())).first()
+    averages = last.avg_change_max, last.avg_change_min
+    expected = [(day, "HMO", last.members // 12 * day.month, *averages) for day in months[1:]]
+    assert_rows(results, [*expected, (months[0], None, None, None, None), (months[1], None, 0, None, None)])
+    assert looked_up == [2] and None not in averages
