@@ -17,7 +17,7 @@ from carewalk.enforcement.records import latest_fetches, page_text
 from carewalk.functions.text import distinct_words
 from carewalk.operators.learning import store_model
 from carewalk.operators.parallelism import spread
-from carewalk.sources.scratch import materialize
+from carewalk.sources.scratch import materialize, store
 from carewalk.sources.table import publish
 
 _TYPICAL_WORDS = 8
@@ -53,7 +53,8 @@ def discover_topics(
         stages = _feature_stages(hasher, damped, heaviest=1 if n_terms > len(damped) else max(damped.values()))
         pages = PipelineModel(stages).transform(pages)
         topics = LDA(k=n_topics, maxIter=passes, subsamplingRate=1.0, learningOffset=0.01, seed=seed).fit(pages)
-        pages, mix = topics.transform(pages), vector_to_array("topicDistribution")
+        mixed = topics.transform(pages).withColumn("mix", vector_to_array("topicDistribution"))
+        pages, mix = store(mixed.select("page_url", "telling", "mix"), "mixes"), F.col("mix")
         placed = _slots_of_words(counted, stages)
         topic_words = _typical_words(topics, pages, placed, dict(enumerate(damped, start=slots)))
         used_slots = len(damped) + placed.select("slot").distinct().count()
@@ -107,8 +108,7 @@ def _typical_words(topics: LDAModel, pages: DataFrame, placed: DataFrame, damped
         "topic", F.inline(F.arrays_zip("termIndices", "termWeights")).alias("slot", "weight")
     )
     uses = (
-        pages.select(vector_to_array("topicDistribution").alias("mix"), "telling")
-        .select("mix", F.explode("telling").alias("term"))
+        pages.select("mix", F.explode("telling").alias("term"))
         .join(placed.join(F.broadcast(described), "slot"), "term")
         .groupBy("topic", "slot", "weight", "term")
         .agg(F.sum(F.get("mix", "topic")).alias("use"))

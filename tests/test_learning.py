@@ -18,7 +18,7 @@ from carewalk.providers import scores
 from carewalk.reports import REPORTS
 from carewalk.sources.inputs import load, load_all
 from carewalk.sources.table import read_table
-from tests.support import assert_rows, data_dir, make_input
+from tests.support import assert_rows, data_dir, make_input, physical_plan
 
 TRAIN_ON, SCORE_ON = date(2023, 12, 1), date(2024, 10, 1)
 RISK_INPUTS = ["plan_enrollment", "plan_crosswalk", "plan_landscape"]
@@ -164,6 +164,14 @@ def test_words_that_share_a_slot_can_all_name_a_topic(spark, output):
     assert [page.topic_words for page in pages] == [["braces", "hospice"]] * 30
 
 
+def test_reading_the_topic_mixes_does_not_infer_them_again(spark, output):
+    rows = [{"page_url": str(n), "content": "braces" if n % 3 else "hospice"} for n in range(6)]
+    articles = make_input(spark, "enforcement_articles", rows, fetched_at=datetime(2025, 1, 1))
+    pages = discover_topics(articles, output, n_topics=2)
+    assert "UDF" not in physical_plan(pages)
+    assert [sum(page.topic_mix) for page in pages.collect()] == pytest.approx([1] * 6)
+
+
 def test_the_status_classifier_learns_from_rare_words_of_any_script(spark, output):
     rows = [(str(n), n, f"Notice {'ab'[n % 2]}", "", CASE_STATUSES[n % 2]) for n in range(1_000)]
     rows += [("seen", 1_001, "Арест", "", "Arrest"), ("unseen", 1_005, "арест", None, None)]
