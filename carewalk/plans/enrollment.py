@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from carewalk.functions.numbers import sum_or_zero
@@ -38,7 +38,7 @@ def latest_members(enrollment: DataFrame, state_codes: DataFrame) -> DataFrame:
 
 def settled_cells(enrollment: DataFrame) -> DataFrame:
     """One count per month, plan and county: the last one loaded, and the greater one on a tie."""
-    return _settle(_as_cells(enrollment))
+    return _settle(_as_cells(enrollment).groupBy(*CELL))
 
 
 def delivery_audit(enrollment: DataFrame) -> DataFrame:
@@ -64,8 +64,8 @@ def delivery_audit(enrollment: DataFrame) -> DataFrame:
 
 
 def cell_table(spark: SparkSession, path: str, buckets: int | None) -> Table:
-    """The stored table of settled cells, with each month in hash buckets; see `bucketed_table`."""
-    return bucketed_table(spark, path, CELL, buckets, within=["snapshot_date"])
+    """The stored table of settled cells, with each month in hash buckets. Write rows that come from its `group`."""
+    return bucketed_table(spark, path, CELL, buckets, within=["snapshot_date"], cluster=False)
 
 
 class SnapshotStore:
@@ -85,7 +85,7 @@ class SnapshotStore:
         A name may be used again: new rows are merged, and those that it has brought before are not doubled.
         """
         require_types(delivery, SCHEMAS["plan_enrollment"], f"delivery {name}")
-        self.cells.upsert(_as_cells(delivery), _settle)
+        self.cells.upsert(_as_cells(delivery), lambda cells: _settle(self.cells.group(cells, CELL)))
         null_keys = F.concat_ws(", ", *[F.when(F.col(key).isNull(), key) for key in CELL])
         notes = {"delivery": F.lit(name), "reason": F.concat(F.lit("null in "), null_keys)}
         rejected = delivery.where(~all_present(CELL)).select(*SCHEMAS["plan_enrollment"]).withColumns(notes)
@@ -100,12 +100,7 @@ def _as_cells(enrollment: DataFrame) -> DataFrame:
     )
 
 
-def _settle(cells: DataFrame) -> DataFrame:
-    return (
-        cells.groupBy(*CELL)
-        .agg(
-            F.max(F.struct("loaded_at", "enrollment")).alias("winner"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-        )
-        .select(*CELL, "winner.enrollment", "winner.loaded_at", "first_loaded_at")
-    )
+def _settle(cells: GroupedData) -> DataFrame:
+    return cells.agg(
+        F.max(F.struct("loaded_at", "enrollment")).alias("winner"), F.min("first_loaded_at").alias("first_loaded_at")
+    ).select(*CELL, "winner.enrollment", "winner.loaded_at", "first_loaded_at")

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,7 @@ class Table:
     update rewrites. A table must have one writer at a time; one that finds a newer commit fails.
 
     Rows are brought together by partition before they are written, or every task would make a file in each. Writes
-    that fall into one or two partitions can do without `cluster`.
+    that fall into one or two partitions, or that come from `group`, can do without `cluster`.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None, cluster: bool = True):
@@ -160,6 +160,14 @@ class Table:
         names = rows.select(self._partition_by.alias("part")).distinct().select(_partition_name(F.col("part")))
         return sorted(name for (name,) in names.collect())
 
+    def group(self, rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+        """Group `rows` by `part`, their partition's name, and by `keys`, which must determine it.
+
+        One shuffle serves the grouping and the write: tasks get equal ranges of keys, each within few partitions.
+        """
+        placed = rows.withColumn("part", _partition_name(self._partition_by))
+        return placed.repartitionByRange("part", *keys).groupBy("part", *keys)
+
     def obsolete_folders(self) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while nothing runs."""
         found = set()
@@ -203,7 +211,12 @@ class Table:
 
 
 def bucketed_table(
-    spark: SparkSession, path: str, keys: Sequence[str], buckets: int | None, within: Sequence[str] = ()
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    buckets: int | None,
+    within: Sequence[str] = (),
+    cluster: bool = True,
 ) -> Table:
     """A table partitioned by a hash of `keys`, so that a change to a few keys reads and rewrites a few buckets.
 
@@ -212,7 +225,8 @@ def bucketed_table(
     """
     stored = Table(spark, path).partitions
     buckets = int(stored[0].rpartition("-")[2]) if stored else buckets or spark.sparkContext.defaultParallelism
-    return Table(spark, path, F.concat_ws("-", *within, F.pmod(F.xxhash64(*keys), buckets), F.lit(f"of-{buckets}")))
+    bucket = F.concat_ws("-", *within, F.pmod(F.xxhash64(*keys), buckets), F.lit(f"of-{buckets}"))
+    return Table(spark, path, bucket, cluster)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

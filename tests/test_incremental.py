@@ -12,7 +12,7 @@ from carewalk.sources.table import Table
 from carewalk.streaming.enrollment import EnrollmentTotals
 from carewalk.streaming.matching import AnswerMatches, page_events
 from carewalk.streaming.replies import HourlyUsage, LatestRecords
-from tests.support import assert_rows, make_input
+from tests.support import assert_rows, make_input, physical_plan
 
 MIDNIGHT = datetime(2025, 1, 1)
 
@@ -99,3 +99,25 @@ def test_answer_matches_read_the_hours_around_an_answer(spark, rows_read, output
     late = page_events(fetches.limit(0), replies(spark, [3], 900).where("reply_id = 900"))
     assert rows_read(lambda: sink(late, 1)) == {"events": 3 * 20 + 1}
     assert sink.result.read().count() == 241
+
+
+@pytest.fixture
+def cell_shuffles(monkeypatch):
+    """The number of shuffles behind each write of settled cells."""
+    shuffles, write = [], Table._write_folder
+
+    def watched(table, rows, partition_columns=None):
+        if {"part", "county"} <= set(rows.columns):
+            shuffles.append(physical_plan(rows).count("Exchange"))
+        return write(table, rows, partition_columns)
+
+    monkeypatch.setattr(Table, "_write_folder", watched)
+    return shuffles
+
+
+def test_a_delivery_is_merged_and_written_with_one_shuffle(spark, cell_shuffles, output):
+    store = SnapshotStore(spark, output)
+    store.apply("first", cells(spark, "abb", 1))
+    store.apply("second", cells(spark, "bc", 2))
+    assert_rows(store.cells.read().select("county", "enrollment"), [("a", 1), ("b", 2), ("c", 2)])
+    assert cell_shuffles == [1, 1]
