@@ -31,7 +31,7 @@ class EnrollmentTotals:
         touched = self._cells.partitions_of(arrived)
         if is_new_batch(batch_id, self._cells):
             earlier = self._cells.read(touched) if self._cells.exists else arrived.limit(0)
-            self._cells.replace_partitions(_settled(earlier, arrived), mark=batch_id)
+            self._cells.replace_partitions(_settled(self._cells, earlier, arrived), mark=batch_id)
         if is_new_batch(batch_id, self.result):
             sums = _changes(self._cells.read(touched))
             if self.result.exists:
@@ -66,10 +66,10 @@ class StatusTotals:
         self.result.replace(_summed(sums, key), mark=batch_id)
 
 
-def _settled(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+def _settled(cells: Table, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """Each cell's winning `count`, and as `old` the one that it had before these rows arrived."""
     rows = arrived.unionByName(earlier.withColumn("old", F.col("count")), allowMissingColumns=True)
-    return rows.groupBy(*CELL).agg(F.max("count").alias("count"), F.max("old").alias("old"))
+    return cells.group(rows, CELL).agg(F.max("count").alias("count"), F.max("old").alias("old")).drop("part")
 
 
 def _changes(cells: DataFrame) -> DataFrame:

@@ -121,3 +121,11 @@ def test_a_delivery_is_merged_and_written_with_one_shuffle(spark, cell_shuffles,
     store.apply("second", cells(spark, "bc", 2))
     assert_rows(store.cells.read().select("county", "enrollment"), [("a", 1), ("b", 2), ("c", 2)])
     assert cell_shuffles == [1, 1]
+
+
+def test_a_batch_is_settled_and_written_with_one_shuffle(spark, cell_shuffles, output):
+    sink = EnrollmentTotals(spark, output)
+    sink(cells(spark, "abb", 1), 0)
+    sink(cells(spark, "bc", 2), 1)
+    assert_rows(sink.result.read().select("members", "n_cells"), [(5, 3)])
+    assert cell_shuffles == [1, 1]
